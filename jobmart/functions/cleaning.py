@@ -39,19 +39,24 @@ def date_sql(column: str) -> str:
 
 def label_sql(column: str, default: str) -> str:
     """SQL for the text without outer spaces, or `default` where it is null or blank."""
-    return f"coalesce(nullif(trim({column}), ''), '{default}')"
+    return f"coalesce(nullif(trim({column}), ''), {text_sql(default)})"
 
 
-def is_missing(value: Column) -> Column:
+def text_sql(*texts: str) -> str:
+    """SQL for one or more string literals, separated by commas."""
+    return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
+
+
+def is_missing(column: str) -> Column:
     """Whether a delivered value is null, empty or a placeholder such as 'N/A'. Never null."""
-    return value.isNull() | value.isin("", *PLACEHOLDERS)
+    return F.expr(f"coalesce({column}, '') IN ({text_sql('', *PLACEHOLDERS)})")
 
 
-def unless_missing(value: Column) -> Column:
+def unless_missing(column: str) -> Column:
     """The value, with every way of being missing turned into null."""
-    return F.when(~is_missing(value), value)
+    return F.when(is_outside(column, ()), F.col(column))
 
 
-def is_outside(value: Column, accepted: Sequence[str]) -> Column:
+def is_outside(column: str, accepted: Sequence[str]) -> Column:
     """Whether a value is present but not one of `accepted`. Never null."""
-    return ~is_missing(value) & ~value.isin(*accepted)
+    return F.expr(f"coalesce({column}, '') NOT IN ({text_sql('', *PLACEHOLDERS, *accepted)})")

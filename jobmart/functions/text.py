@@ -12,12 +12,14 @@ WORD_CHAR = r"[\p{L}\p{N}_]"
 _AFTER_NO_WORD = rf"(?<!{WORD_CHAR}{{1,2}})"
 
 # A word, continued across inner dots, with any '+' and '#' that end it: react.js, c++, c#.
-TECHNICAL_TOKEN = rf"{WORD_CHAR}++(?:\.{WORD_CHAR}++)*+[+#]*+"
+TECHNICAL_TOKEN = rf"{WORD_CHAR}+(?:\.{WORD_CHAR}+)*+[+#]*"
 
 # English tokens, tried in this order at each position.
 _NOT_CLITIC = rf"(?!(?i:n['’]t)(?!{WORD_CHAR}))"
 _ENGLISH_TOKEN = "|".join(
     (
+        # A plain word before a space or comma. No rule below would cut it, and most tokens are such.
+        r"\w+(?=[ ,;])",
         # A web address with a scheme or 'www.', without the punctuation that follows it.
         r"(?i:https?://|ftp://|www\.)[^\s<>\"]*[^\s<>\".,;:!?)\]']",
         # An e-mail address.
@@ -48,8 +50,11 @@ def keywords_in(text: Column, keywords: Sequence[str]) -> Column:
     spelling = {keyword.lower(): keyword for keyword in keywords}
     if not spelling or not all(re.fullmatch(r"\w+", word) for word in spelling):
         raise ValueError(f"Keywords must be one or more single words, not {keywords!r}.")
-    pattern = f"{_AFTER_NO_WORD}(?:{'|'.join(spelling)})(?!{WORD_CHAR})"
-    found = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(pattern), 0)
+    # The Unicode look-behind and the list of alternatives are slow. They are tried only after an
+    # ASCII non-word character, and where the next few letters could begin a keyword.
+    opening = "".join(f"[{''.join(sorted(set(letters)))}]" for letters in zip(*spelling))
+    pattern = rf"\W(?={opening}){_AFTER_NO_WORD}({'|'.join(spelling)})(?!{WORD_CHAR})"
+    found = F.regexp_extract_all(F.concat_ws(" ", F.lit(""), F.lower(text)), F.lit(pattern), 1)
     names = F.map_from_arrays(F.lit(list(spelling)), F.lit(list(spelling.values())))
     return F.transform(F.array_distinct(found), lambda word: names[word])
 
@@ -60,7 +65,7 @@ def literal_tokens(text: Column) -> Column:
     Nothing is dropped, so a term's tokens occur in a text's tokens exactly where the term occurs
     in the text without cutting a word.
     """
-    return F.regexp_extract_all(F.lower(text), F.lit(f"(?s){WORD_CHAR}++|."), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(f"(?s){WORD_CHAR}+|."), 0)
 
 
 def technical_tokens(text: Column) -> Column:
@@ -74,4 +79,4 @@ def english_tokens(text: Column) -> Column:
     Punctuation is kept as tokens, so no phrase matches across a comma or a sentence end, and a
     skill inside an address is not a mention.
     """
-    return F.transform(F.regexp_extract_all(text, F.lit(_ENGLISH_TOKEN), 0), F.lower)
+    return F.transform(F.regexp_extract_all(text, F.lit(f"({_ENGLISH_TOKEN}) ?"), 1), F.lower)

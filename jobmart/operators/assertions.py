@@ -1,10 +1,11 @@
 """Integrity assertions over the staging models and marts, and sanity checks on the fact."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.labels import itself_and_all, month_label, one_row_each, record
@@ -16,7 +17,7 @@ UNIQUE, NOT_NULL, RELATIONSHIPS = "unique", "not_null", "relationships"
 
 @dataclass(frozen=True)
 class Assertion:
-    """A check on a text column. A relationship looks for the value in the same column of `parent`."""
+    """A check on a column. A relationship looks for the value in the same column of `parent`."""
 
     model: str
     column: str
@@ -59,23 +60,21 @@ def run_assertions(models: Models, assertions: Sequence[Assertion] = MODEL_ASSER
     A uniqueness failure is a value that repeats; the other failures are rows.
     """
 
-    def result(assertion: Assertion) -> Column:
-        amount = F.lit(1) if assertion.check == UNIQUE else F.col(assertion.model)
-        failures = F.coalesce(F.sum(F.when(_violates(assertion), amount)), F.lit(0))
-        return record(**_identify(assertion), failures=failures, passed=failures == 0)
+    def result(assertion: Assertion) -> str:
+        amount = 1 if assertion.check == UNIQUE else assertion.model
+        return _finding(assertion, f"coalesce(sum(if({_violates(assertion)}, {amount}, 0)), 0) AS failures")
 
-    totals = _tally(models, assertions).agg(F.array(*map(result, assertions)).alias("results"))
-    return totals.select(F.inline_outer("results"))
+    totals = _tally(models, assertions).selectExpr(f"array({', '.join(map(result, assertions))}) AS results")
+    return totals.select(F.inline_outer("results")).withColumn("passed", F.col("failures") == 0)
 
 
 def violating_values(models: Models, assertions: Sequence[Assertion] = MODEL_ASSERTIONS) -> DataFrame:
     """(model, column_name, check_name, key_value, row_count) for each value that fails an assertion."""
     findings = (
-        record(**_identify(each), key_value=F.col("value"), row_count=F.when(_violates(each), F.col(each.model)))
-        for each in assertions
+        _finding(each, f"value AS key_value, if({_violates(each)}, {each.model}, 0) AS row_count") for each in assertions
     )
-    offending = _tally(models, assertions).where(reduce(lambda a, b: a | b, map(_violates, assertions)))
-    return offending.select(one_row_each(findings)).where(F.col("row_count").isNotNull())
+    offending = _tally(models, assertions).where(" OR ".join(map(_violates, assertions)))
+    return offending.select(one_row_each(map(F.expr, findings))).where(F.col("row_count") > 0)
 
 
 def unaccepted_values(jobs: DataFrame, column: str, accepted: Sequence[str]) -> DataFrame:
@@ -124,34 +123,35 @@ def _tally(models: Models, assertions: Sequence[Assertion]) -> DataFrame:
     a hot foreign key is counted before the shuffle. A column that is only checked for nulls
     contributes only its nulls.
     """
-    compared = {(model, each.column) for each in assertions if each.check != NOT_NULL for model in _models(each)}
-    cells: dict[str, dict[str, Column]] = {}
+    compared: dict[str, dict[str, bool]] = defaultdict(lambda: defaultdict(bool))
     for each in assertions:
-        for model in _models(each):
-            value = F.col(each.column)
-            shown = value.cast("string") if (model, each.column) in compared else F.when(value.isNotNull(), "")
-            counts = F.lit((model, each.column) in compared) | value.isNull()
-            cells.setdefault(model, {})[each.column] = record(column=each.column, value=shown, counts=counts)
-    stacked = (
-        models[model].select(F.lit(model).alias("model"), one_row_each(columns.values())).where("counts")
-        for model, columns in cells.items()
-    )
-    rows_in = (F.count_if(F.col("model") == model).alias(model) for model in cells)
-    return reduce(DataFrame.unionByName, stacked).groupBy("column", "value").agg(*rows_in)
-
-
-def _violates(assertion: Assertion) -> Column:
-    """Whether a row of the tally breaks the assertion."""
-    occurs = (F.col("column") == assertion.column) & (F.col(assertion.model) > 0)
-    if assertion.check == NOT_NULL:
-        return occurs & F.col("value").isNull()
-    broken = F.col(assertion.model) > 1 if assertion.check == UNIQUE else F.col(assertion.parent) == 0
-    return occurs & F.col("value").isNotNull() & broken
-
-
-def _models(assertion: Assertion) -> list[str]:
-    return [assertion.model, assertion.parent] if assertion.parent else [assertion.model]
-
-
-def _identify(assertion: Assertion) -> dict[str, str]:
-    return {"model": assertion.model, "column_name": assertion.column, "check_name": assertion.check}
+        for model in filter(None, (each.model, each.parent)):
+            compared[model][each.column] |= each.check != NOT_NULL
+
+    def cells_of(model: str) -> DataFrame:
+        cells = (
+            f"struct('{name}' AS name, string({name}) AS value, true AS matters)"
+            if by_value
+            else f"struct('{name}' AS name, string(NULL) AS value, {name} IS NULL AS matters)"
+            for name, by_value in compared[model].items()
+        )
+        return models[model].select(F.lit(model).alias("model"), one_row_each(map(F.expr, cells))).where("matters")
+
+    rows_in = (F.expr(f"count_if(model = '{model}') AS {model}") for model in compared)
+    return reduce(DataFrame.union, map(cells_of, compared)).groupBy("name", "value").agg(*rows_in)
+
+
+def _violates(assertion: Assertion) -> str:
+    """SQL for whether a row of the tally breaks the assertion."""
+    broken = {
+        NOT_NULL: f"value IS NULL AND {assertion.model} > 0",
+        UNIQUE: f"value IS NOT NULL AND {assertion.model} > 1",
+        RELATIONSHIPS: f"value IS NOT NULL AND {assertion.model} > 0 AND {assertion.parent} = 0",
+    }
+    return f"name = '{assertion.column}' AND {broken[assertion.check]}"
+
+
+def _finding(assertion: Assertion, fields: str) -> str:
+    """SQL for a struct that names the assertion and goes on with `fields`."""
+    names = f"'{assertion.model}' AS model, '{assertion.column}' AS column_name, '{assertion.check}' AS check_name"
+    return f"struct({names}, {fields})"

@@ -43,19 +43,23 @@ class Selection:
     job_title: str = ALL
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Keep the rows that equal every selector in use."""
-        chosen = (F.col(name) == value for name, value in vars(self).items() if value != ALL)
+        """Keep the rows that equal every selector in use whose column they have."""
+        chosen = (F.col(name) == value for name, value in vars(self).items() if value != ALL and name in rows.columns)
         return reduce(DataFrame.where, chosen, rows)
 
 
+EVERYTHING = Selection()
+
+
 def with_places(rows: DataFrame, locations: DataFrame, how: str = "inner") -> DataFrame:
     """Add city, state and country. A row repeats for each place that shares its location key."""
     return lookup(rows, locations, ["location_key"], how)
 
 
-def job_details(fact: DataFrame, companies: DataFrame, locations: DataFrame) -> DataFrame:
-    """Each fact row with its employer's name and its place."""
-    return with_places(lookup(fact, companies, ["company_key"], "inner"), locations).select(*DETAIL_COLUMNS)
+def job_details(marts: Models, selection: Selection = EVERYTHING) -> DataFrame:
+    """Each selected fact row with its place and its employer's name."""
+    placed = with_places(selection.apply(marts["fct_jobs"]), selection.apply(marts["dim_locations"]))
+    return lookup(placed, marts["dim_companies"], ["company_key"], "inner").select(*DETAIL_COLUMNS)
 
 
 def kpis(marts: Models) -> DataFrame:
@@ -85,12 +89,13 @@ def skill_totals(marts: Models) -> DataFrame:
 
 def skill_demand(marts: Models) -> DataFrame:
     """`skill_totals` with a `demand_rank`, most demanded first."""
-    return number_rows(materialize(skill_totals(marts)), [F.desc("job_count"), "skill_name"], "demand_rank")
+    ranked = number_rows(materialize(skill_totals(marts)), [F.desc("job_count"), "skill_name"], "demand_rank")
+    return ranked.orderBy("demand_rank")
 
 
-def filter_options(fact: DataFrame, locations: DataFrame) -> DataFrame:
+def filter_options(marts: Models) -> DataFrame:
     """The choices of each selector. Titles are listed for every selection of country and work type."""
-    present = with_places(fact.select("location_key", "work_type", "job_title").distinct(), locations)
+    present = _count_by_place(marts, "work_type", "job_title")
     facets = {"country": "country", "work_type": "work_type", "title": "job_title"}
     options = (record(facet=facet, option_value=F.col(name)) for facet, name in facets.items())
     unfiltered = (F.col("country_filter") == ALL) & (F.col("work_type_filter") == ALL)
@@ -103,10 +108,10 @@ def filter_options(fact: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def salary_box_stats(fact: DataFrame, locations: DataFrame) -> DataFrame:
+def salary_box_stats(marts: Models) -> DataFrame:
     """Quartiles, whiskers and outlier counts of the midpoint by country filter, title and work type."""
     box = ["country_filter", "job_title", "work_type"]
-    counted = _count_by_place(fact, locations, "job_title", "work_type", "salary_midpoint")
+    counted = _count_by_place(marts, "job_title", "work_type", "salary_midpoint")
     values = _under_each_filter(materialize(counted.drop("location_key", "city", "state")), "country")
     boxes = _midpoint_summary(values, box, FIVE_NUMBERS, "job_count").drop("mean")
     pay = F.col("salary_midpoint")
@@ -123,26 +128,26 @@ def salary_box_stats(fact: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def work_type_share(fact: DataFrame, locations: DataFrame) -> DataFrame:
+def work_type_share(marts: Models) -> DataFrame:
     """Openings and their share by non-null work type, for every country filter."""
-    counted = _count_by_place(fact.where(F.col("work_type").isNotNull()), locations, "work_type")
+    counted = _count_by_place(marts, "work_type").where(F.col("work_type").isNotNull())
     counts = _total(_under_each_filter(counted, "country"), "country_filter", "work_type")
     in_filter = F.sum("job_count").over(Window.partitionBy("country_filter"))
     return counts.withColumn("job_share", F.col("job_count") / in_filter)
 
 
-def top_locations(fact: DataFrame, locations: DataFrame, count: int = TOP_LOCATIONS) -> DataFrame:
+def top_locations(marts: Models, count: int = TOP_LOCATIONS) -> DataFrame:
     """The cities with most openings, for every selection of country and work type."""
     selection = ["country_filter", "work_type_filter"]
-    counted = _under_each_filter(_count_by_place(fact, locations, "work_type"), "country", "work_type")
+    counted = _under_each_filter(_count_by_place(marts, "work_type"), "country", "work_type")
     cities = _total(counted, *selection, "city", "country")
     top = top_per_key(cities, selection, _busiest_first(), count, "location_rank")
     return top.select(*selection, "location_rank", "city", "country", "job_count")
 
 
-def city_salary_stats(fact: DataFrame, locations: DataFrame) -> DataFrame:
+def city_salary_stats(marts: Models) -> DataFrame:
     """Job count and exact median midpoint for each city and state."""
-    placed = with_places(fact.select("job_id", "location_key", "salary_midpoint"), locations)
+    placed = with_places(marts["fct_jobs"].select("job_id", "location_key", "salary_midpoint"), marts["dim_locations"])
     return _midpoint_summary(placed, ["city", "state"], {"median_salary": 0.5}).drop("mean")
 
 
@@ -151,13 +156,13 @@ def salary_distribution(fact: DataFrame) -> DataFrame:
     return _midpoint_summary(fact, ["job_title", "currency"], FIVE_NUMBERS).withColumnRenamed("mean", "mean_salary")
 
 
-def page_panels(marts: Models, selection: Selection = Selection()) -> DataFrame:
+def page_panels(marts: Models, selection: Selection = EVERYTHING) -> DataFrame:
     """Every panel of the dashboard page as (panel, label, sub_label, job_count, amount).
 
     The 'kpi' and 'skill' panels ignore the selection, and the title narrows only the 'salary' panel.
     """
     fact = marts["fct_jobs"].select("job_id", "location_key", "job_title", "work_type", "salary_midpoint")
-    selected = replace(selection, job_title=ALL).apply(with_places(fact, marts["dim_locations"]))
+    selected = with_places(replace(selection, job_title=ALL).apply(fact), selection.apply(marts["dim_locations"]))
 
     headline = kpis(marts)
     figures = (record(label=name, amount=F.col(name).cast("double")) for name in headline.columns)
@@ -207,8 +212,9 @@ def salary_by_title(marts: Models) -> DataFrame:
     )
 
 
-def _count_by_place(fact: DataFrame, locations: DataFrame, *columns: str) -> DataFrame:
-    return with_places(fact.groupBy("location_key", *columns).agg(F.count("*").alias("job_count")), locations)
+def _count_by_place(marts: Models, *columns: str) -> DataFrame:
+    counted = marts["fct_jobs"].groupBy("location_key", *columns).agg(F.count("*").alias("job_count"))
+    return with_places(counted, marts["dim_locations"])
 
 
 def _under_each_filter(rows: DataFrame, *columns: str) -> DataFrame:

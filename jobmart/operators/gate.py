@@ -35,7 +35,7 @@ def file_reports(split: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataF
     """
     filled = (
         cells_by_name(split)
-        .where(~is_missing(F.col("value")))
+        .where(~is_missing("value"))
         .groupBy("file_id", "position")
         .count()
         .groupBy("file_id")
@@ -70,10 +70,10 @@ def report_messages(reports: DataFrame, key: str) -> DataFrame:
 
 def row_faults(rules: QualityRules = DEFAULT_RULES, is_repeated: Column | None = None) -> Column:
     """The array of the reasons for which a single row would fail its delivery."""
-    faults = {f"missing_{name}": is_missing(F.col(name)) for name in rules.critical_columns}
+    faults = {f"missing_{name}": is_missing(name) for name in rules.critical_columns}
     if is_repeated is not None:
         faults["duplicate_job_id"] = is_repeated
-    faults["invalid_work_type"] = is_outside(F.col("work_type"), rules.work_types)
+    faults["invalid_work_type"] = is_outside("work_type", rules.work_types)
     return labels_where(faults)
 
 
@@ -81,7 +81,7 @@ def with_quarantine_reasons(feed: DataFrame, rules: QualityRules = DEFAULT_RULES
     """Add `reasons`: the row's faults joined by ','. The rows where it is empty pass the gate."""
     posting = ["batch_id", "job_id"]
     repeated = (
-        feed.where(~is_missing(F.col("job_id")))
+        feed.where(~is_missing("job_id"))
         .groupBy(*posting)
         .agg((F.count("*") > 1).alias("_repeated"))
         .where("_repeated")
@@ -115,7 +115,7 @@ def header_drift(split: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataF
 def expectation_results(split: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """The outcome of each column expectation on each readable split file. None rejects a file."""
     checks = {("not_null", name): F.col(name).isNull() for name in rules.critical_columns}
-    checks |= {("in_set", name): is_outside(F.col(name), values) for name, values in rules.accepted_values.items()}
+    checks |= {("in_set", name): is_outside(name, values) for name, values in rules.accepted_values.items()}
     counts = records_by_name(split).groupBy("file_id").agg(F.array(*map(F.count_if, checks.values())).alias("counts"))
 
     def result(expectation: str, name: str, unexpected: Column | None, success: Column) -> Column:
@@ -137,9 +137,9 @@ def _measure(postings: DataFrame, key: str, rules: QualityRules, *more: Column)
     """The figures of a report, one row for each delivery. All missing ids count as one id."""
 
     def unaccepted(name: str) -> Column:
-        return F.sort_array(F.collect_set(F.when(is_outside(F.col(name), rules.accepted_values[name]), F.col(name))))
+        return F.sort_array(F.collect_set(F.when(is_outside(name, rules.accepted_values[name]), F.col(name))))
 
-    job_id = F.coalesce(unless_missing(F.col("job_id")), F.lit(""))
+    job_id = F.coalesce(unless_missing("job_id"), F.lit(""))
     figures = with_posted_day(postings).groupBy(key).agg(
         F.count("*").alias("row_count"),
         unaccepted("work_type").alias("invalid_work_types"),

@@ -1,16 +1,20 @@
 """Graph computations as repeated joins. Every pass is checkpointed, so none replays the ones before."""
 
 import itertools
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.labels import one_row_each, record
 from jobmart.operators.skew import SizedTable, lookup, row_bytes
-from jobmart.workspace import materialize, materialize_and_measure
+from jobmart.workspace import materialize, materialize_and_measure, materialize_as_table
 
 MAX_RANK_PASSES = 200
 
+# How many further choices a node follows in one pass when they are broadcast and so cost no shuffle.
+JUMPS = 3
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge (a, b) in both directions, with its other columns."""
@@ -21,27 +25,25 @@ def both_ways(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, label) for the nodes of the undirected `edges` (a, b); a component's label is one of its nodes.
 
-    Each pass merges every node into the neighbour with the lowest hash, and that one into its own
+    Each pass merges every node into the neighbour with the lowest hash, and on into that one's
     choice. The hash changes from pass to pass, so the graph shrinks by a constant factor whatever
     its shape, and a chain of n nodes needs about log n passes.
     """
-    labels = edges.select(F.col("a").alias("node"), F.col("b").alias("label")).limit(0)
     merges = []
     for seed in itertools.count():
-        undirected = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b"))
-        edges, left = materialize_and_measure(undirected.toDF("a", "b").distinct(), edges=F.count("*"))
-        if not left["edges"]:
+        edges = materialize_as_table(edges.where("a != b").selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
+        if edges.isEmpty():
             break
         merges.append(_choose_merges(edges, seed))
         edges = relabel(relabel(edges, "a", merges[-1]), "b", merges[-1])
+    if not merges:
+        return edges.toDF("node", "label")
 
     # Later passes are smaller, so composing them from the last one back keeps the total work linear.
-    if merges:
-        composed = merges.pop()
-        while merges:
-            composed = SizedTable.of(relabel(merges.pop().rows, "label", composed))
-        labels = composed.rows
-    return labels
+    composed = merges.pop()
+    while merges:
+        composed = SizedTable.of(relabel(merges.pop().rows, "label", composed))
+    return composed.rows
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame | SizedTable) -> DataFrame:
@@ -79,30 +81,34 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     """
     arcs = materialize(both_ways(edges))
     degrees = arcs.groupBy("a").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("degree"))
-    zero = F.lit(0.0)
-    start = degrees.withColumns({"z": zero, "residual": F.lit(1.0), "direction": zero, "direction_image": zero})
+    start = degrees.selectExpr("*", "0D AS z", "1D AS residual", "0D AS direction", "0D AS direction_image")
     state, graph = materialize_and_measure(start, nodes=F.count("*"), bytes=F.sum(row_bytes(start)))
+    if not graph["nodes"]:
+        return state.selectExpr("a AS node", "neighbours", "z AS score")
 
+    # The system is solved for a right-hand side of 1, so the residual is already a relative error.
     scaled = F.col("residual") / F.col("degree")
-    step = last_energy = None
+    image = F.col("residual") - damping * F.col("inflow")
+    checks = {
+        "energy": F.sum(F.col("residual") * scaled),
+        "curvature": F.sum(image * scaled),
+        "error": F.max(F.abs("residual")),
+    }
+    totals = [F.sum(name).alias(name) for name in (*start.drop("a").columns, "inflow")]
+    step, last_energy = 1.0, math.inf
     for _ in range(MAX_RANK_PASSES):
-        vector = SizedTable(state.select(F.col("a").alias("b"), scaled.alias("scaled")), graph["bytes"] or 0)
-        inflow = lookup(arcs, vector, ["b"], "inner").groupBy("a").agg(F.expr("sum(weight * scaled) AS inflow"))
-        image = F.col("residual") - damping * F.col("inflow")
-        state, sums = materialize_and_measure(
-            state.join(inflow, "a").withColumn("image", image).drop("inflow"),
-            energy=F.sum(F.col("residual") * scaled),
-            curvature=F.sum(F.col("image") * scaled),
-            error=F.max(F.abs("residual")),
-        )
-        if (sums["error"] or 0) <= tolerance:
-            score = F.col("degree") * F.col("z") * (1 - damping) / max(graph["nodes"], 1)
+        vector = SizedTable(state.select(F.col("a").alias("b"), scaled.alias("scaled")), graph["bytes"])
+        flows = lookup(arcs, vector, ["b"], "inner").selectExpr("a", "weight * scaled AS inflow")
+        gathered = state.unionByName(flows, allowMissingColumns=True).groupBy("a").agg(*totals)
+        state, sums = materialize_and_measure(gathered, **checks)
+        if sums["error"] <= tolerance:
+            score = F.col("degree") * F.col("z") * ((1 - damping) / graph["nodes"])
             return state.select(F.col("a").alias("node"), "neighbours", score.alias("score"))
-        energy = sums["energy"]
-        carry = energy / last_energy if step else 0.0
-        step, last_energy = energy / (sums["curvature"] - (carry * energy / step if step else 0.0)), energy
+
+        carry, last_energy = sums["energy"] / last_energy, sums["energy"]
+        step = last_energy / (sums["curvature"] - carry * last_energy / step)
         direction = scaled + carry * F.col("direction")
-        direction_image = F.col("image") + carry * F.col("direction_image")
+        direction_image = image + carry * F.col("direction_image")
         state = state.withColumns(
             {
                 "z": F.col("z") + step * direction,
@@ -110,7 +116,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
                 "direction": direction,
                 "direction_image": direction_image,
             }
-        ).drop("image")
+        ).drop("inflow")
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {MAX_RANK_PASSES} passes.")
 
 
@@ -122,4 +128,7 @@ def _choose_merges(edges: DataFrame, seed: int) -> SizedTable:
 
     best = F.min(F.least(priority("a"), priority("b")))["node"]
     choices = SizedTable.of(both_ways(edges).groupBy(F.col("a").alias("node")).agg(best.alias("label")))
-    return SizedTable.of(relabel(choices.rows, "label", choices))
+    followed = choices.rows
+    for _ in range(JUMPS if choices.is_small else 1):
+        followed = relabel(followed, "label", choices)
+    return SizedTable.of(followed)

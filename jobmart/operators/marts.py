@@ -65,22 +65,30 @@ def fact_without_salaries(jobs: DataFrame) -> DataFrame:
     return jobs.select(job_key(), F.col("title").alias("job_title"), company_key(), location_key(), "work_type")
 
 
-def build_models(
-    raw_jobs: DataFrame, job_skills: DataFrame, strict: bool = False, salaries: bool = True
-) -> dict[str, DataFrame]:
-    """The two staging models and the five marts, by name. Without `salaries` no median is computed."""
-    jobs, pairs = stage_jobs(raw_jobs, strict), stage_skills(job_skills)
+def job_models(raw_jobs: DataFrame, strict: bool = False, salaries: bool = True) -> dict[str, DataFrame]:
+    """The four models that derive from the postings, by name. Without `salaries` no median is computed."""
+    jobs = stage_jobs(raw_jobs, strict)
     return {
         "stg_jobs": jobs,
-        "stg_skills": pairs,
         "dim_companies": dim_companies(jobs),
         "dim_locations": dim_locations(jobs),
-        "dim_skills": dim_skills(pairs),
         "fct_jobs": fct_jobs(jobs) if salaries else fact_without_salaries(jobs),
-        "bridge_job_skills": bridge_job_skills(pairs),
     }
 
 
+def skill_models(job_skills: DataFrame) -> dict[str, DataFrame]:
+    """The three models that derive from the job-skill pairs, by name."""
+    pairs = stage_skills(job_skills)
+    return {"stg_skills": pairs, "dim_skills": dim_skills(pairs), "bridge_job_skills": bridge_job_skills(pairs)}
+
+
+def build_models(
+    raw_jobs: DataFrame, job_skills: DataFrame, strict: bool = False, salaries: bool = True
+) -> dict[str, DataFrame]:
+    """The two staging models and the five marts, by name."""
+    return job_models(raw_jobs, strict, salaries) | skill_models(job_skills)
+
+
 def jobs_after_mark(fact: DataFrame, jobs: DataFrame) -> DataFrame:
     """The staged jobs dated after the fact's newest date; all of them if the fact is empty.
 

@@ -40,7 +40,7 @@ def date_quality(rules: QualityRules = DEFAULT_RULES) -> Column:
 
 def missing_counts(columns: Sequence[str]) -> Column:
     """Aggregate: an array of (column_name, null_count), in the order of `columns`."""
-    return F.array(*(record(column_name=name, null_count=F.count_if(is_missing(F.col(name)))) for name in columns))
+    return F.array(*(record(column_name=name, null_count=F.count_if(is_missing(name))) for name in columns))
 
 
 def null_rates(
@@ -95,9 +95,9 @@ def offending_values(feed: DataFrame, rules: QualityRules = DEFAULT_RULES) -> Da
 
     Unlike the lists inside a quality report, this stays usable when millions of values offend.
     """
-    suspects = {"job_id": unless_missing(F.col("job_id"))}
+    suspects = {"job_id": unless_missing("job_id")}
     for name, accepted in rules.accepted_values.items():
-        suspects[name] = F.when(is_outside(F.col(name), accepted), F.col(name))
+        suspects[name] = F.when(is_outside(name, accepted), F.col(name))
     cells = (record(column_name=name, bad_value=value) for name, value in suspects.items())
     return (
         feed.select("batch_id", "row_id", one_row_each(cells))

@@ -6,19 +6,19 @@ and only the distinct values of those few bands are ever sorted.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.labels import record
 from jobmart.operators.skew import join_nulls_equal
+from jobmart.workspace import shuffle_partitions
 
 MEDIAN = {"median": 0.5}
 
-# A band spans a thousandth of its values' magnitude, so any range of salaries has under 50,000.
-BANDS_PER_LOG_UNIT = 1000
+# A band spans at most one part in this many of its values' magnitude. A session with more shuffle
+# partitions than that gets as many parts, so a band stays about as large as one task's share.
+MIN_RESOLUTION = 64
 
 # The rank of an approximate quantile is off by at most the group's size divided by this.
 SKETCH_ACCURACY = 1000
@@ -37,18 +37,19 @@ def exact_quantiles(
     `fractions`. The quantile for p lies at position p * (count - 1) of the sorted values and is
     interpolated linearly. `weight` names a column that says how many times a row counts.
     """
-    values = F.posexplode(F.array(*(F.col(name).cast("double") for name in columns)))
+    resolution = max(MIN_RESOLUTION, shuffle_partitions(rows.sparkSession))
+    values = ", ".join(f"double({name})" for name in columns)
     counts = (
-        rows.select(*keys, (F.col(weight) if weight else F.lit(1)).alias("_n"), values.alias("_column", "_value"))
+        rows.selectExpr(*keys, f"{weight or 1} AS _n", f"posexplode(array({values})) AS (_column, _value)")
         .groupBy(*keys, "_column", "_value")
         .agg(F.sum("_n").alias("_n"))
-        .withColumn("_band", F.floor(F.signum("_value") * F.log1p(F.abs("_value")) * BANDS_PER_LOG_UNIT))
+        .selectExpr("*", f"floor(signum(_value) * log1p(abs(_value)) * {resolution}) AS _band")
     )
     band = [*keys, "_column", "_band"]
     ranked = (
         join_nulls_equal(counts, _wanted_bands(counts, keys, fractions), band, "inner")
         .repartition(*keys)
-        .withColumn("_start", F.col("_start") + _rows_before(band, "_value"))
+        .withColumn("_start", F.expr(f"_start + sum(_n) OVER ({_ordered(band, '_value')}) - _n"))
     )
     summaries = (_summary(index, fractions).alias(name) for index, name in enumerate(columns))
     return ranked.groupBy(*keys).agg(F.max("_rows").alias("row_count"), *summaries)
@@ -74,47 +75,49 @@ def _wanted_bands(counts: DataFrame, keys: Sequence[str], fractions: Mapping[str
     Nulls form the last band. It is kept for a group without values, so that the group has a row.
     """
     group = [*keys, "_column"]
-    whole = Window.partitionBy(*group)
-    bands = (
+    so_far = _ordered(group, "_band")
+    whole = f"{so_far} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    wanted = (_covers(nearest, fraction) for fraction in fractions.values() for nearest in ("floor", "ceil"))
+    return (
         counts.groupBy(*group, "_band")
-        .agg(F.sum("_n").alias("_n"), F.sum(F.col("_value") * F.col("_n")).alias("_sum"))
-        .withColumns(
-            {
-                "_start": _rows_before(group, "_band"),
-                "_rows": F.sum("_n").over(whole),
-                "_count": F.sum(F.when(F.col("_band").isNull(), 0).otherwise(F.col("_n"))).over(whole),
-                "_sum": F.sum("_sum").over(whole),
-            }
+        .agg(F.expr("sum(_n) AS _n"), F.expr("sum(_value * _n) AS _sum"))
+        .selectExpr(
+            *group,
+            "_band",
+            "_n",
+            f"sum(_n) OVER ({so_far}) - _n AS _start",
+            f"sum(_n) OVER ({whole}) AS _rows",
+            f"sum(if(_band IS NULL, 0, _n)) OVER ({whole}) AS _count",
+            f"sum(_sum) OVER ({whole}) AS _total",
         )
+        .where(" OR ".join(("_count = 0", *wanted)))
+        .drop("_n")
     )
-    ranks = (nearest(_position(p)) for p in fractions.values() for nearest in (F.floor, F.ceil))
-    return bands.where(reduce(or_, map(_covers, ranks), F.col("_count") == 0)).drop("_n")
 
 
 def _summary(column_index: int, fractions: Mapping[str, float]) -> Column:
     """Aggregate: the result struct of one value column."""
-    own = F.col("_column") == column_index
-
-    def quantile(fraction: float) -> Column:
-        position = _position(fraction)
-        below = F.max(F.when(own & _covers(F.floor(position)), F.col("_value")))
-        above = F.max(F.when(own & _covers(F.ceil(position)), F.col("_value")))
-        return below + (above - below) * F.max(F.when(own, position - F.floor(position)))
-
-    return record(
-        count=F.max(F.when(own, F.col("_count"))),
-        mean=F.max(F.when(own, F.try_divide("_sum", "_count"))),
-        **{name: quantile(fraction) for name, fraction in fractions.items()},
-    )
+
+    def pick(value: str, condition: str = "true") -> str:
+        return f"max(if(_column = {column_index} AND {condition}, {value}, NULL))"
+
+    def quantile(fraction: float) -> str:
+        below, above = (pick("_value", _covers(nearest, fraction)) for nearest in ("floor", "ceil"))
+        return f"{below} + ({above} - {below}) * ({pick(_position(fraction))} % 1)"
+
+    fields = {"count": pick("_count"), "mean": pick("try_divide(_total, _count)")}
+    fields |= {name: quantile(fraction) for name, fraction in fractions.items()}
+    return record(**{name: F.expr(sql) for name, sql in fields.items()})
 
 
-def _position(fraction: float) -> Column:
-    return (F.col("_count") - 1) * float(fraction)
+def _position(fraction: float) -> str:
+    return f"(_count - 1) * double({fraction})"
 
 
-def _covers(rank: Column) -> Column:
-    return (F.col("_start") <= rank) & (rank < F.col("_start") + F.col("_n"))
+def _covers(nearest: str, fraction: float) -> str:
+    """Whether the row's `_n` ranks include the one just below or above a quantile's position."""
+    return f"{nearest}({_position(fraction)}) BETWEEN _start AND _start + _n - 1"
 
 
-def _rows_before(group: Sequence[str], order: str) -> Column:
-    return F.sum("_n").over(Window.partitionBy(*group).orderBy(F.asc_nulls_last(order))) - F.col("_n")
+def _ordered(group: Sequence[str], order: str) -> str:
+    return f"PARTITION BY {', '.join(group)} ORDER BY {order} NULLS LAST"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from jobmart.operators.skew import SizedTable, lookup, top_per_key
 from jobmart.operators.skills import skills_of
-from jobmart.workspace import materialize
+from jobmart.workspace import materialize, shuffle_partitions
 
 RANK_DECIMALS = 9
 SLACK = 1e-8
@@ -103,6 +103,8 @@ def _nearest(pairs: DataFrame, profiles: SizedTable, count: int) -> DataFrame:
     distinct = (
         pairs.where(F.col("title") != F.col("partner"))
         .select("title", "partner", is_shorter.alias("is_shorter"))
+        # Scoring multiplies the rows, so the task count is fixed instead of being fitted to the pairs' size.
+        .repartition(shuffle_partitions(pairs.sparkSession), "title", "partner")
         .distinct()
         .withColumn("short", F.expr("if(is_shorter, title, partner)"))
         .withColumn("long", F.expr("if(is_shorter, partner, title)"))

@@ -98,16 +98,18 @@ def salary_premium(jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
 
 def taxonomy_rollup(jobs: DataFrame, job_skills: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """For each skill in demand and each heading above one: distinct jobs, distinct skills, fewest steps."""
-    pairs = materialize(skills_of(jobs, job_skills))
-    in_demand = pairs.select("skill_name").distinct()
     above = ancestors(taxonomy.select("node_name", "parent_name")).toDF("skill_name", "node_name", "steps")
-    itself = in_demand.select("skill_name", F.col("skill_name").alias("node_name"), F.lit(0).alias("steps"))
-    reach = SizedTable.of(itself.union(above.join(in_demand, "skill_name", "left_semi")))
-
-    job_counts = (
-        lookup(pairs, reach, ["skill_name"], "inner")
+    headings = above.groupBy("skill_name").agg(F.collect_list("node_name").alias("headings"))
+    # Uniting each job's headings first makes "distinct jobs" a plain count, summed before the shuffle.
+    job_counts = materialize(
+        lookup(skills_of(jobs, job_skills), headings, ["skill_name"])
+        .groupBy("job_id")
+        .agg(F.collect_list("skill_name").alias("skills"), F.flatten(F.collect_list("headings")).alias("headings"))
+        .select("skills", F.posexplode(F.array_union("skills", "headings")).alias("index", "node_name"))
         .groupBy("node_name")
-        .agg(F.count_distinct("job_id").alias("job_count"))
+        .agg(F.count("*").alias("job_count"), F.bool_or(F.col("index") < F.size("skills")).alias("is_skill"))
     )
-    nodes = reach.rows.groupBy("node_name").agg(F.count("*").alias("skill_count"), F.min("steps").alias("min_steps"))
-    return job_counts.join(nodes, "node_name")
+    in_demand = job_counts.where("is_skill").selectExpr("node_name AS skill_name", "node_name", "0 AS steps")
+    reach = in_demand.union(above.join(in_demand, "skill_name", "left_semi"))
+    nodes = reach.groupBy("node_name").agg(F.count("*").alias("skill_count"), F.min("steps").alias("min_steps"))
+    return job_counts.drop("is_skill").join(nodes, "node_name")

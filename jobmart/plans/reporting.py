@@ -1,12 +1,18 @@
-"""Jobs that serve the dashboard and the reporting workbook."""
+"""Jobs that serve the dashboard and the reporting workbook.
+
+With `marts_dir` a job reads the marts published there. Without it, it derives the ones it needs
+from the raw tables.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmart.operators import dashboard, marts
+from jobmart.operators import dashboard
 from jobmart.operators.dashboard import Selection
-from jobmart.plans.inputs import raw_tables, staged_jobs
+from jobmart.operators.marts import Models, build_models, job_models
+from jobmart.plans.inputs import raw_tables
+from jobmart.sources.inputs import read_table
 from jobmart.sources.store import open_store
-from jobmart.workflows.publishing import current_models, published_marts
+from jobmart.workflows.publishing import prepare_marts, stored_marts
 from jobmart.workspace import output_folder
 
 # What the dashboard page and its job list show when they open.
@@ -17,85 +23,95 @@ SALARY_DISTRIBUTION_VIEW = "v_salary_distribution"
 
 
 def dashboard_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, selection: Selection = OPENING_PAGE
+    spark: SparkSession, data_dir: str, marts_dir: str | None = None, selection: Selection = OPENING_PAGE
 ) -> DataFrame:
     """Compute every panel of the dashboard page for one selection, from one version of the stored marts."""
-    tables = open_store(spark, output_folder(spark, output_dir, "analytics"))
-    tables = published_marts(tables, *raw_tables(spark, data_dir))
-    return dashboard.page_panels({name: tables[name] for name in marts.MARTS}, selection)
+    tables = open_store(spark, output_folder(spark, marts_dir, "analytics"))
+    if not marts_dir:
+        tables = prepare_marts(tables, *raw_tables(spark, data_dir)).tables.publish()
+    return dashboard.page_panels(stored_marts(tables), selection)
 
 
-def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_kpis(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
     """The headline figures: postings, companies, skills and mean salary."""
-    return dashboard.kpis(marts.build_models(*raw_tables(spark, data_dir)))
+    return dashboard.kpis(_all_marts(spark, data_dir, marts_dir))
 
 
-def skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_demand(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Rank the skills by demand, with what they pay on average."""
-    return dashboard.skill_demand(marts.build_models(*raw_tables(spark, data_dir)))
+    return dashboard.skill_demand(_all_marts(spark, data_dir, marts_dir))
 
 
-def job_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_details(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
     """The dashboard's base data: each fact row with its company name and place."""
-    jobs = staged_jobs(spark, data_dir)
-    return dashboard.job_details(marts.fct_jobs(jobs), marts.dim_companies(jobs), marts.dim_locations(jobs))
+    return dashboard.job_details(_job_marts(spark, data_dir, marts_dir))
 
 
-def filtered_jobs(spark: SparkSession, data_dir: str, selection: Selection = OPENING_JOB_LIST) -> DataFrame:
+def filtered_jobs(
+    spark: SparkSession, data_dir: str, marts_dir: str | None = None, selection: Selection = OPENING_JOB_LIST
+) -> DataFrame:
     """The job details behind one selection of country, work type and title."""
-    return selection.apply(job_details(spark, data_dir))
+    return dashboard.job_details(_job_marts(spark, data_dir, marts_dir), selection)
 
 
-def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_options(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
     """The choices of the country, work type and title selectors, for every selection."""
-    return dashboard.filter_options(*_fact_and_places(spark, data_dir, salaries=False))
+    return dashboard.filter_options(_job_marts(spark, data_dir, marts_dir, salaries=False))
 
 
-def salary_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def salary_box_stats(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
     """The numbers behind the salary box chart by title and work type, for every country filter."""
-    return dashboard.salary_box_stats(*_fact_and_places(spark, data_dir))
+    return dashboard.salary_box_stats(_job_marts(spark, data_dir, marts_dir))
 
 
-def work_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def work_type_share(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Openings by work type and their share, for every country filter."""
-    return dashboard.work_type_share(*_fact_and_places(spark, data_dir, salaries=False))
+    return dashboard.work_type_share(_job_marts(spark, data_dir, marts_dir, salaries=False))
 
 
-def top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_locations(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
     """The fifteen cities with most openings, for every selection of country and work type."""
-    return dashboard.top_locations(*_fact_and_places(spark, data_dir, salaries=False))
+    return dashboard.top_locations(_job_marts(spark, data_dir, marts_dir, salaries=False))
 
 
-def city_salary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_salary_stats(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Job volume and median salary for each city and state."""
-    return dashboard.city_salary_stats(*_fact_and_places(spark, data_dir))
+    return dashboard.city_salary_stats(_job_marts(spark, data_dir, marts_dir))
 
 
-def salary_distribution(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def salary_distribution(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Publish the salary distribution of each title and currency as a view over the stored fact.
 
     The view is `global_temp.v_salary_distribution`, which every session of the application sees.
     """
-    tables = open_store(spark, output_folder(spark, output_dir, "analytics"))
-    if "fct_jobs" not in tables:
-        tables = tables.commit({"fct_jobs": marts.fct_jobs(staged_jobs(spark, data_dir))})
+    tables = open_store(spark, output_folder(spark, marts_dir, "analytics"))
+    if not marts_dir:
+        tables = tables.commit({"fct_jobs": _job_marts(spark, data_dir, None)["fct_jobs"]})
     dashboard.salary_distribution(tables["fct_jobs"]).createOrReplaceGlobalTempView(SALARY_DISTRIBUTION_VIEW)
     return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{SALARY_DISTRIBUTION_VIEW}")
 
 
-def workbook_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def workbook_extract(
+    spark: SparkSession, data_dir: str, marts_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Publish the workbook's flat job-by-skill data as `workbook_extract`, with its `workbook_job_ids`."""
-    tables = open_store(spark, output_folder(spark, output_dir, "analytics"))
-    models = current_models(tables, *raw_tables(spark, data_dir))
-    extract = {"workbook_extract": dashboard.workbook_extract(models), "workbook_job_ids": dashboard.job_ids(models)}
-    return tables.commit(extract)["workbook_extract"]
+    marts = _all_marts(spark, data_dir, marts_dir)
+    extract = {"workbook_extract": dashboard.workbook_extract(marts), "workbook_job_ids": dashboard.job_ids(marts)}
+    return open_store(spark, output_folder(spark, output_dir, "workbook")).commit(extract)["workbook_extract"]
 
 
-def salary_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+def salary_by_title(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
     """The workbook's salary total by title, beside the total that counts each job once."""
-    return dashboard.salary_by_title(marts.build_models(*raw_tables(spark, data_dir)))
+    return dashboard.salary_by_title(_all_marts(spark, data_dir, marts_dir))
+
+
+def _all_marts(spark: SparkSession, data_dir: str, marts_dir: str | None) -> Models:
+    if marts_dir:
+        return stored_marts(open_store(spark, marts_dir))
+    return build_models(*raw_tables(spark, data_dir))
 
 
-def _fact_and_places(spark: SparkSession, data_dir: str, salaries: bool = True) -> tuple[DataFrame, DataFrame]:
-    jobs = staged_jobs(spark, data_dir)
-    return marts.fct_jobs(jobs) if salaries else marts.fact_without_salaries(jobs), marts.dim_locations(jobs)
+def _job_marts(spark: SparkSession, data_dir: str, marts_dir: str | None, salaries: bool = True) -> Models:
+    if marts_dir:
+        return stored_marts(open_store(spark, marts_dir))
+    return job_models(read_table(spark, data_dir, "raw_jobs"), salaries=salaries)

@@ -2,19 +2,20 @@
 
 from pyspark.sql import SparkSession
 
+from jobmart.functions.cleaning import text_sql
 from jobmart.sources.store import Snapshot
 
 
 def create_namespace(spark: SparkSession, name: str, location: str) -> None:
     """Create a database unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {text_sql(location)}")
 
 
 def define_table(tables: Snapshot, table: str, name: str) -> None:
     """Make `name` an external table over a stored table of one part, wherever it pointed before."""
     (path,) = tables.paths(table)
     if tables.spark.catalog.tableExists(name):
-        tables.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(path)}")
+        tables.spark.sql(f"ALTER TABLE {name} SET LOCATION {text_sql(path)}")
     else:
         tables.spark.catalog.createTable(name, path, "parquet", tables.schema(table))
 
@@ -27,7 +28,3 @@ def define_view(spark: SparkSession, name: str, query: str) -> None:
 def kind_of(spark: SparkSession, name: str) -> str:
     """'view' or 'table', as the catalog has it."""
     return "view" if spark.catalog.getTable(name).tableType == "VIEW" else "table"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

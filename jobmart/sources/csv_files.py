@@ -16,7 +16,7 @@ _RECORD = r'(?:[^"\r\n]++|\r(?!\n)|"[^"]*+"?)++'
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_AND_COMMA = f"({_FIELD}),"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def split_csv_files(files: DataFrame) -> DataFrame:
@@ -67,8 +67,8 @@ def records_by_position(split: DataFrame, *keep: str) -> DataFrame:
     An unquoted empty field is null, a quoted one is empty text, and placeholders stay text.
     `keep` names file columns to repeat on each record.
     """
-    fields = (F.col("fields")[index].alias(name) for index, name in enumerate(POSTING_FIELDS))
-    return _explode_records(split, problem_by_position(), *keep).select("file_id", "record_no", *fields, *keep)
+    fields = (f"fields[{at}] AS {name}" for at, name in enumerate(POSTING_FIELDS))
+    return _explode_records(split, problem_by_position(), *keep).selectExpr("file_id", "record_no", *fields, *keep)
 
 
 def records_by_name(split: DataFrame) -> DataFrame:
@@ -78,11 +78,8 @@ def records_by_name(split: DataFrame) -> DataFrame:
     """
     positions = F.array(*(F.array_position("header", name).cast("int") - 1 for name in POSTING_FIELDS))
     records = _explode_records(split.withColumn("positions", positions), problem_by_name(), "positions")
-    fields = (
-        unless_missing(F.get("fields", F.col("positions")[index])).alias(name)
-        for index, name in enumerate(POSTING_FIELDS)
-    )
-    return records.select("file_id", "record_no", *fields)
+    named = records.withColumns({name: F.expr(f"get(fields, positions[{at}])") for at, name in enumerate(POSTING_FIELDS)})
+    return named.select("file_id", "record_no", *(unless_missing(name).alias(name) for name in POSTING_FIELDS))
 
 
 def cells_by_name(split: DataFrame) -> DataFrame:

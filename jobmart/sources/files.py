@@ -13,6 +13,11 @@ class Folder:
         self._root = self._hadoop_path(path)
         self._system = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def create(self) -> str:
+        """Make sure that the folder exists, and return its full URI."""
+        self._system.mkdirs(self._root)
+        return self._system.makeQualified(self._root).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The sorted names of the visible entries; none if the folder does not exist."""
         if not self._system.exists(self._root):

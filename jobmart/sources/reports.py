@@ -1,16 +1,34 @@
-"""Saving quality reports as JSON."""
+"""Saving quality reports, each as a JSON file of its own."""
 
+import re
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.sources.files import Folder
+
 
 def save_reports(reports: DataFrame, folder: str, stem: Column) -> None:
-    """Write each row as JSON under `<folder>/report=<stem>_quality`, null fields included.
+    """Write each row, null fields included, to `<folder>/<stem>_quality.json`, replacing an earlier report.
 
-    A report replaces an earlier one of the same name and leaves all others alone.
+    The tasks write the files themselves, because a partitioned write would end by renaming every
+    report one after another. A retried task simply writes the same files again.
     """
-    named = reports.withColumn("report", F.concat(stem, F.lit("_quality")))
-    cores = reports.sparkSession.sparkContext.defaultParallelism
-    named.repartition(cores, "report").write.partitionBy("report").options(
-        partitionOverwriteMode="dynamic", ignoreNullFields="false"
-    ).json(folder, mode="overwrite")
+    # Arrow knows Hadoop's 's3a' scheme as 's3'.
+    location = re.sub(r"^s3a:", "s3:", Folder(reports.sparkSession, folder).create())
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = FileSystem.from_uri(location)
+        for batch in batches:
+            for report in batch.to_pylist():
+                # The stem comes from the data; quoting it keeps the file inside the folder.
+                with system.open_output_stream(f"{path}/{quote(report['stem'], safe='')}_quality.json") as file:
+                    file.write(f"{report['json']}\n".encode())
+            yield batch.select(["stem"])
+
+    documents = reports.select(stem.alias("stem"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("json"))
+    documents.mapInArrow(write, "stem string").write.format("noop").mode("append").save()

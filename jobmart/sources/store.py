@@ -133,12 +133,12 @@ class Snapshot:
     def _merge_sql(self, name: str) -> str:
         """The rows of `{base}` that no upsert touched, and the newest of `{entries}` for the others."""
         columns, key = ", ".join(self.schema(name).names), ", ".join(self.layout[name]["key"])
+        has_rivals = len(self.paths(name)) > 2
+        age = f"row_number() OVER (PARTITION BY {key} ORDER BY _version DESC)" if has_rivals else "1"
         return f"""
             SELECT {columns} FROM {{base}} ANTI JOIN {{entries}} USING ({key})
             UNION ALL
-            SELECT {columns}
-            FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY _version DESC) AS _age FROM {{entries}})
-            WHERE _age = 1 AND NOT _removed
+            SELECT {columns} FROM (SELECT *, {age} AS _age FROM {{entries}}) WHERE _age = 1 AND NOT _removed
         """
 
     def _write(self, name: str, change: Change) -> dict[str, Any]:

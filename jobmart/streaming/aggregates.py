@@ -52,7 +52,7 @@ def source_quality(feed: DataFrame, sources: DataFrame, rules: QualityRules = DE
         "source_name",
         "fetched_at",
         (F.size(row_faults(rules)) > 0).alias("is_bad"),
-        (is_missing(F.col("salary_min")) & is_missing(F.col("salary_max"))).alias("has_no_salary"),
+        (is_missing("salary_min") & is_missing("salary_max")).alias("has_no_salary"),
     )
     windows = flagged.groupBy("source_name", F.window("fetched_at", "7 days", "1 day")).agg(
         F.count("*").alias("row_count"),

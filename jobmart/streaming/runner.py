@@ -1,5 +1,6 @@
 """Running a stream into stored tables exactly once, and replaying a table as a stream."""
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -88,8 +89,10 @@ def replay(
     up and stops. An interrupted replay continues with the portions that are still queued.
     """
     folder, queue = Folder(spark, root), Folder(spark, f"{root}/queue")
-    if "inbox" not in folder.names():
-        _queue_portions(read_table(spark, data_dir, table), root, portions)
+    if "queue" not in folder.names():
+        draft = f"_queue-{uuid.uuid4().hex}"
+        _write_portions(read_table(spark, data_dir, table), f"{root}/{draft}", portions)
+        folder.move(draft, "queue")
 
     def catch_up() -> Snapshot:
         stream = define(read_inbox(spark, f"{root}/inbox", table))
@@ -103,15 +106,16 @@ def replay(
     return tables or catch_up()
 
 
-def _queue_portions(rows: DataFrame, root: str, portions: int) -> None:
-    """Write `rows` to the queue in even ranges of their first column, an id given on arrival."""
+def _write_portions(rows: DataFrame, folder: str, portions: int) -> None:
+    """Write `rows` to a subfolder for each even range of their first column, an id given on arrival."""
     arrival = rows.columns[0]
-    cuts = rows.approxQuantile(arrival, [index / portions for index in range(1, portions)], 0.01)
-    portion = sum(((F.col(arrival) > cut).cast("int") for cut in cuts), F.lit(0))
-    queued = rows.withColumn("portion", F.format_string("%05d", portion))
-    queued.write.partitionBy("portion").option("partitionOverwriteMode", "dynamic").parquet(f"{root}/queue", "overwrite")
-    # An empty file opens the inbox, so that even an empty table yields one micro-batch and its tables.
-    rows.limit(0).write.parquet(f"{root}/inbox/start")
+    ends = rows.approxQuantile(arrival, [(index + 1) / portions for index in range(portions)], 0.01)
+    if not ends:
+        # An empty table still gets a portion, so that the stream runs and creates its tables.
+        rows.write.parquet(f"{folder}/empty")
+        return
+    portion = sum(((F.col(arrival) > end).cast("int") for end in ends[:-1]), F.lit(0))
+    rows.withColumn("portion", F.format_string("%05d", portion)).write.partitionBy("portion").parquet(folder)
 
 
 @contextmanager

@@ -118,7 +118,9 @@ class EltRun:
             raw = raw.commit(unstored)
         analytics = self.analytics()
         if analytics.notes.get("raw_version") != raw.version:
-            build = prepare_marts(analytics, raw["raw_jobs"], raw["job_skills"])
+            # Several models read the jobs and none needs their descriptions, so merge the parts once without.
+            jobs = materialize(raw["raw_jobs"].withColumn("job_description", F.lit(None).cast("string")))
+            build = prepare_marts(analytics, jobs, raw["job_skills"])
             analytics = record_verdict(build.tables, check_models(build.models), raw_version=raw.version)
         names = self.namespaces or Namespaces.for_folder(self.output_dir)
         register_models(analytics, {name: raw.as_sql(name) for name in RAW_TABLES}, names)

@@ -61,20 +61,14 @@ def prepare_marts(analytics: Snapshot, raw_jobs: DataFrame, job_skills: DataFram
     """Write all five marts beside the published ones. Publishing `Build.tables` switches them together."""
     models = build_models(raw_jobs, job_skills, strict)
     tables = analytics.prepare({name: models[name] for name in MARTS})
-    return Build(tables, {**models, **{name: tables[name] for name in MARTS}})
+    return Build(tables, models | stored_marts(tables))
 
 
-def published_marts(analytics: Snapshot, raw_jobs: DataFrame, job_skills: DataFrame) -> Snapshot:
-    """The stored marts, which are built from the raw tables first if there are none."""
-    if all(name in analytics for name in MARTS):
-        return analytics
-    return prepare_marts(analytics, raw_jobs, job_skills).tables.publish()
-
-
-def current_models(analytics: Snapshot, raw_jobs: DataFrame, job_skills: DataFrame) -> Models:
-    """All seven models: as stored where they are, else derived from the raw tables without storing."""
-    models = build_models(raw_jobs, job_skills, salaries="fct_jobs" not in analytics)
-    return {**models, **{name: analytics[name] for name in MARTS if name in analytics}}
+def stored_marts(analytics: Snapshot) -> dict[str, DataFrame]:
+    """The five marts of one stored version, by name."""
+    if not all(name in analytics for name in MARTS):
+        raise LookupError(f"No marts have been published in {analytics.root}.")
+    return {name: analytics[name] for name in MARTS}
 
 
 def check_models(models: Models) -> Verdict:

@@ -54,6 +54,17 @@ def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFra
     return stored, observation.get
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, through a Parquet table whose true size Spark then knows.
+
+    A checkpoint keeps the size estimate of its plan. In a loop of self-joins that estimate is
+    raised to a power on every pass, until computing it takes longer than the work.
+    """
+    folder = output_folder(rows.sparkSession, None, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session plans for a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

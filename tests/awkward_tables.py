@@ -58,7 +58,7 @@ JSON_LINES = [
     '{"job_id": "a"}]', '{"job_id": "a"', "{'job_id': 'a'}", '{"job_id": NaN}', '{"job_id": "a",}', '{"job_id": 01}',
     '{"Job_ID": "a", "more": {"title": "inner"}}', ' {"job_id": -7, "title": "", "city": null, "state": true}\r',
     '{"title": "tab\there"}', '{"title": "\\u00e9\\n\\ud83d\\ude00", "city": [1,"a"], "salary_min": 10.5}',
-    '{"job_id": 123456789012345678901234567890}', '[{"job_id": "a"}]', " ",
+    '{"job_id": 123456789012345678901234567890}', '[{"job_id": "a"}]', "\u00a0",
 ]
 
 
@@ -163,8 +163,8 @@ def _files(rng):
     header = ",".join(POSTING_FIELDS)
     plain = "p1,Analyst,Acme,Port,,Ostland,2026-06-01,1,2,USD,Remote,"
     texts = [
-        "", "\n\r\n", "﻿", header, f"\n\n{header}\r\n\r\n", '"job_id,title', 'job"id,title\n1,2', "a,,\"\",a\n1,2,3\n,",
-        "﻿" + sound(), sound(line_end="\r\n"), sound(line_end="\n\n"), sound().rstrip("\n"), sound(150),
+        "", "\n\r\n", "\ufeff", header, f"\n\n{header}\r\n\r\n", '"job_id,title', 'job"id,title\n1,2', "a,,\"\",a\n1,2,3\n,",
+        "\ufeff" + sound(), sound(line_end="\r\n"), sound(line_end="\n\n"), sound().rstrip("\n"), sound(150),
         sound(header=POSTING_FIELDS[::-1]), sound(header=POSTING_FIELDS[1:]), sound(header=(*POSTING_FIELDS, "zip", "zip")),
         sound(header=("job_id", "title", "company_name", "country", "state", "city", *POSTING_FIELDS[6:])),
         sound(header=(*POSTING_FIELDS[:6], *POSTING_FIELDS[7:])), sound(header=("title", *POSTING_FIELDS)),

@@ -28,16 +28,26 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def no_broadcasts(spark):
-    """Make every join take the path that it takes when both sides are large."""
-    settings = (BROADCAST_SETTING, "spark.sql.autoBroadcastJoinThreshold")
-    for name in settings:
-        spark.conf.set(name, "-1")
-    yield
-    for name in settings:
+def settings(spark):
+    """Change session settings for the length of one test."""
+    changed = []
+
+    def change(values):
+        for name, value in values.items():
+            spark.conf.set(name, value)
+            changed.append(name)
+
+    yield change
+    for name in reversed(changed):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def no_broadcasts(settings):
+    """Make every join take the path that it takes when both sides are large."""
+    settings({BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -1,6 +1,8 @@
 """Building input rows, and comparing results."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 
 import duckdb
@@ -112,6 +114,13 @@ def tuples(result, *columns):
     return _sorted(tuple(row.values()) for row in dicts(result.select(*columns) if columns else result))
 
 
+def physical_plan(result):
+    """The text of a DataFrame's formatted plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(sql, data_dir):
     """The result of a DuckDB query over the input tables, as an Arrow table."""
     with duckdb.connect() as database:

@@ -5,7 +5,6 @@ import re
 from collections import defaultdict
 from datetime import date
 from fractions import Fraction
-from pathlib import Path
 
 import pytest
 
@@ -22,7 +21,7 @@ RULES = DEFAULT_RULES
 
 def split_records(text):
     """The records of a CSV text up to the first quoting error, and whether there was one."""
-    text, at = text.removeprefix("﻿"), 0
+    text, at = text.removeprefix("\ufeff"), 0
     records = []
 
     def line_end():
@@ -295,23 +294,23 @@ def test_loading_twice_gives_one_table_and_one_log(spark, four_files, tmp_path):
 
 def test_saved_reports_keep_nulls_and_replace_only_their_own(spark, tables, four_files, tmp_path):
     def saved():
-        return {path.parent.name: json.loads(path.read_text()) for path in Path(tmp_path).glob("*/*.json")}
+        return {path.stem: json.loads(path.read_text()) for path in tmp_path.glob("*.json")}
 
     quality.validate_landing_files(spark, four_files, str(tmp_path))
-    assert sorted(saved()) == ["report=jobs_1_quality", "report=jobs_4_quality"]
-    assert saved()["report=jobs_1_quality"]["null_rates"]["city"] == 1.0
+    assert sorted(saved()) == ["jobs_1_quality", "jobs_4_quality"]
+    assert saved()["jobs_1_quality"]["null_rates"]["city"] == 1.0
 
     quality.validate_landing_files(spark, tables(landing_files=landed("job_id,title\n")), str(tmp_path))
-    report = saved()["report=jobs_1_quality"]
+    report = saved()["jobs_1_quality"]
     assert report["missing_columns"] == ["company_name", "city", "country", "job_description", "work_type"]
     assert report["null_rates"] == {"job_id": None, "title": None}
     assert report["posted_date_quality"]["checked"] is False
     assert report["posted_date_quality"]["oldest_posted_date"] is None
-    assert saved()["report=jobs_4_quality"]["failures"] == ["job_id contains 1 duplicate value(s)"]
+    assert saved()["jobs_4_quality"]["failures"] == ["job_id contains 1 duplicate value(s)"]
 
 
 def test_files_on_disk_read_like_rows_of_the_table(spark, tmp_path):
     row = posting("é", job_description='two\r\nlines, "quoted"', state="", city=None)
-    (tmp_path / "jobs.csv").write_bytes(("﻿" + csv_text([row])).encode())
+    (tmp_path / "jobs.csv").write_bytes(("\ufeff" + csv_text([row])).encode())
     records = records_by_position(split_csv_files(read_landed_files(spark, str(tmp_path))))
     assert dicts(records.select(*POSTING_FIELDS)) == [row]
