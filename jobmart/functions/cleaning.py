@@ -47,14 +47,14 @@ def text_sql(*texts: str) -> str:
     return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
 
 
-def is_missing(column: str) -> Column:
-    """Whether a delivered value is null, empty or a placeholder such as 'N/A'. Never null."""
-    return F.expr(f"coalesce({column}, '') IN ({text_sql('', *PLACEHOLDERS)})")
+def unless_missing_sql(column: str) -> str:
+    """SQL for a delivered value, or null where it is empty or a placeholder such as 'N/A'."""
+    return f"if({column} IN ({text_sql('', *PLACEHOLDERS)}), NULL, {column})"
 
 
-def unless_missing(column: str) -> Column:
-    """The value, with every way of being missing turned into null."""
-    return F.when(is_outside(column, ()), F.col(column))
+def is_missing(column: str) -> Column:
+    """Whether a delivered value is null, empty or a placeholder. Never null."""
+    return F.expr(f"{unless_missing_sql(column)} IS NULL")
 
 
 def is_outside(column: str, accepted: Sequence[str]) -> Column:

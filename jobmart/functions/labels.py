@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from jobmart.functions.cleaning import text_sql
 from jobmart.rules import ALL, UNKNOWN
 
 
@@ -13,6 +14,11 @@ def record(**fields: Column | str | int | bool | None) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
+def texts(values: Iterable[str]) -> Column:
+    """A literal array of strings."""
+    return F.expr(f"CAST(array({text_sql(*values)}) AS ARRAY<STRING>)")
+
+
 def one_row_each(records: Iterable[Column]) -> Column:
     """Generator: turn structs of one shape into rows, with a column for each field."""
     return F.inline(F.array(*records))
@@ -20,7 +26,8 @@ def one_row_each(records: Iterable[Column]) -> Column:
 
 def labels_where(conditions: Mapping[str, Column]) -> Column:
     """The array of the labels whose condition holds, in the mapping's order."""
-    return F.array_compact(F.array(*(F.when(holds, label) for label, holds in conditions.items())))
+    labels = F.array(*(F.when(holds, label) for label, holds in conditions.items()))
+    return F.array_compact(labels.cast("array<string>"))
 
 
 def itself_and_all(value: Column) -> Column:

@@ -62,10 +62,11 @@ def keywords_in(text: Column, keywords: Sequence[str]) -> Column:
 def literal_tokens(text: Column) -> Column:
     """Whole words and every single character between them.
 
-    Nothing is dropped, so a term's tokens occur in a text's tokens exactly where the term occurs
-    in the text without cutting a word.
+    A term's tokens occur in a text's tokens exactly where the term occurs in the text without
+    cutting a word. The lone space between two ASCII letters is left out, which halves the tokens
+    and loses nothing, because two words can be adjacent in no other way.
     """
-    return F.regexp_extract_all(F.lower(text), F.lit(f"(?s){WORD_CHAR}+|."), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(f"(?s)({WORD_CHAR}+|.)(?:(?<=[a-z]) (?=[a-z])|)"), 1)
 
 
 def technical_tokens(text: Column) -> Column:

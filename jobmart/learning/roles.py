@@ -7,8 +7,9 @@ from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.operators.associations import jobs_per_skill
 from jobmart.operators.skew import SizedTable, lookup
-from jobmart.operators.skills import skill_sets, skills_of
+from jobmart.operators.skills import skill_sets
 from jobmart.workspace import materialize, materialize_and_measure, run_together
 
 # Cluster centres are dense, so they span at most this many of the commonest skills. The reported
@@ -27,7 +28,7 @@ def cluster_roles(jobs: DataFrame, job_skills: DataFrame, clusters: int = 10) ->
     A job is the unit vector of its skills, and `distance` is the squared distance to its cluster's
     mean. Jobs with equal skills are clustered once, as one weighted point.
     """
-    job_sets = materialize(skill_sets(skills_of(jobs, job_skills)))
+    job_sets = materialize(skill_sets(jobs, job_skills))
     points = _assign(job_sets.groupBy("skills").agg(F.count("*").alias("jobs")), clusters)
     return lookup(job_sets, _with_distances(points), ["skills"]).select(
         "job_id", F.size("skills").cast("bigint").alias("skill_count"), "cluster_id", "distance"
@@ -39,8 +40,7 @@ def _assign(sets: DataFrame, clusters: int) -> DataFrame:
     sets, measured = materialize_and_measure(sets, points=F.count("*"))
     if measured["points"] < 2:
         return sets.withColumn("cluster_id", F.lit(0))
-    demand = sets.select(F.explode("skills").alias("skill"), "jobs").groupBy("skill").agg(F.sum("jobs").alias("jobs"))
-    vocabulary = [row.skill for row in demand.orderBy(F.desc("jobs"), "skill").take(MAX_DIMENSIONS)]
+    vocabulary = [row.skill for row in jobs_per_skill(sets).orderBy(F.desc("jobs"), "skill").take(MAX_DIMENSIONS)]
     flags = CountVectorizerModel.from_vocabulary(vocabulary, "skills", "flags").transform(sets)
     points = materialize(Normalizer(inputCol="flags", outputCol="features").transform(flags).drop("flags"))
 

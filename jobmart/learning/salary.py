@@ -16,7 +16,7 @@ from jobmart.functions.text import technical_tokens
 from jobmart.learning.evaluation import TEST_FROM, Evaluation, data_split, in_split
 from jobmart.operators.quantiles import exact_quantiles
 from jobmart.operators.skew import SizedTable, lookup
-from jobmart.operators.skills import skill_sets, skills_of
+from jobmart.operators.skills import skill_sets
 from jobmart.rules import DEFAULT_SKILLS
 from jobmart.workspace import materialize
 
@@ -40,14 +40,15 @@ def predict_salaries(jobs: DataFrame, job_skills: DataFrame, test_from: date = T
     )
     kept = ["title", "data_split", "actual_midpoint"]
     examples = materialize(
-        described.join(skill_sets(skills_of(jobs, job_skills)), "job_id", "left").select(
+        skill_sets(described, job_skills, *kept, "traits", how="left").select(
             "job_id",
             *kept,
             F.log("actual_midpoint").alias("label"),
-            F.concat("traits", _tagged("skill", F.coalesce("skills", F.array()))).alias("traits"),
+            F.concat("traits", _tagged("skill", F.col("skills"))).alias("traits"),
         )
     )
-    predicted = materialize(_fit_and_predict(examples).select("job_id", *kept, F.exp("prediction").alias("predicted_midpoint")))
+    in_currency = F.exp("prediction").alias("predicted_midpoint")
+    predicted = materialize(_fit_and_predict(examples).select("job_id", *kept, in_currency))
     return Evaluation(predicted.drop("title"), "median relative error", *_test_errors(predicted))
 
 

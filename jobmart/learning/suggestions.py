@@ -10,7 +10,7 @@ from jobmart.learning.evaluation import TEST_FROM, Evaluation
 from jobmart.operators.associations import shared_jobs
 from jobmart.operators.graphs import both_ways
 from jobmart.operators.skew import SizedTable, lookup, top_per_key
-from jobmart.operators.skills import skill_sets, skills_of
+from jobmart.operators.skills import skill_sets
 from jobmart.workspace import materialize, materialize_and_measure
 
 # A rule's confidence is its jobs over the jobs of its premise plus this many, which holds back
@@ -32,7 +32,7 @@ def suggest_skills(jobs: DataFrame, job_skills: DataFrame, count: int = 5, test_
     by_hash = F.transform("skills", lambda skill: record(hash=F.md5(F.concat("job_id", skill)), skill=skill))
     is_test = (F.size("skills") >= 2) & (F.col("posted_date") >= test_from)
     visible, measured = materialize_and_measure(
-        skill_sets(skills_of(jobs, job_skills, "posted_date"), "posted_date")
+        skill_sets(jobs, job_skills, "posted_date")
         .withColumn("hidden_skill", F.when(is_test, F.array_min(by_hash)["skill"]))
         .select("job_id", "hidden_skill", F.array_except("skills", F.array("hidden_skill")).alias("skills")),
         largest=F.max(F.size("skills")),
@@ -40,9 +40,7 @@ def suggest_skills(jobs: DataFrame, job_skills: DataFrame, count: int = 5, test_
     sets = materialize(visible.groupBy("skills").agg(F.count("*").alias("jobs")))
     rules = SizedTable.of(_ranked_rules(sets, count + (measured["largest"] or 0)))
 
-    popular = rules.narrowed(
-        lambda rows: rows.where(F.col("premise") == ANY_JOB).select("premise", F.col("rules.skill").alias("popular"))
-    )
+    popular = rules.where(F.col("premise") == ANY_JOB).select("premise", "rules.skill AS popular")
     answered = lookup(visible, _best_skills(sets, rules, count), ["skills"]).withColumn("premise", F.lit(ANY_JOB))
     unlisted = F.array_except(F.slice("popular", 1, F.size("skills") + count), "skills")
     results, scores = materialize_and_measure(

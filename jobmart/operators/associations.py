@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from jobmart.operators.graphs import page_rank
 from jobmart.operators.skew import SizedTable, lookup
-from jobmart.operators.skills import skill_sets, skills_of
+from jobmart.operators.skills import skill_sets
 from jobmart.workspace import materialize, materialize_and_measure, shuffle_partitions
 
 # The pairs of a skill set larger than this are counted by many tasks instead of one.
@@ -17,7 +17,12 @@ LARGE_SET = 256
 
 def distinct_skill_sets(jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
     """(skills, jobs): each sorted set of skills that some job has, and how many have exactly it."""
-    return materialize(skill_sets(skills_of(jobs, job_skills)).groupBy("skills").agg(F.count("*").alias("jobs")))
+    return materialize(skill_sets(jobs, job_skills).groupBy("skills").agg(F.count("*").alias("jobs")))
+
+
+def jobs_per_skill(sets: DataFrame) -> DataFrame:
+    """(skill, jobs) for each skill in the `distinct_skill_sets`."""
+    return sets.select(F.explode("skills").alias("skill"), "jobs").groupBy("skill").agg(F.sum("jobs").alias("jobs"))
 
 
 def shared_jobs(sets: DataFrame) -> DataFrame:
@@ -42,9 +47,9 @@ def shared_jobs(sets: DataFrame) -> DataFrame:
 def cooccurrence(jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
     """`shared_jobs` with each skill's own job count, and the lift over independent demand."""
     sets = distinct_skill_sets(jobs, job_skills)
-    totals = SizedTable.of(sets.select(F.explode("skills").alias("skill"), "jobs").groupBy("skill").sum("jobs"))
-    pairs = lookup(shared_jobs(sets), totals.narrowed(lambda rows: rows.toDF("skill_a", "jobs_a")), ["skill_a"])
-    pairs = lookup(pairs, totals.narrowed(lambda rows: rows.toDF("skill_b", "jobs_b")), ["skill_b"])
+    totals = SizedTable.of(jobs_per_skill(sets))
+    pairs = lookup(shared_jobs(sets), totals.select("skill AS skill_a", "jobs AS jobs_a"), ["skill_a"])
+    pairs = lookup(pairs, totals.select("skill AS skill_b", "jobs AS jobs_b"), ["skill_b"])
     observed = F.col("jobs_both").cast("double") * jobs.agg(F.count("*")).scalar()
     return pairs.withColumn("lift", observed / (F.col("jobs_a").cast("double") * F.col("jobs_b")))
 
@@ -57,7 +62,7 @@ def centrality(jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
 
 def frequent_sets(jobs: DataFrame, job_skills: DataFrame, min_jobs: int = 10, one_in: int = 500) -> DataFrame:
     """The sets of two or more skills that at least `min_jobs` jobs, and one in `one_in`, all ask for."""
-    sets, measured = materialize_and_measure(skill_sets(skills_of(jobs, job_skills)).select("skills"), jobs=F.count("*"))
+    sets, measured = materialize_and_measure(skill_sets(jobs, job_skills).select("skills"), jobs=F.count("*"))
     total = max(measured["jobs"], 1)
     needed = max(min_jobs, math.ceil(total / one_in))
     # FP-growth rounds support times rows up, so half a job less lands exactly on the needed count.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from jobmart.functions.labels import itself_and_all, one_row_each, record
 from jobmart.functions.numbers import mean_to_cents
 from jobmart.operators.marts import Models
-from jobmart.operators.quantiles import exact_quantiles
+from jobmart.operators.quantiles import Fractions, exact_quantiles, exact_quantiles_sql
 from jobmart.operators.sequences import number_rows
 from jobmart.operators.skew import lookup, top_per_key
 from jobmart.rules import ALL
@@ -113,7 +113,7 @@ def salary_box_stats(marts: Models) -> DataFrame:
     box = ["country_filter", "job_title", "work_type"]
     counted = _count_by_place(marts, "job_title", "work_type", "salary_midpoint")
     values = _under_each_filter(materialize(counted.drop("location_key", "city", "state")), "country")
-    boxes = _midpoint_summary(values, box, FIVE_NUMBERS, "job_count").drop("mean")
+    boxes = _midpoint_summary(values, box, FIVE_NUMBERS, "job_count")
     pay = F.col("salary_midpoint")
     reach = FENCE_WIDTH * (F.col("q3") - F.col("q1")) + FENCE_SLACK
     inside = pay.between(F.col("q1") - reach, F.col("q3") + reach)
@@ -148,12 +148,17 @@ def top_locations(marts: Models, count: int = TOP_LOCATIONS) -> DataFrame:
 def city_salary_stats(marts: Models) -> DataFrame:
     """Job count and exact median midpoint for each city and state."""
     placed = with_places(marts["fct_jobs"].select("job_id", "location_key", "salary_midpoint"), marts["dim_locations"])
-    return _midpoint_summary(placed, ["city", "state"], {"median_salary": 0.5}).drop("mean")
+    return _midpoint_summary(placed, ["city", "state"], {"median_salary": 0.5})
 
 
-def salary_distribution(fact: DataFrame) -> DataFrame:
-    """Count, extremes, quartiles and mean of the midpoint for each title and currency."""
-    return _midpoint_summary(fact, ["job_title", "currency"], FIVE_NUMBERS).withColumnRenamed("mean", "mean_salary")
+def salary_distribution_sql(fact_table: str, tasks: int) -> str:
+    """A query for the count, extremes, quartiles and mean of the midpoint for each title and currency."""
+    summary = exact_quantiles_sql(fact_table, ["job_title", "currency"], ["salary_midpoint"], FIVE_NUMBERS, tasks)
+    quantiles = ", ".join(f"salary_midpoint.{name} AS {name}" for name in FIVE_NUMBERS)
+    return f"""
+        SELECT job_title, currency, row_count AS job_count, {quantiles}, salary_midpoint.mean AS mean_salary
+        FROM ({summary})
+    """
 
 
 def page_panels(marts: Models, selection: Selection = EVERYTHING) -> DataFrame:
@@ -173,7 +178,7 @@ def page_panels(marts: Models, selection: Selection = EVERYTHING) -> DataFrame:
     panels = {
         "skill": skill_totals(marts).toDF("label", "sub_label", "job_count", "amount"),
         "kpi": headline.select(one_row_each(figures)),
-        "salary": salaries.drop("mean").toDF("label", "sub_label", "job_count", "amount"),
+        "salary": salaries.toDF("label", "sub_label", "job_count", "amount"),
         "work_type": work_types.withColumn("amount", share).toDF("label", "job_count", "amount"),
         "location": cities.orderBy(*_busiest_first()).limit(TOP_LOCATIONS).toDF("label", "sub_label", "job_count"),
     }
@@ -232,9 +237,7 @@ def _busiest_first() -> list[Column]:
     return [F.desc("job_count"), F.asc("city"), F.asc("country")]
 
 
-def _midpoint_summary(
-    rows: DataFrame, keys: Sequence[str], fractions: dict[str, float], weight: str | None = None
-) -> DataFrame:
+def _midpoint_summary(rows: DataFrame, keys: Sequence[str], fractions: Fractions, weight: str = "1") -> DataFrame:
     summary = exact_quantiles(rows, keys, ["salary_midpoint"], fractions, weight)
-    fields = (f"salary_midpoint.{name}" for name in (*fractions, "mean"))
+    fields = (f"salary_midpoint.{name}" for name in fractions)
     return summary.select(*keys, F.col("row_count").alias("job_count"), *fields)

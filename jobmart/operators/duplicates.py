@@ -38,11 +38,11 @@ def repost_groups(jobs: DataFrame, max_days_apart: int = 30, min_text_length: in
             signature(F.length("job_description") >= min_text_length, "job_description").alias("text"),
         )
     )
-    links = _links_by_date(marks, max_days_apart).union(_links_by_text(marks))
-    members = connected_components(links)
-    groups = members.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    grouped = lookup(members, groups, ["label"]).withColumnRenamed("node", "job_id")
-    return marks.join(grouped, "job_id", "left").select(
+    # Runs of close dates need no graph search, so only the links between different runs go into it.
+    runs = materialize(_label_date_runs(marks, max_days_apart).select("job_id", "text", "group"))
+    grouped = relabel(runs.drop("text"), "group", connected_components(_links_by_text(runs)))
+    groups = grouped.groupBy("group").agg(F.min("job_id").alias("group_id"), F.count("*").alias("group_size"))
+    return lookup(grouped, groups.where(F.col("group_size") > 1), ["group"]).select(
         "job_id",
         F.coalesce("group_id", "job_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -91,28 +91,26 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     return insertions.union(replacements)
 
 
-def _links_by_date(marks: DataFrame, max_days_apart: int) -> DataFrame:
-    """Link each job to the lowest id in its run of close dates. Windows see one row for each day."""
+def _label_date_runs(marks: DataFrame, max_days_apart: int) -> DataFrame:
+    """Add `group`: the lowest id in the job's run of close dates. Windows see one row for each day."""
     day = ["opening", "posted_date"]
-    dated = marks.where(F.col("opening").isNotNull()).select("job_id", *day)
     in_order = Window.partitionBy("opening").orderBy("posted_date")
     in_run = Window.partitionBy("opening", "run")
     anchors = (
-        dated.groupBy(*day)
+        marks.where(F.col("opening").isNotNull())
+        .groupBy(*day)
         .agg(F.min("job_id").alias("anchor"), F.count("*").alias("jobs"))
         .withColumn("gap", F.datediff("posted_date", F.lag("posted_date").over(in_order)))
         .withColumn("run", F.count_if(F.col("gap") > max_days_apart).over(in_order))
         .withColumns({"anchor": F.min("anchor").over(in_run), "jobs": F.sum("jobs").over(in_run)})
+        .where(F.col("jobs") > 1)
     )
-    return _link_to_anchors(dated, anchors, day)
+    return lookup(marks, anchors.select(*day, "anchor"), day).withColumn("group", F.coalesce("anchor", "job_id"))
 
 
-def _links_by_text(marks: DataFrame) -> DataFrame:
-    described = marks.where(F.col("text").isNotNull()).select("job_id", "text")
-    anchors = described.groupBy("text").agg(F.min("job_id").alias("anchor"), F.count("*").alias("jobs"))
-    return _link_to_anchors(described, anchors, ["text"])
-
-
-def _link_to_anchors(jobs: DataFrame, anchors: DataFrame, keys: list[str]) -> DataFrame:
-    shared = anchors.where(F.col("jobs") > 1).select(*keys, "anchor")
-    return lookup(jobs, shared, keys, "inner").select("job_id", "anchor").toDF("a", "b")
+def _links_by_text(runs: DataFrame) -> DataFrame:
+    """Edges (a, b) from each group that has a description to the lowest group that has it too."""
+    described = runs.where(F.col("text").isNotNull())
+    ends = described.groupBy("text").agg(F.min("group").alias("lowest"), F.max("group").alias("highest"))
+    shared = ends.where("lowest != highest").drop("highest")
+    return lookup(described, shared, ["text"], "inner").select("group", "lowest").toDF("a", "b")

@@ -4,56 +4,91 @@ Failures reject the whole delivery; warnings never do. A check on a column that
 not have is skipped.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.functions.cleaning import is_missing, is_outside, unless_missing
-from jobmart.functions.labels import labels_where, one_row_each, record, utc_midnight_text
+from jobmart.functions.cleaning import date_sql, is_missing, is_outside, unless_missing_sql
+from jobmart.functions.labels import labels_where, one_row_each, record, texts, utc_midnight_text
 from jobmart.functions.numbers import rate_to_four_places
 from jobmart.operators.profiling import date_quality, missing_counts, repeated_rows, with_posted_day
 from jobmart.operators.skew import lookup
 from jobmart.rules import DEFAULT_RULES, QualityRules
 from jobmart.schemas import POSTING_FIELDS
-from jobmart.sources.csv_files import cells_by_name, problem_by_name, records_by_name
+from jobmart.sources.csv_files import columns_by_name, problem_by_name
 
+REPORT_FIELDS = (
+    "generated_at", "row_count", "column_count", "required_columns", "missing_columns", "duplicate_job_ids",
+    "null_counts", "null_rates", "invalid_work_types", "invalid_currencies", "posted_date_quality",
+    "warnings", "failures", "passed",
+)
 
-def batch_reports(feed: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
-    """The quality report of each batch_id, over the posting fields that the feed has."""
-    header = [name for name in POSTING_FIELDS if name in feed.columns]
-    postings = feed.withColumns({name: F.lit(None).cast("string") for name in POSTING_FIELDS if name not in header})
-    measured = _measure(postings, "batch_id", rules, missing_counts(header).alias("columns"))
-    return _write_up(measured, rules, "batch_id")
 
+def batch_reports(feed: DataFrame, rules: QualityRules = DEFAULT_RULES, **more: Column) -> DataFrame:
+    """The quality report of each batch_id, over the posting fields that the feed has.
+
+    `more` names further aggregates to take from the same scan. A caller that selects only the
+    failures reads only the columns that can fail a batch.
+    """
 
-def file_reports(split: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
-    """The quality report of each split CSV file, read by its header names.
+    def unaccepted(name: str) -> Column:
+        return F.sort_array(F.collect_set(F.when(is_outside(name, rules.accepted_values[name]), F.col(name))))
+
+    header = [name for name in POSTING_FIELDS if name in feed.columns]
+    postings = feed.withColumns({name: F.lit(None).cast("string") for name in POSTING_FIELDS if name not in header})
+    has_nulls = {name: F.bool_or(is_missing(name)) for name in rules.critical_columns if name in header}
+    figures = {
+        "header": texts(header),
+        "row_count": F.count("*"),
+        "columns": missing_counts(header),
+        "null_critical": labels_where(has_nulls),
+        "invalid_work_types": unaccepted("work_type"),
+        "invalid_currencies": unaccepted("currency"),
+        "dates": date_quality(rules),
+        **more,
+    }
+    measured = with_posted_day(postings).groupBy("batch_id").agg(*(figures[name].alias(name) for name in figures))
+    # All missing ids count as one id.
+    job_id = F.expr(f"coalesce({unless_missing_sql('job_id')}, '')" if "job_id" in header else "job_id")
+    repeats = repeated_rows(postings, ["batch_id"], job_id, "duplicate_job_ids")
+    return _write_up(measured.join(repeats, "batch_id"), rules).select("batch_id", *REPORT_FIELDS, *more)
+
+
+def with_file_report(split: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
+    """Add the `REPORT_FIELDS` to each split CSV file, read by its header names. Nothing is shuffled.
 
     `problem` says why a file is unreadable. Such a file does not pass, and the rest of its report
     means nothing.
     """
-    filled = (
-        cells_by_name(split)
-        .where(~is_missing("value"))
-        .groupBy("file_id", "position")
-        .count()
-        .groupBy("file_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("position", "count"))).alias("filled"))
-    )
-
-    def column(name: Column, position: Column) -> Column:
-        present = F.coalesce(F.try_element_at("filled", position), F.lit(0))
-        return record(column_name=name, null_count=F.col("row_count") - present)
 
-    measured = (
-        split.select("file_id", "file_name", "landed_at", "header", problem_by_name().alias("problem"))
-        .join(_measure(records_by_name(split), "file_id", rules), "file_id", "left")
-        .join(filled, "file_id", "left")
-        .fillna({"row_count": 0, "duplicate_job_ids": 0})
-        .withColumn("columns", F.transform("header", column))
-    )
-    reports = _write_up(measured, rules, "file_id", "file_name", "landed_at", "problem")
+    def unaccepted(name: str) -> Column:
+        return F.sort_array(F.array_distinct(_unaccepted_cells(name, rules)))
+
+    def days_where(holds: Callable[[Column], Column]) -> Column:
+        return F.size(F.filter("days", holds))
+
+    def column(name: Column, values: Column) -> Column:
+        return record(column_name=name, null_count=F.size(F.filter(values, F.isnull)))
+
+    figures = {
+        "problem": problem_by_name(),
+        "row_count": F.size("records").cast("bigint"),
+        "columns": F.zip_with("header", "values", column),
+        "null_critical": labels_where({name: F.exists(name, F.isnull) for name in rules.critical_columns}),
+        "duplicate_job_ids": F.size("job_id") - F.size(F.array_distinct("job_id")),
+        "invalid_work_types": unaccepted("work_type"),
+        "invalid_currencies": unaccepted("currency"),
+        "dates": record(
+            invalid_count=days_where(F.isnull),
+            future_count=days_where(lambda day: day > rules.as_of),
+            stale_count=days_where(lambda day: day < rules.stale_before),
+            oldest_posted_date=utc_midnight_text(F.array_min("days")),
+            newest_posted_date=utc_midnight_text(F.array_max("days")),
+        ),
+    }
+    dated = columns_by_name(split).withColumn("days", F.expr(f"transform(posted_date, text -> {date_sql('text')})"))
+    reports = _write_up(dated.withColumns(figures), rules).select(*split.columns, "problem", *REPORT_FIELDS)
     return reports.withColumn("passed", F.col("passed") & F.col("problem").isNull())
 
 
@@ -95,7 +130,7 @@ def header_drift(split: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataF
 
     A 'reordered' layout is the dangerous one: it passes the gate by name and loads by position.
     """
-    header, expected = F.col("header"), F.lit(list(POSTING_FIELDS))
+    header, expected = F.col("header"), texts(POSTING_FIELDS)
     optional = [name for name in POSTING_FIELDS if name not in rules.required_columns]
     layout = (
         F.when(header == expected, "expected")
@@ -114,82 +149,66 @@ def header_drift(split: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataF
 
 def expectation_results(split: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """The outcome of each column expectation on each readable split file. None rejects a file."""
-    checks = {("not_null", name): F.col(name).isNull() for name in rules.critical_columns}
-    checks |= {("in_set", name): is_outside(name, values) for name, values in rules.accepted_values.items()}
-    counts = records_by_name(split).groupBy("file_id").agg(F.array(*map(F.count_if, checks.values())).alias("counts"))
 
-    def result(expectation: str, name: str, unexpected: Column | None, success: Column) -> Column:
-        return record(expectation=expectation, column_name=name, unexpected_count=unexpected, success=success)
+    def result(expectation: str, name: str, unexpected: Column | None = None) -> Column:
+        count = None if unexpected is None else F.size(unexpected).cast("bigint")
+        return record(expectation=expectation, column_name=name, unexpected_count=count)
 
-    results = [result("column_exists", name, None, F.array_contains("header", name)) for name in rules.required_columns]
-    for index, (expectation, name) in enumerate(checks):
-        unexpected = F.coalesce(F.col("counts")[index], F.lit(0))
-        results.append(result(expectation, name, unexpected, F.when(F.array_contains("header", name), unexpected == 0)))
+    results = F.array(
+        *(result("column_exists", name) for name in rules.required_columns),
+        *(result("not_null", name, F.filter(name, F.isnull)) for name in rules.critical_columns),
+        *(result("in_set", name, _unaccepted_cells(name, rules)) for name in rules.accepted_values),
+    )
+    exists, count = F.array_contains("header", F.col("column_name")), F.col("unexpected_count")
     return (
-        split.where(problem_by_name().isNull())
-        .join(counts, "file_id", "left")
-        .select("file_id", one_row_each(results))
-        .where(F.col("success").isNotNull())
+        columns_by_name(split)
+        .select("file_id", "header", F.inline(F.when(problem_by_name().isNull(), results)))
+        .where(exists | count.isNull())
+        .withColumn("success", F.coalesce(count == 0, exists))
+        .drop("header")
     )
 
 
-def _measure(postings: DataFrame, key: str, rules: QualityRules, *more: Column) -> DataFrame:
-    """The figures of a report, one row for each delivery. All missing ids count as one id."""
-
-    def unaccepted(name: str) -> Column:
-        return F.sort_array(F.collect_set(F.when(is_outside(name, rules.accepted_values[name]), F.col(name))))
+def _unaccepted_cells(name: str, rules: QualityRules) -> Column:
+    """The values in one of a file's `columns_by_name` that are present but not accepted."""
+    return F.filter(name, lambda value: ~value.isin(*rules.accepted_values[name]))
 
-    job_id = F.coalesce(unless_missing("job_id"), F.lit(""))
-    figures = with_posted_day(postings).groupBy(key).agg(
-        F.count("*").alias("row_count"),
-        unaccepted("work_type").alias("invalid_work_types"),
-        unaccepted("currency").alias("invalid_currencies"),
-        date_quality(rules).alias("dates"),
-        *more,
-    )
-    return figures.join(repeated_rows(postings, [key], job_id, "duplicate_job_ids"), key, "left")
 
+def _write_up(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    """Complete the figures of batches or files with the other `REPORT_FIELDS`.
 
-def _write_up(measured: DataFrame, rules: QualityRules, *identity: str) -> DataFrame:
-    """Turn figures into reports. `columns` lists the delivery's columns with their missing counts."""
-    header = F.col("columns.column_name")
+    `columns` has the missing count of each name in `header`, and `null_critical` lists the critical
+    columns that miss a value.
+    """
+    header = F.col("header")
     has_dates = F.array_contains(header, "posted_date")
     no_dates = record(invalid_count=0, future_count=0, stale_count=0, oldest_posted_date=None, newest_posted_date=None)
     first_of_each_name = F.filter("columns", lambda entry, at: F.array_position(header, entry.column_name) == at + 1)
-    completed = measured.withColumns(
-        {
-            "missing_columns": _absent(rules.required_columns, header),
-            "null_counts": F.map_from_entries(first_of_each_name),
-            "duplicate_job_ids": F.when(F.array_contains(header, "job_id"), F.col("duplicate_job_ids")).otherwise(0),
-            "invalid_work_types": F.coalesce("invalid_work_types", F.array()),
-            "invalid_currencies": F.coalesce("invalid_currencies", F.array()),
-            "dates": F.coalesce(F.when(has_dates, F.col("dates")), no_dates).withField("checked", has_dates),
-        }
-    )
-    return completed.select(
-        *identity,
-        utc_midnight_text(F.lit(rules.as_of)).alias("generated_at"),
-        "row_count",
-        F.size("columns").cast("bigint").alias("column_count"),
-        F.lit(list(rules.required_columns)).cast("array<string>").alias("required_columns"),
-        "missing_columns",
-        "duplicate_job_ids",
-        "null_counts",
-        F.transform_values("null_counts", lambda _, count: _null_rate(count).cast("double")).alias("null_rates"),
-        "invalid_work_types",
-        "invalid_currencies",
-        F.col("dates").alias("posted_date_quality"),
-        _warnings(rules).alias("warnings"),
-        _failures(rules).alias("failures"),
-    ).withColumn("passed", F.size("failures") == 0)
+    findings = {
+        "generated_at": utc_midnight_text(F.lit(rules.as_of)),
+        "column_count": F.size(header).cast("bigint"),
+        "required_columns": texts(rules.required_columns),
+        "missing_columns": _absent(rules.required_columns, header),
+        "null_counts": F.map_from_entries(first_of_each_name),
+        "dates": F.when(has_dates, F.col("dates")).otherwise(no_dates),
+    }
+    conclusions = {
+        "null_rates": F.transform_values("null_counts", lambda _, count: _null_rate(count).cast("double")),
+        "posted_date_quality": F.col("dates").withField("checked", has_dates),
+        "warnings": _warnings(rules),
+        "failures": _failures(rules),
+    }
+    return measured.withColumns(findings).withColumns(conclusions).withColumn("passed", F.size("failures") == 0)
 
 
 def _failures(rules: QualityRules) -> Column:
-    null_counts = {name: F.try_element_at("null_counts", F.lit(name)) for name in rules.critical_columns}
+    def if_null(name: str) -> Column:
+        return F.when(F.array_contains("null_critical", name), f"'{name}' contains null values")
+
     return F.array_compact(
         F.array(
             _if_listed("missing required columns: %s", "missing_columns"),
-            *(F.when(count > 0, f"'{name}' contains null values") for name, count in null_counts.items()),
+            *map(if_null, rules.critical_columns),
             _if_counted("job_id contains %d duplicate value(s)", "duplicate_job_ids"),
             _if_listed("work_type has invalid value(s): %s", "invalid_work_types"),
         )
@@ -224,4 +243,4 @@ def _null_rate(null_count: Column) -> Column:
 
 
 def _absent(names: Sequence[str], header: Column) -> Column:
-    return F.array_except(F.lit(list(names)).cast("array<string>"), header)
+    return F.array_except(texts(names), header)

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.labels import one_row_each, record
-from jobmart.operators.skew import SizedTable, lookup, row_bytes
-from jobmart.workspace import materialize, materialize_and_measure, materialize_as_table
+from jobmart.operators.skew import SizedTable, lookup
+from jobmart.workspace import materialize, materialize_as_table
 
 MAX_RANK_PASSES = 200
 
@@ -49,7 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def relabel(rows: DataFrame, column: str, labels: DataFrame | SizedTable) -> DataFrame:
     """Replace the values of `column` that appear as a `node` in `labels` with their `label`."""
     sized = labels if isinstance(labels, SizedTable) else SizedTable.of(labels)
-    labelled = lookup(rows, sized.narrowed(lambda table: table.select("node", "label").toDF(column, "_new")), [column])
+    labelled = lookup(rows, sized.select(f"node AS `{column}`", "label AS _new"), [column])
     return labelled.withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 
@@ -62,13 +62,12 @@ def ancestors(links: DataFrame) -> DataFrame:
     paths = links.dropna().toDF("node", "ancestor").withColumn("steps", F.lit(1))
     for reach in (2**doubling for doubling in itertools.count()):
         shortest = paths.where("node != ancestor").groupBy("node", "ancestor").agg(F.min("steps").alias("steps"))
-        known, found = materialize_and_measure(shortest, longest=F.max("steps"), bytes=F.sum(row_bytes(shortest)))
-        if found["longest"] != reach:
-            return known
-        frontier = known.where(F.col("steps") == reach).select("node", F.col("ancestor").alias("via"))
-        onward = SizedTable(known.withColumnRenamed("node", "via"), found["bytes"])
-        longer = lookup(frontier, onward, ["via"], "inner").select("node", "ancestor", F.col("steps") + reach)
-        paths = known.union(longer)
+        known = SizedTable.of(shortest, longest=F.max("steps"))
+        if known.metrics["longest"] != reach:
+            return known.rows
+        frontier = known.rows.where(F.col("steps") == reach).selectExpr("node", "ancestor AS via")
+        longer = lookup(frontier, known.select("node AS via", "ancestor", "steps"), ["via"], "inner")
+        paths = known.rows.union(longer.select("node", "ancestor", F.col("steps") + reach))
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -82,9 +81,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     arcs = materialize(both_ways(edges))
     degrees = arcs.groupBy("a").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("degree"))
     start = degrees.selectExpr("*", "0D AS z", "1D AS residual", "0D AS direction", "0D AS direction_image")
-    state, graph = materialize_and_measure(start, nodes=F.count("*"), bytes=F.sum(row_bytes(start)))
-    if not graph["nodes"]:
-        return state.selectExpr("a AS node", "neighbours", "z AS score")
+    state = SizedTable.of(start, nodes=F.count("*"))
+    nodes = state.metrics["nodes"]
+    if not nodes:
+        return state.rows.selectExpr("a AS node", "neighbours", "z AS score")
 
     # The system is solved for a right-hand side of 1, so the residual is already a relative error.
     scaled = F.col("residual") / F.col("degree")
@@ -97,26 +97,25 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     totals = [F.sum(name).alias(name) for name in (*start.drop("a").columns, "inflow")]
     step, last_energy = 1.0, math.inf
     for _ in range(MAX_RANK_PASSES):
-        vector = SizedTable(state.select(F.col("a").alias("b"), scaled.alias("scaled")), graph["bytes"])
-        flows = lookup(arcs, vector, ["b"], "inner").selectExpr("a", "weight * scaled AS inflow")
-        gathered = state.unionByName(flows, allowMissingColumns=True).groupBy("a").agg(*totals)
-        state, sums = materialize_and_measure(gathered, **checks)
+        flows = lookup(arcs, state.select("a AS b", scaled.alias("scaled")), ["b"], "inner")
+        gathered = state.rows.unionByName(flows.selectExpr("a", "weight * scaled AS inflow"), allowMissingColumns=True)
+        state = SizedTable.of(gathered.groupBy("a").agg(*totals), **checks)
+        sums = state.metrics
         if sums["error"] <= tolerance:
-            score = F.col("degree") * F.col("z") * ((1 - damping) / graph["nodes"])
-            return state.select(F.col("a").alias("node"), "neighbours", score.alias("score"))
+            score = F.col("degree") * F.col("z") * ((1 - damping) / nodes)
+            return state.rows.select(F.col("a").alias("node"), "neighbours", score.alias("score"))
 
         carry, last_energy = sums["energy"] / last_energy, sums["energy"]
         step = last_energy / (sums["curvature"] - carry * last_energy / step)
         direction = scaled + carry * F.col("direction")
         direction_image = image + carry * F.col("direction_image")
-        state = state.withColumns(
-            {
-                "z": F.col("z") + step * direction,
-                "residual": F.col("residual") - step * direction_image,
-                "direction": direction,
-                "direction_image": direction_image,
-            }
-        ).drop("inflow")
+        state = state.select(
+            *degrees.columns,
+            (F.col("z") + step * direction).alias("z"),
+            (F.col("residual") - step * direction_image).alias("residual"),
+            direction.alias("direction"),
+            direction_image.alias("direction_image"),
+        )
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {MAX_RANK_PASSES} passes.")
 
 

@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.text import keywords_in, literal_tokens, technical_tokens
-from jobmart.operators.skew import SizedTable, lookup, row_bytes
+from jobmart.operators.skew import SizedTable, lookup
 from jobmart.rules import DEFAULT_SKILLS
-from jobmart.workspace import materialize_and_measure
 
 Tokenizer = Callable[[Column], Column]
 
@@ -35,14 +34,15 @@ def match_aliases(postings: DataFrame, terms: DataFrame, key: str = "job_id") ->
     A term may not cut a word, but an end that is a symbol needs no boundary: 'c++' is in 'c++17'.
     """
     found = term_occurrences(postings, key, terms, literal_tokens)
-    return _count_distinct(found, key, "phrase", "matched_terms")
+    return _count_distinct(found, [key, "skill_name"], "phrase", "matched_terms")
 
 
 def match_phrases(
     postings: DataFrame, terms: DataFrame, key: str = "job_id", tokenize: Tokenizer = technical_tokens
 ) -> DataFrame:
     """(key, skill_name, mentions) for dictionary terms that occur as a run of whole tokens."""
-    return _count_distinct(term_occurrences(postings, key, terms, tokenize), key, "position", "mentions")
+    found = term_occurrences(postings, key, terms, tokenize)
+    return _count_distinct(found, [key, "skill_name"], "position", "mentions")
 
 
 def term_occurrences(
@@ -58,15 +58,13 @@ def term_occurrences(
         .where(F.col("skill_name").isNotNull() & (F.size("phrase") > 0))
         .distinct()
     )
-    usable, measured = materialize_and_measure(usable, longest=F.max(F.size("phrase")), bytes=F.sum(row_bytes(usable)))
-    phrases = SizedTable(usable, measured["bytes"] or 0)
-    opening = (F.col("phrase")[0].alias("token"), F.size("phrase").alias("length"))
-    openings = phrases.narrowed(lambda rows: rows.select(*opening).distinct())
+    phrases = SizedTable.of(usable, longest=F.max(F.size("phrase")))
+    openings = phrases.select("phrase[0] AS token", "size(phrase) AS length").distinct()
     # The outer explode keeps Spark from adding a size filter that would tokenize a second time.
     tokens = (
         postings.select(key, tokenize(F.col(text)).alias("tokens"))
         .select(key, "tokens", F.posexplode_outer("tokens").alias("position", "token"))
-        .withColumn("tokens", F.slice("tokens", F.col("position") + 1, measured["longest"] or 0))
+        .withColumn("tokens", F.slice("tokens", F.col("position") + 1, phrases.metrics["longest"] or 0))
     )
     candidates = lookup(tokens, openings, ["token"], "inner").select(
         key, "position", F.slice("tokens", 1, F.col("length")).alias("phrase"), "length"
@@ -76,16 +74,23 @@ def term_occurrences(
 
 
 def pair_differences(old_pairs: DataFrame, new_pairs: DataFrame) -> DataFrame:
-    """Each job-skill pair of either table with its `outcome`: 'kept', 'added' or 'removed'."""
-    old = old_pairs.select(*PAIR, F.lit(True).alias("was_stored"))
-    new = new_pairs.select(*PAIR, F.lit(True).alias("is_found"))
-    outcome = (
-        F.when(F.col("was_stored").isNull(), "added").when(F.col("is_found").isNull(), "removed").otherwise("kept")
-    )
-    return old.join(new, PAIR, "full").select(*PAIR, outcome.alias("outcome"))
+    """Each job-skill pair of either table once, with its `outcome`: 'kept', 'added' or 'removed'.
+
+    The result is partitioned by job, so joining it to the jobs takes no further shuffle.
+    """
+    old = old_pairs.selectExpr(*PAIR, "false AS is_found")
+    new = new_pairs.selectExpr(*PAIR, "true AS is_found")
+    outcome = F.when(F.bool_and("is_found"), "added").when(F.bool_or("is_found"), "kept").otherwise("removed")
+    return old.union(new).repartition("job_id").groupBy(*PAIR).agg(outcome.alias("outcome"))
+
+
+def with_pair_count(jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
+    """Add `skill_pairs`: the number of distinct names stored for the job, compared exactly."""
+    counts = _count_distinct(job_skills, ["job_id"], "skill_name", "skill_pairs")
+    return jobs.join(counts, "job_id", "left").fillna(0, ["skill_pairs"])
 
 
-def _count_distinct(occurrences: DataFrame, key: str, column: str, name: str) -> DataFrame:
-    # A posting has no more occurrences than its text allows, so one shuffle on the result's key
-    # can serve both the removal of repeats and the count.
-    return occurrences.repartition(key, "skill_name").groupBy(key, "skill_name").agg(F.count_distinct(column).alias(name))
+def _count_distinct(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+    # A posting has no more skills than its text allows, so one shuffle on the result's key can
+    # serve both the removal of repeats and the count.
+    return rows.repartition(*keys).groupBy(*keys).agg(F.count_distinct(column).alias(name))

@@ -4,7 +4,7 @@ A delivery is applied whole or not at all, and a job's last accepted version win
 deliveries can be merged in one pass, with the same result as applying them one after another.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,71 +12,76 @@ from pyspark.sql import functions as F
 from jobmart.functions.keys import fingerprint
 from jobmart.functions.labels import labels_where, one_row_each, record
 from jobmart.functions.text import keywords_in
+from jobmart.operators.gate import batch_reports
 from jobmart.operators.profiling import repeated_rows
-from jobmart.operators.skew import latest_per_key, lookup
-from jobmart.rules import DEFAULT_SKILLS, FIELD_LIMITS
+from jobmart.operators.skew import SizedTable, latest_per_key, lookup
+from jobmart.rules import DEFAULT_RULES, DEFAULT_SKILLS, FIELD_LIMITS, QualityRules
 from jobmart.schemas import CONTENT_FIELDS, POSTING_FIELDS
 from jobmart.sources.csv_files import problem_by_position, records_by_position
 
-KEY_RULES = ("null_job_id", "null_title", "repeated_job_id")
-LENGTH_RULES = tuple(f"too_long_{name}" for name in FIELD_LIMITS)
-LOAD_RULES = KEY_RULES + LENGTH_RULES
-
-
-def constraint_counts(postings: DataFrame, key: str) -> DataFrame:
-    """One row for each delivery, with a column of violations for each of the `LOAD_RULES`."""
-    broken = {f"null_{name}": F.col(name).isNull() for name in ("job_id", "title")}
-    broken |= {rule: F.length(name) > limit for rule, (name, limit) in zip(LENGTH_RULES, FIELD_LIMITS.items())}
-    counts = postings.groupBy(key).agg(*(F.count_if(holds).alias(rule) for rule, holds in broken.items()))
-    return counts.join(repeated_rows(postings, [key], F.col("job_id"), "repeated_job_id"), key, "left")
+# The columns of the logs that record what became of each delivery.
+BATCH_LOG = ("batch_id", "row_count", "accepted", "reasons")
+FILE_LOG = ("file_id", "file_name", "row_count", "accepted", "reasons")
 
 
 def constraint_violations(postings: DataFrame, key: str) -> DataFrame:
-    """(key, rule_name, violations, loadable) for each delivery and rule, zeros included."""
-    results = (record(rule_name=rule, violations=F.col(rule)) for rule in LOAD_RULES)
-    loadable = F.greatest(*LOAD_RULES) == 0
-    return constraint_counts(postings, key).select(key, one_row_each(results), loadable.alias("loadable"))
+    """(key, rule_name, violations, loadable) for each delivery and rule of the raw table, zeros included."""
+    row_rules = _null_rules() | _length_rules()
+    counts = postings.groupBy(key).agg(*(F.expr(f"count_if({broken}) AS {rule}") for rule, broken in row_rules.items()))
+    repeats = repeated_rows(postings, [key], F.col("job_id"), "repeated_job_id")
+    rules = [*row_rules, "repeated_job_id"]
+    results = (record(rule_name=rule, violations=F.col(rule)) for rule in rules)
+    return counts.join(repeats, key).select(key, one_row_each(results), (F.greatest(*rules) == 0).alias("loadable"))
 
 
-def batch_verdicts(feed: DataFrame, reports: DataFrame) -> DataFrame:
-    """(batch_id, row_count, accepted, reasons): the gate's verdict combined with the length limits.
+def judge_batches(feed: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
+    """Each batch's quality report, with whether the raw table has `accepted` it and the `reasons` if not.
 
-    A batch that passes the gate already meets the `KEY_RULES`.
+    A batch must pass the gate, which covers the table's key, and keep to the length limits.
     """
-    reasons = F.concat("failures", _broken_rules(LENGTH_RULES)).alias("reasons")
-    judged = reports.join(constraint_counts(feed, "batch_id"), "batch_id")
-    return _decide(judged.select("batch_id", "row_count", reasons))
+    over_long = labels_where({rule: F.expr(f"any({broken})") for rule, broken in _length_rules().items()})
+    reports = batch_reports(feed, rules, over_long=over_long)
+    return _decide(reports, F.concat("failures", "over_long")).drop("over_long")
+
 
+def batch_verdicts(feed: DataFrame, rules: QualityRules = DEFAULT_RULES) -> SizedTable:
+    """The `BATCH_LOG` columns of `judge_batches`, for which no description is read."""
+    return SizedTable.of(judge_batches(feed, rules).select(*BATCH_LOG))
 
-def file_verdicts(split: DataFrame, reports: DataFrame | None = None) -> DataFrame:
-    """(file_id, file_name, row_count, accepted, reasons) for each split CSV file.
 
-    A file must be readable by position and meet the `LOAD_RULES`. With `reports`, it must also
-    have passed the gate.
+def judge_files(split: DataFrame, gated: bool = False) -> DataFrame:
+    """Add the `FILE_LOG` columns to split CSV files. Nothing is shuffled.
+
+    A file must be readable by position and meet the raw table's constraints. If `gated`, the files
+    come from `with_file_report` and must also have passed.
     """
-    files = split.select(
-        "file_id",
-        "file_name",
-        F.size("records").cast("bigint").alias("row_count"),
-        F.array(problem_by_position()).alias("reasons"),
-    )
-    if reports is not None:
+
+    def field(name: str) -> str:
+        return f"get(fields, {POSTING_FIELDS.index(name)})"
+
+    def in_any_record(rules: dict[str, str]) -> dict[str, Column]:
+        return {rule: F.expr(f"exists(records, fields -> {broken})") for rule, broken in rules.items()}
+
+    ids = F.expr(f"array_compact(transform(records, fields -> {field('job_id')}))")
+    repeats = {"repeated_job_id": F.size(F.array_distinct(ids)) < F.size(ids)}
+    broken_rules = labels_where(in_any_record(_null_rules(field)) | repeats | in_any_record(_length_rules(field)))
+    problem = problem_by_position()
+    reasons = F.when(problem.isNull(), broken_rules).otherwise(F.array(problem))
+    if gated:
         gate = F.when(F.col("problem").isNull(), F.col("failures")).otherwise(F.array("problem"))
-        files = files.join(reports.select("file_id", gate.alias("gate")), "file_id")
-        files = files.withColumn("reasons", F.array_union("gate", "reasons"))
-    reasons = F.concat(F.array_compact("reasons"), _broken_rules(LOAD_RULES)).alias("reasons")
-    judged = files.join(constraint_counts(records_by_position(split), "file_id"), "file_id", "left")
-    return _decide(judged.select("file_id", "file_name", "row_count", reasons))
+        reasons = F.array_union(gate, reasons)
+    return _decide(split.withColumn("row_count", F.size("records").cast("bigint")), reasons)
 
 
-def accepted_feed_rows(feed: DataFrame, verdicts: DataFrame) -> DataFrame:
+def accepted_feed_rows(feed: DataFrame, verdicts: SizedTable) -> DataFrame:
     """The rows of the accepted batches as raw-table rows awaiting enrichment, with their batch_id."""
-    return _as_raw_rows(feed, verdicts, "batch_id", "fetched_at")
+    accepted = verdicts.where("accepted").select("batch_id")
+    return lookup(_as_raw_rows(feed, "batch_id", "fetched_at"), accepted, ["batch_id"], "left_semi")
 
 
-def accepted_file_rows(split: DataFrame, verdicts: DataFrame) -> DataFrame:
+def accepted_file_rows(judged: DataFrame) -> DataFrame:
     """The records of the accepted files as raw-table rows awaiting enrichment, with their file_id."""
-    return _as_raw_rows(records_by_position(split, "landed_at"), verdicts, "file_id", "landed_at")
+    return _as_raw_rows(records_by_position(judged.where("accepted"), "landed_at"), "file_id", "landed_at")
 
 
 def last_by_batch(rows: DataFrame) -> DataFrame:
@@ -136,18 +141,20 @@ def load_counts(
     return verdicts.select("batch_id", "accepted").join(counts, "batch_id", "left").fillna(0)
 
 
-def _broken_rules(rules: Sequence[str]) -> Column:
-    return labels_where({rule: F.col(rule) > 0 for rule in rules})
+def _null_rules(field: Callable[[str], str] = str) -> dict[str, str]:
+    """SQL for whether a record breaks each not-null rule. `field` gives the SQL for a field's value."""
+    return {f"null_{name}": f"{field(name)} IS NULL" for name in ("job_id", "title")}
 
 
-def _decide(judged: DataFrame) -> DataFrame:
-    return judged.select(
-        *judged.drop("reasons").columns,
-        (F.size("reasons") == 0).alias("accepted"),
-        F.array_join("reasons", "; ").alias("reasons"),
-    )
+def _length_rules(field: Callable[[str], str] = str) -> dict[str, str]:
+    """Like `_null_rules`, for the length limits."""
+    return {f"too_long_{name}": f"length({field(name)}) > {limit}" for name, limit in FIELD_LIMITS.items()}
+
+
+def _decide(deliveries: DataFrame, reasons: Column) -> DataFrame:
+    verdict = {"accepted": F.size("reasons") == 0, "reasons": F.array_join("reasons", "; ")}
+    return deliveries.withColumn("reasons", reasons).withColumns(verdict)
 
 
-def _as_raw_rows(postings: DataFrame, verdicts: DataFrame, key: str, arrival: str) -> DataFrame:
-    rows = postings.select(*POSTING_FIELDS, F.lit(False).alias("is_parsed"), F.col(arrival).alias("ingested_at"), key)
-    return lookup(rows, verdicts.where("accepted").select(key), [key], "left_semi")
+def _as_raw_rows(postings: DataFrame, key: str, arrival: str) -> DataFrame:
+    return postings.selectExpr(*POSTING_FIELDS, "false AS is_parsed", f"{arrival} AS ingested_at", key)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmart.functions.cleaning import date_sql, is_missing, is_outside, unless_missing
+from jobmart.functions.cleaning import date_sql, is_outside, unless_missing_sql
 from jobmart.functions.keys import fingerprint
 from jobmart.functions.labels import one_row_each, record, utc_midnight_text
 from jobmart.functions.numbers import rate_to_four_places
@@ -40,7 +40,11 @@ def date_quality(rules: QualityRules = DEFAULT_RULES) -> Column:
 
 def missing_counts(columns: Sequence[str]) -> Column:
     """Aggregate: an array of (column_name, null_count), in the order of `columns`."""
-    return F.array(*(record(column_name=name, null_count=F.count_if(is_missing(name))) for name in columns))
+    entries = (
+        f"struct('{name}' AS column_name, count_if({unless_missing_sql(name)} IS NULL) AS null_count)"
+        for name in columns
+    )
+    return F.array(*map(F.expr, entries))
 
 
 def null_rates(
@@ -95,7 +99,7 @@ def offending_values(feed: DataFrame, rules: QualityRules = DEFAULT_RULES) -> Da
 
     Unlike the lists inside a quality report, this stays usable when millions of values offend.
     """
-    suspects = {"job_id": unless_missing("job_id")}
+    suspects = {"job_id": F.expr(unless_missing_sql("job_id"))}
     for name, accepted in rules.accepted_values.items():
         suspects[name] = F.when(is_outside(name, accepted), F.col(name))
     cells = (record(column_name=name, bad_value=value) for name, value in suspects.items())

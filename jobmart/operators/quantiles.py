@@ -1,8 +1,10 @@
 """Exact and approximate quantiles for groups of any size.
 
-Spark's exact `percentile` gathers all distinct values of a group in one task's memory. Here the
-values are counted into narrow bands first. The band counts show which bands hold the wanted ranks,
-and only the distinct values of those few bands are ever sorted.
+Spark's exact `percentile` gathers all distinct values of a group in one task's memory. Here equal
+values are counted first, and if that leaves many, they are counted again into narrow bands. The
+band counts show which bands hold the wanted ranks, and only the values of those few are sorted.
+
+The steps are written in SQL so that a view in the catalog can use them too.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,10 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.labels import record
-from jobmart.operators.skew import join_nulls_equal
+from jobmart.operators.skew import SizedTable
 from jobmart.workspace import shuffle_partitions
 
-MEDIAN = {"median": 0.5}
+# The quantiles to compute: each one's name, with the fraction of the values that lies below it.
+Fractions = Mapping[str, float]
+MEDIAN: Fractions = {"median": 0.5}
 
 # A band spans at most one part in this many of its values' magnitude. A session with more shuffle
 # partitions than that gets as many parts, so a band stays about as large as one task's share.
@@ -23,40 +27,38 @@ MIN_RESOLUTION = 64
 # The rank of an approximate quantile is off by at most the group's size divided by this.
 SKETCH_ACCURACY = 1000
 
+_SO_FAR = "ROWS UNBOUNDED PRECEDING"
+_THROUGHOUT = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def exact_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    fractions: Mapping[str, float] = MEDIAN,
-    weight: str | None = None,
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], fractions: Fractions = MEDIAN, weight: str = "1"
 ) -> DataFrame:
     """One row for each group: the `keys`, `row_count`, and a struct named after each of `columns`.
 
     The struct holds the `count` and `mean` of the non-null values and one field for each entry of
     `fractions`. The quantile for p lies at position p * (count - 1) of the sorted values and is
-    interpolated linearly. `weight` names a column that says how many times a row counts.
+    interpolated linearly. `weight` may name a column that says how many times a row counts.
     """
-    resolution = max(MIN_RESOLUTION, shuffle_partitions(rows.sparkSession))
-    values = ", ".join(f"double({name})" for name in columns)
-    counts = (
-        rows.selectExpr(*keys, f"{weight or 1} AS _n", f"posexplode(array({values})) AS (_column, _value)")
-        .groupBy(*keys, "_column", "_value")
-        .agg(F.sum("_n").alias("_n"))
-        .selectExpr("*", f"floor(signum(_value) * log1p(abs(_value)) * {resolution}) AS _band")
-    )
-    band = [*keys, "_column", "_band"]
-    ranked = (
-        join_nulls_equal(counts, _wanted_bands(counts, keys, fractions), band, "inner")
-        .repartition(*keys)
-        .withColumn("_start", F.expr(f"_start + sum(_n) OVER ({_ordered(band, '_value')}) - _n"))
-    )
-    summaries = (_summary(index, fractions).alias(name) for index, name in enumerate(columns))
-    return ranked.groupBy(*keys).agg(F.max("_rows").alias("row_count"), *summaries)
+    spark = rows.sparkSession
+    counts = SizedTable.of(spark.sql(_value_counts("{rows}", keys, columns, weight), rows=rows))
+    if counts.is_small:
+        ranked = _at_wanted_ranks("{counts}", keys, fractions)
+    else:
+        ranked = _narrowed_by_band("{counts}", keys, fractions, shuffle_partitions(spark))
+    return spark.sql(_summaries(ranked, keys, columns, fractions), counts=counts.rows)
+
+
+def exact_quantiles_sql(
+    table: str, keys: Sequence[str], columns: Sequence[str], fractions: Fractions, tasks: int
+) -> str:
+    """A query for the `exact_quantiles` of a table of any size, to be run on about `tasks` tasks."""
+    counts = f"({_value_counts(table, keys, columns, '1')})"
+    return _summaries(_narrowed_by_band(counts, keys, fractions, tasks), keys, columns, fractions)
 
 
 def approximate_quantiles(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], fractions: Mapping[str, float] = MEDIAN
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], fractions: Fractions = MEDIAN
 ) -> DataFrame:
     """Like `exact_quantiles`, in a single shuffle of fixed-size sketches."""
 
@@ -69,33 +71,60 @@ def approximate_quantiles(
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count"), *map(summary, columns))
 
 
-def _wanted_bands(counts: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    """The bands that hold a wanted rank, with the rank they start at and their group's totals.
+def _value_counts(table: str, keys: Sequence[str], columns: Sequence[str], weight: str) -> str:
+    """How many times (`_n`) each group has each `_value` in the column numbered `_column`."""
+    values = ", ".join(f"double({name})" for name in columns)
+    return f"""
+        SELECT {", ".join(keys)}, _column, _value, sum({weight}) AS _n
+        FROM {table} LATERAL VIEW posexplode(array({values})) cells AS _column, _value
+        GROUP BY ALL
+    """
+
 
-    Nulls form the last band. It is kept for a group without values, so that the group has a row.
+def _at_wanted_ranks(
+    counts: str, keys: Sequence[str], fractions: Fractions, order: str = "_value", subtotal: str = "_value * _n"
+) -> str:
+    """The counted rows that hold a wanted rank, with the rank they `_start` at and their group's totals.
+
+    Nulls come last. They are kept for a group without values, so that the group has a row.
     """
-    group = [*keys, "_column"]
-    so_far = _ordered(group, "_band")
-    whole = f"{so_far} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    in_order = f"PARTITION BY {', '.join(keys)}, _column ORDER BY {order} NULLS LAST"
     wanted = (_covers(nearest, fraction) for fraction in fractions.values() for nearest in ("floor", "ceil"))
-    return (
-        counts.groupBy(*group, "_band")
-        .agg(F.expr("sum(_n) AS _n"), F.expr("sum(_value * _n) AS _sum"))
-        .selectExpr(
-            *group,
-            "_band",
-            "_n",
-            f"sum(_n) OVER ({so_far}) - _n AS _start",
-            f"sum(_n) OVER ({whole}) AS _rows",
-            f"sum(if(_band IS NULL, 0, _n)) OVER ({whole}) AS _count",
-            f"sum(_sum) OVER ({whole}) AS _total",
-        )
-        .where(" OR ".join(("_count = 0", *wanted)))
-        .drop("_n")
-    )
-
-
-def _summary(column_index: int, fractions: Mapping[str, float]) -> Column:
+    return f"""
+        SELECT * FROM (
+            SELECT *,
+                sum(_n) OVER ({in_order} {_SO_FAR}) - _n AS _start,
+                sum(_n) OVER ({in_order} {_THROUGHOUT}) AS _rows,
+                sum(if({order} IS NULL, 0, _n)) OVER ({in_order} {_THROUGHOUT}) AS _count,
+                sum({subtotal}) OVER ({in_order} {_THROUGHOUT}) AS _total
+            FROM (SELECT * FROM {counts} DISTRIBUTE BY {", ".join(keys)}))
+        WHERE _count = 0 OR {" OR ".join(wanted)}
+    """
+
+
+def _narrowed_by_band(counts: str, keys: Sequence[str], fractions: Fractions, tasks: int) -> str:
+    """The counted values of the bands that hold a wanted rank, in the shape of `_at_wanted_ranks`."""
+    group = ", ".join([*keys, "_column"])
+    band = f"floor(signum(_value) * log1p(abs(_value)) * {max(MIN_RESOLUTION, tasks)})"
+    bands = f"(SELECT {group}, {band} AS _band, sum(_value * _n) AS _sum, sum(_n) AS _n FROM {counts} GROUP BY ALL)"
+    same_group = " AND ".join(f"counted.{name} <=> wanted.{name}" for name in (*keys, "_column"))
+    return f"""
+        SELECT {group}, _value, _n, _rows, _count, _total,
+            _start + sum(_n) OVER (PARTITION BY {group}, _band ORDER BY _value {_SO_FAR}) - _n AS _start
+        FROM (
+            SELECT counted.*, _band, _start, _rows, _count, _total
+            FROM {counts} counted JOIN ({_at_wanted_ranks(bands, keys, fractions, "_band", "_sum")}) wanted
+                ON {same_group} AND _band <=> {band}
+            DISTRIBUTE BY {", ".join(keys)})
+    """
+
+
+def _summaries(ranked: str, keys: Sequence[str], columns: Sequence[str], fractions: Fractions) -> str:
+    structs = (f"{_summary(index, fractions)} AS {name}" for index, name in enumerate(columns))
+    return f"SELECT {', '.join(keys)}, max(_rows) AS row_count, {', '.join(structs)} FROM ({ranked}) GROUP BY ALL"
+
+
+def _summary(column_index: int, fractions: Fractions) -> str:
     """Aggregate: the result struct of one value column."""
 
     def pick(value: str, condition: str = "true") -> str:
@@ -107,7 +136,7 @@ def _summary(column_index: int, fractions: Mapping[str, float]) -> Column:
 
     fields = {"count": pick("_count"), "mean": pick("try_divide(_total, _count)")}
     fields |= {name: quantile(fraction) for name, fraction in fractions.items()}
-    return record(**{name: F.expr(sql) for name, sql in fields.items()})
+    return f"struct({', '.join(f'{sql} AS {name}' for name, sql in fields.items())})"
 
 
 def _position(fraction: float) -> str:
@@ -116,8 +145,5 @@ def _position(fraction: float) -> str:
 
 def _covers(nearest: str, fraction: float) -> str:
     """Whether the row's `_n` ranks include the one just below or above a quantile's position."""
-    return f"{nearest}({_position(fraction)}) BETWEEN _start AND _start + _n - 1"
-
-
-def _ordered(group: Sequence[str], order: str) -> str:
-    return f"PARTITION BY {', '.join(group)} ORDER BY {order} NULLS LAST"
+    rank = f"{nearest}({_position(fraction)})"
+    return f"_start <= {rank} AND {rank} < _start + _n"

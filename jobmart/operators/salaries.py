@@ -124,5 +124,5 @@ def convert_to_usd(jobs: DataFrame, fx_rates: DataFrame) -> DataFrame:
 def _with_medians(jobs: DataFrame, medians: SizedTable, scope: str, keys: Sequence[str]) -> DataFrame:
     """Add the struct `_<scope>` with both medians of the job's group in that scope."""
     offer = record(salary_min=F.col("median_min"), salary_max=F.col("median_max")).alias(f"_{scope}")
-    table = medians.narrowed(lambda rows: rows.where(F.col("scope") == scope).select(*keys, offer))
+    table = medians.where(F.col("scope") == scope).select(*keys, offer)
     return lookup(jobs, table, keys) if keys else jobs.withColumn(f"_{scope}", table.rows.scalar())

@@ -90,6 +90,7 @@ def _pairs_within_reach(profiles: DataFrame, partners: DataFrame, floors: DataFr
         profiles.join(floors, "title", "left")
         .select("title", "skills", "skill_name", needed.alias("needed"))
         .where(F.col("needed") <= 1)
+        .transform(_spread_by, "title", "skill_name")
         .withColumn("band", F.explode(F.sequence(F.floor(F.col("needed") * LENGTH_BANDS), F.lit(LENGTH_BANDS))))
     )
     band = F.floor(F.col("partner_left") * LENGTH_BANDS).alias("band")
@@ -103,16 +104,14 @@ def _nearest(pairs: DataFrame, profiles: SizedTable, count: int) -> DataFrame:
     distinct = (
         pairs.where(F.col("title") != F.col("partner"))
         .select("title", "partner", is_shorter.alias("is_shorter"))
-        # Scoring multiplies the rows, so the task count is fixed instead of being fitted to the pairs' size.
-        .repartition(shuffle_partitions(pairs.sparkSession), "title", "partner")
+        .transform(_spread_by, "title", "partner")
         .distinct()
         .withColumn("short", F.expr("if(is_shorter, title, partner)"))
         .withColumn("long", F.expr("if(is_shorter, partner, title)"))
     )
 
     def entries(side: str) -> SizedTable:
-        names = (side, "skill_name", f"{side}_weight")
-        return profiles.narrowed(lambda rows: rows.select("title", "skill_name", "weight").toDF(*names))
+        return profiles.select(f"title AS {side}", "skill_name", f"weight AS {side}_weight")
 
     walked = lookup(distinct, entries("short"), ["short"], "inner")
     scored = (
@@ -122,3 +121,8 @@ def _nearest(pairs: DataFrame, profiles: SizedTable, count: int) -> DataFrame:
     )
     order = [F.round("similarity", RANK_DECIMALS).desc(), "partner"]
     return top_per_key(scored, ["title"], order, count, "similarity_rank")
+
+
+def _spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Fix the task count for rows that a join will multiply, which Spark would fit to their present size."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

@@ -1,8 +1,9 @@
 """Joins and per-key picks that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -19,29 +20,51 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 SLICES_PER_TASK = 4
 MIN_SLICE_ROWS = 1000
 
+# Columns that tell postings apart. Salting by one of them alone leaves the scan free to skip the others.
+ROW_IDS = ("row_id", "job_id", "job_key")
+
 
 @dataclass(frozen=True)
 class SizedTable:
-    """A materialized table that has been measured, so that it can serve several lookups."""
+    """A materialized table with an upper bound on its size, so that it can serve several joins."""
 
     rows: DataFrame
     bytes: int
+    metrics: Mapping[str, Any] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, table: DataFrame) -> "SizedTable":
-        """Compute `table` once, measuring it on the way."""
-        rows, measured = materialize_and_measure(table, bytes=F.sum(row_bytes(table)))
-        return cls(rows, measured["bytes"] or 0)
+    def of(cls, table: DataFrame, **metrics: Column) -> "SizedTable":
+        """Compute `table` once, taking its size and the aggregates in `metrics` on the way."""
+        rows, measured = materialize_and_measure(table, bytes=F.sum(_row_bytes(table)), **metrics)
+        return cls(rows, measured["bytes"] or 0, measured)
+
+    def where(self, condition: Column | str) -> "SizedTable":
+        """Some of the rows."""
+        return replace(self, rows=self.rows.where(condition))
+
+    def select(self, *columns: Column | str) -> "SizedTable":
+        """Columns or SQL expressions that together are no wider than the table."""
+        chosen = (F.expr(column) if isinstance(column, str) else column for column in columns)
+        return replace(self, rows=self.rows.select(*chosen))
 
-    def narrowed(self, change: Callable[[DataFrame], DataFrame]) -> "SizedTable":
-        """The table after a filter or projection that does not make it larger."""
-        return replace(self, rows=change(self.rows))
+    def distinct(self) -> "SizedTable":
+        """The rows without repeats."""
+        return replace(self, rows=self.rows.distinct())
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether the table had no row when it was measured."""
+        return self.bytes == 0
 
     @property
     def is_small(self) -> bool:
         """Whether the table fits the session's `BROADCAST_SETTING`."""
         return self.bytes <= int(self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
+    def broadcast_if_small(self) -> DataFrame:
+        """The rows for a join whose other side has no hot key, and so needs no `lookup`."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
 
 def lookup(rows: DataFrame, table: DataFrame | SizedTable, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a table that has one row, or a few, for each key. Null keys match each other.
@@ -72,7 +95,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
         marked = side.join(F.broadcast(slices), F.xxhash64(*keys) == F.col("_hash"), "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    scattered = with_salt(rows, F.pmod(F.xxhash64(*rows.columns), slice_count))
+    identity = [name for name in ROW_IDS if name in rows.columns and name not in keys][:1] or rows.columns
+    scattered = with_salt(rows, F.pmod(F.xxhash64(*identity), slice_count))
     copied = with_salt(table, F.explode(F.sequence(F.lit(0), slice_count - 1)))
     return join_nulls_equal(scattered, copied, [*keys, "_salt"], how).drop("_salt")
 
@@ -114,12 +138,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return top_per_key(rows, keys, [F.desc(name) for name in order], 1, "_recency").drop("_recency")
 
 
-def row_bytes(table: DataFrame) -> Column:
+def _row_bytes(table: DataFrame) -> Column:
     """About what a row takes in a hash table: a slot for each column, plus variable-length content."""
-    size = F.lit(32 + 8 * len(table.columns)).cast("bigint")
-    for field in table.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
-            size += 4 * F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return size
+    parts = [f"{32 + 8 * len(table.columns)}L"]
+    for column in table.schema:
+        if isinstance(column.dataType, (StringType, BinaryType)):
+            parts.append(f"coalesce(octet_length(`{column.name}`), 0)")
+        elif isinstance(column.dataType, (ArrayType, MapType, StructType)):
+            parts.append(f"4L * coalesce(octet_length(string(`{column.name}`)), 0)")
+    return F.expr(" + ".join(parts))

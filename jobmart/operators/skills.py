@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobmart.functions.numbers import has_positive_bounds, midpoint
 from jobmart.operators.graphs import ancestors
 from jobmart.operators.quantiles import exact_quantiles
-from jobmart.operators.skew import SizedTable, lookup, top_per_key
+from jobmart.operators.skew import lookup, top_per_key
 from jobmart.operators.staging import stage_skills
 from jobmart.rules import DEFAULT_SKILLS
 from jobmart.workspace import materialize
@@ -21,18 +21,19 @@ def skills_of(jobs: DataFrame, job_skills: DataFrame, *columns: str, how: str =
     shuffle between the removal of repeats, the join and any later grouping by job. With `how` set
     to 'left', a job without skills has one row with a null name.
     """
-    pairs = stage_skills(job_skills).where(F.col("skill_name") != "").repartition("job_id").distinct()
+    pairs = _named_pairs(job_skills).repartition("job_id").distinct()
     return jobs.select("job_id", *columns).join(pairs, "job_id", how)
 
 
-def skill_sets(pairs: DataFrame, *columns: str) -> DataFrame:
-    """One row for each job of `skills_of`, with its `columns` and the sorted array `skills`."""
-    return pairs.groupBy("job_id", *columns).agg(F.sort_array(F.collect_list("skill_name")).alias("skills"))
+def skill_sets(jobs: DataFrame, job_skills: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+    """Like `skills_of`, with one row for each job and its skills as the sorted array `skills`."""
+    sets = _named_pairs(job_skills).groupBy("job_id").agg(F.sort_array(F.collect_set("skill_name")).alias("skills"))
+    return jobs.join(sets, "job_id", how).select("job_id", *columns, F.coalesce("skills", F.array()).alias("skills"))
 
 
 def skills_as_json(jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
     """Every job with its skill_count and its skills as a sorted JSON array."""
-    return skill_sets(skills_of(jobs, job_skills, how="left")).select(
+    return skill_sets(jobs, job_skills, how="left").select(
         "job_id", F.size("skills").cast("bigint").alias("skill_count"), F.to_json("skills").alias("skills_json")
     )
 
@@ -113,3 +114,7 @@ def taxonomy_rollup(jobs: DataFrame, job_skills: DataFrame, taxonomy: DataFrame)
     reach = in_demand.union(above.join(in_demand, "skill_name", "left_semi"))
     nodes = reach.groupBy("node_name").agg(F.count("*").alias("skill_count"), F.min("steps").alias("min_steps"))
     return job_counts.drop("is_skill").join(nodes, "node_name")
+
+
+def _named_pairs(job_skills: DataFrame) -> DataFrame:
+    return stage_skills(job_skills).where(F.col("skill_name") != "")

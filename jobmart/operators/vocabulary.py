@@ -41,7 +41,8 @@ _TITLE_TAIL = r"(?:[,|:]| [-–—] ).*"
 # A product name: adjacent words that start with a capital or carry a mark of one, as in 'vex.js'.
 # It has to follow another word or a list separator, because any sentence starts with a capital.
 _NAME_WORD = rf"(?=\p{{Lu}}|\p{{L}}++(?:[+#\d]|\.js)|\p{{Ll}}++\p{{Lu}}){TECHNICAL_TOKEN}"
-_PRODUCT_NAME = rf"(?<=[\p{{L}}\p{{N}}+#,;:] |[/(]){_NAME_WORD}(?: {_NAME_WORD})*+"
+_BEFORE_NAME = r"[ /(](?![a-z]+[ ,])(?<=[\p{L}\p{N}+#,;:] |[/(])"
+_PRODUCT_NAME = f"{_BEFORE_NAME}({_NAME_WORD}(?: {_NAME_WORD})*+)"
 _SENTENCE_BREAK = r"[.!?]\s+|[\r\n]+"
 
 
@@ -104,7 +105,7 @@ def discover_skills(
         .groupBy("usage")
         .agg(F.flatten(F.collect_set("phrase")).alias("known_tokens"))
     )
-    names = F.array_distinct(F.regexp_extract_all("sentence", F.lit(_PRODUCT_NAME), 0))
+    names = F.array_distinct(F.regexp_extract_all("sentence", F.lit(_PRODUCT_NAME), 1))
     unknown = (
         usages.join(known, "usage", "left")
         .withColumn("spelling", F.explode(names))

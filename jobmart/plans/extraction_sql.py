@@ -10,7 +10,7 @@ ENRICHED_PAIRS = f"""
 WITH pending AS (SELECT * FROM raw_jobs WHERE NOT is_parsed),
 found AS ({default_skills("pending", "job_id")}),
 pairs AS (
-    SELECT job_id, skill_name, false AS is_new FROM job_skills
+    SELECT DISTINCT job_id, skill_name, false AS is_new FROM job_skills
     UNION ALL SELECT job_id, skill_name, true FROM found ANTI JOIN job_skills USING (job_id, skill_name))
 SELECT pairs.*, CASE WHEN is_parsed IS NOT NULL THEN true END AS is_parsed FROM pairs LEFT JOIN raw_jobs USING (job_id)
 """
@@ -60,5 +60,5 @@ SELECT row_id, skill_name, count(DISTINCT start) AS mentions FROM starts GROUP B
 REPARSED_PAIRS = f"""
 SELECT job_id, skill_name,
     CASE WHEN old.job_id IS NULL THEN 'added' WHEN new.job_id IS NULL THEN 'removed' ELSE 'kept' END AS outcome
-FROM job_skills old FULL JOIN ({ALIAS_MATCHES}) new USING (job_id, skill_name)
+FROM (SELECT DISTINCT * FROM job_skills) old FULL JOIN ({ALIAS_MATCHES}) new USING (job_id, skill_name)
 """

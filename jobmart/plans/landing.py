@@ -1,17 +1,18 @@
 """Jobs that land fetched batches and read landed files."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.operators.gate import header_drift
 from jobmart.operators.profiling import column_census
+from jobmart.operators.skew import SizedTable
 from jobmart.plans.inputs import posting_feed, split_files
 from jobmart.sources import csv_files
 from jobmart.sources.inputs import read_table
 from jobmart.sources.json_files import json_lines
-from jobmart.sources.landing import land_batches, read_batches
+from jobmart.sources.landing import batch_names, land_batches, read_batches
 from jobmart.sources.store import open_store
 from jobmart.workspace import materialize, output_folder, run_together, spread
 
@@ -26,15 +27,20 @@ def land_csv_batches(spark: SparkSession, data_dir: str, output_dir: str | None
 def land_parquet_json_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land each feed batch as Parquet and as JSON lines, and count what reads back from each column."""
     feed, root = posting_feed(spark, data_dir), output_folder(spark, output_dir, "landing")
-    folders = {file_format: f"{root}/{file_format}" for file_format in ("parquet", "json")}
-    run_together(spark, [partial(land_batches, feed, folder, kind) for kind, folder in folders.items()])
-    landed = (read_batches(spark, folder, kind).withColumn("file_format", F.lit(kind)) for kind, folder in folders.items())
-    return column_census(reduce(DataFrame.union, landed), ["file_format", "batch_id"])
+    names = SizedTable.of(batch_names(feed))
+
+    def round_trip(file_format: str) -> DataFrame:
+        folder = f"{root}/{file_format}"
+        land_batches(feed, folder, file_format, names)
+        return read_batches(spark, folder, file_format).withColumn("file_format", F.lit(file_format))
+
+    as_parquet, as_json = run_together(spark, [partial(round_trip, "parquet"), partial(round_trip, "json")])
+    return column_census(as_parquet.union(as_json), ["file_format", "batch_id"])
 
 
 def read_landing_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read landed CSV files by position, listing those that cannot be read in `unreadable_files`."""
-    split = materialize(split_files(spark, data_dir))
+    split = materialize(split_files(spark, data_dir).drop("file_text"))
     problems = split.select("file_id", "file_name", csv_files.problem_by_position().alias("reason"))
     open_store(spark, output_folder(spark, output_dir, "csv")).commit({"unreadable_files": problems.dropna()})
     return csv_files.records_by_position(split)

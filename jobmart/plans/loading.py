@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.operators import merging
-from jobmart.operators.gate import batch_reports
 from jobmart.operators.history import posting_versions
+from jobmart.operators.matching import with_pair_count
 from jobmart.operators.skew import lookup
 from jobmart.plans.inputs import posting_feed, raw_tables, split_files
 from jobmart.rules import DEFAULT_RULES, QualityRules
@@ -14,7 +14,7 @@ from jobmart.sources.store import Snapshot, open_store
 from jobmart.workflows.elt import EltRun, Stage
 from jobmart.workflows.loading import load_feed, load_files
 from jobmart.workflows.publishing import Namespaces
-from jobmart.workspace import materialize, output_folder, spread
+from jobmart.workspace import output_folder, spread
 
 
 def elt_run(
@@ -51,15 +51,14 @@ def elt_resume_after_stop(
         run = EltRun(posting_feed(spark, data_dir), *raw_tables(spark, data_dir), folder, rules)
         run.start(stop_after)
     raw = run.raw()
-    pairs = raw["job_skills"].groupBy("job_id").agg(F.count("*").alias("skill_pairs"))
     jobs = raw["raw_jobs"].select("job_id", "is_parsed", "ingested_at", "times_loaded")
-    return jobs.join(pairs, "job_id", "left").fillna(0, ["skill_pairs"])
+    return with_pair_count(jobs, raw["job_skills"])
 
 
 def load_landing_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load landed CSV files into the raw table, each whole or not at all, without the quality gate."""
     tables = _raw_store(spark, data_dir, output_dir, "file_id")
-    return load_files(tables, materialize(split_files(spark, data_dir)))["raw_jobs"]
+    return load_files(tables, split_files(spark, data_dir))["raw_jobs"]
 
 
 def upsert_postings(
@@ -79,9 +78,9 @@ def load_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_load_counts(spark: SparkSession, data_dir: str, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """The run log: what each batch inserts, changes and re-sends, and the skills extracted after it."""
     feed = posting_feed(spark, data_dir)
-    verdicts = materialize(merging.batch_verdicts(feed, batch_reports(feed, rules)))
+    verdicts = merging.batch_verdicts(feed, rules)
     accepted = merging.accepted_feed_rows(spread(feed), verdicts)
-    return merging.load_counts(read_table(spark, data_dir, "raw_jobs"), accepted, verdicts)
+    return merging.load_counts(read_table(spark, data_dir, "raw_jobs"), accepted, verdicts.rows)
 
 
 def posting_history(spark: SparkSession, data_dir: str) -> DataFrame:

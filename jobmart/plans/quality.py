@@ -9,15 +9,14 @@ from jobmart.rules import DEFAULT_RULES, QualityRules
 from jobmart.sources.inputs import read_table
 from jobmart.sources.store import open_store
 from jobmart.workflows.validation import quarantine, validate_batches, validate_files
-from jobmart.workspace import materialize, output_folder
+from jobmart.workspace import output_folder
 
 
 def validate_landing_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: QualityRules = DEFAULT_RULES
 ) -> DataFrame:
     """Validate every landed CSV file by its header names, save its report and give its verdict."""
-    split = materialize(split_files(spark, data_dir))
-    reports = validate_files(split, output_folder(spark, output_dir, "quality"), rules)
+    reports = validate_files(split_files(spark, data_dir), output_folder(spark, output_dir, "quality"), rules)
     readable = F.col("problem").isNull()
     findings = {
         "row_count": F.col("row_count"),
@@ -31,7 +30,7 @@ def validate_landing_files(
 
 def expectation_suite(spark: SparkSession, data_dir: str, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """Evaluate the column expectations on every readable landed CSV file."""
-    return gate.expectation_results(materialize(split_files(spark, data_dir)), rules)
+    return gate.expectation_results(split_files(spark, data_dir), rules)
 
 
 def batch_quality_gate(

@@ -12,15 +12,13 @@ from jobmart.operators.marts import Models, build_models, job_models
 from jobmart.plans.inputs import raw_tables
 from jobmart.sources.inputs import read_table
 from jobmart.sources.store import open_store
-from jobmart.workflows.publishing import prepare_marts, stored_marts
+from jobmart.workflows.publishing import Namespaces, prepare_marts, register_salary_distribution, stored_marts
 from jobmart.workspace import output_folder
 
 # What the dashboard page and its job list show when they open.
 OPENING_PAGE = Selection(country="Norvessia")
 OPENING_JOB_LIST = Selection(country="Norvessia", work_type="Remote", job_title="Lakehouse Engineer")
 
-SALARY_DISTRIBUTION_VIEW = "v_salary_distribution"
-
 
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, marts_dir: str | None = None, selection: Selection = OPENING_PAGE
@@ -79,16 +77,15 @@ def city_salary_stats(spark: SparkSession, data_dir: str, marts_dir: str | None
     return dashboard.city_salary_stats(_job_marts(spark, data_dir, marts_dir))
 
 
-def salary_distribution(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
-    """Publish the salary distribution of each title and currency as a view over the stored fact.
-
-    The view is `global_temp.v_salary_distribution`, which every session of the application sees.
-    """
+def salary_distribution(
+    spark: SparkSession, data_dir: str, marts_dir: str | None = None, namespaces: Namespaces | None = None
+) -> DataFrame:
+    """Publish the salary distribution of each title and currency as the view `v_salary_distribution`."""
     tables = open_store(spark, output_folder(spark, marts_dir, "analytics"))
+    fact = _job_marts(spark, data_dir, marts_dir)["fct_jobs"]
     if not marts_dir:
-        tables = tables.commit({"fct_jobs": _job_marts(spark, data_dir, None)["fct_jobs"]})
-    dashboard.salary_distribution(tables["fct_jobs"]).createOrReplaceGlobalTempView(SALARY_DISTRIBUTION_VIEW)
-    return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{SALARY_DISTRIBUTION_VIEW}")
+        tables = tables.commit({"fct_jobs": fact})
+    return spark.table(register_salary_distribution(tables, namespaces or Namespaces.for_folder(tables.root)))
 
 
 def workbook_extract(

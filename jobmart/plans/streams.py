@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobmart.operators.matching import with_pair_count
 from jobmart.plans.inputs import raw_tables
 from jobmart.rules import DEFAULT_RULES, QualityRules
 from jobmart.sources.inputs import read_table
@@ -24,8 +25,7 @@ def stream_gated_ingest(
     raw_jobs, job_skills = raw_tables(spark, data_dir)
     define = partial(ingest.gated_ingest, raw_jobs=raw_jobs, job_skills=job_skills, rules=rules)
     tables = replay(spark, data_dir, "landing_files", define, output_folder(spark, output_dir, "stream"))
-    pairs = tables["job_skills"].groupBy("job_id").agg(F.count("*").alias("skill_pairs"))
-    return tables["raw_jobs"].drop("is_parsed").join(pairs, "job_id", "left").fillna(0, ["skill_pairs"])
+    return with_pair_count(tables["raw_jobs"].drop("is_parsed"), tables["job_skills"])
 
 
 def stream_latest_postings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -19,6 +19,9 @@ CONTENT_FIELDS = POSTING_FIELDS[1:]
 PLACE_FIELDS = ("city", "state", "country")
 SALARY_BOUNDS = ("salary_min", "salary_max")
 
+# The stored state that loads change and that the marts are built from.
+RAW_TABLES = ("raw_jobs", "job_skills")
+
 POSTING_SCHEMA = ", ".join(f"{name} string" for name in POSTING_FIELDS)
 
 TABLE_SCHEMAS = {

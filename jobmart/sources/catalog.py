@@ -6,9 +6,10 @@ from jobmart.functions.cleaning import text_sql
 from jobmart.sources.store import Snapshot
 
 
-def create_namespace(spark: SparkSession, name: str, location: str) -> None:
-    """Create a database unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {text_sql(location)}")
+def create_namespace(tables: Snapshot, name: str) -> None:
+    """Create a database, located beside the stored tables, unless it exists."""
+    location = text_sql(f"{tables.root}/namespaces/{name}")
+    tables.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {location}")
 
 
 def define_table(tables: Snapshot, table: str, name: str) -> None:

@@ -8,104 +8,95 @@ follow RFC 4180. Every step stays within the file's own row; nothing is shuffled
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.functions.cleaning import unless_missing
+from jobmart.functions.cleaning import unless_missing_sql
 from jobmart.schemas import POSTING_FIELDS
 
 # A record runs to the next LF or CRLF outside quotes. Empty lines match nothing and so are skipped.
 _RECORD = r'(?:[^"\r\n]++|\r(?!\n)|"[^"]*+"?)++'
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_FIELD_AND_COMMA = f"({_FIELD}),"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
 def split_csv_files(files: DataFrame) -> DataFrame:
-    """Cut each '.csv' file into its header and records.
+    """Keep the '.csv' files, and cut each one's text into fields.
 
-    Replaces `file_text` with `header` (the names; none if it is absent or badly quoted), `records`
-    (the text of each data record) and `widths` (the field counts of the header and of each record,
-    0 where the quoting is broken).
+    Adds `header` (the names; none if it is absent or badly quoted), `records` (the fields of each
+    data record) and `is_badly_quoted`. An unquoted empty field is null and a quoted one is empty text.
     """
     text = F.col("file_text")
     body = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    first = F.get("_lines", 0)
-    names = F.transform(_fields(first), lambda name: F.coalesce(name, F.lit("")))
+    first_line = F.get("_lines", 0)
+    names = F.transform(_fields(first_line), lambda name: F.coalesce(name, F.lit("")))
+    has_bad_header = first_line.isNotNull() & (F.size("header") == 0)
     return (
         files.where(F.col("file_name").endswith(".csv"))
         .withColumn("_lines", F.regexp_extract_all(body, F.lit(_RECORD), 0))
-        .withColumns(
-            {
-                "header": F.when(first.rlike(_WELL_QUOTED), names).otherwise(F.array()),
-                "records": F.slice("_lines", 2, F.size("_lines")),
-                "widths": F.transform("_lines", _width),
-            }
-        )
-        .drop("file_text", "_lines")
+        .withColumn("header", F.coalesce(names, F.array()))
+        .withColumn("records", F.transform(F.slice("_lines", 2, F.size("_lines")), _fields))
+        .withColumn("is_badly_quoted", has_bad_header | F.exists("records", F.isnull))
+        .drop("_lines")
     )
 
 
 def problem_by_position() -> Column:
     """Why a split file cannot fill the twelve posting fields by position; null if it can."""
-    wrong_width = F.exists(F.slice("widths", 2, F.size("widths")), lambda width: width != len(POSTING_FIELDS))
-    return F.when(F.array_contains("widths", 0), "broken quoting").when(
-        wrong_width, f"a record does not have {len(POSTING_FIELDS)} fields"
+    width = len(POSTING_FIELDS)
+    return F.when(F.col("is_badly_quoted"), "broken quoting").when(
+        F.exists("records", lambda fields: F.size(fields) != width), f"a record does not have {width} fields"
     )
 
 
 def problem_by_name() -> Column:
     """Why a split file cannot be read by its header names; null if it can."""
+    is_too_wide = F.exists("records", lambda fields: F.size(fields) > F.size("header"))
     return (
-        F.when(F.size("widths") == 0, "no header")
-        .when(F.array_contains("widths", 0), "broken quoting")
-        .when(F.array_max("widths") > F.size("header"), "a record is longer than the header")
+        F.when(F.col("is_badly_quoted"), "broken quoting")
+        .when(F.size("header") == 0, "no header")
+        .when(is_too_wide, "a record is longer than the header")
     )
 
 
 def records_by_position(split: DataFrame, *keep: str) -> DataFrame:
     """The records of the readable files as a load sees them: by position, whatever the header says.
 
-    An unquoted empty field is null, a quoted one is empty text, and placeholders stay text.
-    `keep` names file columns to repeat on each record.
+    Placeholders stay text. `keep` names file columns to repeat on each record.
     """
     fields = (f"fields[{at}] AS {name}" for at, name in enumerate(POSTING_FIELDS))
     return _explode_records(split, problem_by_position(), *keep).selectExpr("file_id", "record_no", *fields, *keep)
 
 
-def records_by_name(split: DataFrame) -> DataFrame:
-    """The records of the readable files as validation sees them: by header name, missing as null.
+def columns_by_name(split: DataFrame) -> DataFrame:
+    """Add the files' columns as validation sees them: by header name, with missing values as null.
 
-    A field that the header lacks, or that a short record does not reach, is null too.
+    `values` has the array of each header column's values, short records being padded. Each posting
+    field gets a column with its own array, which is empty if the header lacks the name.
     """
-    positions = F.array(*(F.array_position("header", name).cast("int") - 1 for name in POSTING_FIELDS))
-    records = _explode_records(split.withColumn("positions", positions), problem_by_name(), "positions")
-    named = records.withColumns({name: F.expr(f"get(fields, positions[{at}])") for at, name in enumerate(POSTING_FIELDS)})
-    return named.select("file_id", "record_no", *(unless_missing(name).alias(name) for name in POSTING_FIELDS))
+    cell = unless_missing_sql("get(fields, position)")
+    values = f"transform(header, (name, position) -> transform(records, fields -> {cell})) AS values"
+    named = (
+        f"coalesce(get(values, int(array_position(header, '{name}')) - 1), array()) AS {name}"
+        for name in POSTING_FIELDS
+    )
+    return split.selectExpr("*", values).selectExpr("*", *named)
 
 
-def cells_by_name(split: DataFrame) -> DataFrame:
-    """(file_id, position, value) for every field of the files that `records_by_name` reads."""
-    records = _explode_records(split, problem_by_name())
-    return records.select("file_id", F.posexplode("fields").alias("position", "value"))
+def records_by_name(split: DataFrame) -> DataFrame:
+    """The `columns_by_name` of the readable files as records. A field that the header lacks is null."""
+    records = _explode_records(columns_by_name(split), problem_by_name(), *POSTING_FIELDS)
+    return records.selectExpr("file_id", "record_no", *(f"get({name}, index) AS {name}" for name in POSTING_FIELDS))
 
 
 def _explode_records(split: DataFrame, problem: Column, *keep: str) -> DataFrame:
     # A filter on `problem` would be pushed below the split and repeat it; an empty explode is not.
-    readable = F.posexplode(F.when(problem.isNull(), F.col("records"))).alias("index", "record")
-    return split.select("file_id", *keep, readable).select(
-        "file_id",
-        *keep,
-        (F.col("index") + 1).cast("bigint").alias("record_no"),
-        _fields(F.col("record")).alias("fields"),
-    )
-
-
-def _width(record: Column) -> Column:
-    count = F.regexp_count(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(record.rlike(_WELL_QUOTED), count).otherwise(0)
+    readable = F.posexplode(F.when(problem.isNull(), F.col("records"))).alias("index", "fields")
+    return split.select("file_id", *keep, readable).withColumn("record_no", F.col("index").cast("bigint") + 1)
 
 
-def _fields(record: Column) -> Column:
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1), _unquote)
+def _fields(line: Column) -> Column:
+    """The fields of one record, or null if it is badly quoted."""
+    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(line.rlike(_WELL_QUOTED), F.transform(written, _unquote))
 
 
 def _unquote(field: Column) -> Column:

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.operators.skew import lookup
+from jobmart.operators.skew import SizedTable, lookup
 from jobmart.schemas import POSTING_FIELDS, POSTING_SCHEMA
 
 # CSV with line breaks inside quotes cannot be split by readers, so a large batch gets many files.
@@ -34,12 +34,13 @@ def batch_names(feed: DataFrame) -> DataFrame:
     return feed.groupBy("batch_id").agg(name.alias("batch_name"))
 
 
-def land_batches(feed: DataFrame, folder: str, file_format: str = "csv") -> None:
+def land_batches(feed: DataFrame, folder: str, file_format: str = "csv", names: SizedTable | None = None) -> None:
     """Write the posting fields of each batch to `<folder>/batch_id=<id>/batch_name=<name>`.
 
-    Landing a batch again replaces that batch's folder and leaves the others alone.
+    Landing a batch again replaces that batch's folder and leaves the others alone. `names` may hold
+    some of the feed's `batch_names`, to land only those batches.
     """
-    named = lookup(feed.select("batch_id", *POSTING_FIELDS), batch_names(feed), ["batch_id"])
+    named = lookup(feed.select("batch_id", *POSTING_FIELDS), names or batch_names(feed), ["batch_id"], "inner")
     named.write.partitionBy("batch_id", "batch_name").options(
         partitionOverwriteMode="dynamic", maxRecordsPerFile=RECORDS_PER_FILE, **_WRITE_OPTIONS[file_format]
     ).save(folder, file_format, mode="overwrite")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobmart.operators.skew import latest_per_key
+from jobmart.operators.skew import SizedTable
 from jobmart.sources.files import Folder
 from jobmart.workspace import run_together
 
@@ -50,8 +50,9 @@ class Upsert:
     removed: DataFrame | None = None
 
     def apply(self, table: DataFrame) -> DataFrame:
-        """The table as it is after this change."""
-        untouched = table.join(self.entries(), list(self.key), "left_anti")
+        """The table as it is after this change. Its rows are not shuffled unless the keys are too many."""
+        touched = SizedTable.of(self.entries().select(*self.key))
+        untouched = table.join(touched.broadcast_if_small(), list(self.key), "left_anti")
         return untouched.unionByName(self.rows).select(*table.columns)
 
     def entries(self) -> DataFrame:

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.operators import merging
+from jobmart.operators.gate import with_file_report
 from jobmart.operators.matching import PAIR, Matcher, match_keywords
+from jobmart.operators.skew import SizedTable
 from jobmart.rules import DEFAULT_RULES, QualityRules
 from jobmart.sources.csv_files import split_csv_files
 from jobmart.sources.store import Append, Change, Snapshot, Upsert
 from jobmart.streaming.runner import TableStream
-from jobmart.streaming.tracking import stored_rows_of
 from jobmart.workflows.enrichment import add_new_pairs
-from jobmart.workflows.validation import validate_files
+from jobmart.workflows.validation import save_file_reports
 from jobmart.workspace import materialize
 
 
@@ -30,26 +31,28 @@ def gated_ingest(
     """
 
     def changes(batch: DataFrame, tables: Snapshot) -> dict[str, Change]:
-        split = materialize(split_csv_files(batch))
-        reports = validate_files(split, f"{tables.root}/quality", rules, include_unreadable=True)
-        verdicts = materialize(merging.file_verdicts(split, reports))
-        accepted = materialize(merging.accepted_file_rows(split, verdicts))
-        found = materialize(matcher(accepted).select(*PAIR).distinct())
-        rejected = batch.join(verdicts.where("NOT accepted").select("file_id", "reasons"), "file_id")
+        is_rejected = ~F.col("accepted")
+        judged = merging.judge_files(with_file_report(split_csv_files(batch), rules), gated=True)
+        judged = materialize(judged.withColumn("file_text", F.when(is_rejected, F.col("file_text"))))
+        save_file_reports(judged, f"{tables.root}/quality")
+        accepted = merging.accepted_file_rows(judged)
+        found = SizedTable.of(matcher(accepted).select(*PAIR).distinct())
         return {
-            "raw_jobs": Upsert(_newer_than_stored(accepted, tables), ["job_id"]),
+            "raw_jobs": Upsert(_newer_than_stored(accepted, tables["raw_jobs"]), ["job_id"]),
             "job_skills": add_new_pairs(tables, found),
-            "file_log": Append(verdicts),
-            "rejected_files": Append(rejected),
+            "file_log": Append(judged.select(*merging.FILE_LOG)),
+            "rejected_files": Append(judged.where(is_rejected).select(*batch.columns, "reasons")),
         }
 
-    return TableStream(files, changes, {"raw_jobs": merging.never_delivered(raw_jobs, "file_id"), "job_skills": job_skills})
+    initial = {"raw_jobs": merging.never_delivered(raw_jobs, "file_id"), "job_skills": job_skills}
+    return TableStream(files, changes, initial)
 
 
-def _newer_than_stored(accepted: DataFrame, tables: Snapshot) -> DataFrame:
+def _newer_than_stored(accepted: DataFrame, raw_jobs: DataFrame) -> DataFrame:
     """Each job's last accepted record, unless the stored row came from a file that landed later."""
     landing = F.struct("ingested_at", "file_id")
-    stored = stored_rows_of(tables, "raw_jobs", accepted).where(F.col("file_id").isNotNull())
+    delivered = SizedTable.of(accepted.select("job_id")).broadcast_if_small()
+    stored = raw_jobs.where(F.col("file_id").isNotNull()).join(delivered, "job_id", "left_semi")
     return (
         merging.last_by_file(accepted)
         .join(stored.select("job_id", landing.alias("stored")), "job_id", "left")

@@ -11,7 +11,7 @@ from jobmart.functions.cleaning import label_sql
 from jobmart.functions.labels import one_row_each, record
 from jobmart.operators import history
 from jobmart.operators.history import FETCH_ORDER, JOB
-from jobmart.operators.skew import latest_per_key, lookup
+from jobmart.operators.skew import SizedTable, latest_per_key, lookup
 from jobmart.rules import UNKNOWN, UNKNOWN_LABELS
 from jobmart.sources.store import Append, Change, Snapshot, Upsert
 from jobmart.streaming.runner import TableStream
@@ -44,13 +44,13 @@ def listing_spells(feed: DataFrame) -> TableStream:
     return TableStream(feed.select("job_id", "fetched_at", "source_name"), _extend_spells)
 
 
-def stored_rows_of(tables: Snapshot, name: str, batch: DataFrame) -> DataFrame:
+def _stored_rows_of(tables: Snapshot, name: str, batch: SizedTable) -> DataFrame:
     """The rows of a stored table that belong to the jobs in `batch`.
 
     A table that does not exist yet is taken to be empty, with the columns of `batch`.
     """
     if name not in tables:
-        return batch.limit(0)
+        return batch.rows.limit(0)
     return lookup(tables[name], batch.select(*JOB).distinct(), JOB, "left_semi")
 
 
@@ -64,13 +64,11 @@ def _job_groups(postings: DataFrame) -> DataFrame:
 
 
 def _move_jobs(batch: DataFrame, tables: Snapshot) -> dict[str, Change]:
-    arrived = materialize(latest_per_key(batch, JOB, FETCH_ORDER))
-    stored = stored_rows_of(tables, "job_groups", arrived)
+    arrived = SizedTable.of(latest_per_key(batch, JOB, FETCH_ORDER))
+    stored = _stored_rows_of(tables, "job_groups", arrived).select(*JOB, F.struct(*FETCH_ORDER, *_GROUP).alias("old"))
     old = F.col("old")
     is_newer = old["row_id"].isNull() | (F.struct(*FETCH_ORDER) > F.struct(*(f"old.{name}" for name in FETCH_ORDER)))
-    moved = materialize(
-        arrived.join(stored.select("job_id", F.struct(*FETCH_ORDER, *_GROUP).alias("old")), JOB, "left").where(is_newer)
-    )
+    moved = materialize(arrived.rows.join(stored, JOB, "left").where(is_newer))
     entering = record(country=F.col("country"), work_type=F.col("work_type"), job_count=1, feed_jobs=1)
     from_feed = old["row_id"].isNotNull().cast("int")
     leaving = record(country=old["country"], work_type=old["work_type"], job_count=-1, feed_jobs=-from_feed)
@@ -86,16 +84,16 @@ def _move_jobs(batch: DataFrame, tables: Snapshot) -> dict[str, Change]:
 
 
 def _correct_changes(batch: DataFrame, tables: Snapshot) -> dict[str, Change]:
-    arrived = materialize(batch)
-    steps = materialize(history.salary_steps(stored_rows_of(tables, "salary_sightings", arrived), arrived))
+    arrived = SizedTable.of(batch)
+    steps = materialize(history.salary_steps(_stored_rows_of(tables, "salary_sightings", arrived), arrived.rows))
     changes = steps.where("is_change").drop("is_change", "is_new")
     withdrawn = steps.where("NOT is_change AND NOT is_new")
-    return {"salary_sightings": Append(arrived), "salary_changes": Upsert(changes, ["row_id"], withdrawn)}
+    return {"salary_sightings": Append(arrived.rows), "salary_changes": Upsert(changes, ["row_id"], withdrawn)}
 
 
 def _extend_spells(batch: DataFrame, tables: Snapshot) -> dict[str, Change]:
     key = ["job_id", "spell_start"]
-    arrived = materialize(history.daily_spells(batch))
-    stored = materialize(stored_rows_of(tables, "listing_spells", arrived))
-    spells = materialize(history.merge_spells(stored.unionByName(arrived)))
+    arrived = SizedTable.of(history.daily_spells(batch))
+    stored = materialize(_stored_rows_of(tables, "listing_spells", arrived))
+    spells = materialize(history.merge_spells(stored.unionByName(arrived.rows)))
     return {"listing_spells": Upsert(spells, key, stored.join(spells, key, "left_anti"))}

@@ -19,15 +19,15 @@ from jobmart.operators import merging
 from jobmart.operators.matching import PAIR, Matcher, match_keywords
 from jobmart.operators.skew import SizedTable, lookup
 from jobmart.rules import DEFAULT_RULES, QualityRules
-from jobmart.schemas import POSTING_FIELDS
-from jobmart.sources.landing import land_batches, read_batches
+from jobmart.schemas import CONTENT_FIELDS
+from jobmart.sources.landing import batch_names, land_batches, read_batches
 from jobmart.sources.store import Append, Change, Snapshot, Upsert, open_store
 from jobmart.workflows.enrichment import add_new_pairs, flag_pending, pending_jobs
-from jobmart.workflows.publishing import Namespaces, check_models, prepare_marts, record_verdict, register_models
-from jobmart.workflows.validation import validate_batches
-from jobmart.workspace import materialize, materialize_and_measure
+from jobmart.workflows.publishing import Namespaces, refresh_marts
+from jobmart.workflows.validation import save_batch_reports
+from jobmart.workspace import materialize
 
-RAW_TABLES = ("raw_jobs", "job_skills")
+DESCRIBED = ("job_id", "job_description")
 
 
 class Stage(str, Enum):
@@ -68,41 +68,42 @@ class EltRun:
             before, raw = raw, step(raw)
             if raw is not before and raw.notes["stage"] == stop_after:
                 return
-        self._publish(raw)
+        refresh_marts(raw, self.analytics(), self.namespaces)
 
     def _merge_new_batches(self, raw: Snapshot) -> Snapshot:
-        batch_ids = self.feed.select("batch_id").distinct()
+        names = batch_names(self.feed)
         if "batch_log" in raw:
-            batch_ids = batch_ids.join(raw["batch_log"], "batch_id", "left_anti")
-        new_batches = SizedTable.of(batch_ids)
-        if not new_batches.bytes:
+            names = names.join(raw["batch_log"], "batch_id", "left_anti")
+        new_batches = SizedTable.of(names, lowest=F.min("batch_id"))
+        if new_batches.is_empty:
             return raw
 
-        fetched = lookup(self.feed, new_batches, ["batch_id"], "left_semi")
-        landing = f"{self.output_dir}/landing"
-        land_batches(fetched, landing)
-        landed = materialize(read_batches(raw.spark, landing).join(new_batches.rows, "batch_id", "left_semi"))
-        reports = validate_batches(landed, f"{self.output_dir}/quality", self.rules)
-        verdicts, found = materialize_and_measure(
-            merging.batch_verdicts(landed, reports), first=F.min(F.when(F.col("accepted"), F.col("batch_id")))
-        )
-        if found["first"] is None:
-            return raw.commit({"batch_log": Append(verdicts)}, stage=Stage.ENRICHED)
+        landed = self._land(new_batches)
+        first_accepted = F.min(F.when(F.col("accepted"), F.col("batch_id")))
+        verdicts = SizedTable.of(merging.judge_batches(landed, self.rules), first_accepted=first_accepted)
+        save_batch_reports(verdicts.rows, f"{self.output_dir}/quality")
+        logged = {"batch_log": Append(verdicts.rows.select(*merging.BATCH_LOG))}
+        if verdicts.metrics["first_accepted"] is None:
+            return raw.commit(logged, stage=Stage.ENRICHED)
 
         # Landed files hold only the posting fields, so each row's fetch time comes from the feed.
-        posting = ["batch_id", "job_id"]
-        stamps = merging.accepted_feed_rows(fetched, verdicts).select(*posting, "is_parsed", "ingested_at")
-        loadable = lookup(landed, verdicts.where("accepted").select("batch_id"), ["batch_id"], "left_semi")
-        accepted = loadable.select("batch_id", *POSTING_FIELDS).join(stamps, posting)
-        changes = _merge_changes(raw["raw_jobs"], accepted, found["first"])
-        return raw.commit({**changes, "batch_log": Append(verdicts)}, stage=Stage.MERGED)
+        stamps = merging.accepted_feed_rows(self.feed, verdicts).drop(*CONTENT_FIELDS)
+        changes = _merge_changes(raw["raw_jobs"], landed, stamps, verdicts.metrics["first_accepted"])
+        return raw.commit(changes | logged, stage=Stage.MERGED)
+
+    def _land(self, batches: SizedTable) -> DataFrame:
+        """Write the named batches as CSV, and return their rows as they read back."""
+        folder = f"{self.output_dir}/landing"
+        land_batches(self.feed, folder, names=batches)
+        # The constant bound keeps Spark from opening the folders of earlier runs.
+        recent = read_batches(self.feed.sparkSession, folder).where(F.col("batch_id") >= batches.metrics["lowest"])
+        return materialize(lookup(recent.drop("batch_name"), batches, ["batch_id"], "left_semi"))
 
     def _store_pairs(self, raw: Snapshot) -> Snapshot:
         if raw.notes.get("stage") != Stage.MERGED:
             return raw
-        overwritten = raw["unparsed_versions"]
-        descriptions = pending_jobs(raw["raw_jobs"]).select(*overwritten.columns).union(overwritten)
-        found = materialize(self.matcher(descriptions).select(*PAIR).distinct())
+        descriptions = pending_jobs(raw["raw_jobs"]).select(*DESCRIBED).union(raw["unparsed_versions"])
+        found = SizedTable.of(self.matcher(descriptions).select(*PAIR).distinct())
         return raw.commit({"job_skills": add_new_pairs(raw, found)}, stage=Stage.PAIRS_STORED)
 
     def _flag_jobs(self, raw: Snapshot) -> Snapshot:
@@ -111,48 +112,29 @@ class EltRun:
         changes = {"raw_jobs": flag_pending(raw), "unparsed_versions": raw["unparsed_versions"].limit(0)}
         return raw.commit(changes, stage=Stage.ENRICHED)
 
-    def _publish(self, raw: Snapshot) -> None:
-        """Rebuild the marts unless they are current. Failed assertions are recorded; the marts stay."""
-        unstored = {name: raw[name] for name in RAW_TABLES if not raw.is_stored(name)}
-        if unstored:
-            raw = raw.commit(unstored)
-        analytics = self.analytics()
-        if analytics.notes.get("raw_version") != raw.version:
-            # Several models read the jobs and none needs their descriptions, so merge the parts once without.
-            jobs = materialize(raw["raw_jobs"].withColumn("job_description", F.lit(None).cast("string")))
-            build = prepare_marts(analytics, jobs, raw["job_skills"])
-            analytics = record_verdict(build.tables, check_models(build.models), raw_version=raw.version)
-        names = self.namespaces or Namespaces.for_folder(self.output_dir)
-        register_models(analytics, {name: raw.as_sql(name) for name in RAW_TABLES}, names)
-
-
-def _merge_changes(raw_jobs: DataFrame, accepted: DataFrame, first_batch: int) -> dict[str, Change]:
+
+def _merge_changes(raw_jobs: DataFrame, landed: DataFrame, stamps: DataFrame, first_batch: int) -> dict[str, Change]:
     """Merge many batches at once, with the outcome of merging and enriching them one by one.
 
     One by one, every accepted version would be parsed before the next replaced it, and so would a
     stored pending job unless the first batch replaced it. Those texts go to `unparsed_versions`.
-    An accepted batch holds a job once, so the window has at most one row for each batch.
+
+    The winners are picked among the narrow `stamps` of the accepted rows. An accepted batch holds a
+    job once, so the window has at most one row for each batch.
     """
-    of_job = Window.partitionBy("job_id")
-    versions = materialize(
-        accepted.withColumns(
-            {
-                "is_last": F.col("batch_id") == F.max("batch_id").over(of_job),
-                "in_first_batch": F.min("batch_id").over(of_job) == first_batch,
-                "deliveries": F.count("*").over(of_job),
-            }
-        )
-    )
-    newest = versions.where("is_last")
-    stored = raw_jobs.select(
-        "job_id", "times_loaded", F.when(~F.col("is_parsed"), F.col("job_description")).alias("pending_text")
-    )
-    replaced = materialize(lookup(stored, newest.select("job_id", "in_first_batch"), ["job_id"], "inner"))
-
-    times_loaded = F.col("deliveries") + F.coalesce("times_loaded", F.lit(0))
-    merged = newest.join(replaced.select("job_id", "times_loaded"), "job_id", "left").withColumn("times_loaded", times_loaded)
-    backlog = replaced.where("NOT in_first_batch").select("job_id", "pending_text").dropna()
+    of_job, version = Window.partitionBy("job_id"), ["batch_id", "job_id"]
+    outcome = {
+        "is_last": F.col("batch_id") == F.max("batch_id").over(of_job),
+        "in_first_batch": F.min("batch_id").over(of_job) == first_batch,
+        "times_loaded": F.count("*").over(of_job) + F.coalesce("times_loaded", F.lit(0)),
+    }
+    loads = SizedTable.of(stamps.join(raw_jobs.select("job_id", "times_loaded"), "job_id", "left").withColumns(outcome))
+
+    newest = lookup(landed, loads.where("is_last"), version, "inner")
+    overwritten = lookup(landed, loads.where("NOT is_last"), version, "left_semi")
+    replaced_later = loads.where("is_last AND NOT in_first_batch").broadcast_if_small()
+    backlog = pending_jobs(raw_jobs).join(replaced_later, "job_id", "left_semi")
     return {
-        "raw_jobs": Upsert(merged.select(*raw_jobs.columns), ["job_id"]),
-        "unparsed_versions": versions.where("NOT is_last").select("job_id", "job_description").union(backlog),
+        "raw_jobs": Upsert(newest.select(*raw_jobs.columns), ["job_id"]),
+        "unparsed_versions": overwritten.select(*DESCRIBED).union(backlog.select(*DESCRIBED)),
     }

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.operators.matching import PAIR, Matcher, match_keywords
-from jobmart.operators.skew import lookup
+from jobmart.operators.skew import SizedTable
 from jobmart.sources.store import Append, Change, Snapshot, Upsert
-from jobmart.workspace import materialize_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -18,13 +17,15 @@ def pending_jobs(raw_jobs: DataFrame) -> DataFrame:
     return raw_jobs.where(~F.col("is_parsed"))
 
 
-def add_new_pairs(tables: Snapshot, found: DataFrame) -> Append:
+def add_new_pairs(tables: Snapshot, found: SizedTable) -> Append:
     """The change that adds those of the distinct pairs in `found` that `job_skills` lacks.
 
-    The stored pairs are first narrowed to the jobs concerned, so a small run does not shuffle them.
+    A small run first picks its own pairs out of the stored ones, so that the others are not shuffled.
     """
-    stored = lookup(tables["job_skills"], found.select("job_id").distinct(), ["job_id"], "left_semi")
-    return Append(found.join(stored, PAIR, "left_anti"))
+    stored = tables["job_skills"]
+    if found.is_small:
+        stored = stored.join(F.broadcast(found.rows), PAIR, "left_semi")
+    return Append(found.rows.join(stored, PAIR, "left_anti"))
 
 
 def flag_pending(tables: Snapshot) -> Change:
@@ -46,10 +47,10 @@ def enrich_pending(tables: Snapshot, matcher: Matcher = match_keywords) -> Snaps
     if not processed:
         log.info("No description is waiting to be parsed.")
         return tables
-    found, measured = materialize_and_measure(matcher(pending).select(*PAIR), pairs=F.count("*"))
+    found = SizedTable.of(matcher(pending).select(*PAIR), pairs=F.count("*"))
     changes = {"job_skills": add_new_pairs(tables, found), "raw_jobs": flag_pending(tables)}
-    enriched = tables.commit(changes, descriptions_processed=processed, pairs_found=measured["pairs"])
-    log.info("Parsed %d description(s) and found %d job-skill pair(s).", processed, measured["pairs"])
+    enriched = tables.commit(changes, descriptions_processed=processed, pairs_found=found.metrics["pairs"])
+    log.info("Parsed %d description(s) and found %d job-skill pair(s).", processed, found.metrics["pairs"])
     return enriched
 
 

@@ -7,7 +7,6 @@ half applied, and applying it again gives the same table.
 from pyspark.sql import DataFrame
 
 from jobmart.operators import merging
-from jobmart.operators.gate import batch_reports
 from jobmart.rules import DEFAULT_RULES, QualityRules
 from jobmart.sources.store import Snapshot, Upsert
 from jobmart.workspace import materialize
@@ -15,9 +14,9 @@ from jobmart.workspace import materialize
 
 def feed_changes(feed: DataFrame, rules: QualityRules = DEFAULT_RULES) -> dict[str, Upsert]:
     """What loading the feed does to `raw_jobs`, and the verdicts that it adds to `batch_log`."""
-    verdicts = materialize(merging.batch_verdicts(feed, batch_reports(feed, rules)))
+    verdicts = merging.batch_verdicts(feed, rules)
     newest = merging.last_by_batch(merging.accepted_feed_rows(feed, verdicts))
-    return {"raw_jobs": Upsert(newest, ["job_id"]), "batch_log": Upsert(verdicts, ["batch_id"])}
+    return {"raw_jobs": Upsert(newest, ["job_id"]), "batch_log": Upsert(verdicts.rows, ["batch_id"])}
 
 
 def load_feed(tables: Snapshot, feed: DataFrame, rules: QualityRules = DEFAULT_RULES) -> Snapshot:
@@ -27,6 +26,7 @@ def load_feed(tables: Snapshot, feed: DataFrame, rules: QualityRules = DEFAULT_R
 
 def load_files(tables: Snapshot, split: DataFrame) -> Snapshot:
     """Merge split CSV files into `raw_jobs` without the gate, logging each outcome in `file_log`."""
-    verdicts = materialize(merging.file_verdicts(split))
-    newest = merging.last_by_file(merging.accepted_file_rows(split, verdicts))
-    return tables.commit({"raw_jobs": Upsert(newest, ["job_id"]), "file_log": Upsert(verdicts, ["file_id"])})
+    judged = materialize(merging.judge_files(split).drop("file_text"))
+    newest = merging.last_by_file(merging.accepted_file_rows(judged))
+    outcomes = judged.select(*merging.FILE_LOG)
+    return tables.commit({"raw_jobs": Upsert(newest, ["job_id"]), "file_log": Upsert(outcomes, ["file_id"])})

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.operators.assertions import run_assertions
+from jobmart.operators.dashboard import salary_distribution_sql
 from jobmart.operators.marts import MARTS, STAGING_MODELS, Models, build_models, fct_jobs, jobs_after_mark
 from jobmart.operators.staging import STG_JOBS, STG_SKILLS
+from jobmart.schemas import RAW_TABLES
 from jobmart.sources import catalog
 from jobmart.sources.database import Database
 from jobmart.sources.store import Append, Snapshot, Upsert
-from jobmart.workspace import materialize_and_measure
+from jobmart.workspace import materialize, materialize_and_measure, shuffle_partitions
 
 log = logging.getLogger(__name__)
 
@@ -89,6 +91,24 @@ def record_verdict(tables: Snapshot, verdict: Verdict, **notes: object) -> Snaps
     return tables.commit(results, passed=verdict.passed, failed_assertions=verdict.failed, **notes)
 
 
+def refresh_marts(raw: Snapshot, analytics: Snapshot, names: Namespaces | None = None) -> Snapshot:
+    """Rebuild, test and register the marts, unless they already reflect this version of the raw tables.
+
+    Failed assertions are recorded as the verdict; the marts are published all the same.
+    """
+    unstored = {name: raw[name] for name in RAW_TABLES if not raw.is_stored(name)}
+    if unstored:
+        raw = raw.commit(unstored)
+    if analytics.notes.get("raw_version") != raw.version:
+        # Several models read the jobs and none needs their descriptions, so merge the parts once without.
+        jobs = materialize(raw["raw_jobs"].withColumn("job_description", F.lit(None).cast("string")))
+        build = prepare_marts(analytics, jobs, raw["job_skills"])
+        analytics = record_verdict(build.tables, check_models(build.models), raw_version=raw.version)
+    raw_queries = {name: raw.as_sql(name) for name in RAW_TABLES}
+    register_models(analytics, raw_queries, names or Namespaces.for_folder(analytics.root))
+    return analytics
+
+
 def publish_if_valid(live: Snapshot, build: Build) -> tuple[Snapshot, Verdict]:
     """Switch readers to `build` only if it passes every assertion.
 
@@ -139,7 +159,7 @@ def register_models(analytics: Snapshot, raw_queries: Mapping[str, str], names:
     """
     spark = analytics.spark
     for namespace in (names.raw, names.analytics):
-        catalog.create_namespace(spark, namespace, f"{analytics.root}/namespaces/{namespace}")
+        catalog.create_namespace(analytics, namespace)
     for view, (columns, source) in _STAGING_VIEWS.items():
         catalog.define_view(spark, f"{names.raw}.{source}", raw_queries[source])
         select_list = ", ".join(f"{sql} AS {column}" for column, sql in columns.items())
@@ -148,6 +168,18 @@ def register_models(analytics: Snapshot, raw_queries: Mapping[str, str], names:
         catalog.define_table(analytics, mart, f"{names.analytics}.{mart}")
 
 
+def register_salary_distribution(analytics: Snapshot, names: Namespaces) -> str:
+    """Define the reporting view `v_salary_distribution` over the stored fact, and return its full name.
+
+    The view reads the catalog's `fct_jobs`, so it follows every later rebuild.
+    """
+    fact, view = f"{names.analytics}.fct_jobs", f"{names.analytics}.v_salary_distribution"
+    catalog.create_namespace(analytics, names.analytics)
+    catalog.define_table(analytics, "fct_jobs", fact)
+    catalog.define_view(analytics.spark, view, salary_distribution_sql(fact, shuffle_partitions(analytics.spark)))
+    return view
+
+
 def describe_models(spark: SparkSession, names: Namespaces) -> DataFrame:
     """Each registered model's kind and row count, and the count and range of its first column."""
 

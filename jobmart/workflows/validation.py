@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.operators.gate import batch_reports, file_reports, with_quarantine_reasons
+from jobmart.operators.gate import REPORT_FIELDS, batch_reports, with_file_report, with_quarantine_reasons
 from jobmart.operators.skew import latest_per_key
 from jobmart.rules import DEFAULT_RULES, QualityRules
 from jobmart.sources.reports import save_reports
@@ -14,27 +14,32 @@ from jobmart.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+FILE_REPORT = ("file_id", "file_name", "landed_at", "problem", *REPORT_FIELDS)
+
 
 def validate_batches(feed: DataFrame, report_dir: str, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """Save the quality report of every batch, passed or not, and return the reports."""
     reports = materialize(batch_reports(feed, rules))
-    save_reports(reports, report_dir, F.format_string("batch_%d", "batch_id"))
+    save_batch_reports(reports, report_dir)
     return reports
 
 
-def validate_files(
-    split: DataFrame, report_dir: str, rules: QualityRules = DEFAULT_RULES, include_unreadable: bool = False
-) -> DataFrame:
-    """Save the report of every readable split CSV file under its name stem, and return all reports.
+def validate_files(split: DataFrame, report_dir: str, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
+    """Save the report of every readable split CSV file, and return the reports of all of them."""
+    reports = materialize(with_file_report(split, rules).select(*FILE_REPORT))
+    save_file_reports(reports.where(F.col("problem").isNull()), report_dir)
+    return reports
 
-    With `include_unreadable`, the other files get a report too, which states their problem. Of
-    several files with one name, the report of the last to land is the one kept.
-    """
-    reports = materialize(file_reports(split, rules))
-    wanted = reports if include_unreadable else reports.where(F.col("problem").isNull())
-    newest = latest_per_key(wanted, ["file_name"], ["landed_at", "file_id"])
+
+def save_batch_reports(reports: DataFrame, report_dir: str) -> None:
+    """Save each report as `batch_<id>_quality.json`."""
+    save_reports(reports, report_dir, F.format_string("batch_%d", "batch_id"))
+
+
+def save_file_reports(reports: DataFrame, report_dir: str) -> None:
+    """Save each report under its file's name stem. Of files with one name, the last to land is kept."""
+    newest = latest_per_key(reports.select(*FILE_REPORT), ["file_name"], ["landed_at", "file_id"])
     save_reports(newest, report_dir, F.regexp_replace("file_name", r"\.csv\z", ""))
-    return reports
 
 
 def quarantine(tables: Snapshot, feed: DataFrame, rules: QualityRules = DEFAULT_RULES) -> Snapshot:

@@ -79,7 +79,7 @@ def awkward_tables():
         "job_skills": [
             {"job_id": f"j{number}", "skill_name": name}
             for number in range(200, JOBS + 50)
-            for name in dict.fromkeys([_hot(rng, "SQL", SKILLS, 0.9), *rng.sample(SKILLS, rng.choice([0, 1, 2, 5]))])
+            for name in [_hot(rng, "SQL", SKILLS, 0.9), *rng.sample(SKILLS, rng.choice([0, 1, 2, 5]))]
         ],
         "posting_feed": _feed(rng, raw_jobs),
         "landing_files": _files(rng),
