@@ -30,7 +30,9 @@ from jobmart.sources.store import open_store
 from jobmart.workflows.publishing import Namespaces
 from jobmart.workspace import output_folder
 
-_MODULES = (loading, landing, quality, extraction, modelling, publishing, reporting, skills, market, predictions, streams)
+_MODULES = (
+    loading, landing, quality, extraction, modelling, publishing, reporting, skills, market, predictions, streams,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -44,6 +46,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run the command. The exit status is 1 if a gate or an assertion failed."""
     parser = _parser()
     options = parser.parse_args(arguments)
+    if not options.data_dir and not options.marts_dir:
+        parser.error("name a folder of input tables, or published marts with --marts-dir")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("jobmart").setLevel(logging.INFO)
 
@@ -64,7 +68,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         about, takes = inspect.getdoc(job), inspect.signature(job).parameters
         add = commands.add_parser(name, help=about.splitlines()[0], description=about).add_argument
-        add("data_dir", help="the folder of the input tables")
+        is_report = job.__module__ == reporting.__name__
+        add("data_dir", nargs="?" if is_report else None, help="the folder of the input tables")
         add("--master", help="the Spark master, unless spark-submit supplies it")
         add("--save", metavar="PATH", help="write the result to a new Parquet folder instead of showing it")
         add("--show", type=int, default=20, metavar="ROWS", help="how many result rows to show")

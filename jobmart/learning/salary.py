@@ -63,14 +63,18 @@ def skill_pay_factors(jobs: DataFrame, job_skills: DataFrame, skills: Sequence[s
     index = (F.array_position(F.lit(list(skills)), F.trim("skill_name")) - 1).cast("int")
     held = job_skills.where(index >= 0).groupBy("job_id").agg(F.sort_array(F.collect_set(index)).alias("held"))
     cells = materialize(
-        paid.join(held, "job_id", "left").groupBy(*peers, "held").agg(F.count("*").alias("jobs"), F.sum("target").alias("target"))
+        paid.join(held, "job_id", "left")
+        .groupBy(*peers, "held")
+        .agg(F.count("*").alias("jobs"), F.sum("target").alias("target"))
     )
 
     # A cell or a group is a vector: its job count for each skill, and last its summed target.
     with_skill = [F.when(F.array_contains("held", position), F.col("jobs")).otherwise(0) for position in range(width)]
     vector = [amount.cast("double") for amount in (*with_skill, F.col("target"))]
     of_cells = cells.select(F.array(*vector).alias("sums"), (1 / F.col("jobs")).alias("scale"))
-    of_groups = cells.groupBy(*peers).agg(F.array(*map(F.sum, vector)).alias("sums"), (-1 / F.sum("jobs")).alias("scale"))
+    of_groups = cells.groupBy(*peers).agg(
+        F.array(*map(F.sum, vector)).alias("sums"), (-1 / F.sum("jobs")).alias("scale")
+    )
     products = (F.sum(F.col("amount") * F.col("sums")[other] * F.col("scale")) for other in range(width + 1))
     rows = (
         of_cells.union(of_groups.drop(*peers))
@@ -125,5 +129,5 @@ def _test_errors(predicted: DataFrame) -> tuple[int, float | None, float | None]
     errors = lookup(predicted.where(in_split("test")), medians, ["title"]).withColumns(
         {name: F.abs(guess / F.col("actual_midpoint") - 1) for name, guess in guesses.items()}
     )
-    summary = exact_quantiles(errors, ["data_split"], list(guesses)).select("row_count", "model.median", "baseline.median")
-    return tuple(summary.first() or (0, None, None))
+    summary = exact_quantiles(errors, ["data_split"], list(guesses))
+    return tuple(summary.select("row_count", "model.median", "baseline.median").first() or (0, None, None))

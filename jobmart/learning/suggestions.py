@@ -64,7 +64,8 @@ def _ranked_rules(sets: DataFrame, depth: int) -> DataFrame:
     together = both_ways(shared_jobs(sets).toDF("a", "b", "jobs")).union(popularity)
     best = top_per_key(together, ["a"], [F.desc("jobs"), "b"], depth, "place")
     rule = record(doubt=1 - F.col("jobs") / (F.col("jobs_a") + PRIOR_JOBS), skill=F.col("b"))
-    return lookup(best, demand, ["a"]).groupBy(F.col("a").alias("premise")).agg(F.sort_array(F.collect_list(rule)).alias("rules"))
+    by_premise = lookup(best, demand, ["a"]).groupBy(F.col("a").alias("premise"))
+    return by_premise.agg(F.sort_array(F.collect_list(rule)).alias("rules"))
 
 
 def _best_skills(sets: DataFrame, rules: SizedTable, count: int) -> DataFrame:

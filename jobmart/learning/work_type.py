@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from jobmart.functions.text import technical_tokens
 from jobmart.learning.evaluation import TEST_FROM, Evaluation, data_split, in_split
 from jobmart.rules import DEFAULT_RULES, QualityRules
-from jobmart.workspace import materialize, materialize_and_measure
+from jobmart.workspace import materialize_and_measure
 
 # The classifier uses at most this many words, and only those whose chi-square statistic against
 # the work type reaches the threshold. The rest are noise that naive Bayes would add up.
@@ -27,7 +27,10 @@ def predict_work_types(jobs: DataFrame, test_from: date = TEST_FROM, rules: Qual
     words = F.array_distinct(technical_tokens(F.concat_ws(" ", "title", "company_name", "job_description")))
     examples, sizes = materialize_and_measure(
         jobs.select(
-            "job_id", data_split(actual, test_from).alias("data_split"), actual.alias("actual_work_type"), words.alias("words")
+            "job_id",
+            data_split(actual, test_from).alias("data_split"),
+            actual.alias("actual_work_type"),
+            words.alias("words"),
         ),
         **{kind: F.count_if(in_split("train") & (F.col("actual_work_type") == kind)) for kind in rules.work_types},
     )

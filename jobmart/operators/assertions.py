@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.functions.labels import itself_and_all, month_label, one_row_each, record
+from jobmart.functions.labels import itself_and_all, month_label, one_row_each
 from jobmart.operators.marts import Models
 from jobmart.operators.salaries import is_imputed
 
@@ -53,6 +53,9 @@ MODEL_ASSERTIONS = (
     *(Assertion(*place, RELATIONSHIPS, parent) for place, parent in _FOREIGN_KEYS.items()),
 )
 
+# The assertions whose failures can be traced to particular keys of the marts.
+KEY_ASSERTIONS = tuple(each for each in MODEL_ASSERTIONS if each.column.endswith("_key") and each.check != NOT_NULL)
+
 
 def run_assertions(models: Models, assertions: Sequence[Assertion] = MODEL_ASSERTIONS) -> DataFrame:
     """(model, column_name, check_name, failures, passed) for every assertion.
@@ -71,7 +74,8 @@ def run_assertions(models: Models, assertions: Sequence[Assertion] = MODEL_ASSER
 def violating_values(models: Models, assertions: Sequence[Assertion] = MODEL_ASSERTIONS) -> DataFrame:
     """(model, column_name, check_name, key_value, row_count) for each value that fails an assertion."""
     findings = (
-        _finding(each, f"value AS key_value, if({_violates(each)}, {each.model}, 0) AS row_count") for each in assertions
+        _finding(each, f"value AS key_value, if({_violates(each)}, {each.model}, 0) AS row_count")
+        for each in assertions
     )
     offending = _tally(models, assertions).where(" OR ".join(map(_violates, assertions)))
     return offending.select(one_row_each(map(F.expr, findings))).where(F.col("row_count") > 0)

@@ -65,7 +65,7 @@ def frequent_sets(jobs: DataFrame, job_skills: DataFrame, min_jobs: int = 10, on
     sets, measured = materialize_and_measure(skill_sets(jobs, job_skills).select("skills"), jobs=F.count("*"))
     total = max(measured["jobs"], 1)
     needed = max(min_jobs, math.ceil(total / one_in))
-    # FP-growth rounds support times rows up, so half a job less lands exactly on the needed count.
+    # FP-growth takes the ceiling of support times rows, so half a job less lands exactly on the needed count.
     miner = FPGrowth(
         itemsCol="skills",
         minSupport=min(1.0, (needed - 0.5) / total),

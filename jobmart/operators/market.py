@@ -53,7 +53,8 @@ def industry_demand(jobs: DataFrame, profiles: DataFrame, fx_rates: DataFrame) -
         .agg(F.sum("jobs").alias("job_count"), F.count("*").alias("company_count"))
     )
     group = ["grain", *sector]
-    medians = exact_quantiles(placed.select(_at_each_grain(grains, sector), "pay", "count"), group, ["pay"], weight="count")
+    payments = placed.select(_at_each_grain(grains, sector), "pay", "count")
+    medians = exact_quantiles(payments, group, ["pay"], weight="count")
     return counts.join(medians.select(*group, F.col("pay.median").alias("median_usd")), group)
 
 

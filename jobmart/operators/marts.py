@@ -62,7 +62,8 @@ def fct_jobs(jobs: DataFrame, *extra: Column | str) -> DataFrame:
 
 def fact_without_salaries(jobs: DataFrame) -> DataFrame:
     """The fact's keys and grouping columns, for reports that only count and so need no medians."""
-    return jobs.select(job_key(), F.col("title").alias("job_title"), company_key(), location_key(), "work_type")
+    title = F.col("title").alias("job_title")
+    return jobs.select(job_key(), "job_id", title, company_key(), location_key(), "work_type")
 
 
 def job_models(raw_jobs: DataFrame, strict: bool = False, salaries: bool = True) -> dict[str, DataFrame]:

@@ -34,7 +34,7 @@ def match_aliases(postings: DataFrame, terms: DataFrame, key: str = "job_id") ->
     A term may not cut a word, but an end that is a symbol needs no boundary: 'c++' is in 'c++17'.
     """
     found = term_occurrences(postings, key, terms, literal_tokens)
-    return _count_distinct(found, [key, "skill_name"], "phrase", "matched_terms")
+    return _count_distinct(found, key, "phrase", "matched_terms")
 
 
 def match_phrases(
@@ -42,7 +42,7 @@ def match_phrases(
 ) -> DataFrame:
     """(key, skill_name, mentions) for dictionary terms that occur as a run of whole tokens."""
     found = term_occurrences(postings, key, terms, tokenize)
-    return _count_distinct(found, [key, "skill_name"], "position", "mentions")
+    return _count_distinct(found, key, "position", "mentions")
 
 
 def term_occurrences(
@@ -74,23 +74,21 @@ def term_occurrences(
 
 
 def pair_differences(old_pairs: DataFrame, new_pairs: DataFrame) -> DataFrame:
-    """Each job-skill pair of either table once, with its `outcome`: 'kept', 'added' or 'removed'.
-
-    The result is partitioned by job, so joining it to the jobs takes no further shuffle.
-    """
+    """Each job-skill pair of either table once, with its `outcome`: 'kept', 'added' or 'removed'."""
     old = old_pairs.selectExpr(*PAIR, "false AS is_found")
     new = new_pairs.selectExpr(*PAIR, "true AS is_found")
     outcome = F.when(F.bool_and("is_found"), "added").when(F.bool_or("is_found"), "kept").otherwise("removed")
-    return old.union(new).repartition("job_id").groupBy(*PAIR).agg(outcome.alias("outcome"))
+    return old.union(new).groupBy(*PAIR).agg(outcome.alias("outcome"))
 
 
 def with_pair_count(jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
     """Add `skill_pairs`: the number of distinct names stored for the job, compared exactly."""
-    counts = _count_distinct(job_skills, ["job_id"], "skill_name", "skill_pairs")
+    counts = job_skills.groupBy("job_id").agg(F.count_distinct("skill_name").alias("skill_pairs"))
     return jobs.join(counts, "job_id", "left").fillna(0, ["skill_pairs"])
 
 
-def _count_distinct(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
-    # A posting has no more skills than its text allows, so one shuffle on the result's key can
+def _count_distinct(occurrences: DataFrame, key: str, column: str, name: str) -> DataFrame:
+    # A posting has no more occurrences than its text allows, so one shuffle on the result's key can
     # serve both the removal of repeats and the count.
-    return rows.repartition(*keys).groupBy(*keys).agg(F.count_distinct(column).alias(name))
+    match = [key, "skill_name"]
+    return occurrences.repartition(*match).groupBy(*match).agg(F.count_distinct(column).alias(name))

@@ -14,21 +14,20 @@ from jobmart.rules import DEFAULT_SKILLS
 from jobmart.workspace import materialize
 
 
-def skills_of(jobs: DataFrame, job_skills: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
-    """job_id, skill_name and the job's `columns`, once for each distinct non-blank skill of each job.
+def skill_sets(jobs: DataFrame, job_skills: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+    """job_id, the job's `columns`, and its distinct non-blank skills as the sorted array `skills`.
 
-    A job has at most one pair for each name in the vocabulary, so job_id is a safe key to share one
-    shuffle between the removal of repeats, the join and any later grouping by job. With `how` set
-    to 'left', a job without skills has one row with a null name.
+    Repeats are dropped before the shuffle, and a set is never larger than the vocabulary. With `how`
+    set to 'left', a job without skills is kept with an empty array.
     """
-    pairs = _named_pairs(job_skills).repartition("job_id").distinct()
-    return jobs.select("job_id", *columns).join(pairs, "job_id", how)
+    named = stage_skills(job_skills).where(F.col("skill_name") != "")
+    sets = named.groupBy("job_id").agg(F.sort_array(F.collect_set("skill_name")).alias("skills"))
+    return jobs.join(sets, "job_id", how).select("job_id", *columns, F.coalesce("skills", F.array()).alias("skills"))
 
 
-def skill_sets(jobs: DataFrame, job_skills: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
-    """Like `skills_of`, with one row for each job and its skills as the sorted array `skills`."""
-    sets = _named_pairs(job_skills).groupBy("job_id").agg(F.sort_array(F.collect_set("skill_name")).alias("skills"))
-    return jobs.join(sets, "job_id", how).select("job_id", *columns, F.coalesce("skills", F.array()).alias("skills"))
+def skills_of(jobs: DataFrame, job_skills: DataFrame, *columns: str) -> DataFrame:
+    """The `skill_sets` with one row for each job and skill_name."""
+    return skill_sets(jobs, job_skills, *columns).select("job_id", *columns, F.explode("skills").alias("skill_name"))
 
 
 def skills_as_json(jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
@@ -40,10 +39,9 @@ def skills_as_json(jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
 
 def presence_matrix(jobs: DataFrame, job_skills: DataFrame, skills: Sequence[str] = DEFAULT_SKILLS) -> DataFrame:
     """Every job with a `has_<skill>` flag for each of `skills`, and the count of its other skills."""
-    name = F.col("skill_name")
-    flags = (F.bool_or(name.eqNullSafe(skill)).alias(f"has_{skill.lower()}") for skill in skills)
-    others = F.count_if(~name.isin(*skills)).alias("other_skills")
-    return skills_of(jobs, job_skills, how="left").groupBy("job_id").agg(*flags, others)
+    flags = (F.array_contains("skills", skill).alias(f"has_{skill.lower()}") for skill in skills)
+    others = F.size(F.filter("skills", lambda name: ~name.isin(*skills))).cast("bigint")
+    return skill_sets(jobs, job_skills, how="left").select("job_id", *flags, others.alias("other_skills"))
 
 
 def top_skills_by_country(jobs: DataFrame, job_skills: DataFrame, count: int = 10) -> DataFrame:
@@ -114,7 +112,3 @@ def taxonomy_rollup(jobs: DataFrame, job_skills: DataFrame, taxonomy: DataFrame)
     reach = in_demand.union(above.join(in_demand, "skill_name", "left_semi"))
     nodes = reach.groupBy("node_name").agg(F.count("*").alias("skill_count"), F.min("steps").alias("min_steps"))
     return job_counts.drop("is_skill").join(nodes, "node_name")
-
-
-def _named_pairs(job_skills: DataFrame) -> DataFrame:
-    return stage_skills(job_skills).where(F.col("skill_name") != "")

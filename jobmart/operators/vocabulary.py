@@ -45,6 +45,12 @@ _BEFORE_NAME = r"[ /(](?![a-z]+[ ,])(?<=[\p{L}\p{N}+#,;:] |[/(])"
 _PRODUCT_NAME = f"{_BEFORE_NAME}({_NAME_WORD}(?: {_NAME_WORD})*+)"
 _SENTENCE_BREAK = r"[.!?]\s+|[\r\n]+"
 
+# The plus in 'Python+SQL' lists two names; those in 'C++' and 'Network+' belong to the name.
+_LISTING_PLUS = r"\+(?=\p{L})(?<!\+\+)"
+
+# A name is a stray piece of one that is a word longer and this many times as common.
+FRAGMENT_RATIO = 5
+
 
 def standardize_titles(jobs: DataFrame, job_skills: DataFrame, min_role_jobs: int = 3) -> DataFrame:
     """Give every staged job a standard_role and a seniority.
@@ -90,11 +96,12 @@ def discover_skills(
     single employer's own jargon. At least `min_context` of its uses must be in a sentence that also
     names a known skill, which rules out places and people. `score` combines reach and context.
     """
+    text = F.regexp_replace("job_description", _LISTING_PLUS, "/")
     usages = materialize(
         feed.select(
             F.coalesce("job_id", F.col("row_id").cast("string")).alias("posting"),
             F.nullif(F.lower(F.trim("company_name")), F.lit("")).alias("company"),
-            F.explode(F.split("job_description", _SENTENCE_BREAK)).alias("sentence"),
+            F.explode(F.split(text, _SENTENCE_BREAK)).alias("sentence"),
         )
         .where(F.col("sentence").rlike(_PRODUCT_NAME))
         .distinct()
@@ -120,11 +127,21 @@ def discover_skills(
         F.count_distinct("company").alias("company_count"),
         F.avg(F.col("known_tokens").isNotNull().cast("double")).alias("skill_context_share"),
     )
-    return proposals.where(
+    supported = proposals.where(
         (F.col("posting_count") >= min_postings)
         & (F.col("company_count") >= min_companies)
         & (F.col("skill_context_share") >= min_context)
-    ).withColumn("score", F.col("skill_context_share") * F.log1p("company_count"))
+    )
+    score = F.col("skill_context_share") * F.log1p("company_count")
+    return _without_fragments(materialize(supported)).withColumn("score", score)
+
+
+def _without_fragments(proposals: DataFrame) -> DataFrame:
+    """Drop the names that are left when a line break or a hyphen cuts a word off a commoner proposal."""
+    pieces = F.array(F.regexp_replace("term", r"\A\S+ ?", ""), F.regexp_replace("term", r" ?\S+\z", ""))
+    wholes = proposals.withColumn("term", F.explode(pieces)).groupBy("term").agg(F.max("posting_count").alias("whole"))
+    is_fragment = F.col("posting_count") * FRAGMENT_RATIO <= F.coalesce("whole", F.lit(0))
+    return proposals.join(wholes, "term", "left").where(~is_fragment).drop("whole")
 
 
 def _parse_titles(titles: DataFrame) -> DataFrame:

@@ -5,7 +5,14 @@ The statements favour the most direct reading over speed, so that they check the
 
 from collections.abc import Iterable
 
-from jobmart.rules import DEFAULT_RULES, DEFAULT_SKILLS, FIELD_LIMITS, OTHER_SKILL_CATEGORY, PLACEHOLDERS, SKILL_CATEGORIES
+from jobmart.rules import (
+    DEFAULT_RULES,
+    DEFAULT_SKILLS,
+    FIELD_LIMITS,
+    OTHER_SKILL_CATEGORY,
+    PLACEHOLDERS,
+    SKILL_CATEGORIES,
+)
 from jobmart.schemas import CONTENT_FIELDS, POSTING_FIELDS
 
 
@@ -89,7 +96,9 @@ def fact(name: str, jobs: str) -> str:
 
 def models(raw_jobs: str = "raw_jobs", job_skills: str = "job_skills") -> str:
     """Table expressions for the two staging models and the five marts."""
-    categories = " ".join(f"WHEN skill_name IN ({texts(skills)}) THEN '{name}'" for name, skills in SKILL_CATEGORIES.items())
+    categories = " ".join(
+        f"WHEN skill_name IN ({texts(skills)}) THEN '{name}'" for name, skills in SKILL_CATEGORIES.items()
+    )
     return f"""{staged("stg_jobs", raw_jobs)},
 stg_skills AS (SELECT job_id, trim(skill_name, ' ') AS skill_name FROM {job_skills}),
 dim_companies AS (SELECT DISTINCT md5(company_name) AS company_key, company_name FROM stg_jobs),
@@ -114,12 +123,14 @@ DETAIL_COLUMNS = """job_id, job_title, company_name, city, state, country, poste
 # The models, each fact row with its names, and each job with each of its distinct skills.
 MODELS = f"""{models()},
 details AS (
-    SELECT {DETAIL_COLUMNS} FROM fct_jobs JOIN dim_companies USING (company_key) JOIN dim_locations USING (location_key)),
+    SELECT {DETAIL_COLUMNS}
+    FROM fct_jobs JOIN dim_companies USING (company_key) JOIN dim_locations USING (location_key)),
 demand AS (SELECT * FROM stg_jobs JOIN (SELECT DISTINCT * FROM stg_skills WHERE skill_name <> '') USING (job_id))"""
 
 # Each staged job with the dollar rate of its posting day and its converted bounds.
 CONVERTED = """converted AS (
-    SELECT *, (salary_min::DECIMAL(20, 2) * usd_rate)::DOUBLE AS low, (salary_max::DECIMAL(20, 2) * usd_rate)::DOUBLE AS high
+    SELECT *, (salary_min::DECIMAL(20, 2) * usd_rate)::DOUBLE AS low,
+        (salary_max::DECIMAL(20, 2) * usd_rate)::DOUBLE AS high
     FROM (
         SELECT j.*, CASE WHEN j.currency = 'USD' THEN 1 WHEN j.posted_date IS NOT NULL THEN r.usd_rate END AS usd_rate
         FROM stg_jobs j ASOF LEFT JOIN (
@@ -149,8 +160,10 @@ _TOO_LONG = " OR ".join(f"length({name}) > {limit}" for name, limit in FIELD_LIM
 MERGED = f"""{GATE},
 accepted AS (
     SELECT * FROM posting_feed
-    WHERE batch_id IN (SELECT batch_id FROM gate WHERE passed EXCEPT SELECT batch_id FROM posting_feed WHERE {_TOO_LONG})),
+    WHERE batch_id IN (
+        SELECT batch_id FROM gate WHERE passed EXCEPT SELECT batch_id FROM posting_feed WHERE {_TOO_LONG})),
 versions AS (
     SELECT {FIELDS}, false AS is_parsed, fetched_at AS ingested_at, batch_id FROM accepted
     UNION ALL SELECT {FIELDS}, is_parsed, ingested_at, NULL FROM raw_jobs),
-merged AS (SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY batch_id DESC NULLS LAST) = 1)"""
+merged AS (
+    SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY batch_id DESC NULLS LAST) = 1)"""

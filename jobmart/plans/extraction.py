@@ -9,6 +9,7 @@ from jobmart.functions.text import english_tokens
 from jobmart.operators import matching, vocabulary
 from jobmart.operators.matching import PAIR
 from jobmart.plans.inputs import jobs_and_pairs, posting_feed, raw_tables
+from jobmart.schemas import RAW_TABLES
 from jobmart.sources.inputs import read_table
 from jobmart.sources.store import open_store
 from jobmart.workflows.enrichment import enrich_pending, pending_jobs, reparse_all
@@ -26,8 +27,8 @@ def enrich_pending_jobs(spark: SparkSession, data_dir: str, output_dir: str | No
 
     Returns every stored pair, with whether this run added it and its job's flag afterwards.
     """
-    raw_jobs, job_skills = raw_tables(spark, data_dir)
-    before = open_store(spark, output_folder(spark, output_dir, "raw"), {"raw_jobs": raw_jobs, "job_skills": job_skills})
+    initial = dict(zip(RAW_TABLES, raw_tables(spark, data_dir)))
+    before = open_store(spark, output_folder(spark, output_dir, "raw"), initial)
     after = enrich_pending(before)
     pairs = matching.pair_differences(before["job_skills"], after["job_skills"])
     is_new = (F.col("outcome") == "added").alias("is_new")

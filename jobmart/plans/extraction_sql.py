@@ -4,7 +4,9 @@ from jobmart.plans.common_sql import default_skills
 
 _WORD = r"[\p{L}\p{N}_]"
 
-PENDING_DESCRIPTIONS = "SELECT job_id, coalesce(job_description, '') AS job_description FROM raw_jobs WHERE NOT is_parsed"
+PENDING_DESCRIPTIONS = """
+SELECT job_id, coalesce(job_description, '') AS job_description FROM raw_jobs WHERE NOT is_parsed
+"""
 
 ENRICHED_PAIRS = f"""
 WITH pending AS (SELECT * FROM raw_jobs WHERE NOT is_parsed),

@@ -3,7 +3,8 @@
 from jobmart.plans.common_sql import FEED_CELLS, FIELDS
 
 LANDED_ROWS = f"""
-SELECT batch_id, strftime(min(fetched_at) OVER (PARTITION BY batch_id), 'raw_jobs_%Y%m%d_%H%M%S') AS batch_name, {FIELDS}
+SELECT batch_id, strftime(min(fetched_at) OVER (PARTITION BY batch_id), 'raw_jobs_%Y%m%d_%H%M%S') AS batch_name,
+    {FIELDS}
 FROM posting_feed
 """
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.operators import merging
+from jobmart.operators.gate import with_file_report
 from jobmart.operators.history import posting_versions
 from jobmart.operators.matching import with_pair_count
 from jobmart.operators.skew import lookup
@@ -14,6 +15,7 @@ from jobmart.sources.store import Snapshot, open_store
 from jobmart.workflows.elt import EltRun, Stage
 from jobmart.workflows.loading import load_feed, load_files
 from jobmart.workflows.publishing import Namespaces
+from jobmart.workflows.validation import quarantine
 from jobmart.workspace import output_folder, spread
 
 
@@ -34,8 +36,8 @@ def elt_run(
     run.start()
     marts = run.analytics()
     names = F.array_join(F.sort_array(F.collect_set("skill_name")), "|").alias("skills")
-    skills = lookup(marts["bridge_job_skills"], marts["dim_skills"], ["skill_key"], "inner").groupBy("job_key").agg(names)
-    return marts["fct_jobs"].join(skills, "job_key", "left").fillna("", ["skills"])
+    skills = lookup(marts["bridge_job_skills"], marts["dim_skills"], ["skill_key"], "inner")
+    return marts["fct_jobs"].join(skills.groupBy("job_key").agg(names), "job_key", "left").fillna("", ["skills"])
 
 
 def elt_resume_after_stop(
@@ -69,6 +71,23 @@ def upsert_postings(
     return load_feed(tables, posting_feed(spark, data_dir), rules)["raw_jobs"]
 
 
+def upsert_after_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: QualityRules = DEFAULT_RULES
+) -> DataFrame:
+    """Set the invalid feed rows aside and merge the rest, so that one bad row does not cost its whole batch.
+
+    A batch whose remaining rows exceed a length limit is still refused.
+    """
+    tables = quarantine(_raw_store(spark, data_dir, output_dir, "batch_id"), posting_feed(spark, data_dir), rules)
+    return load_feed(tables, tables["valid_rows"], rules)["raw_jobs"]
+
+
+def landing_file_verdicts(spark: SparkSession, data_dir: str, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
+    """A dry run of the gated load: whether each landed CSV file would be accepted, and why not."""
+    judged = merging.judge_files(with_file_report(split_files(spark, data_dir), rules), gated=True)
+    return judged.select(*merging.FILE_LOG)
+
+
 def load_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each batch's violations of the raw table's key, not-null and length constraints."""
     violations = merging.constraint_violations(posting_feed(spark, data_dir), "batch_id")

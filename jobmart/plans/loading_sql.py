@@ -1,6 +1,7 @@
 """DuckDB statements of what the loading jobs return."""
 
 from jobmart.plans.common_sql import CONTENT, MERGED, default_skills, models, texts
+from jobmart.plans.quality_sql import QUARANTINED_ROWS
 from jobmart.rules import FIELD_LIMITS
 from jobmart.schemas import CONTENT_FIELDS
 
@@ -33,6 +34,11 @@ FROM merged
 
 MERGED_POSTINGS = f"WITH {MERGED} SELECT * FROM merged"
 
+MERGED_VALID_POSTINGS = f"""
+WITH valid_rows AS (SELECT * FROM posting_feed ANTI JOIN ({QUARANTINED_ROWS}) USING (row_id))
+SELECT * FROM (WITH posting_feed AS (SELECT * FROM valid_rows), {MERGED} SELECT * FROM merged)
+"""
+
 _VIOLATIONS = {
     "null_job_id": "count(*) - count(job_id)",
     "null_title": "count(*) - count(title)",
@@ -49,7 +55,8 @@ FROM (SELECT batch_id, [{", ".join(_VIOLATIONS.values())}] AS counts FROM postin
 LOAD_COUNTS = f"""
 WITH {_ENRICHED},
 loads AS (
-    SELECT batch_id, [{CONTENT}] AS new, lag([{CONTENT}]) OVER (PARTITION BY job_id ORDER BY batch_id NULLS FIRST) AS old
+    SELECT batch_id, [{CONTENT}] AS new,
+        lag([{CONTENT}]) OVER (PARTITION BY job_id ORDER BY batch_id NULLS FIRST) AS old
     FROM versions)
 SELECT batch_id, count(new) > 0 AS accepted, count(new) AS rows_loaded, count(new) - count(old) AS inserted,
     count(old) FILTER (old IS DISTINCT FROM new) AS changed,
@@ -60,7 +67,8 @@ FROM gate LEFT JOIN loads USING (batch_id) GROUP BY gate.batch_id
 """
 
 _CHANGED_FIELDS = ", ".join(
-    f"CASE WHEN {name} IS DISTINCT FROM lag({name}, 1, {name}) OVER sighted THEN '{name}' END" for name in CONTENT_FIELDS
+    f"CASE WHEN {name} IS DISTINCT FROM lag({name}, 1, {name}) OVER sighted THEN '{name}' END"
+    for name in CONTENT_FIELDS
 )
 
 POSTING_VERSIONS = f"""

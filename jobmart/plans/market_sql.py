@@ -43,7 +43,8 @@ links AS MATERIALIZED (
     UNION ALL
     SELECT a.job_id, b.job_id FROM known a JOIN known b USING (company_name, job_description)
     WHERE length(job_description) >= 100),
-reached(job_id, other) AS (SELECT job_id, job_id FROM raw_jobs UNION SELECT job_id, b FROM reached JOIN links ON a = other)
+reached(job_id, other) AS (
+    SELECT job_id, job_id FROM raw_jobs UNION SELECT job_id, b FROM reached JOIN links ON a = other)
 SELECT job_id, min(other) AS group_id, count(*) AS group_size FROM reached GROUP BY job_id
 """
 
@@ -55,7 +56,8 @@ worded AS (
     FROM raw_jobs WHERE name <> '' GROUP BY name),
 names AS MATERIALIZED (
     SELECT name, job_count,
-        array_to_string(if(words[-1] IN ('ltd', 'inc', 'llc', 'gmbh', 'co'), words[:len(words) - 1], words), '') AS core,
+        array_to_string(if(words[-1] IN ('ltd', 'inc', 'llc', 'gmbh', 'co'), words[:len(words) - 1], words), '')
+            AS core,
         string_split(core, '') AS letters
     FROM worded),
 variants AS MATERIALIZED (

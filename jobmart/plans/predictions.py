@@ -51,6 +51,8 @@ def skill_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, result: Evaluation, output_dir: str | None) -> DataFrame:
-    log.info("%s on %d test job(s): model %s, baseline %s", result.metric, result.test_jobs, result.model, result.baseline)
+    log.info(
+        "%s on %d test job(s): model %s, baseline %s", result.metric, result.test_jobs, result.model, result.baseline
+    )
     open_store(spark, output_folder(spark, output_dir, "scores")).commit({"model_scores": Append(result.scores())})
     return result.predictions

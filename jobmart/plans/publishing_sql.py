@@ -59,7 +59,8 @@ FROM fct_jobs WHERE work_type NOT IN ('Remote', 'Hybrid', 'Onsite') GROUP BY wor
 SALARY_RANGE_VIOLATIONS = f"""
 WITH {MODELS}
 SELECT job_id, job_title, f.salary_min, f.salary_max, f.salary_min - f.salary_max > 0.001 AS is_inverted,
-    f.salary_min <= 0 OR f.salary_max <= 0 AS is_not_positive, s.salary_min IS NULL OR s.salary_max IS NULL AS is_imputed
+    f.salary_min <= 0 OR f.salary_max <= 0 AS is_not_positive,
+    s.salary_min IS NULL OR s.salary_max IS NULL AS is_imputed
 FROM fct_jobs f JOIN stg_jobs s USING (job_id) WHERE is_inverted OR is_not_positive
 """
 
@@ -75,7 +76,8 @@ GROUP BY load_month
 
 INCREMENTAL_FACT = f"""
 WITH {MODELS}, {MERGED}, {staged("loaded", "merged")},
-newer AS (SELECT * FROM loaded WHERE posted_date > (SELECT max(posted_date) FROM fct_jobs) OR NOT EXISTS (FROM fct_jobs)),
+newer AS (
+    SELECT * FROM loaded WHERE posted_date > (SELECT max(posted_date) FROM fct_jobs) OR NOT EXISTS (FROM fct_jobs)),
 {fact("fresh", "newer")}
 SELECT *, if(job_key IN (SELECT job_key FROM fct_jobs), 'updated', 'inserted') AS merge_action FROM fresh
 UNION ALL SELECT *, 'kept' FROM fct_jobs ANTI JOIN fresh USING (job_key)
@@ -97,6 +99,7 @@ JOBS_FROM_DATABASE = f"""
 WITH {MODELS}
 SELECT job_id, job_title, company_name, posted_date, salary_midpoint, currency, work_type,
     (SELECT count(*) FROM dim_locations l WHERE l.location_key = f.location_key) AS location_rows,
-    (SELECT count(*) FROM bridge_job_skills b JOIN dim_skills USING (skill_key) WHERE b.job_key = f.job_key) AS skill_rows
+    (SELECT count(*) FROM bridge_job_skills b JOIN dim_skills USING (skill_key) WHERE b.job_key = f.job_key)
+        AS skill_rows
 FROM fct_jobs f JOIN dim_companies USING (company_key)
 """

@@ -55,7 +55,8 @@ messages(batch_id, severity, place, message) AS (
         FROM dates WHERE future_count > 0
     UNION ALL SELECT batch_id, 'warning', 23, 'posted_date has ' || stale_count || ' record(s) older than 120 days'
         FROM dates WHERE stale_count > 0)
-SELECT batch_id, severity, row_number() OVER (PARTITION BY batch_id, severity ORDER BY place)::INT AS message_no, message
+SELECT batch_id, severity, row_number() OVER (PARTITION BY batch_id, severity ORDER BY place)::INT AS message_no,
+    message
 FROM messages
 """
 
@@ -75,7 +76,8 @@ WITH {_DATED},
 expected AS (SELECT * FROM feed_sources WHERE is_expected),
 delivered AS (
     SELECT source_name, count(*) AS row_count, max(fetched_at) AS last_fetched_at,
-        max(posted) FILTER (posted <= {AS_OF}) AS latest_posted_date, avg((posted < {STALE_BEFORE})::INT) AS stale_ratio,
+        max(posted) FILTER (posted <= {AS_OF}) AS latest_posted_date,
+        avg((posted < {STALE_BEFORE})::INT) AS stale_ratio,
         count(job_id) - count(DISTINCT (batch_id, job_id)) FILTER (job_id IS NOT NULL) AS duplicates
     FROM dated GROUP BY source_name)
 SELECT source_name, coalesce(is_expected, false) AS is_expected, coalesce(row_count, 0) AS row_count,

@@ -97,6 +97,11 @@ def workbook_extract(
     return open_store(spark, output_folder(spark, output_dir, "workbook")).commit(extract)["workbook_extract"]
 
 
+def workbook_job_ids(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
+    """The workbook's list of distinct job ids."""
+    return dashboard.job_ids(_job_marts(spark, data_dir, marts_dir, salaries=False))
+
+
 def salary_by_title(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
     """The workbook's salary total by title, beside the total that counts each job once."""
     return dashboard.salary_by_title(_all_marts(spark, data_dir, marts_dir))

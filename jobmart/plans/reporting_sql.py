@@ -17,7 +17,8 @@ workbook AS (
     SELECT {DETAIL_COLUMNS}, dim_skills.skill_name, skill_category
     FROM details LEFT JOIN stg_skills USING (job_id) LEFT JOIN dim_skills USING (skill_name))"""
 
-_FIVE_NUMBERS = """count(*) AS job_count, min(salary_midpoint) AS min_salary, quantile_cont(salary_midpoint, 0.25) AS q1,
+_FIVE_NUMBERS = """count(*) AS job_count, min(salary_midpoint) AS min_salary,
+    quantile_cont(salary_midpoint, 0.25) AS q1,
     median(salary_midpoint) AS median_salary, quantile_cont(salary_midpoint, 0.75) AS q3,
     max(salary_midpoint) AS max_salary"""
 
@@ -25,7 +26,9 @@ HEADLINE_FIGURES = f"WITH {_REPORTS} SELECT * FROM kpis"
 JOB_DETAILS = f"WITH {_REPORTS} SELECT * FROM details"
 WORKBOOK_EXTRACT = f"WITH {_REPORTS} SELECT * FROM workbook"
 
-SELECTED_JOBS = f"{JOB_DETAILS} WHERE country = 'Norvessia' AND work_type = 'Remote' AND job_title = 'Lakehouse Engineer'"
+SELECTED_JOBS = f"""
+{JOB_DETAILS} WHERE country = 'Norvessia' AND work_type = 'Remote' AND job_title = 'Lakehouse Engineer'
+"""
 
 SKILL_DEMAND = f"""
 WITH {_REPORTS} SELECT *, row_number() OVER (ORDER BY job_count DESC, skill_name) AS demand_rank FROM skills
@@ -92,6 +95,8 @@ WITH {_REPORTS}
 SELECT job_title, currency, {_FIVE_NUMBERS}, favg(salary_midpoint) AS mean_salary FROM fct_jobs GROUP BY ALL
 """
 
+WORKBOOK_JOB_IDS = f"SELECT DISTINCT job_id FROM ({WORKBOOK_EXTRACT})"
+
 SALARY_TOTALS_BY_TITLE = f"""
 WITH {_REPORTS}
 SELECT *

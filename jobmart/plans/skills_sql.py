@@ -16,7 +16,8 @@ _FLAGS = ", ".join(f"list_contains(skills, '{skill}') AS has_{skill.lower()}" fo
 
 PRESENCE_MATRIX = f"""
 WITH {_SETS}
-SELECT job_id, {_FLAGS}, len(list_filter(skills, lambda s: s NOT IN ({texts(DEFAULT_SKILLS)}))) AS other_skills FROM sets
+SELECT job_id, {_FLAGS}, len(list_filter(skills, lambda s: s NOT IN ({texts(DEFAULT_SKILLS)}))) AS other_skills
+FROM sets
 """
 
 TOP_SKILLS_BY_COUNTRY = f"""
@@ -94,7 +95,8 @@ cosines AS (
     SELECT a.title AS job_title, b.title AS similar_title, sum(a.weight * b.weight) AS similarity
     FROM profiles a JOIN profiles b ON a.skill_name = b.skill_name AND a.title <> b.title GROUP BY ALL)
 SELECT job_title,
-    row_number() OVER (PARTITION BY job_title ORDER BY round(similarity, 9) DESC, similar_title)::INT AS similarity_rank,
+    row_number() OVER (PARTITION BY job_title ORDER BY round(similarity, 9) DESC, similar_title)::INT
+        AS similarity_rank,
     similar_title, similarity
 FROM cosines QUALIFY similarity_rank <= 5
 """

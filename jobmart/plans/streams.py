@@ -1,6 +1,7 @@
-"""Jobs that replay an input table through a stream and return the stream's final table.
+"""Jobs that run a stream until it has caught up, and return its final table.
 
-To follow a live inbox instead, pass `read_inbox` to the same definitions and start them.
+The `stream_*` jobs replay an input table. To follow a live folder instead, pass `watch_table` to the
+same definitions and start them.
 """
 
 from functools import partial
@@ -11,13 +12,36 @@ from pyspark.sql import functions as F
 from jobmart.operators.matching import with_pair_count
 from jobmart.plans.inputs import raw_tables
 from jobmart.rules import DEFAULT_RULES, QualityRules
-from jobmart.sources.inputs import read_table
-from jobmart.sources.store import Snapshot
+from jobmart.schemas import RAW_TABLES
+from jobmart.sources.inputs import empty_table, read_table, watch_landed_files
+from jobmart.sources.store import Snapshot, open_store
 from jobmart.streaming import aggregates, ingest, tracking
 from jobmart.streaming.runner import StreamDefinition, replay
+from jobmart.workflows.publishing import Namespaces, refresh_marts
 from jobmart.workspace import output_folder
 
 
+def ingest_csv_folder(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: QualityRules = DEFAULT_RULES,
+    namespaces: Namespaces | None = None,
+) -> DataFrame:
+    """Validate, merge and enrich the new CSV files in a folder, then rebuild and test the marts.
+
+    Here `data_dir` holds the CSV files themselves. The first run starts from empty tables, and each
+    later one takes only the files that have appeared since. Returns what became of every file so far.
+    """
+    folder = output_folder(spark, output_dir, "elt")
+    files, nothing_stored = watch_landed_files(spark, data_dir), (empty_table(spark, name) for name in RAW_TABLES)
+    raw = ingest.gated_ingest(files, *nothing_stored, rules, report_dir=f"{folder}/quality").catch_up(f"{folder}/raw")
+    if "file_log" not in raw:
+        raise FileNotFoundError(f"No CSV file has landed in {data_dir} yet.")
+    refresh_marts(raw, open_store(spark, f"{folder}/analytics"), namespaces)
+    return raw["file_log"]
+
+
 def stream_gated_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: QualityRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -41,7 +65,7 @@ def stream_live_openings(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def stream_skill_demand(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the weekly demand for the default skills, extracted from postings as they arrive."""
-    return _replay_feed(spark, data_dir, output_dir, aggregates.weekly_skill_demand)["weekly_skill_demand"]
+    return _replay_feed(spark, data_dir, output_dir, tracking.weekly_skill_demand)["weekly_skill_demand"]
 
 
 def stream_source_quality(

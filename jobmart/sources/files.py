@@ -13,6 +13,11 @@ class Folder:
         self._root = self._hadoop_path(path)
         self._system = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @property
+    def path(self) -> str:
+        """The absolute path with its scheme, which means the same to the catalog and to every executor."""
+        return self._system.makeQualified(self._root).toString()
+
     def create(self) -> str:
         """Make sure that the folder exists, and return its full URI."""
         self._system.mkdirs(self._root)

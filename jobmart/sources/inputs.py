@@ -4,6 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.schemas import TABLE_SCHEMAS
+from jobmart.sources.files import Folder
+
+# A backlog is worked off in micro-batches of 64 GiB, and no file is too old to count.
+_WATCHING = {"recursiveFileLookup": "true", "maxBytesPerTrigger": 64 * 2**30, "maxFileAge": "36500d"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -11,9 +15,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def table_sql(data_dir: str, name: str) -> str:
+def table_sql(spark: SparkSession, data_dir: str, name: str) -> str:
     """A query that reads an input table, fit to define a view."""
-    return f"SELECT * FROM parquet.`{data_dir}/{name}.parquet`"
+    return f"SELECT * FROM parquet.`{Folder(spark, data_dir).path}/{name}.parquet`"
+
+
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """An input table without rows, for a first run that has nothing stored."""
+    return spark.range(0).select(F.lit(None).cast(f"struct<{TABLE_SCHEMAS[name]}>").alias("row")).select("row.*")
 
 
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
@@ -21,10 +30,24 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
 
     A file's id is a hash of its path, and it counts as landed when it was last modified.
     """
-    landed_at = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
-    return spark.read.format("binaryFile").load(path).select(
-        F.xxhash64("path").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        landed_at.alias("landed_at"),
-        F.col("content").cast("string").alias("file_text"),
+    return _as_landing_files(spark.read.load(path, "binaryFile"))
+
+
+def watch_landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """Like `read_landed_files`, as a stream of the CSV files that appear under `path`."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return _as_landing_files(spark.readStream.load(path, "binaryFile", schema, pathGlobFilter="*.csv", **_WATCHING))
+
+
+def watch_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Stream the Parquet files that appear under `path`, with the declared schema of an input table."""
+    return spark.readStream.load(path, "parquet", TABLE_SCHEMAS[name], **_WATCHING)
+
+
+def _as_landing_files(files: DataFrame) -> DataFrame:
+    return files.selectExpr(
+        "xxhash64(path) AS file_id",
+        "substring_index(path, '/', -1) AS file_name",
+        "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS landed_at",
+        "string(content) AS file_text",
     )

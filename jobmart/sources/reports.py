@@ -30,5 +30,6 @@ def save_reports(reports: DataFrame, folder: str, stem: Column) -> None:
                     file.write(f"{report['json']}\n".encode())
             yield batch.select(["stem"])
 
-    documents = reports.select(stem.alias("stem"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("json"))
+    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    documents = reports.select(stem.alias("stem"), as_json.alias("json"))
     documents.mapInArrow(write, "stem string").write.format("noop").mode("append").save()

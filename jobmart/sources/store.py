@@ -177,7 +177,7 @@ def open_store(
     manifests = _manifests(spark, root)
     names = [_manifest_name(version)] if version else manifests.names()
     state = json.loads(manifests.read_text(names[-1])) if names else {}
-    return Snapshot(spark, root, initial or {}, **state)
+    return Snapshot(spark, Folder(spark, root).path, initial or {}, **state)
 
 
 def _manifests(spark: SparkSession, root: str) -> Folder:

@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.cleaning import is_missing
-from jobmart.functions.labels import week_start
 from jobmart.operators.gate import row_faults
 from jobmart.operators.history import FETCH_ORDER, identified
-from jobmart.operators.matching import match_keywords
 from jobmart.rules import DEFAULT_RULES, QualityRules
 from jobmart.schemas import CONTENT_FIELDS
 from jobmart.sources.store import Change, Snapshot, Upsert
@@ -31,21 +29,6 @@ def latest_postings(feed: DataFrame) -> TableStream:
     return TableStream(current, lambda changed, _: {"current_postings": Upsert(changed, ["job_id"])})
 
 
-def weekly_skill_demand(feed: DataFrame) -> TableStream:
-    """Keep `weekly_skill_demand`: for each fetch week and default skill, its rows and its distinct jobs.
-
-    A stream cannot count distinct values, so jobs are counted from a deduplicated copy of the matches.
-    """
-    key = ["week_start", "skill_name"]
-    dated = identified(feed).withColumn("week_start", week_start(F.col("fetched_at")))
-    matches = match_keywords(dated, ["week_start", "job_id"])
-    tagged = matches.withColumn("is_first", F.lit(False)).union(matches.dropDuplicates().withColumn("is_first", F.lit(True)))
-    demand = tagged.groupBy(*key).agg(
-        F.count_if(~F.col("is_first")).alias("sightings"), F.count_if("is_first").alias("job_count")
-    )
-    return TableStream(demand, lambda changed, _: {"weekly_skill_demand": Upsert(changed, key)})
-
-
 def source_quality(feed: DataFrame, sources: DataFrame, rules: QualityRules = DEFAULT_RULES) -> TableStream:
     """Keep `source_quality`: each source's unusable and unpriced rows in sliding seven-day windows."""
     flagged = feed.select(

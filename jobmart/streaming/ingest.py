@@ -22,20 +22,22 @@ def gated_ingest(
     job_skills: DataFrame,
     rules: QualityRules = DEFAULT_RULES,
     matcher: Matcher = match_keywords,
+    report_dir: str | None = None,
 ) -> TableStream:
     """Keep `raw_jobs` and `job_skills` current from a stream of landed files.
 
-    Every CSV file gets a report under `<root>/quality` and a row in `file_log`. One that fails the
-    gate or the load rules is copied to `rejected_files` with its reasons and changes nothing else.
-    A file that arrives after a newer one still adds its skills, but overwrites no posting.
+    Every CSV file gets a report in `report_dir` (by default `<root>/quality`) and a row in
+    `file_log`. One that fails the gate or the load rules is copied to `rejected_files` with its
+    reasons and changes nothing else. A file that arrives after a newer one still adds its skills,
+    but overwrites no posting.
     """
 
     def changes(batch: DataFrame, tables: Snapshot) -> dict[str, Change]:
         is_rejected = ~F.col("accepted")
         judged = merging.judge_files(with_file_report(split_csv_files(batch), rules), gated=True)
         judged = materialize(judged.withColumn("file_text", F.when(is_rejected, F.col("file_text"))))
-        save_file_reports(judged, f"{tables.root}/quality")
-        accepted = merging.accepted_file_rows(judged)
+        save_file_reports(judged, report_dir or f"{tables.root}/quality")
+        accepted = merging.accepted_file_rows(judged).withColumn("is_parsed", F.lit(True))
         found = SizedTable.of(matcher(accepted).select(*PAIR).distinct())
         return {
             "raw_jobs": Upsert(_newer_than_stored(accepted, tables["raw_jobs"]), ["job_id"]),

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobmart.schemas import TABLE_SCHEMAS
 from jobmart.sources.files import Folder
-from jobmart.sources.inputs import read_table
+from jobmart.sources.inputs import read_table, watch_table
 from jobmart.sources.store import Change, Snapshot, open_store
 
 REPLAY_PORTIONS = 3
@@ -53,6 +52,11 @@ class TableStream:
         with _defaults(self.rows.sparkSession, STATE_SETTINGS):
             return writer.start()
 
+    def catch_up(self, root: str) -> Snapshot:
+        """Process whatever has arrived since the last start, then stop and return the tables."""
+        self.start(root).awaitTermination()
+        return self.tables(root)
+
     def _commit(self, root: str, batch: DataFrame, epoch: int) -> None:
         """Apply a micro-batch unless its number is already in the tables' notes.
 
@@ -69,12 +73,6 @@ class TableStream:
 StreamDefinition = Callable[[DataFrame], TableStream]
 
 
-def read_inbox(spark: SparkSession, inbox: str, table: str, max_bytes: int = 64 * 2**30) -> DataFrame:
-    """Stream the Parquet files that appear under `inbox`, with the declared schema of `table`."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    return reader.options(recursiveFileLookup="true", maxBytesPerTrigger=max_bytes, maxFileAge="36500d").parquet(inbox)
-
-
 def replay(
     spark: SparkSession,
     data_dir: str,
@@ -95,9 +93,7 @@ def replay(
         folder.move(draft, "queue")
 
     def catch_up() -> Snapshot:
-        stream = define(read_inbox(spark, f"{root}/inbox", table))
-        stream.start(root).awaitTermination()
-        return stream.tables(root)
+        return define(watch_table(spark, f"{root}/inbox", table)).catch_up(root)
 
     tables = None
     for portion in queue.names():

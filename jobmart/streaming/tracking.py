@@ -1,4 +1,4 @@
-"""Streams whose earlier results a late row can take back.
+"""Streams that have to know what they saw of a job before.
 
 Their state is the stored tables. Each micro-batch reads the rows of the jobs that it touches,
 works out what those jobs look like now, and commits only the difference.
@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.cleaning import label_sql
-from jobmart.functions.labels import one_row_each, record
+from jobmart.functions.labels import one_row_each, record, week_start
 from jobmart.operators import history
 from jobmart.operators.history import FETCH_ORDER, JOB
+from jobmart.operators.matching import match_keywords
 from jobmart.operators.skew import SizedTable, latest_per_key, lookup
 from jobmart.rules import UNKNOWN, UNKNOWN_LABELS
 from jobmart.sources.store import Append, Change, Snapshot, Upsert
@@ -44,6 +45,16 @@ def listing_spells(feed: DataFrame) -> TableStream:
     return TableStream(feed.select("job_id", "fetched_at", "source_name"), _extend_spells)
 
 
+def weekly_skill_demand(feed: DataFrame) -> TableStream:
+    """Keep `weekly_skill_demand`: for each fetch week and default skill, its rows and its distinct jobs.
+
+    `counted_jobs` remembers the jobs behind each count. A streaming `dropDuplicates` would do that
+    too, but only after sending every sighting of a much repeated job to the same task.
+    """
+    dated = history.identified(feed).withColumn("week_start", week_start(F.col("fetched_at")))
+    return TableStream(match_keywords(dated, ["week_start", "job_id"]), _add_to_demand)
+
+
 def _stored_rows_of(tables: Snapshot, name: str, batch: SizedTable) -> DataFrame:
     """The rows of a stored table that belong to the jobs in `batch`.
 
@@ -72,15 +83,27 @@ def _move_jobs(batch: DataFrame, tables: Snapshot) -> dict[str, Change]:
     entering = record(country=F.col("country"), work_type=F.col("work_type"), job_count=1, feed_jobs=1)
     from_feed = old["row_id"].isNotNull().cast("int")
     leaving = record(country=old["country"], work_type=old["work_type"], job_count=-1, feed_jobs=-from_feed)
-    openings = (
-        moved.select(one_row_each([entering, leaving]))
-        .dropna()
-        .unionByName(tables["openings"])
-        .groupBy(*_GROUP)
-        .agg(F.sum("job_count").alias("job_count"), F.sum("feed_jobs").alias("feed_jobs"))
-        .where(F.col("job_count") > 0)
+    openings = _add_to_totals(tables, "openings", _GROUP, moved.select(one_row_each([entering, leaving])).dropna())
+    return {"job_groups": Upsert(moved.drop("old"), JOB), "openings": openings.where(F.col("job_count") > 0)}
+
+
+def _add_to_demand(matches: DataFrame, tables: Snapshot) -> dict[str, Change]:
+    key = ["week_start", "skill_name"]
+    arrived = SizedTable.of(matches.groupBy(*JOB, *key).count(), first_week=F.min("week_start"))
+    counted = _stored_rows_of(tables, "counted_jobs", arrived)
+    recent = counted.where(F.col("week_start") >= arrived.metrics["first_week"])
+    uncounted = materialize(arrived.rows.drop("count").join(recent, [*JOB, *key], "left_anti"))
+    increments = arrived.rows.selectExpr(*key, "count AS sightings", "0L AS job_count").union(
+        uncounted.selectExpr(*key, "0L AS sightings", "1L AS job_count")
     )
-    return {"job_groups": Upsert(moved.drop("old"), JOB), "openings": openings}
+    demand = _add_to_totals(tables, "weekly_skill_demand", key, increments)
+    return {"counted_jobs": Append(uncounted), "weekly_skill_demand": demand}
+
+
+def _add_to_totals(tables: Snapshot, name: str, key: list[str], increments: DataFrame) -> DataFrame:
+    """A stored table of counts for each `key`, if there is one, plus `increments` of the same shape."""
+    amounts = increments.unionByName(tables[name]) if name in tables else increments
+    return amounts.groupBy(*key).agg(*(F.sum(column).alias(column) for column in increments.drop(*key).columns))
 
 
 def _correct_changes(batch: DataFrame, tables: Snapshot) -> dict[str, Change]:

@@ -23,6 +23,7 @@ COMPANIES = [
     "Northwind Traders", "Northwind Trader", "Northwind Tradres", "Nörthwind Traders GmbH", "northwind-traders llc",
     "abcdefghi", "abcdefghij", "abcdefghijk", "abcdefghiz", "𝒜bcdefghij",
 ]
+INDUSTRIES = [None, "Food", "All"]
 PLACES = [
     (None, None, None), (" ", "", "Ostland"), ("a-b", "c", "Norvessia"), ("a", "b-c", "Norvessia"), ("x", "y-z", "w"),
     ("x", "y", "z-w"), ("Port", "NA", "All"), ("Port", "NA", "norvessia"), ("😀", "é", "ﬁnland"),
@@ -86,12 +87,12 @@ def awkward_tables():
         "skill_terms": [{"term": term, "skill_name": skill} for term, skill in TERMS],
         "skill_taxonomy": [{"node_name": node, "parent_name": parent} for node, parent in HEADINGS],
         "company_profiles": [
-            {"company_name": name, "industry": rng.choice([None, "Food", "All"]), "size_range": rng.choice([None, "1-10"])}
+            {"company_name": name, "industry": rng.choice(INDUSTRIES), "size_range": rng.choice([None, "1-10"])}
             for name in ["Big Agency", "Idle", *COMPANIES[3:14]]
         ],
         "fx_rates": [
-            {"currency": currency, "rate_date": rng.choice(days), "usd_rate": rng.choice([None, Decimal(0), rate, rate])}
-            for currency in ("USD", "EUR", "GBP", "")
+            {"currency": code, "rate_date": rng.choice(days), "usd_rate": rng.choice([None, Decimal(0), rate, rate])}
+            for code in ("USD", "EUR", "GBP", "")
             for rate in (Decimal(rng.randrange(1, 2 * 10**8)) / 10**8 for _ in range(40))
         ],
         "feed_sources": [
@@ -140,7 +141,9 @@ def _loadable(rng, count):
 def _feed(rng, raw_jobs):
     edits = [_posting(rng, "hot") for _ in range(4)]
     resent = [{name: row[name] for name in POSTING_FIELDS} for row in raw_jobs if row["work_type"] == "Onsite"]
-    flaws = [{"job_id": None}, {"job_id": "N/A"}, {"title": None}, {"title": ""}, {"work_type": " "}, {"city": "é" * 101}]
+    flaws = [
+        {"job_id": None}, {"job_id": "N/A"}, {"title": None}, {"title": ""}, {"work_type": " "}, {"city": "é" * 101},
+    ]
     rows = feed(
         [_posting(rng, rng.choice([None, "", "null", "j1", "j1 ", "J1", "j2"])) for _ in range(160)],
         *(_loadable(rng, 120) for _ in range(12)),
@@ -163,9 +166,11 @@ def _files(rng):
     header = ",".join(POSTING_FIELDS)
     plain = "p1,Analyst,Acme,Port,,Ostland,2026-06-01,1,2,USD,Remote,"
     texts = [
-        "", "\n\r\n", "\ufeff", header, f"\n\n{header}\r\n\r\n", '"job_id,title', 'job"id,title\n1,2', "a,,\"\",a\n1,2,3\n,",
+        "", "\n\r\n", "\ufeff", header, f"\n\n{header}\r\n\r\n", '"job_id,title', 'job"id,title\n1,2',
+        "a,,\"\",a\n1,2,3\n,",
         "\ufeff" + sound(), sound(line_end="\r\n"), sound(line_end="\n\n"), sound().rstrip("\n"), sound(150),
-        sound(header=POSTING_FIELDS[::-1]), sound(header=POSTING_FIELDS[1:]), sound(header=(*POSTING_FIELDS, "zip", "zip")),
+        sound(header=POSTING_FIELDS[::-1]), sound(header=POSTING_FIELDS[1:]),
+        sound(header=(*POSTING_FIELDS, "zip", "zip")),
         sound(header=("job_id", "title", "company_name", "country", "state", "city", *POSTING_FIELDS[6:])),
         sound(header=(*POSTING_FIELDS[:6], *POSTING_FIELDS[7:])), sound(header=("title", *POSTING_FIELDS)),
         sound() + "short,record\n", sound() + " \n", sound() + plain + "x,y\n", sound() + plain + '"open',

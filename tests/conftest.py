@@ -4,17 +4,18 @@ import os
 
 import pytest
 
-from jobmart.operators.skew import BROADCAST_SETTING
 from jobmart.session import get_session
 from tests.awkward_tables import awkward_tables
-from tests.support import write_tables
+from tests.support import NO_BROADCASTS, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "8g",
+        # The queries are too short for the JVM's optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
@@ -44,8 +45,7 @@ def settings(spark):
 
 @pytest.fixture
 def no_broadcasts(settings):
-    """Make every join take the path that it takes when both sides are large."""
-    settings({BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings(NO_BROADCASTS)
 
 
 @pytest.fixture(scope="session")

@@ -1,18 +1,20 @@
 """Building input rows, and comparing results."""
 
-import io
 import math
-from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from jobmart.operators.skew import BROADCAST_SETTING
 from jobmart.schemas import POSTING_FIELDS, TABLE_SCHEMAS
 
 JUNE = datetime(2026, 6, 1)
 
+# With these settings every join and quantile takes the path that it takes on large tables.
+NO_BROADCASTS = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "boolean": pa.bool_(),
@@ -116,9 +118,7 @@ def tuples(result, *columns):
 
 def physical_plan(result):
     """The text of a DataFrame's formatted plan."""
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
 def run_sql(sql, data_dir):
@@ -142,7 +142,7 @@ def assert_same_rows(actual, expected):
 def assert_matches_sql(result, sql, data_dir):
     """Compare a DataFrame's columns, types and rows with those of a DuckDB query. Returns the row count."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     return assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 

@@ -61,7 +61,8 @@ def test_approximate_reach(spark, request, folder):
     for row in read_rows(data_dir, "posting_feed"):
         day, source = row["fetched_at"].date(), row["source_name"]
         week = str(day - timedelta(days=day.weekday()))
-        for group in (("source_week", source, week), ("source", source, "All"), ("week", "All", week), ("total", "All", "All")):
+        subtotals = [("source", source, "All"), ("week", "All", week), ("total", "All", "All")]
+        for group in (("source_week", source, week), *subtotals):
             groups[group].append(row)
     result = dicts(market.approx_feed_reach(spark, data_dir))
     assert len(result) == len(groups)

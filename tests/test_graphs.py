@@ -34,7 +34,9 @@ def solved_scores(edges):
     for a, b, weight in edges:
         weights[at[a], at[b]] = weights[at[b], at[a]] = weight
     scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * weights / weights.sum(0), np.full(len(nodes), 0.15))
-    return {node: (np.count_nonzero(weights[i]), pytest.approx(scores[i] / len(nodes), rel=1e-8)) for node, i in at.items()}
+    return {
+        node: (np.count_nonzero(weights[i]), pytest.approx(scores[i] / len(nodes), rel=1e-8)) for node, i in at.items()
+    }
 
 
 def test_components_of_long_chains_stars_and_rings(spark):

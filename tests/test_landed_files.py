@@ -214,6 +214,13 @@ def test_loading(spark, any_dir):
     assert_same_rows(dicts(loading.load_landing_files(spark, any_dir)), expected)
 
 
+def test_dry_run_verdicts(spark, any_dir):
+    verdicts = tuples(loading.landing_file_verdicts(spark, any_dir), "file_id", "accepted", "reasons")
+    expected = sorted((file.id, file.passes() and file.loads()) for file in csv_files(any_dir))
+    assert [verdict[:2] for verdict in verdicts] == expected
+    assert all(accepted == (reasons == "") for _, accepted, reasons in verdicts)
+
+
 def test_gated_stream(spark, any_dir, tmp_path):
     files = csv_files(any_dir)
     accepted = [file for file in files if file.passes() and file.loads()]
@@ -224,7 +231,8 @@ def test_gated_stream(spark, any_dir, tmp_path):
         words = re.findall(r"\w+", (row["job_description"] or "").lower())
         skills[row["job_id"]] |= {skill for skill in DEFAULT_SKILLS if skill.lower() in words}
     expected = [
-        {name: value for name, value in row.items() if name != "is_parsed"} | {"skill_pairs": len(skills[row["job_id"]])}
+        {name: value for name, value in row.items() if name != "is_parsed"}
+        | {"skill_pairs": len(skills[row["job_id"]])}
         for row in load_one_by_one(any_dir, accepted)
     ]
     assert_same_rows(dicts(streams.stream_gated_ingest(spark, any_dir, str(tmp_path))), expected)

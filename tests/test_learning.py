@@ -55,7 +55,8 @@ def test_salary_model_beats_title_medians(spark, sample_dir, tmp_path):
         known[None].append(job["pay"])
     medians = {title: median(values) for title, values in known.items()}
 
-    held_out = dicts(predictions.learned_salary_imputation(spark, sample_dir, str(tmp_path)).where("data_split = 'test'"))
+    predicted = predictions.learned_salary_imputation(spark, sample_dir, str(tmp_path))
+    held_out = dicts(predicted.where("data_split = 'test'"))
     guesses = [medians.get(jobs[row["job_id"]]["title"], medians[None]) for row in held_out]
     baseline = median(abs(guess / row["actual_midpoint"] - 1) for guess, row in zip(guesses, held_out))
     error = median(abs(row["predicted_midpoint"] / row["actual_midpoint"] - 1) for row in held_out)
@@ -141,7 +142,9 @@ def test_role_clusters_explain_the_skills(spark, sample_dir):
     assert clustered <= 0.85 * single
 
 
-@pytest.mark.parametrize("skills", [{}, {"a": ["X"], "b": ["X "]}, {"a": ["X"], "b": ["X", "Y"], "c": [" "], "gone": ["Z"]}])
+@pytest.mark.parametrize(
+    "skills", [{}, {"a": ["X"], "b": ["X "]}, {"a": ["X"], "b": ["X", "Y"], "c": [" "], "gone": ["Z"]}]
+)
 def test_role_clusters_with_fewer_sets_than_clusters(spark, tables, skills):
     clustered, _ = cluster_costs(spark, tables(raw_jobs=map(stored, "abc"), job_skills=pairs(**skills)))
     assert clustered == pytest.approx(0)
@@ -175,7 +178,9 @@ def suggestion_hit_rates(spark, data_dir, folder):
         for rank, skill in enumerate(skills, start=1)
     )
     hits = [skill in suggested[job_id] for job_id, skill in hidden.items()]
-    plain_hits = [skill in [name for name in popular if name not in visible[job_id]][:5] for job_id, skill in hidden.items()]
+    plain_hits = [
+        skill in [name for name in popular if name not in visible[job_id]][:5] for job_id, skill in hidden.items()
+    ]
     rates = (mean(hits), mean(plain_hits)) if hidden else (None, None)
     assert saved_scores(spark, folder) == pytest.approx((len(hidden), *rates))
     return rates

@@ -2,14 +2,35 @@
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from jobmart.plans import extraction, landing, modelling, reporting, skills
-from tests.support import physical_plan
+from jobmart.operators.merging import batch_verdicts
+from jobmart.plans import extraction, landing, loading, modelling, quality, reporting, skills
+from jobmart.plans.inputs import posting_feed
+from jobmart.schemas import POSTING_FIELDS
+from tests.support import arrow_table, feed, pairs, physical_plan, posting, stored, tuples
 
 
-def columns_read(plan):
-    return set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: struct<(.*)>", plan))))
+@pytest.fixture
+def readable_only(tmp_path):
+    """Write input tables in which every column but the named ones has a type that fails the scan."""
+    rows = {
+        "raw_jobs": [stored(f"j{number}", salary_min=number % 2 * "100") for number in range(3000)],
+        "job_skills": pairs(j1=["SQL"]),
+        "posting_feed": feed([posting("j1", job_description="SQL")]),
+    }
+
+    def write(*columns):
+        for name in rows:
+            table = arrow_table(name, rows[name])
+            junk = [0.5] * len(table)
+            mistyped = {column: table[column] if column in columns else junk for column in table.schema.names}
+            pq.write_table(pa.table(mistyped), tmp_path / f"{name}.parquet")
+        return str(tmp_path)
+
+    return write
 
 
 def keyed_shuffles(plan):
@@ -26,26 +47,54 @@ def keyed_shuffles(plan):
         (extraction.match_default_skills, "row_id job_id job_description"),
     ],
 )
-def test_scans_read_only_the_needed_columns(spark, sample_dir, job, columns):
-    assert columns_read(physical_plan(job(spark, sample_dir))) == set(columns.split())
+def test_scans_read_only_the_needed_columns(spark, readable_only, job, columns):
+    assert tuples(job(spark, readable_only(*columns.split())))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        job(spark, readable_only(*columns.split()[:-1])).write.format("noop").mode("append").save()
+
+
+def test_salting_a_hot_title_reads_no_further_columns(spark, readable_only, no_broadcasts):
+    filled = modelling.impute_title_only(spark, readable_only("job_id", "title", "salary_min", "salary_max"))
+    assert "_salt" in physical_plan(filled)
+    assert len(tuples(filled)) == 3000
+
+
+def test_batch_verdicts_read_no_description(spark, readable_only):
+    fetched = posting_feed(spark, readable_only("batch_id", *POSTING_FIELDS[:-1]))
+    assert tuples(batch_verdicts(fetched).rows) == [(1, 1, True, "")]
 
 
 def test_the_pending_filter_reaches_the_scan(spark, sample_dir):
-    assert re.search(r"PushedFilters: .*EqualTo\(is_parsed", physical_plan(extraction.pending_postings(spark, sample_dir)))
+    plan = physical_plan(extraction.pending_postings(spark, sample_dir))
+    assert re.search(r"PushedFilters: .*EqualTo\(is_parsed", plan)
 
 
 @pytest.mark.parametrize(
     "job",
-    [modelling.fct_jobs, reporting.job_details, extraction.match_default_skills, landing.read_landing_csv_by_name],
+    [
+        modelling.fct_jobs,
+        reporting.job_details,
+        extraction.match_default_skills,
+        landing.read_landing_csv_by_name,
+        loading.landing_file_verdicts,
+        quality.expectation_suite,
+    ],
 )
 def test_row_level_jobs_do_not_shuffle_their_rows(spark, sample_dir, job):
     assert keyed_shuffles(physical_plan(job(spark, sample_dir))) == 0
 
 
+@pytest.mark.parametrize("job", [loading.landing_file_verdicts, quality.expectation_suite])
+def test_files_are_cut_once_into_lines_header_and_records(spark, sample_dir, job):
+    assert physical_plan(job(spark, sample_dir)).count("regexp_extract_all") == 3
+
+
 def test_pairs_are_shuffled_once_for_repeats_join_and_grouping(spark, sample_dir, no_broadcasts):
     assert keyed_shuffles(physical_plan(skills.skill_job_matrix(spark, sample_dir))) == 2
 
 
-@pytest.mark.parametrize("job", [extraction.match_default_skills, extraction.match_skill_aliases, extraction.match_skill_phrases])
+@pytest.mark.parametrize(
+    "job", [extraction.match_default_skills, extraction.match_skill_aliases, extraction.match_skill_phrases]
+)
 def test_descriptions_are_tokenized_once(spark, sample_dir, job):
     assert physical_plan(job(spark, sample_dir)).count("regexp_extract_all") == 1

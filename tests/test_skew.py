@@ -85,7 +85,9 @@ def test_rows_are_numbered_across_ranges(spark, settings):
     assert tuples(number_rows(spark.range(500), [F.desc("id")], "rank")) == [(id_, 500 - id_) for id_ in range(500)]
 
 
-def test_exact_quantiles_equal_those_of_the_sorted_values(spark):
+@pytest.mark.parametrize("size_limit", ["1000000", "-1"], ids=["sorted", "banded"])
+def test_exact_quantiles_equal_those_of_the_sorted_values(spark, settings, size_limit):
+    settings({BROADCAST_SETTING: size_limit})
     rng = random.Random(1)
     groups = {
         "one": [5.0],

@@ -1,16 +1,19 @@
 """Streams under late rows, restarts and repeated micro-batches."""
 
 import itertools
-from datetime import timedelta
+import os
+from datetime import UTC, timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from jobmart.sources.store import Snapshot
+from jobmart.plans import reporting, streams
+from jobmart.sources.inputs import watch_table
+from jobmart.sources.store import Snapshot, open_store
 from jobmart.streaming import aggregates, ingest, tracking
-from jobmart.streaming.runner import STATE_SETTINGS, read_inbox
+from jobmart.streaming.runner import STATE_SETTINGS
 from tests.support import JUNE, arrow_table, csv_text, feed, frame, landed, pairs, posting, stored, tuples
 
 
@@ -22,9 +25,7 @@ def deliver(spark, tmp_path):
 
     def run(define, rows, table="posting_feed"):
         pq.write_table(arrow_table(table, rows), inbox / f"{next(numbers)}.parquet")
-        stream = define(read_inbox(spark, str(inbox), table))
-        stream.start(str(tmp_path)).awaitTermination()
-        return stream.tables(str(tmp_path))
+        return define(watch_table(spark, str(inbox), table)).catch_up(str(tmp_path))
 
     return run
 
@@ -50,14 +51,53 @@ def test_a_late_row_takes_back_a_salary_change(deliver):
 
 def test_an_edit_moves_a_job_but_an_older_row_does_not(spark, deliver):
     define = partial(tracking.live_openings, raw_jobs=frame(spark, "raw_jobs", [stored("a"), stored("b", country=" ")]))
-    edit, older, newer = feed([on_day(5, work_type="Onsite"), on_day(1, work_type="Hybrid"), on_day(6, "b", work_type=None)])
+    edit, older, newer = feed(
+        [on_day(5, work_type="Onsite"), on_day(1, work_type="Hybrid"), on_day(6, "b", work_type=None)]
+    )
     assert tuples(deliver(define, [edit])["openings"]) == [("USA", "Onsite", 1, 1), ("Unknown Country", "Remote", 1, 0)]
     assert tuples(deliver(define, [older, newer])["openings"]) == [("USA", "Onsite", 1, 1), ("USA", "Unknown", 1, 1)]
 
 
+def test_a_job_counts_once_a_week_however_often_and_late_it_is_sent(deliver):
+    first, *later = feed([on_day(day, job_description="SQL") for day in (7, 8, 8, 0)])
+    deliver(tracking.weekly_skill_demand, [first])
+    demand = deliver(tracking.weekly_skill_demand, later)["weekly_skill_demand"]
+    assert [(week.day, *figures) for week, *figures in tuples(demand)] == [(1, "SQL", 1, 1), (8, "SQL", 3, 1)]
+
+
+def test_a_folder_of_csv_files_becomes_marts_and_later_files_update_them(spark, tmp_path):
+    inbox, output_dir = tmp_path / "inbox", str(tmp_path / "output")
+    inbox.mkdir()
+
+    def land(day, *postings):
+        path = inbox / f"day_{day}.csv"
+        path.write_text(csv_text(postings))
+        os.utime(path, (JUNE.replace(day=day, tzinfo=UTC).timestamp(),) * 2)
+
+    def run():
+        return tuples(streams.ingest_csv_folder(spark, str(inbox), output_dir), "file_name", "reasons")
+
+    with pytest.raises(FileNotFoundError):
+        run()
+    land(1, posting("a", job_description="SQL"), posting("b", job_description="SQL and Git"))
+    assert run() == [("day_1.csv", "")]
+
+    land(2, posting("a", salary_max="400"))
+    land(3, posting("c", title=None, job_description="AWS"))
+    refused = ("day_3.csv", "'title' contains null values; null_title")
+    assert run() == run() == [("day_1.csv", ""), ("day_2.csv", ""), refused]
+    jobs = open_store(spark, f"{output_dir}/raw")["raw_jobs"]
+    assert tuples(jobs, "job_id", "is_parsed", "ingested_at") == [("a", True, JUNE.replace(day=2)), ("b", True, JUNE)]
+    demand = reporting.skill_demand(spark, "", f"{output_dir}/analytics")
+    assert tuples(demand, "skill_name", "job_count", "avg_salary") == [("Git", 1, 150), ("SQL", 2, 200)]
+    assert open_store(spark, f"{output_dir}/analytics").version == 2
+
+
 def test_a_late_file_adds_its_skills_but_overwrites_nothing(spark, deliver):
     define = partial(
-        ingest.gated_ingest, raw_jobs=frame(spark, "raw_jobs", []), job_skills=frame(spark, "job_skills", pairs(a=["SQL"]))
+        ingest.gated_ingest,
+        raw_jobs=frame(spark, "raw_jobs", []),
+        job_skills=frame(spark, "job_skills", pairs(a=["SQL"])),
     )
     older, newer = landed(*(csv_text([posting("a", job_description=text)]) for text in ("Git", "SQL and AWS")))
     deliver(define, [newer], "landing_files")

@@ -52,7 +52,9 @@ def test_english_tokens(spark):
         "Don't skip Python's docs, we’re strict.": "do n't skip python 's docs , we ’re strict .",
         "Tools (e.g. SQL, etc.) in the U.S.": "tools ( e.g. sql , etc. ) in the u.s.",
         "Spark-based CI/CD": "spark - based ci / cd",
-        "See https://example.com/python?x=1, or example.org/sql.": "see https://example.com/python?x=1 , or example.org/sql .",
+        "See https://example.com/python?x=1, or example.org/sql.": (
+            "see https://example.com/python?x=1 , or example.org/sql ."
+        ),
         "Mail python.jobs@example.com!": "mail python.jobs@example.com !",
         "R&D uses R, C++, C#, .NET and Node.js.": "r&d uses r , c++ , c# , .net and node.js .",
         "We use Scala.Then Python+Excel": "we use scala . then python + excel",
@@ -67,7 +69,8 @@ def test_the_three_dictionary_matchers_differ_only_around_punctuation(spark, tab
         posting_feed=feed([posting("a", job_description=text)]),
         skill_terms=terms(("react", "React"), (" C++ ", "C++"), ("Machine Learning", "ML"), ("sql", "SQL")),
     )
-    assert tuples(extraction.match_skill_aliases(spark, data_dir)) == [("a", "C++", 1), ("a", "React", 1), ("a", "SQL", 1)]
+    literal_matches = tuples(extraction.match_skill_aliases(spark, data_dir))
+    assert literal_matches == [("a", "C++", 1), ("a", "React", 1), ("a", "SQL", 1)]
     assert tuples(extraction.match_skill_phrases(spark, data_dir)) == [(1, "C++", 1), (1, "ML", 2), (1, "SQL", 1)]
     assert tuples(extraction.match_skills_by_language_rules(spark, data_dir)) == [("a", "C++", 1)]
 
@@ -79,7 +82,8 @@ def test_matchers_read_to_the_end_of_very_long_texts(spark, tables):
         posting_feed=feed([posting("a", job_description=text)]),
         skill_terms=terms(("machine learning", "ML")),
     )
-    for job in (extraction.match_skill_aliases, extraction.match_skill_phrases, extraction.match_skills_by_language_rules):
+    jobs = (extraction.match_skill_aliases, extraction.match_skill_phrases, extraction.match_skills_by_language_rules)
+    for job in jobs:
         assert tuples(job(spark, data_dir), "skill_name") == [("ML",)]
     assert tuples(extraction.match_default_skills(spark, data_dir), "skill_name") == [("SQL",)]
 
@@ -153,10 +157,17 @@ def test_discovery_wants_several_employers_and_the_company_of_known_skills(spark
     rows += [posting(f"k{n}", job_description="We use SQL and AcmeTool.") for n in range(5)]
     rows += [posting(None, company_name=None, job_description=None)]
     data_dir = tables(posting_feed=feed(rows, rows), skill_terms=terms(("sql", "SQL"), ("CI/CD", "CI/CD"), (None, "X")))
-    assert tuples(extraction.discover_new_skills(spark, data_dir), "proposed_name", "posting_count", "company_count") == [
-        ("Zorblat Studio", 3, 3),
-        ("vex.js", 3, 3),
-    ]
+    proposals = extraction.discover_new_skills(spark, data_dir)
+    expected = [("Zorblat Studio", 3, 3), ("vex.js", 3, 3)]
+    assert tuples(proposals, "proposed_name", "posting_count", "company_count") == expected
+
+
+def test_discovery_ignores_listing_pluses_and_pieces_of_a_name(spark, tables):
+    texts = ["We use SQL+Zorblat Cloud Studio and Quux++ daily."] * 15 + ["We use SQL and Zorblat Cloud\nStudio."] * 3
+    rows = [posting(f"j{n}", company_name=f"Firm {n}", job_description=text) for n, text in enumerate(texts)]
+    data_dir = tables(posting_feed=feed(rows), skill_terms=terms(("sql", "SQL")))
+    proposals = extraction.discover_new_skills(spark, data_dir)
+    assert tuples(proposals, "proposed_name") == [("Quux++",), ("Zorblat Cloud Studio",)]
 
 
 def test_discovery_recovers_skills_taken_out_of_the_dictionary(spark, tables, sample_dir):
@@ -175,4 +186,5 @@ def test_discovery_recovers_skills_taken_out_of_the_dictionary(spark, tables, sa
 @pytest.mark.parametrize("job", [extraction.standardize_titles, modelling.impute_standard_role])
 def test_role_jobs_keep_every_job_once(spark, awkward_dir, empty_dir, job):
     for data_dir in (awkward_dir, empty_dir):
-        assert tuples(job(spark, data_dir), "job_id") == sorted((row["job_id"],) for row in read_rows(data_dir, "raw_jobs"))
+        job_ids = sorted((row["job_id"],) for row in read_rows(data_dir, "raw_jobs"))
+        assert tuples(job(spark, data_dir), "job_id") == job_ids

@@ -1,6 +1,7 @@
 """What the jobs that store tables leave behind, and what a stop or a second run does to it."""
 
 import json
+import os
 from datetime import timedelta
 from functools import partial
 
@@ -54,7 +55,8 @@ def assert_final_state(run):
     raw = run.raw()
     assert tuples(raw["raw_jobs"], "job_id", "is_parsed", "times_loaded") == FINAL_JOBS
     assert tuples(raw["job_skills"]) == FINAL_PAIRS
-    assert tuples(raw["batch_log"]) == [(1, 2, False, "job_id contains 1 duplicate value(s)"), (2, 2, True, ""), (3, 2, True, "")]
+    refused = (1, 2, False, "job_id contains 1 duplicate value(s)")
+    assert tuples(raw["batch_log"]) == [refused, (2, 2, True, ""), (3, 2, True, "")]
 
 
 def test_a_stopped_run_resumes_and_a_finished_one_changes_nothing(spark, elt, tmp_path):
@@ -74,7 +76,8 @@ def test_a_stopped_run_resumes_and_a_finished_one_changes_nothing(spark, elt, tm
         (None, JUNE + timedelta(days=3))
     ]
     assert tuples(spark.table("resumed.stg_skills")) == FINAL_PAIRS
-    assert [json.loads(path.read_text())["passed"] for path in sorted(tmp_path.glob("quality/*.json"))] == [False, True, True]
+    reports = [json.loads(path.read_text()) for path in sorted(tmp_path.glob("quality/*.json"))]
+    assert [report["passed"] for report in reports] == [False, True, True]
 
     files = sorted(tmp_path.rglob("*.*"))
     elt().start()
@@ -118,9 +121,11 @@ def test_replaying_the_feed_gives_the_same_table_and_log(spark, tables, tmp_path
 
 
 def test_enrichment_takes_any_matcher_and_runs_once(spark, tmp_path):
-    initial = {"raw_jobs": frame(spark, "raw_jobs", RAW_JOBS), "job_skills": frame(spark, "job_skills", pairs(later=["VCS"]))}
+    rows = {"raw_jobs": RAW_JOBS, "job_skills": pairs(later=["VCS"])}
+    initial = {name: frame(spark, name, rows[name]) for name in rows}
     terms = [{"term": "git", "skill_name": "VCS"}, {"term": "aws", "skill_name": "Cloud"}]
-    tables = enrich_pending(open_store(spark, str(tmp_path), initial), partial(match_aliases, terms=frame(spark, "skill_terms", terms)))
+    matcher = partial(match_aliases, terms=frame(spark, "skill_terms", terms))
+    tables = enrich_pending(open_store(spark, str(tmp_path), initial), matcher)
     assert tuples(tables["job_skills"]) == [("later", "VCS"), ("waiting", "Cloud")]
     assert tables.notes == {"descriptions_processed": 3, "pairs_found": 2}
     assert enrich_pending(tables).version == tables.version
@@ -141,8 +146,22 @@ def test_rebuilding_replaces_the_models_in_the_catalog(spark, tables, tmp_path):
     names = Namespaces("raw_rebuilt", "rebuilt")
     for jobs in (RAW_JOBS, RAW_JOBS[:1]):
         publishing.build_marts(spark, tables(raw_jobs=jobs), str(tmp_path), names)
-        counts = [spark.table(name).count() for name in ("raw_rebuilt.raw_jobs", "rebuilt.stg_jobs", "rebuilt.fct_jobs")]
-        assert counts == [len(jobs)] * 3
+        for name in ("raw_rebuilt.raw_jobs", "rebuilt.stg_jobs", "rebuilt.fct_jobs"):
+            assert spark.table(name).count() == len(jobs)
+
+
+def test_relative_folders_mean_the_same_to_the_catalog(spark, tables, tmp_path):
+    data_dir, output_dir = (os.path.relpath(path) for path in (tables(raw_jobs=RAW_JOBS), tmp_path))
+    sizes = dict(tuples(publishing.build_marts(spark, data_dir, output_dir), "model", "row_count"))
+    assert sizes["stg_jobs"] == sizes["fct_jobs"] == len(RAW_JOBS)
+
+
+def test_the_salary_view_follows_a_rebuild(spark, tables, tmp_path):
+    names = Namespaces("raw_viewed", "viewed")
+    publishing.build_marts(spark, tables(raw_jobs=RAW_JOBS), str(tmp_path), names)
+    assert tuples(reporting.salary_distribution(spark, "", str(tmp_path), names), "job_count") == [(4,)]
+    publishing.build_marts(spark, tables(raw_jobs=RAW_JOBS[:1]), str(tmp_path), names)
+    assert tuples(spark.table("viewed.v_salary_distribution"), "job_count", "median_salary") == [(1, 150)]
 
 
 def test_every_assertion_can_fail(spark):
@@ -180,8 +199,8 @@ def test_only_a_sound_candidate_replaces_the_published_marts(spark, tmp_path):
 
 
 def test_incremental_fact_takes_only_newer_dates_and_only_once(spark, tables, tmp_path):
-    delivered = [posting("first", posted_date="2026-06-02"), posting("new", posted_date="2026-06-03"), posting("same day")]
-    data_dir = tables(raw_jobs=RAW_JOBS[:2], posting_feed=feed(delivered))
+    newer = [posting("first", posted_date="2026-06-02"), posting("new", posted_date="2026-06-03")]
+    data_dir = tables(raw_jobs=RAW_JOBS[:2], posting_feed=feed([*newer, posting("same day")]))
     first = publishing.incremental_fact_merge(spark, data_dir, str(tmp_path))
     assert tuples(first, "job_id", "merge_action") == [("first", "updated"), ("later", "kept"), ("new", "inserted")]
     version = open_store(spark, str(tmp_path)).version
@@ -190,7 +209,9 @@ def test_incremental_fact_takes_only_newer_dates_and_only_once(spark, tables, tm
     assert open_store(spark, str(tmp_path)).version == version
 
 
-@pytest.mark.parametrize(("raw_jobs", "expected"), [([], ("new", "inserted")), ([stored("old", posted_date="")], ("old", "kept"))])
+@pytest.mark.parametrize(
+    ("raw_jobs", "expected"), [([], ("new", "inserted")), ([stored("old", posted_date="")], ("old", "kept"))]
+)
 def test_an_empty_fact_takes_every_job_and_an_undated_one_takes_none(spark, tables, raw_jobs, expected):
     result = publishing.incremental_fact_merge(spark, tables(raw_jobs=raw_jobs, posting_feed=feed([posting("new")])))
     assert tuples(result, "job_id", "merge_action") == [expected]
