@@ -43,7 +43,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the command. The exit status is 1 if a gate or an assertion failed."""
+    """Run the command. The exit status is 1 if a validation job fails a delivery, or an assertion fails."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if not options.data_dir and not options.marts_dir:
@@ -109,7 +109,8 @@ def _job_settings(spark: SparkSession, options: argparse.Namespace) -> dict[str,
 
 
 def _has_failed(result: DataFrame, output_dir: str | None) -> bool:
-    """Whether the result has a false `passed`, or the job left marts that failed their assertions."""
-    if "passed" in result.columns:
-        return not result.where("NOT passed").isEmpty()
+    """Whether the result holds a negative verdict, or the job left marts that failed their assertions."""
+    for verdict in ("passed", "published"):
+        if verdict in result.columns:
+            return not result.where(f"NOT {verdict}").isEmpty()
     return bool(output_dir) and not open_store(result.sparkSession, f"{output_dir}/analytics").notes.get("passed", True)

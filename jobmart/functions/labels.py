@@ -14,7 +14,7 @@ def record(**fields: Column | str | int | bool | None) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
-def texts(values: Iterable[str]) -> Column:
+def text_array(values: Iterable[str]) -> Column:
     """A literal array of strings."""
     return F.expr(f"CAST(array({text_sql(*values)}) AS ARRAY<STRING>)")
 

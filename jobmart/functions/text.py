@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from jobmart.functions.labels import text_array
+
 WORD_CHAR = r"[\p{L}\p{N}_]"
 
 # Java looks behind in UTF-16 units, so it has to try two of them to see a letter beyond U+FFFF.
@@ -55,7 +57,7 @@ def keywords_in(text: Column, keywords: Sequence[str]) -> Column:
     opening = "".join(f"[{''.join(sorted(set(letters)))}]" for letters in zip(*spelling))
     pattern = rf"\W(?={opening}){_AFTER_NO_WORD}({'|'.join(spelling)})(?!{WORD_CHAR})"
     found = F.regexp_extract_all(F.concat_ws(" ", F.lit(""), F.lower(text)), F.lit(pattern), 1)
-    names = F.map_from_arrays(F.lit(list(spelling)), F.lit(list(spelling.values())))
+    names = F.map_from_arrays(text_array(spelling), text_array(spelling.values()))
     return F.transform(F.array_distinct(found), lambda word: names[word])
 
 

@@ -20,9 +20,12 @@ from jobmart.operators.skills import skill_sets
 from jobmart.rules import DEFAULT_SKILLS
 from jobmart.workspace import materialize
 
+TRAIT_FIELDS = ("currency", "country", "city", "company_name", "work_type")
+
 # The regression has a coefficient for each of this many of the commonest traits. At this width
-# Spark solves it exactly, in one pass over the jobs.
+# Spark solves it exactly, in one pass over the jobs. A trait of very few jobs would only fit noise.
 TRAIT_COUNT = 512
+MIN_TRAIT_JOBS = 5
 RIDGE = 1e-4
 
 # Pay further than this factor from a first fit is taken for a slip, such as an hourly rate.
@@ -35,16 +38,11 @@ def predict_salaries(jobs: DataFrame, job_skills: DataFrame, test_from: date = T
     The score is the median relative error. The baseline predicts the title's median train midpoint.
     """
     actual = F.when(has_positive_bounds(), midpoint())
-    described = jobs.withColumns(
-        {"actual_midpoint": actual, "data_split": data_split(actual, test_from), "traits": _traits()}
-    )
     kept = ["title", "data_split", "actual_midpoint"]
+    labelled = jobs.withColumns({"actual_midpoint": actual, "data_split": data_split(actual, test_from)})
     examples = materialize(
-        skill_sets(described, job_skills, *kept, "traits", how="left").select(
-            "job_id",
-            *kept,
-            F.log("actual_midpoint").alias("label"),
-            F.concat("traits", _tagged("skill", F.col("skills"))).alias("traits"),
+        skill_sets(labelled, job_skills, *kept, *TRAIT_FIELDS, how="left").select(
+            "job_id", *kept, F.log("actual_midpoint").alias("label"), _traits().alias("traits")
         )
     )
     in_currency = F.exp("prediction").alias("predicted_midpoint")
@@ -93,10 +91,11 @@ def skill_pay_factors(jobs: DataFrame, job_skills: DataFrame, skills: Sequence[s
 
 
 def _traits() -> Column:
-    fields = ("currency", "country", "city", "company_name", "work_type")
-    plain = (F.concat_ws("=", F.lit(name), F.lower(name)) for name in fields)
+    """The job's fields, title words and skills as texts like 'currency=eur'."""
+    plain = (F.concat_ws("=", F.lit(name), F.lower(name)) for name in TRAIT_FIELDS)
     market = F.concat_ws("=", F.lit("market"), F.lower("country"), F.lower("currency"))
-    return F.concat(F.array(*plain, market), _tagged("title", F.array_distinct(technical_tokens(F.col("title")))))
+    title_words = F.array_distinct(technical_tokens(F.col("title")))
+    return F.concat(F.array(*plain, market), _tagged("title", title_words), _tagged("skill", F.col("skills")))
 
 
 def _tagged(kind: str, values: Column) -> Column:
@@ -106,10 +105,13 @@ def _tagged(kind: str, values: Column) -> Column:
 def _fit_and_predict(examples: DataFrame) -> DataFrame:
     """Add the log-scale `prediction` of a regression that is fitted again without its outliers."""
     counts = examples.where(in_split("train")).select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    vocabulary = [row.trait for row in counts.orderBy(F.desc("count"), "trait").take(TRAIT_COUNT)]
+    common = counts.where(F.col("count") >= MIN_TRAIT_JOBS).orderBy(F.desc("count"), "trait")
+    vocabulary = [row.trait for row in common.take(TRAIT_COUNT)]
     if not vocabulary:
-        return examples.withColumn("prediction", F.lit(0.0))
-    encoded = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features", binary=True).transform(examples)
+        mean = examples.where(in_split("train")).agg(F.avg("label")).first()[0]
+        return examples.withColumn("prediction", F.lit(mean or 0.0))
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features", binary=True)
+    encoded = materialize(encoder.transform(examples).drop("traits"))
     train = encoded.where(in_split("train"))
     regression = LinearRegression(regParam=RIDGE, solver="normal", standardization=False)
     is_plausible = F.abs(F.col("label") - F.col("prediction")) <= math.log(OUTLIER_FACTOR)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from jobmart.functions.text import technical_tokens
 from jobmart.learning.evaluation import TEST_FROM, Evaluation, data_split, in_split
 from jobmart.rules import DEFAULT_RULES, QualityRules
-from jobmart.workspace import materialize_and_measure
+from jobmart.workspace import materialize, materialize_and_measure
 
 # The classifier uses at most this many words, and only those whose chi-square statistic against
 # the work type reaches the threshold. The rest are noise that naive Bayes would add up.
@@ -51,14 +51,14 @@ def predict_work_types(jobs: DataFrame, test_from: date = TEST_FROM, rules: Qual
 
 def _classify(examples: DataFrame, class_sizes: dict[str, int], fallback: str) -> DataFrame:
     """Add `predicted_work_type`, which is `fallback` if the train jobs teach nothing."""
-    train = examples.where(in_split("train"))
-    vocabulary = _telling_words(train, class_sizes) if len(class_sizes) > 1 else []
+    vocabulary = _telling_words(examples.where(in_split("train")), class_sizes) if len(class_sizes) > 1 else []
     if not vocabulary:
         return examples.withColumn("predicted_work_type", F.lit(fallback))
     classes = F.lit(list(class_sizes))
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    labelled = encoder.transform(train).withColumn("label", F.array_position(classes, F.col("actual_work_type")) - 1)
-    scored = NaiveBayes(modelType="bernoulli").fit(labelled).transform(encoder.transform(examples))
+    label = F.array_position(classes, F.col("actual_work_type")) - 1
+    encoded = materialize(encoder.transform(examples).drop("words").withColumn("label", label))
+    scored = NaiveBayes(modelType="bernoulli").fit(encoded.where(in_split("train"))).transform(encoded)
     return scored.withColumn("predicted_work_type", classes[F.col("prediction").cast("int")])
 
 

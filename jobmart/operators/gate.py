@@ -9,10 +9,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.functions.cleaning import date_sql, is_missing, is_outside, unless_missing_sql
-from jobmart.functions.labels import labels_where, one_row_each, record, texts, utc_midnight_text
+from jobmart.functions.cleaning import date_sql, is_missing, is_outside
+from jobmart.functions.labels import labels_where, one_row_each, record, text_array, utc_midnight_text
 from jobmart.functions.numbers import rate_to_four_places
-from jobmart.operators.profiling import date_quality, missing_counts, repeated_rows, with_posted_day
+from jobmart.operators.profiling import date_quality, missing_counts, offending_values, with_posted_day
 from jobmart.operators.skew import lookup
 from jobmart.rules import DEFAULT_RULES, QualityRules
 from jobmart.schemas import POSTING_FIELDS
@@ -32,27 +32,34 @@ def batch_reports(feed: DataFrame, rules: QualityRules = DEFAULT_RULES, **more:
     failures reads only the columns that can fail a batch.
     """
 
-    def unaccepted(name: str) -> Column:
-        return F.sort_array(F.collect_set(F.when(is_outside(name, rules.accepted_values[name]), F.col(name))))
+    def listed(name: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("column_name") == name, F.col("bad_value"))))
 
     header = [name for name in POSTING_FIELDS if name in feed.columns]
     postings = feed.withColumns({name: F.lit(None).cast("string") for name in POSTING_FIELDS if name not in header})
     has_nulls = {name: F.bool_or(is_missing(name)) for name in rules.critical_columns if name in header}
+    counts = with_posted_day(postings).groupBy("batch_id").agg(
+        F.count("*").alias("row_count"),
+        missing_counts(header).alias("columns"),
+        labels_where(has_nulls).alias("null_critical"),
+        F.count_if(is_missing("job_id") & ("job_id" in header)).alias("missing_ids"),
+        date_quality(rules).alias("dates"),
+        *(figure.alias(name) for name, figure in more.items()),
+    )
+    offences = offending_values(postings, rules).groupBy("batch_id").agg(
+        F.sum(F.when(F.col("column_name") == "job_id", F.col("row_count") - 1)).alias("repeats"),
+        listed("work_type").alias("work_types"),
+        listed("currency").alias("currencies"),
+    )
     figures = {
-        "header": texts(header),
-        "row_count": F.count("*"),
-        "columns": missing_counts(header),
-        "null_critical": labels_where(has_nulls),
-        "invalid_work_types": unaccepted("work_type"),
-        "invalid_currencies": unaccepted("currency"),
-        "dates": date_quality(rules),
-        **more,
+        "header": text_array(header),
+        # All missing ids count as one id.
+        "duplicate_job_ids": F.zeroifnull("repeats") + F.greatest(F.col("missing_ids") - 1, F.lit(0)),
+        "invalid_work_types": F.coalesce("work_types", F.array()),
+        "invalid_currencies": F.coalesce("currencies", F.array()),
     }
-    measured = with_posted_day(postings).groupBy("batch_id").agg(*(figures[name].alias(name) for name in figures))
-    # All missing ids count as one id.
-    job_id = F.expr(f"coalesce({unless_missing_sql('job_id')}, '')" if "job_id" in header else "job_id")
-    repeats = repeated_rows(postings, ["batch_id"], job_id, "duplicate_job_ids")
-    return _write_up(measured.join(repeats, "batch_id"), rules).select("batch_id", *REPORT_FIELDS, *more)
+    measured = counts.join(offences, "batch_id", "left").withColumns(figures)
+    return _write_up(measured, rules).select("batch_id", *REPORT_FIELDS, *more)
 
 
 def with_file_report(split: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
@@ -130,7 +137,7 @@ def header_drift(split: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataF
 
     A 'reordered' layout is the dangerous one: it passes the gate by name and loads by position.
     """
-    header, expected = F.col("header"), texts(POSTING_FIELDS)
+    header, expected = F.col("header"), text_array(POSTING_FIELDS)
     optional = [name for name in POSTING_FIELDS if name not in rules.required_columns]
     layout = (
         F.when(header == expected, "expected")
@@ -187,7 +194,7 @@ def _write_up(measured: DataFrame, rules: QualityRules) -> DataFrame:
     findings = {
         "generated_at": utc_midnight_text(F.lit(rules.as_of)),
         "column_count": F.size(header).cast("bigint"),
-        "required_columns": texts(rules.required_columns),
+        "required_columns": text_array(rules.required_columns),
         "missing_columns": _absent(rules.required_columns, header),
         "null_counts": F.map_from_entries(first_of_each_name),
         "dates": F.when(has_dates, F.col("dates")).otherwise(no_dates),
@@ -243,4 +250,4 @@ def _null_rate(null_count: Column) -> Column:
 
 
 def _absent(names: Sequence[str], header: Column) -> Column:
-    return F.array_except(texts(names), header)
+    return F.array_except(text_array(names), header)

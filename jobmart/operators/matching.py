@@ -34,7 +34,7 @@ def match_aliases(postings: DataFrame, terms: DataFrame, key: str = "job_id") ->
     A term may not cut a word, but an end that is a symbol needs no boundary: 'c++' is in 'c++17'.
     """
     found = term_occurrences(postings, key, terms, literal_tokens)
-    return _count_distinct(found, key, "phrase", "matched_terms")
+    return _count_distinct(found, key, "term", "matched_terms")
 
 
 def match_phrases(
@@ -48,15 +48,18 @@ def match_phrases(
 def term_occurrences(
     postings: DataFrame, key: str, terms: DataFrame, tokenize: Tokenizer, text: str = "job_description"
 ) -> DataFrame:
-    """(key, position, phrase, skill_name) wherever a term's tokens occur among the tokens of `text`.
+    """(key, position, phrase, skill_name, term) wherever a term's tokens occur among those of `text`.
+
+    `phrase` holds the tokens. A skill's terms that have the same tokens count as one.
 
     The first join discards the tokens that begin no term, and gives the others the lengths worth
     trying. The second looks those phrases up whole, so many terms may share a first word cheaply.
     """
     usable = (
-        terms.select(tokenize(F.trim("term")).alias("phrase"), "skill_name")
+        terms.select(tokenize(F.trim("term")).alias("phrase"), "skill_name", "term")
         .where(F.col("skill_name").isNotNull() & (F.size("phrase") > 0))
-        .distinct()
+        .groupBy("phrase", "skill_name")
+        .agg(F.min("term").alias("term"))
     )
     phrases = SizedTable.of(usable, longest=F.max(F.size("phrase")))
     openings = phrases.select("phrase[0] AS token", "size(phrase) AS length").distinct()

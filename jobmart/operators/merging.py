@@ -13,7 +13,7 @@ from jobmart.functions.keys import fingerprint
 from jobmart.functions.labels import labels_where, one_row_each, record
 from jobmart.functions.text import keywords_in
 from jobmart.operators.gate import batch_reports
-from jobmart.operators.profiling import repeated_rows
+from jobmart.operators.profiling import repeated_ids
 from jobmart.operators.skew import SizedTable, latest_per_key, lookup
 from jobmart.rules import DEFAULT_RULES, DEFAULT_SKILLS, FIELD_LIMITS, QualityRules
 from jobmart.schemas import CONTENT_FIELDS, POSTING_FIELDS
@@ -28,7 +28,7 @@ def constraint_violations(postings: DataFrame, key: str) -> DataFrame:
     """(key, rule_name, violations, loadable) for each delivery and rule of the raw table, zeros included."""
     row_rules = _null_rules() | _length_rules()
     counts = postings.groupBy(key).agg(*(F.expr(f"count_if({broken}) AS {rule}") for rule, broken in row_rules.items()))
-    repeats = repeated_rows(postings, [key], F.col("job_id"), "repeated_job_id")
+    repeats = repeated_ids(postings, [key], "repeated_job_id")
     rules = [*row_rules, "repeated_job_id"]
     results = (record(rule_name=rule, violations=F.col(rule)) for rule in rules)
     return counts.join(repeats, key).select(key, one_row_each(results), (F.greatest(*rules) == 0).alias("loadable"))

@@ -87,27 +87,27 @@ def column_census(postings: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def repeated_rows(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
-    """For each group, the rows beyond the first of each non-null `value`, in the column `name`."""
-    copies = rows.groupBy(*keys, value.alias("_value")).count()
-    extra = F.when(F.col("_value").isNull(), 0).otherwise(F.col("count") - 1)
-    return copies.groupBy(*keys).agg(F.sum(extra).alias(name))
+def repeated_ids(postings: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """For each group, the rows beyond the first of each non-null job_id, in the column `name`."""
+    extra = F.when(F.col("job_id").isNull(), 0).otherwise(F.col("count") - 1)
+    return postings.groupBy(*keys, "job_id").count().groupBy(*keys).agg(F.sum(extra).alias(name))
 
 
-def offending_values(feed: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
+def offending_values(feed: DataFrame, rules: QualityRules = DEFAULT_RULES, *more: Column) -> DataFrame:
     """Each batch's repeated ids and unaccepted work types and currencies, one row for each value.
 
     Unlike the lists inside a quality report, this stays usable when millions of values offend.
+    `more` are further aggregates over the rows that hold the value.
     """
     suspects = {"job_id": F.expr(unless_missing_sql("job_id"))}
     for name, accepted in rules.accepted_values.items():
         suspects[name] = F.when(is_outside(name, accepted), F.col(name))
     cells = (record(column_name=name, bad_value=value) for name, value in suspects.items())
     return (
-        feed.select("batch_id", "row_id", one_row_each(cells))
+        feed.select("*", one_row_each(cells))
         .where(F.col("bad_value").isNotNull())
         .groupBy("batch_id", "column_name", "bad_value")
-        .agg(F.count("*").alias("row_count"), F.min("row_id").alias("first_row_id"))
+        .agg(F.count("*").alias("row_count"), *more)
         .where((F.col("column_name") != "job_id") | (F.col("row_count") > 1))
     )
 
@@ -132,7 +132,7 @@ def source_freshness(
         F.try_divide(F.count_if(day < rules.stale_before), F.count(day)).alias("stale_ratio"),
     )
     repeats = (
-        repeated_rows(feed, ["source_name", "batch_id"], F.col("job_id"), "repeats")
+        repeated_ids(feed, ["source_name", "batch_id"], "repeats")
         .groupBy("source_name")
         .agg(F.sum("repeats").alias("duplicate_job_ids"))
     )

@@ -79,10 +79,7 @@ def fill_salaries(
     medians = SizedTable.of(salary_medians(jobs, scopes, quantiles).where(can_fill))
 
     offers = {OWN: F.struct(*(F.col(bound).cast("double").alias(bound) for bound in SALARY_BOUNDS))}
-    joined = jobs
-    for scope, keys in scopes.items():
-        joined = _with_medians(joined, medians, scope, keys)
-        offers[scope] = F.col(f"_{scope}")
+    offers |= {scope: F.col(f"_{scope}") for scope in scopes}
     if zero_if_unknown:
         offers["zero"] = record(salary_min=0.0, salary_max=0.0)
 
@@ -90,7 +87,7 @@ def fill_salaries(
     for bound, source in SOURCE_COLUMNS.items():
         filled[bound] = F.coalesce(*(offer[bound] for offer in offers.values()))
         filled[source] = F.coalesce(*(F.when(offer[bound].isNotNull(), name) for name, offer in offers.items()))
-    return joined.withColumns(filled).select(
+    return _with_medians(jobs, medians, scopes).withColumns(filled).select(
         *jobs.columns, *SOURCE_COLUMNS.values(), midpoint().alias("salary_midpoint")
     )
 
@@ -121,8 +118,15 @@ def convert_to_usd(jobs: DataFrame, fx_rates: DataFrame) -> DataFrame:
     return lookup(jobs, daily_rates, day).withColumns({**converted, "usd_rate": rate.cast("double")})
 
 
-def _with_medians(jobs: DataFrame, medians: SizedTable, scope: str, keys: Sequence[str]) -> DataFrame:
-    """Add the struct `_<scope>` with both medians of the job's group in that scope."""
-    offer = record(salary_min=F.col("median_min"), salary_max=F.col("median_max")).alias(f"_{scope}")
-    table = medians.where(F.col("scope") == scope).select(*keys, offer)
-    return lookup(jobs, table, keys) if keys else jobs.withColumn(f"_{scope}", table.rows.scalar())
+def _with_medians(jobs: DataFrame, medians: SizedTable, scopes: Scopes) -> DataFrame:
+    """Add a struct `_<scope>` for each scope, with both medians of the job's group in it.
+
+    Where the medians are too many to broadcast, only the jobs with a gap go through the shuffle.
+    """
+    has_gap = midpoint().isNull()
+    joined = jobs if medians.is_small else jobs.where(has_gap)
+    for scope, keys in scopes.items():
+        offer = record(salary_min=F.col("median_min"), salary_max=F.col("median_max")).alias(f"_{scope}")
+        table = medians.where(F.col("scope") == scope).select(*keys, offer)
+        joined = lookup(joined, table, keys) if keys else joined.withColumn(f"_{scope}", table.rows.scalar())
+    return joined if medians.is_small else joined.unionByName(jobs.where(~has_gap), allowMissingColumns=True)

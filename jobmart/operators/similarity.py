@@ -4,8 +4,10 @@
    that its true k nearest must reach.
 2. Skills are ordered from rare to common. If two titles first meet in some skill, their cosine is
    at most the product of the lengths that their unit vectors have left from that skill on. Only
-   pairs for which that bound reaches the floor are scored, so the common skills that nearly all
-   titles share bring up almost no pairs.
+   pairs for which that bound reaches the floor are brought up, so the common skills that nearly all
+   titles share yield few.
+3. The skills in which a pair came up give the first terms of its cosine, and the lengths left after
+   them bound the rest. The pairs that can still reach the floor are scored in full.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -42,17 +44,19 @@ def similar_titles(jobs: DataFrame, job_skills: DataFrame, count: int = 5, min_j
 
 
 def _unit_profiles(demand: DataFrame) -> DataFrame:
-    """Add each entry's unit `weight`, the length `left` from it on, and its title's number of `skills`."""
+    """Add each entry's unit `weight`, the length `left` from it on and `after` it, and its title's `skills`."""
     spread = demand.groupBy("skill_name").agg(F.count("*").alias("titles"))
     title = Window.partitionBy("title")
     square = F.pow("count", 2)
     length = F.sqrt(F.sum(square).over(title))
+    onward = F.sum(square).over(title.orderBy(F.desc("titles"), "skill_name"))
     return lookup(demand, spread, ["skill_name"]).select(
         "title",
         "skill_name",
         "count",
         (F.col("count") / length).alias("weight"),
-        (F.sqrt(F.sum(square).over(title.orderBy(F.desc("titles"), "skill_name"))) / length).alias("left"),
+        (F.sqrt(onward) / length).alias("left"),
+        (F.sqrt(onward - square) / length).alias("after"),
         F.count("*").over(title).alias("skills"),
     )
 
@@ -66,17 +70,17 @@ def _possible_partners(profiles: DataFrame, count: int) -> DataFrame:
     entry = F.struct("skill_name", F.round("weight", 12))
     shapes = profiles.groupBy("title").agg(F.sha2(F.to_json(F.sort_array(F.collect_list(entry))), 256).alias("shape"))
     eligible = top_per_key(shapes, ["shape"], ["title"], count + 1, "twin")
-    renamed = {"title": "partner", "left": "partner_left", "skills": "partner_skills"}
+    renamed = {"title": "partner"} | {name: f"partner_{name}" for name in ("weight", "left", "after", "skills")}
     return profiles.join(eligible, "title", "left_semi").withColumnsRenamed(renamed)
 
 
 def _seed_pairs(profiles: DataFrame, partners: DataFrame, count: int) -> DataFrame:
-    """Pair each title with the titles that lead in its strongest skills."""
-    strongest = top_per_key(profiles, ["title"], [F.desc("weight"), F.desc("left")], SEED_SKILLS, "place")
-    leading = [F.desc(F.col("weight") * F.log1p("count")), "partner"]
+    """Pair each title with the titles that lead in its strongest skills and in its most common one."""
+    strongest = top_per_key(profiles, ["title"], [F.desc("weight"), F.desc("left")], SEED_SKILLS, "place").drop("place")
+    leading = [F.desc(F.col("partner_weight") * F.log1p("count")), "partner"]
     leaders = top_per_key(partners, ["skill_name"], leading, count + 1, "place")
     return lookup(
-        strongest.select("title", "skills", "skill_name"),
+        strongest.union(profiles.where(F.col("after") == 0)).select("title", "skills", "skill_name"),
         leaders.select("skill_name", "partner", "partner_skills"),
         ["skill_name"],
         "inner",
@@ -84,18 +88,25 @@ def _seed_pairs(profiles: DataFrame, partners: DataFrame, count: int) -> DataFra
 
 
 def _pairs_within_reach(profiles: DataFrame, partners: DataFrame, floors: DataFrame) -> DataFrame:
-    """The pairs that share a skill at which their bound still reaches the title's floor."""
-    needed = F.greatest(F.coalesce("floor", F.lit(0.0)) - SLACK, F.lit(0.0)) / F.col("left")
+    """The pairs whose cosine may reach the title's floor, by both bounds."""
     probes = (
         profiles.join(floors, "title", "left")
-        .select("title", "skills", "skill_name", needed.alias("needed"))
+        .withColumn("floor", F.greatest(F.col("floor") - SLACK, F.lit(0.0)))
+        .withColumn("needed", F.col("floor") / F.col("left"))
         .where(F.col("needed") <= 1)
-        .transform(_spread_by, "title", "skill_name")
+        .transform(_spread_by, "title")
         .withColumn("band", F.explode(F.sequence(F.floor(F.col("needed") * LENGTH_BANDS), F.lit(LENGTH_BANDS))))
     )
-    band = F.floor(F.col("partner_left") * LENGTH_BANDS).alias("band")
-    index = partners.select("skill_name", band, "partner", "partner_skills", "partner_left")
-    return lookup(probes, index, ["skill_name", "band"], "inner").where(F.col("partner_left") >= F.col("needed"))
+    index = partners.drop("count").withColumn("band", F.floor(F.col("partner_left") * LENGTH_BANDS))
+    so_far = F.sum(F.col("weight") * F.col("partner_weight"))
+    at_most_more = F.min(F.col("after") * F.col("partner_after"))
+    return (
+        lookup(probes, index, ["skill_name", "band"], "inner")
+        .where(F.col("partner_left") >= F.col("needed"))
+        .groupBy("title", "partner", "skills", "partner_skills", "floor")
+        .agg((so_far + at_most_more).alias("bound"))
+        .where(F.col("bound") >= F.col("floor"))
+    )
 
 
 def _nearest(pairs: DataFrame, profiles: SizedTable, count: int) -> DataFrame:

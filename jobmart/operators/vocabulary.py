@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.keys import fingerprint
-from jobmart.functions.labels import record
+from jobmart.functions.labels import record, text_array
 from jobmart.functions.text import TECHNICAL_TOKEN, WORD_CHAR, technical_tokens
 from jobmart.operators.matching import term_occurrences
 from jobmart.operators.skew import lookup, top_per_key
@@ -157,7 +157,7 @@ def _parse_titles(titles: DataFrame) -> DataFrame:
     levels = (F.when(title.rlike(any_of(words)), level) for level, words in SENIORITY_WORDS.items())
     bare = F.regexp_replace(title, f"{any_of(sum(SENIORITY_WORDS.values(), ()))}|{_TITLE_REMARK}", " ")
     role_text = single_spaced(F.regexp_replace(F.regexp_replace(bare, r"\A[\s,|:–—-]+", ""), _TITLE_TAIL, ""))
-    long_forms = F.map_from_arrays(F.lit(list(ROLE_ABBREVIATIONS)), F.lit(list(ROLE_ABBREVIATIONS.values())))
+    long_forms = F.map_from_arrays(text_array(ROLE_ABBREVIATIONS), text_array(ROLE_ABBREVIATIONS.values()))
     words = F.transform(technical_tokens(F.col("role_text")), lambda word: F.coalesce(long_forms[word], word))
     return titles.withColumns(
         {"seniority": F.coalesce(*levels, F.lit(DEFAULT_SENIORITY)), "role_text": role_text}

@@ -61,7 +61,7 @@ def batch_quality_messages(spark: SparkSession, data_dir: str, rules: QualityRul
 
 def feed_offending_values(spark: SparkSession, data_dir: str, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """List each batch's repeated ids, invalid work types and non-standard currencies."""
-    return profiling.offending_values(posting_feed(spark, data_dir), rules)
+    return profiling.offending_values(posting_feed(spark, data_dir), rules, F.min("row_id").alias("first_row_id"))
 
 
 def posted_date_quality(spark: SparkSession, data_dir: str, rules: QualityRules = DEFAULT_RULES) -> DataFrame:

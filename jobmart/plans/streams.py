@@ -16,7 +16,7 @@ from jobmart.schemas import RAW_TABLES
 from jobmart.sources.inputs import empty_table, read_table, watch_landed_files
 from jobmart.sources.store import Snapshot, open_store
 from jobmart.streaming import aggregates, ingest, tracking
-from jobmart.streaming.runner import StreamDefinition, replay
+from jobmart.streaming.backfill import StreamDefinition, replay
 from jobmart.workflows.publishing import Namespaces, refresh_marts
 from jobmart.workspace import output_folder
 

@@ -7,7 +7,8 @@ from jobmart.schemas import TABLE_SCHEMAS
 from jobmart.sources.files import Folder
 
 # A backlog is worked off in micro-batches of 64 GiB, and no file is too old to count.
-_WATCHING = {"recursiveFileLookup": "true", "maxBytesPerTrigger": 64 * 2**30, "maxFileAge": "36500d"}
+_ANY_AGE = "36500d"
+_WATCHING = {"recursiveFileLookup": "true", "maxBytesPerTrigger": 64 * 2**30, "maxFileAge": _ANY_AGE}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,6 +16,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_at_once: int) -> DataFrame:
+    """Stream an input table that is a folder of files, including those added to it later."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_at_once)
+    return reader.option("maxFileAge", _ANY_AGE).parquet(f"{data_dir}/{name}.parquet")
+
+
 def table_sql(spark: SparkSession, data_dir: str, name: str) -> str:
     """A query that reads an input table, fit to define a view."""
     return f"SELECT * FROM parquet.`{Folder(spark, data_dir).path}/{name}.parquet`"

@@ -1,11 +1,13 @@
 """Reading landed JSON-lines files, held whole in `file_text`, line by line."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.schemas import POSTING_FIELDS, POSTING_SCHEMA
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark's JSON functions forgive single quotes, raw control characters and some broken escapes.
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_OBJECT_WITH_SOUND_STRINGS = rf"""\A\s*+\{{(?:[^"']++|{_STRING})*+\z"""
 
 
 def json_lines(files: DataFrame) -> DataFrame:
@@ -14,21 +16,32 @@ def json_lines(files: DataFrame) -> DataFrame:
     Gives file_id, line_no, is_corrupt, the twelve posting fields, and `corrupt_text`: the line
     itself where it is not exactly one JSON object.
     """
-    lines = (
+    line, is_corrupt = F.col("line"), F.col("is_corrupt")
+    return (
         files.where(F.col("file_name").endswith(".jsonl"))
         .select("file_id", F.posexplode(F.split("file_text", "\n")).alias("index", "line"))
-        .where(F.col("line").rlike(r"\S"))
-        .withColumn("end_mark", F.xxhash64("line").cast("string"))
-    )
-    # from_json stops after the first value and would accept '{...} junk'. Inside an array, followed
-    # by a marker object, the line must be one whole value for the marker to come second and last.
-    framed = F.concat(F.lit("["), "line", F.lit(',{"job_id":"'), "end_mark", F.lit('"}]'))
-    posting, marker = F.get("values", 0), F.get("values", 1)
-    is_whole = (F.size("values") == 2) & posting.isNotNull() & marker["job_id"].eqNullSafe(F.col("end_mark"))
-    return lines.withColumn("values", F.from_json(framed, f"array<struct<{POSTING_SCHEMA}>>", _STRICT_JSON)).select(
-        "file_id",
-        (F.col("index") + 1).cast("bigint").alias("line_no"),
-        (~is_whole).alias("is_corrupt"),
-        *(F.when(is_whole, posting[name]).alias(name) for name in POSTING_FIELDS),
-        F.when(~is_whole, F.col("line")).alias("corrupt_text"),
+        .where(line.rlike(r"\S"))
+        .withColumn("is_corrupt", ~_is_one_object(line))
+        .withColumn("posting", F.from_json(F.when(~is_corrupt, line), POSTING_SCHEMA))
+        .select(
+            "file_id",
+            (F.col("index") + 1).cast("bigint").alias("line_no"),
+            "is_corrupt",
+            "posting.*",
+            F.when(is_corrupt, line).alias("corrupt_text"),
+        )
     )
+
+
+def _is_one_object(line: Column) -> Column:
+    """Whether the line is one JSON object and nothing else. Never null.
+
+    Spark stops reading after the first value and would accept '{...} junk'. Only a whole value
+    makes an array of one on its own and an array of two with another after it.
+    """
+
+    def array_length(ending: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), line, F.lit(ending)))
+
+    is_whole = array_length("]").eqNullSafe(1) & array_length(",0]").eqNullSafe(2)
+    return line.rlike(_OBJECT_WITH_SOUND_STRINGS) & is_whole

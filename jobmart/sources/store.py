@@ -13,7 +13,7 @@ tries to create the same manifest.
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any
@@ -27,7 +27,9 @@ from jobmart.sources.files import Folder
 from jobmart.workspace import run_together
 
 # A table is rewritten as a single part once it has this many, which bounds the cost of reading it.
+# Appended parts need no merging, so there may be more of them.
 MAX_PARTS = 16
+MAX_APPENDED_PARTS = 256
 
 
 @dataclass(frozen=True)
@@ -83,16 +85,23 @@ class Snapshot:
         return name in self.layout or name in self.initial
 
     def __getitem__(self, name: str) -> DataFrame:
+        return self.read(name)
+
+    def read(self, name: str, pick: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """A table, or the rows that `pick` selects by their key columns.
+
+        They are picked before the upserts are merged in, so the other rows are never shuffled.
+        """
         if not self.is_stored(name):
-            return self.initial[name]
+            return pick(self.initial[name])
         base, *later = self.paths(name)
         if not self.layout[name]["key"]:
-            return self.spark.read.schema(self.schema(name)).parquet(base, *later)
+            return pick(self.spark.read.schema(self.schema(name)).parquet(base, *later))
         entry_schema = self.schema(name).add("_removed", "boolean").add("_version", "long")
         return self.spark.sql(
             self._merge_sql(name),
-            base=self.spark.read.schema(self.schema(name)).parquet(base),
-            entries=self.spark.read.schema(entry_schema).parquet(*later),
+            base=pick(self.spark.read.schema(self.schema(name)).parquet(base)),
+            entries=pick(self.spark.read.schema(entry_schema).parquet(*later)),
         )
 
     def as_sql(self, name: str) -> str:
@@ -164,7 +173,8 @@ class Snapshot:
     def _can_extend(self, name: str, key: list[str]) -> bool:
         """Whether the table has room for another part, and its later parts are of the same kind."""
         parts = len(self.layout[name]["parts"]) if name in self.layout else 0
-        return parts == 1 or (1 < parts < MAX_PARTS and self.layout[name]["key"] == key)
+        limit = MAX_PARTS if key else MAX_APPENDED_PARTS
+        return parts == 1 or (1 < parts < limit and self.layout[name]["key"] == key)
 
 
 def open_store(

@@ -40,7 +40,7 @@ def gated_ingest(
         accepted = merging.accepted_file_rows(judged).withColumn("is_parsed", F.lit(True))
         found = SizedTable.of(matcher(accepted).select(*PAIR).distinct())
         return {
-            "raw_jobs": Upsert(_newer_than_stored(accepted, tables["raw_jobs"]), ["job_id"]),
+            "raw_jobs": Upsert(_newer_than_stored(accepted, tables), ["job_id"]),
             "job_skills": add_new_pairs(tables, found),
             "file_log": Append(judged.select(*merging.FILE_LOG)),
             "rejected_files": Append(judged.where(is_rejected).select(*batch.columns, "reasons")),
@@ -50,14 +50,15 @@ def gated_ingest(
     return TableStream(files, changes, initial)
 
 
-def _newer_than_stored(accepted: DataFrame, raw_jobs: DataFrame) -> DataFrame:
+def _newer_than_stored(accepted: DataFrame, tables: Snapshot) -> DataFrame:
     """Each job's last accepted record, unless the stored row came from a file that landed later."""
     landing = F.struct("ingested_at", "file_id")
     delivered = SizedTable.of(accepted.select("job_id")).broadcast_if_small()
-    stored = raw_jobs.where(F.col("file_id").isNotNull()).join(delivered, "job_id", "left_semi")
+    stored = tables.read("raw_jobs", lambda rows: rows.join(delivered, "job_id", "left_semi"))
+    from_files = stored.where(F.col("file_id").isNotNull()).select("job_id", landing.alias("stored"))
     return (
         merging.last_by_file(accepted)
-        .join(stored.select("job_id", landing.alias("stored")), "job_id", "left")
+        .join(from_files, "job_id", "left")
         .where(F.col("stored").isNull() | (landing > F.col("stored")))
         .drop("stored")
     )

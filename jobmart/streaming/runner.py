@@ -1,20 +1,14 @@
-"""Running a stream into stored tables exactly once, and replaying a table as a stream."""
+"""Running a stream into stored tables exactly once."""
 
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobmart.sources.files import Folder
-from jobmart.sources.inputs import read_table, watch_table
 from jobmart.sources.store import Change, Snapshot, open_store
 
-REPLAY_PORTIONS = 3
-
 # State that grows with the number of postings belongs on disk, not on the executors' heaps.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -70,50 +64,6 @@ class TableStream:
             batch.write.format("noop").mode("append").save()
 
 
-StreamDefinition = Callable[[DataFrame], TableStream]
-
-
-def replay(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    define: StreamDefinition,
-    root: str,
-    portions: int = REPLAY_PORTIONS,
-) -> Snapshot:
-    """Backfill a stream's tables by feeding it a stored input table in order of arrival.
-
-    Each portion is moved into `<root>/inbox`, and the stream resumes from its checkpoint, catches
-    up and stops. An interrupted replay continues with the portions that are still queued.
-    """
-    folder, queue = Folder(spark, root), Folder(spark, f"{root}/queue")
-    if "queue" not in folder.names():
-        draft = f"_queue-{uuid.uuid4().hex}"
-        _write_portions(read_table(spark, data_dir, table), f"{root}/{draft}", portions)
-        folder.move(draft, "queue")
-
-    def catch_up() -> Snapshot:
-        return define(watch_table(spark, f"{root}/inbox", table)).catch_up(root)
-
-    tables = None
-    for portion in queue.names():
-        folder.move(f"queue/{portion}", f"inbox/{portion}")
-        tables = catch_up()
-    return tables or catch_up()
-
-
-def _write_portions(rows: DataFrame, folder: str, portions: int) -> None:
-    """Write `rows` to a subfolder for each even range of their first column, an id given on arrival."""
-    arrival = rows.columns[0]
-    ends = rows.approxQuantile(arrival, [(index + 1) / portions for index in range(portions)], 0.01)
-    if not ends:
-        # An empty table still gets a portion, so that the stream runs and creates its tables.
-        rows.write.parquet(f"{folder}/empty")
-        return
-    portion = sum(((F.col(arrival) > end).cast("int") for end in ends[:-1]), F.lit(0))
-    rows.withColumn("portion", F.format_string("%05d", portion)).write.partitionBy("portion").parquet(folder)
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A stream copies them when it starts."""

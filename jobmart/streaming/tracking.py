@@ -62,7 +62,8 @@ def _stored_rows_of(tables: Snapshot, name: str, batch: SizedTable) -> DataFrame
     """
     if name not in tables:
         return batch.rows.limit(0)
-    return lookup(tables[name], batch.select(*JOB).distinct(), JOB, "left_semi")
+    jobs = batch.select(*JOB).distinct()
+    return tables.read(name, lambda rows: lookup(rows, jobs, JOB, "left_semi"))
 
 
 def _job_groups(postings: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from jobmart.sources.store import Append, Change, Snapshot, Upsert, open_store
 from jobmart.workflows.enrichment import add_new_pairs, flag_pending, pending_jobs
 from jobmart.workflows.publishing import Namespaces, refresh_marts
 from jobmart.workflows.validation import save_batch_reports
-from jobmart.workspace import materialize
+from jobmart.workspace import materialize_as_table
 
 DESCRIBED = ("job_id", "job_description")
 
@@ -97,7 +97,7 @@ class EltRun:
         land_batches(self.feed, folder, names=batches)
         # The constant bound keeps Spark from opening the folders of earlier runs.
         recent = read_batches(self.feed.sparkSession, folder).where(F.col("batch_id") >= batches.metrics["lowest"])
-        return materialize(lookup(recent.drop("batch_name"), batches, ["batch_id"], "left_semi"))
+        return materialize_as_table(lookup(recent.drop("batch_name"), batches, ["batch_id"], "left_semi"))
 
     def _store_pairs(self, raw: Snapshot) -> Snapshot:
         if raw.notes.get("stage") != Stage.MERGED:

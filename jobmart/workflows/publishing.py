@@ -17,7 +17,7 @@ from jobmart.schemas import RAW_TABLES
 from jobmart.sources import catalog
 from jobmart.sources.database import Database
 from jobmart.sources.store import Append, Snapshot, Upsert
-from jobmart.workspace import materialize, materialize_and_measure, shuffle_partitions
+from jobmart.workspace import materialize_and_measure, materialize_as_table, shuffle_partitions
 
 log = logging.getLogger(__name__)
 
@@ -101,7 +101,7 @@ def refresh_marts(raw: Snapshot, analytics: Snapshot, names: Namespaces | None =
         raw = raw.commit(unstored)
     if analytics.notes.get("raw_version") != raw.version:
         # Several models read the jobs and none needs their descriptions, so merge the parts once without.
-        jobs = materialize(raw["raw_jobs"].withColumn("job_description", F.lit(None).cast("string")))
+        jobs = materialize_as_table(raw["raw_jobs"].withColumn("job_description", F.lit(None).cast("string")))
         build = prepare_marts(analytics, jobs, raw["job_skills"])
         analytics = record_verdict(build.tables, check_models(build.models), raw_version=raw.version)
     raw_queries = {name: raw.as_sql(name) for name in RAW_TABLES}

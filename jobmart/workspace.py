@@ -55,10 +55,10 @@ def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFra
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, through a Parquet table whose true size Spark then knows.
+    """Like `materialize`, through a Parquet table, from which readers can take just some columns.
 
-    A checkpoint keeps the size estimate of its plan. In a loop of self-joins that estimate is
-    raised to a power on every pass, until computing it takes longer than the work.
+    Spark also learns its true size. A checkpoint keeps the size estimate of its plan, which a loop of
+    self-joins raises to a power on every pass, until computing it takes longer than the work.
     """
     folder = output_folder(rows.sparkSession, None, "table")
     rows.write.parquet(folder)

@@ -60,6 +60,7 @@ JSON_LINES = [
     '{"Job_ID": "a", "more": {"title": "inner"}}', ' {"job_id": -7, "title": "", "city": null, "state": true}\r',
     '{"title": "tab\there"}', '{"title": "\\u00e9\\n\\ud83d\\ude00", "city": [1,"a"], "salary_min": 10.5}',
     '{"job_id": 123456789012345678901234567890}', '[{"job_id": "a"}]', "\u00a0",
+    '{"city": "x\\q, "title": "a"}', '{"city": [1,,], "title": "a"}', '{"city": [\'x\']}', '{"job_id": "a"},0]',
 ]
 
 

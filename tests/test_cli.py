@@ -3,7 +3,7 @@
 import pytest
 
 from jobmart import cli
-from tests.support import feed, posting, stored, tuples
+from tests.support import feed, pairs, posting, stored, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -23,6 +23,17 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, tables, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/result"), "job_id") == [("b",)]
 
 
+def test_reports_read_the_last_marts_that_passed(tables, tmp_path, capsys):
+    for job_skills, status in ((pairs(a=["Git"]), 0), (pairs(a=["AWS"], gone=["AWS"]), 1)):
+        data_dir = tables(raw_jobs=[stored("a")], job_skills=job_skills)
+        assert cli.main(["publish_tested_marts", data_dir, "--output-dir", str(tmp_path)]) == status
+    assert cli.main(["skill_demand", "--marts-dir", str(tmp_path)]) == 0
+    shown = capsys.readouterr().out
+    assert "Git" in shown and "AWS" not in shown
+    with pytest.raises(SystemExit):
+        cli.main(["skill_demand"])
+
+
 @pytest.mark.parametrize(("title", "status"), [("Engineer", 0), (None, 1)])
 def test_a_failed_gate_sets_the_exit_status(tables, tmp_path, title, status):
     data_dir = tables(posting_feed=feed([posting("a", title=title)]))

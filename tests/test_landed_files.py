@@ -1,6 +1,7 @@
 """The jobs over landed files, compared with a character-by-character reader that loads one file at a time."""
 
 import json
+import random
 import re
 from collections import defaultdict
 from datetime import date
@@ -14,7 +15,7 @@ from jobmart.schemas import POSTING_FIELDS
 from jobmart.sources.csv_files import records_by_position, split_csv_files
 from jobmart.sources.inputs import read_landed_files
 from jobmart.sources.store import open_store
-from tests.support import assert_same_rows, csv_text, dicts, landed, posting, read_rows, stored, tuples
+from tests.support import assert_same_rows, csv_text, dicts, landed, posting, read_rows, stored, tuples, write_tables
 
 RULES = DEFAULT_RULES
 
@@ -266,6 +267,34 @@ def test_json_lines(spark, any_dir):
     assert_same_rows(dicts(landing.read_landing_json(spark, any_dir)), expected)
 
 
+@pytest.fixture(scope="module")
+def mangled_dir(tmp_path_factory):
+    """Sound files with a few characters inserted or cut at random. The damage is made up for the tests."""
+    rng = random.Random(3)
+
+    def mangled(text, noise):
+        for _ in range(rng.randrange(4)):
+            at = rng.choice([0, len(text), *rng.sample(range(len(text)), 6)])
+            text = text[:at] + rng.choice(noise) + text[at + rng.randrange(3) :]
+        return text
+
+    rows = [posting("a", city="x,y", state=""), posting("b", title="NA", job_description='two\r\n"lines"')]
+    plain = csv_text([posting("a"), posting("ab", job_description=None)]).replace('"', "")
+    csv_noise = ["", ",", '"', '""', "\n", "\r", "\r\n", " ", "\ufeff", "\\", "😀"]
+    json_noise = ["", ",", '"', "\n", "\r", " ", "\\", "{", "}", "[", "]", "},{", "null", "/*", "\ufeff"]
+    as_csv = landed(*(mangled(rng.choice([plain, csv_text(rows)]), csv_noise) for _ in range(3000)))
+    as_json = landed(*(mangled(json.dumps(rng.choice(rows)), json_noise) for _ in range(3000)), suffix=".jsonl")
+    return write_tables(tmp_path_factory.mktemp("mangled"), landing_files=as_csv + as_json)
+
+
+@pytest.mark.parametrize(
+    "check",
+    [test_reading_by_position, test_validation, test_expectations, test_header_drift, test_loading, test_json_lines],
+)
+def test_randomly_damaged_files(spark, mangled_dir, check):
+    check(spark, mangled_dir)
+
+
 def test_corrupt_json_lines_keep_their_text(spark, tables, tmp_path):
     # The broken line is made up for the test.
     data_dir = tables(landing_files=landed('{"job_id": "a"}\n\n{"job_id": \n', suffix=".jsonl"))

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from jobmart.schemas import POSTING_FIELDS
@@ -42,6 +43,7 @@ def test_changes_apply_in_order_and_old_versions_stay_readable(spark, rows, tabl
 
     newest = tables_at()
     assert tuples(newest["t"]) == tuples(spark.sql(newest.as_sql("t"))) == [("a", 4), ("b", 2), ("d", 4)]
+    assert tuples(newest.read("t", lambda part: part.where("key != 'b'"))) == [("a", 4), ("d", 4)]
     assert (newest.version, newest.notes) == (3, {"step": "first"})
     assert tuples(tables_at(version=1)["t"]) == [("a", 1), ("b", 2), ("c", 2)]
     assert tuples(newest.commit({"t": Append(rows(e=5))})["t"]) == [("a", 4), ("b", 2), ("d", 4), ("e", 5)]
@@ -110,6 +112,20 @@ def test_parallel_connections_write_and_read_every_value_once(spark):
     assert tuples(database.read_query(spark, "SELECT COUNT(*) AS n FROM analytics.sample")) == [(24,)]
 
 
+def test_rows_inserted_twice_by_a_repeated_task_are_written_anew(spark, rows, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice(writer, url, table, mode, properties):
+        monkeypatch.undo()
+        for each_mode in (mode, "append"):
+            write(writer, url, table, each_mode, properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    database = Database.embedded(spark, "repeated")
+    database.replace_table("sample", rows(a=1, b=2))
+    assert tuples(database.read_table(spark, "sample")) == [("a", 1), ("b", 2)]
+
+
 def test_jobs_work_inside_the_folder_that_the_session_names(spark, settings, tmp_path):
     shared_folder(spark)
     settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", CHECKPOINT_SETTING: str(tmp_path)})

@@ -65,6 +65,19 @@ def test_a_job_counts_once_a_week_however_often_and_late_it_is_sent(deliver):
     assert [(week.day, *figures) for week, *figures in tuples(demand)] == [(1, "SQL", 1, 1), (8, "SQL", 3, 1)]
 
 
+def test_a_table_of_many_files_is_streamed_in_place_and_followed(spark, tmp_path):
+    folder, output = tmp_path / "posting_feed.parquet", tmp_path / "output"
+    folder.mkdir()
+    rows = feed([on_day(day) for day in (3, 0, 2, 1)])
+    for arrived, seen in ((rows[:3], 3), (rows[3:], 4)):
+        for row in arrived:
+            pq.write_table(arrow_table("posting_feed", [row]), folder / f"{row['row_id']}.parquet")
+        latest = streams.stream_latest_postings(spark, str(tmp_path), str(output))
+        assert tuples(latest, "row_id", "sightings") == [(1, seen)]
+        assert open_store(spark, str(output)).version == seen
+    assert not (output / "queue").exists()
+
+
 def test_a_folder_of_csv_files_becomes_marts_and_later_files_update_them(spark, tmp_path):
     inbox, output_dir = tmp_path / "inbox", str(tmp_path / "output")
     inbox.mkdir()

@@ -1,5 +1,6 @@
 """Skill matching, title standardization and skill discovery on texts that can be checked by eye."""
 
+import random
 import re
 
 import pytest
@@ -75,6 +76,27 @@ def test_the_three_dictionary_matchers_differ_only_around_punctuation(spark, tab
     assert tuples(extraction.match_skills_by_language_rules(spark, data_dir)) == [("a", "C++", 1)]
 
 
+def test_alias_matches_equal_a_search_for_each_term_in_random_text(spark, tables):
+    rng = random.Random(5)
+
+    def scribble(longest):
+        return "".join(rng.choices("aabB  é𝒜1_+.\n", k=rng.randint(1, longest)))
+
+    def occurs(term, text):
+        uncut = r"(?:(?<!\w)|(?!\w))"
+        return re.search(f"{uncut}{re.escape(term.strip(' ').lower())}{uncut}", text.lower())
+
+    entries = {term for term in (scribble(5) for _ in range(300)) if term.strip(" ")}
+    texts = {f"j{number}": scribble(40) for number in range(500)}
+    data_dir = tables(
+        raw_jobs=[stored(job_id, job_description=text) for job_id, text in texts.items()],
+        skill_terms=terms(*zip(entries, entries)),
+    )
+    expected = sorted((job_id, term, 1) for term in entries for job_id, text in texts.items() if occurs(term, text))
+    assert len(expected) > 1000
+    assert tuples(extraction.match_skill_aliases(spark, data_dir)) == expected
+
+
 def test_matchers_read_to_the_end_of_very_long_texts(spark, tables):
     text = "x" * 100_000 + " " + "a.b-c " * 30_000 + "Machine Learning in SQL"
     data_dir = tables(
