@@ -1,7 +1,8 @@
 """The figures behind the dashboard and the reporting workbook, computed from the marts.
 
 Reports aggregate the fact by location key before they join the places, so a city that holds most
-of the jobs reaches the join as a few counted rows.
+of the jobs reaches the join as a few counted rows. Joins on `job_key` need no such care: the stored
+pairs are keyed, so a job has at most one bridge row for each name in the vocabulary.
 """
 
 from collections.abc import Sequence

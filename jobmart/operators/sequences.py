@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart.operators.skew import hot_keys, join_nulls_equal
-from jobmart.workspace import materialize, shuffle_partitions
+from jobmart.workspace import materialize
 
 SLICE = "_slice"
 
@@ -68,7 +68,8 @@ def with_neighbours(sliced: DataFrame, keys: Sequence[str], order: Sequence[str]
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in `order`, by sorting ranges in parallel and adding their offsets."""
     sliced = _pin_slices(rows.repartitionByRange(*order))
-    sizes = dict(sliced.groupBy(SLICE).count().take(shuffle_partitions(rows.sparkSession)))
+    # This collects one row for each shuffle partition.
+    sizes = dict(sliced.groupBy(SLICE).count().collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
     offset = F.lit(list(offsets)).cast("array<bigint>")[F.col(SLICE)]
     position = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))

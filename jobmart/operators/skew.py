@@ -83,7 +83,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """A shuffle join that spreads each hot key of `rows` over several tasks.
 
     Only the hot keys' table rows are copied. The salt is a hash of the row, so a retried task
-    sends every row where its first attempt did.
+    sends every row where its first attempt did. Rows that are wholly equal stay together, so count
+    them first where there can be many.
     """
     hot = hot_keys(rows, keys)
     if not hot:

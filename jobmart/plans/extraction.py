@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobmart.functions.text import english_tokens
 from jobmart.operators import matching, vocabulary
 from jobmart.operators.matching import PAIR
-from jobmart.plans.inputs import jobs_and_pairs, posting_feed, raw_tables
+from jobmart.plans.inputs import jobs_and_pairs, posting_feed, raw_tables, stored_jobs
 from jobmart.schemas import RAW_TABLES
 from jobmart.sources.inputs import read_table
 from jobmart.sources.store import open_store
@@ -18,7 +18,7 @@ from jobmart.workspace import output_folder, spread
 
 def pending_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored descriptions that await skill extraction, a null one read as empty text."""
-    pending = pending_jobs(read_table(spark, data_dir, "raw_jobs"))
+    pending = pending_jobs(stored_jobs(spark, data_dir))
     return pending.select("job_id", "job_description").fillna("")
 
 
@@ -42,7 +42,7 @@ def match_default_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_skill_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the stored descriptions against the dictionary's terms literally, giving canonical skills."""
-    return matching.match_aliases(spread(read_table(spark, data_dir, "raw_jobs")), _terms(spark, data_dir))
+    return matching.match_aliases(spread(stored_jobs(spark, data_dir)), _terms(spark, data_dir))
 
 
 def match_skill_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def match_skills_by_language_rules(spark: SparkSession, data_dir: str) -> DataFr
     "Python's" and "Spark-based" are mentions; 'R&D' is no mention of R, nor is a skill inside a web
     address, and no phrase reaches across punctuation.
     """
-    raw_jobs = spread(read_table(spark, data_dir, "raw_jobs"))
+    raw_jobs = spread(stored_jobs(spark, data_dir))
     return matching.match_phrases(raw_jobs, _terms(spark, data_dir), tokenize=english_tokens)
 
 

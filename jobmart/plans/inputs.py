@@ -1,26 +1,48 @@
-"""The inputs that most jobs start from."""
+"""The inputs that most jobs start from.
+
+A data folder holds each input table as `<name>.parquet`. Once a run has used it as its output
+folder, the raw tables that the run keeps in `raw/` take the place of the two of the same name.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.operators.staging import stage_jobs
+from jobmart.schemas import POSTING_FIELDS, RAW_TABLES
 from jobmart.sources.csv_files import split_csv_files
-from jobmart.sources.inputs import read_table
+from jobmart.sources.inputs import read_table, table_sql
+from jobmart.sources.store import open_store
 from jobmart.workspace import spread
 
 
+def stored_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored postings as they were loaded."""
+    return _raw_table(spark, data_dir, "raw_jobs").selectExpr(*POSTING_FIELDS, "is_parsed", "ingested_at")
+
+
+def stored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored job-skill pairs."""
+    return _raw_table(spark, data_dir, "job_skills")
+
+
 def raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The stored postings and the stored job-skill pairs."""
-    return read_table(spark, data_dir, "raw_jobs"), read_table(spark, data_dir, "job_skills")
+    return stored_jobs(spark, data_dir), stored_pairs(spark, data_dir)
+
+
+def raw_queries(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """For each of the `raw_tables`, a query that reads it and is fit to define a view."""
+    kept = open_store(spark, f"{data_dir}/raw")
+    return {name: kept.as_sql(name) if name in kept else table_sql(spark, data_dir, name) for name in RAW_TABLES}
 
 
 def staged_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored postings, cleaned and typed."""
-    return stage_jobs(read_table(spark, data_dir, "raw_jobs"))
+    return stage_jobs(stored_jobs(spark, data_dir))
 
 
 def jobs_and_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The staged postings and the stored job-skill pairs."""
-    return staged_jobs(spark, data_dir), read_table(spark, data_dir, "job_skills")
+    return staged_jobs(spark, data_dir), stored_pairs(spark, data_dir)
 
 
 def posting_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +53,8 @@ def posting_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed CSV files, each cut into its header and records."""
     return split_csv_files(spread(read_table(spark, data_dir, "landing_files")))
+
+
+def _raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    kept = open_store(spark, f"{data_dir}/raw")
+    return kept[name] if name in kept else read_table(spark, data_dir, name)

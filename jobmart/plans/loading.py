@@ -8,9 +8,8 @@ from jobmart.operators.gate import with_file_report
 from jobmart.operators.history import posting_versions
 from jobmart.operators.matching import with_pair_count
 from jobmart.operators.skew import lookup
-from jobmart.plans.inputs import posting_feed, raw_tables, split_files
+from jobmart.plans.inputs import posting_feed, raw_tables, split_files, stored_jobs
 from jobmart.rules import DEFAULT_RULES, QualityRules
-from jobmart.sources.inputs import read_table
 from jobmart.sources.store import Snapshot, open_store
 from jobmart.workflows.elt import EltRun, Stage
 from jobmart.workflows.loading import load_feed, load_files
@@ -99,7 +98,7 @@ def batch_load_counts(spark: SparkSession, data_dir: str, rules: QualityRules =
     feed = posting_feed(spark, data_dir)
     verdicts = merging.batch_verdicts(feed, rules)
     accepted = merging.accepted_feed_rows(spread(feed), verdicts)
-    return merging.load_counts(read_table(spark, data_dir, "raw_jobs"), accepted, verdicts.rows)
+    return merging.load_counts(stored_jobs(spark, data_dir), accepted, verdicts.rows)
 
 
 def posting_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,5 +107,5 @@ def posting_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw_store(spark: SparkSession, data_dir: str, output_dir: str | None, delivery_key: str) -> Snapshot:
-    stored = merging.never_delivered(read_table(spark, data_dir, "raw_jobs"), delivery_key)
+    stored = merging.never_delivered(stored_jobs(spark, data_dir), delivery_key)
     return open_store(spark, output_folder(spark, output_dir, "raw"), {"raw_jobs": stored})

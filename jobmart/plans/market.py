@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.operators import duplicates, market
-from jobmart.plans.inputs import jobs_and_pairs, posting_feed, staged_jobs
+from jobmart.plans.inputs import jobs_and_pairs, posting_feed, staged_jobs, stored_jobs
 from jobmart.rules import DEFAULT_RULES, QualityRules
 from jobmart.sources.inputs import read_table
 
@@ -41,4 +41,4 @@ def repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unite the spellings of each employer and pick a standard name."""
-    return duplicates.company_name_groups(read_table(spark, data_dir, "raw_jobs"))
+    return duplicates.company_name_groups(stored_jobs(spark, data_dir))

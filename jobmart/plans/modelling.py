@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobmart.operators import marts, salaries, staging, vocabulary
 from jobmart.operators.quantiles import approximate_quantiles
-from jobmart.plans.inputs import jobs_and_pairs, staged_jobs
+from jobmart.plans.inputs import jobs_and_pairs, staged_jobs, stored_jobs, stored_pairs
 from jobmart.schemas import SALARY_BOUNDS
 from jobmart.sources.inputs import read_table
 from jobmart.workspace import materialize
@@ -16,17 +16,17 @@ _SOURCES = ("min_source", "max_source")
 
 def stg_jobs(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Clean and type the stored postings. With `strict`, an unreadable salary or date is an error."""
-    return staging.stage_jobs(read_table(spark, data_dir, "raw_jobs"), strict)
+    return staging.stage_jobs(stored_jobs(spark, data_dir), strict)
 
 
 def stg_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored job-skill pairs with their names trimmed."""
-    return staging.stage_skills(read_table(spark, data_dir, "job_skills"))
+    return staging.stage_skills(stored_pairs(spark, data_dir))
 
 
 def staging_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored salaries and dates that would abort a strict build."""
-    return staging.cast_failures(read_table(spark, data_dir, "raw_jobs"))
+    return staging.cast_failures(stored_jobs(spark, data_dir))
 
 
 def dim_companies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,7 @@ from jobmart.learning.salary import predict_salaries, skill_pay_factors
 from jobmart.learning.suggestions import suggest_skills
 from jobmart.learning.work_type import predict_work_types
 from jobmart.operators.staging import stage_jobs
-from jobmart.plans.inputs import jobs_and_pairs
-from jobmart.sources.inputs import read_table
+from jobmart.plans.inputs import jobs_and_pairs, stored_jobs
 from jobmart.sources.store import Append, open_store
 from jobmart.workspace import output_folder, spread
 
@@ -26,7 +25,7 @@ def learned_salary_imputation(spark: SparkSession, data_dir: str, output_dir: st
 
 def learned_work_type(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Infer Remote, Hybrid or Onsite for every posting from its text."""
-    jobs = stage_jobs(spread(read_table(spark, data_dir, "raw_jobs")))
+    jobs = stage_jobs(spread(stored_jobs(spark, data_dir)))
     return _report(spark, predict_work_types(jobs), output_dir)
 
 

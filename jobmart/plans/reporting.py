@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobmart.operators import dashboard
 from jobmart.operators.dashboard import Selection
 from jobmart.operators.marts import Models, build_models, job_models
-from jobmart.plans.inputs import raw_tables
-from jobmart.sources.inputs import read_table
+from jobmart.plans.inputs import raw_tables, stored_jobs
 from jobmart.sources.store import open_store
 from jobmart.workflows.publishing import Namespaces, prepare_marts, register_salary_distribution, stored_marts
 from jobmart.workspace import output_folder
@@ -116,4 +115,4 @@ def _all_marts(spark: SparkSession, data_dir: str, marts_dir: str | None) -> Mod
 def _job_marts(spark: SparkSession, data_dir: str, marts_dir: str | None, salaries: bool = True) -> Models:
     if marts_dir:
         return stored_marts(open_store(spark, marts_dir))
-    return job_models(read_table(spark, data_dir, "raw_jobs"), salaries=salaries)
+    return job_models(stored_jobs(spark, data_dir), salaries=salaries)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.operators.matching import with_pair_count
-from jobmart.plans.inputs import raw_tables
+from jobmart.plans.inputs import raw_tables, stored_jobs
 from jobmart.rules import DEFAULT_RULES, QualityRules
 from jobmart.schemas import RAW_TABLES
 from jobmart.sources.inputs import empty_table, read_table, watch_landed_files
@@ -59,7 +59,7 @@ def stream_latest_postings(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_live_openings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the openings by country and work type current while postings move between groups."""
-    define = partial(tracking.live_openings, raw_jobs=read_table(spark, data_dir, "raw_jobs"))
+    define = partial(tracking.live_openings, raw_jobs=stored_jobs(spark, data_dir))
     return _replay_feed(spark, data_dir, output_dir, define)["openings"]
 
 

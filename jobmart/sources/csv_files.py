@@ -63,7 +63,8 @@ def records_by_position(split: DataFrame, *keep: str) -> DataFrame:
     Placeholders stay text. `keep` names file columns to repeat on each record.
     """
     fields = (f"fields[{at}] AS {name}" for at, name in enumerate(POSTING_FIELDS))
-    return _explode_records(split, problem_by_position(), *keep).selectExpr("file_id", "record_no", *fields, *keep)
+    records = _explode_records(split, F.col("records"), problem_by_position(), *keep)
+    return records.selectExpr("file_id", "record_no", *fields, *keep)
 
 
 def columns_by_name(split: DataFrame) -> DataFrame:
@@ -83,13 +84,15 @@ def columns_by_name(split: DataFrame) -> DataFrame:
 
 def records_by_name(split: DataFrame) -> DataFrame:
     """The `columns_by_name` of the readable files as records. A field that the header lacks is null."""
-    records = _explode_records(columns_by_name(split), problem_by_name(), *POSTING_FIELDS)
-    return records.selectExpr("file_id", "record_no", *(f"get({name}, index) AS {name}" for name in POSTING_FIELDS))
+    # Zipping in `records` gives a row for each of them even if the header has no posting field.
+    zipped = F.arrays_zip("records", *POSTING_FIELDS)
+    records = _explode_records(columns_by_name(split), zipped, problem_by_name())
+    return records.select("file_id", "record_no", *(f"fields.{name}" for name in POSTING_FIELDS))
 
 
-def _explode_records(split: DataFrame, problem: Column, *keep: str) -> DataFrame:
+def _explode_records(split: DataFrame, records: Column, problem: Column, *keep: str) -> DataFrame:
     # A filter on `problem` would be pushed below the split and repeat it; an empty explode is not.
-    readable = F.posexplode(F.when(problem.isNull(), F.col("records"))).alias("index", "fields")
+    readable = F.posexplode(F.when(problem.isNull(), records)).alias("index", "fields")
     return split.select("file_id", *keep, readable).withColumn("record_no", F.col("index").cast("bigint") + 1)
 
 

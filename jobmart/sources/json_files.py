@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.schemas import POSTING_FIELDS, POSTING_SCHEMA
+from jobmart.schemas import POSTING_SCHEMA
 
 # Spark's JSON functions forgive single quotes, raw control characters and some broken escapes.
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'

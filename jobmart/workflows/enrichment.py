@@ -25,7 +25,7 @@ def add_new_pairs(tables: Snapshot, found: SizedTable) -> Append:
     stored = tables["job_skills"]
     if found.is_small:
         stored = stored.join(F.broadcast(found.rows), PAIR, "left_semi")
-    return Append(found.rows.join(stored, PAIR, "left_anti"))
+    return Append(found.rows.join(stored.distinct(), PAIR, "left_anti"))
 
 
 def flag_pending(tables: Snapshot) -> Change:

@@ -295,6 +295,12 @@ def test_randomly_damaged_files(spark, mangled_dir, check):
     check(spark, mangled_dir)
 
 
+def test_one_large_file(spark, tables):
+    data_dir = tables(landing_files=landed(csv_text([posting(f"j{number}") for number in range(40_000)])))
+    for check in (test_reading_by_name, test_validation, test_loading):
+        check(spark, data_dir)
+
+
 def test_corrupt_json_lines_keep_their_text(spark, tables, tmp_path):
     # The broken line is made up for the test.
     data_dir = tables(landing_files=landed('{"job_id": "a"}\n\n{"job_id": \n', suffix=".jsonl"))

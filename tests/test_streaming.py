@@ -101,8 +101,9 @@ def test_a_folder_of_csv_files_becomes_marts_and_later_files_update_them(spark,
     assert run() == run() == [("day_1.csv", ""), ("day_2.csv", ""), refused]
     jobs = open_store(spark, f"{output_dir}/raw")["raw_jobs"]
     assert tuples(jobs, "job_id", "is_parsed", "ingested_at") == [("a", True, JUNE.replace(day=2)), ("b", True, JUNE)]
-    demand = reporting.skill_demand(spark, "", f"{output_dir}/analytics")
-    assert tuples(demand, "skill_name", "job_count", "avg_salary") == [("Git", 1, 150), ("SQL", 2, 200)]
+    for marts_dir in (f"{output_dir}/analytics", None):
+        demand = reporting.skill_demand(spark, output_dir, marts_dir)
+        assert tuples(demand, "skill_name", "job_count", "avg_salary") == [("Git", 1, 150), ("SQL", 2, 200)]
     assert open_store(spark, f"{output_dir}/analytics").version == 2
 
 

@@ -12,12 +12,12 @@ from jobmart.operators.assertions import run_assertions
 from jobmart.operators.gate import batch_reports
 from jobmart.operators.marts import MARTS, build_models
 from jobmart.operators.matching import match_aliases
-from jobmart.plans import loading, publishing, quality, reporting
+from jobmart.plans import loading, modelling, publishing, quality, reporting
 from jobmart.sources.store import Snapshot, open_store
 from jobmart.workflows.elt import EltRun, Stage
 from jobmart.workflows.enrichment import enrich_pending
 from jobmart.workflows.publishing import Namespaces, prepare_marts, publication_summary, publish_if_valid
-from tests.support import JUNE, feed, frame, pairs, posting, read_rows, stored, tuples
+from tests.support import JUNE, feed, frame, pairs, posting, read_rows, stored, tuples, write_tables
 
 RAW_JOBS = [
     stored("first", is_parsed=False, job_description="Excel"),
@@ -110,6 +110,15 @@ def test_without_an_accepted_batch_no_flag_changes_and_failed_marts_stay(spark,
     assert (notes["passed"], notes["failed_assertions"]) == (False, ["relationships(bridge_job_skills.job_key)"])
 
 
+def test_a_run_inside_its_data_folder_feeds_the_next_run_and_other_jobs(spark, tmp_path):
+    for delivered in (BATCHES[:2], BATCHES):
+        folder = write_tables(tmp_path, posting_feed=feed(*delivered), raw_jobs=RAW_JOBS, job_skills=JOB_SKILLS)
+        loading.elt_run(spark, folder, folder)
+    assert tuples(modelling.stg_skills(spark, folder)) == FINAL_PAIRS
+    sizes = dict(tuples(publishing.build_marts(spark, folder), "model", "row_count"))
+    assert sizes["stg_jobs"] == sizes["fct_jobs"] == len(FINAL_JOBS)
+
+
 def test_replaying_the_feed_gives_the_same_table_and_log(spark, tables, tmp_path):
     data_dir = tables(posting_feed=feed(*BATCHES, [posting("long", currency="X" * 11)]), raw_jobs=RAW_JOBS)
     first, second = (tuples(loading.upsert_postings(spark, data_dir, str(tmp_path))) for _ in range(2))
