@@ -1,33 +1,45 @@
 """Surrogate keys and fingerprints.
 
-Keys are hashes of the natural value, so every mart can derive them without looking anything up.
+A key is a function of the natural value, so every mart can derive it without looking anything up.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from jobmart.schemas import PLACE_FIELDS
 
 
-def job_key() -> Column:
-    """The key of the row's `job_id`."""
-    return F.md5("job_id").alias("job_key")
+@dataclass(frozen=True)
+class Keys:
+    """The four keys of the star schema, made from a row's natural values by `encode`."""
+
+    encode: Callable[[Column], Column]
 
+    def job(self) -> Column:
+        """The key of the row's `job_id`."""
+        return self.encode(F.col("job_id")).alias("job_key")
 
-def company_key() -> Column:
-    """The key of the row's `company_name`."""
-    return F.md5("company_name").alias("company_key")
+    def company(self) -> Column:
+        """The key of the row's `company_name`."""
+        return self.encode(F.col("company_name")).alias("company_key")
 
+    def skill(self) -> Column:
+        """The key of the row's `skill_name`."""
+        return self.encode(F.col("skill_name")).alias("skill_key")
 
-def skill_key() -> Column:
-    """The key of the row's `skill_name`."""
-    return F.md5("skill_name").alias("skill_key")
+    def location(self) -> Column:
+        """The key of the row's place. Places that read alike once joined by '-' share a key."""
+        parts = (F.coalesce(name, F.lit("")) for name in PLACE_FIELDS)
+        return self.encode(F.concat_ws("-", *parts)).alias("location_key")
 
 
-def location_key() -> Column:
-    """The key of the row's place. Places that read alike once joined by '-' share a key."""
-    parts = (F.coalesce(name, F.lit("")) for name in PLACE_FIELDS)
-    return F.md5(F.concat_ws("-", *parts)).alias("location_key")
+# Published marts have MD5 keys. Marts that only feed one report can join on the values themselves,
+# which take no hashing and compress far better in a shuffle.
+MD5_KEYS = Keys(F.md5)
+NATURAL_KEYS = Keys(lambda value: value)
 
 
 def fingerprint(text: Column) -> Column:

@@ -11,6 +11,7 @@ from jobmart.functions.keys import fingerprint
 from jobmart.functions.labels import record
 from jobmart.operators.graphs import connected_components, relabel
 from jobmart.operators.skew import lookup
+from jobmart.operators.skills import skills_of
 from jobmart.rules import UNKNOWN_LABELS
 from jobmart.schemas import PLACE_FIELDS
 from jobmart.workspace import materialize
@@ -49,6 +50,14 @@ def repost_groups(jobs: DataFrame, max_days_apart: int = 30, min_text_length: in
     )
 
 
+def vacancy_demand(groups: DataFrame, job_skills: DataFrame) -> DataFrame:
+    """For each skill, its jobs and the distinct vacancies among them, given the `repost_groups`."""
+    counts = skills_of(groups, job_skills, "group_id").groupBy("skill_name").agg(
+        F.count("*").alias("job_count"), F.count_distinct("group_id").alias("vacancy_count")
+    )
+    return counts.withColumn("repost_share", 1 - F.col("vacancy_count") / F.col("job_count"))
+
+
 def company_name_groups(raw_jobs: DataFrame, min_typo_length: int = 10) -> DataFrame:
     """Each spelling of an employer with its job_count, its group's standard_name and group_jobs.
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.functions.keys import company_key, job_key, location_key, skill_key
+from jobmart.functions.keys import MD5_KEYS, Keys
 from jobmart.operators.salaries import fill_salaries
 from jobmart.operators.staging import stage_jobs, stage_skills
 from jobmart.rules import OTHER_SKILL_CATEGORY, SKILL_CATEGORIES
@@ -17,40 +17,42 @@ MARTS = ("dim_companies", "dim_locations", "dim_skills", "fct_jobs", "bridge_job
 Models = Mapping[str, DataFrame]
 
 
-def dim_companies(jobs: DataFrame) -> DataFrame:
+def dim_companies(jobs: DataFrame, keys: Keys = MD5_KEYS) -> DataFrame:
     """Every employer of the staged jobs once, with its key."""
-    return jobs.select("company_name").distinct().select(company_key(), "company_name")
+    return jobs.select("company_name").distinct().select(keys.company(), "company_name")
 
 
-def dim_locations(jobs: DataFrame) -> DataFrame:
+def dim_locations(jobs: DataFrame, keys: Keys = MD5_KEYS) -> DataFrame:
     """Every place of the staged jobs once, with its key."""
-    return jobs.select(*PLACE_FIELDS).distinct().select(location_key(), *PLACE_FIELDS)
+    return jobs.select(*PLACE_FIELDS).distinct().select(keys.location(), *PLACE_FIELDS)
 
 
-def dim_skills(pairs: DataFrame, categories: Mapping[str, Sequence[str]] = SKILL_CATEGORIES) -> DataFrame:
+def dim_skills(
+    pairs: DataFrame, keys: Keys = MD5_KEYS, categories: Mapping[str, Sequence[str]] = SKILL_CATEGORIES
+) -> DataFrame:
     """Every non-empty skill of the staged pairs once, with its key and category."""
     name = F.col("skill_name")
     listed = (F.when(name.isin(*skills), category) for category, skills in categories.items())
     category = F.coalesce(*listed, F.lit(OTHER_SKILL_CATEGORY)).alias("skill_category")
-    return pairs.select(name).distinct().where(name != "").select(skill_key(), name, category)
+    return pairs.select(name).distinct().where(name != "").select(keys.skill(), name, category)
 
 
-def bridge_job_skills(pairs: DataFrame) -> DataFrame:
+def bridge_job_skills(pairs: DataFrame, keys: Keys = MD5_KEYS) -> DataFrame:
     """The keys of every staged pair. Repeats and orphans stay, for the assertions to find."""
-    return pairs.select(job_key(), skill_key())
+    return pairs.select(keys.job(), keys.skill())
 
 
-def fct_jobs(jobs: DataFrame, *extra: Column | str) -> DataFrame:
+def fct_jobs(jobs: DataFrame, *extra: Column | str, keys: Keys = MD5_KEYS) -> DataFrame:
     """One fact row for each staged job, with salary gaps filled from the medians of `jobs`.
 
     `extra` selects further columns of the filled jobs, such as load bookkeeping.
     """
     return fill_salaries(jobs.drop("job_description")).select(
-        job_key(),
+        keys.job(),
         "job_id",
         F.col("title").alias("job_title"),
-        company_key(),
-        location_key(),
+        keys.company(),
+        keys.location(),
         "posted_date",
         *SALARY_BOUNDS,
         "salary_midpoint",
@@ -60,34 +62,36 @@ def fct_jobs(jobs: DataFrame, *extra: Column | str) -> DataFrame:
     )
 
 
-def fact_without_salaries(jobs: DataFrame) -> DataFrame:
+def fact_without_salaries(jobs: DataFrame, keys: Keys = MD5_KEYS) -> DataFrame:
     """The fact's keys and grouping columns, for reports that only count and so need no medians."""
     title = F.col("title").alias("job_title")
-    return jobs.select(job_key(), "job_id", title, company_key(), location_key(), "work_type")
+    return jobs.select(keys.job(), "job_id", title, keys.company(), keys.location(), "work_type")
 
 
-def job_models(raw_jobs: DataFrame, strict: bool = False, salaries: bool = True) -> dict[str, DataFrame]:
-    """The four models that derive from the postings, by name. Without `salaries` no median is computed."""
-    jobs = stage_jobs(raw_jobs, strict)
+def job_models(jobs: DataFrame, keys: Keys = MD5_KEYS, salaries: bool = True) -> dict[str, DataFrame]:
+    """The four models of the staged postings, by name. Without `salaries` no median is computed."""
     return {
         "stg_jobs": jobs,
-        "dim_companies": dim_companies(jobs),
-        "dim_locations": dim_locations(jobs),
-        "fct_jobs": fct_jobs(jobs) if salaries else fact_without_salaries(jobs),
+        "dim_companies": dim_companies(jobs, keys),
+        "dim_locations": dim_locations(jobs, keys),
+        "fct_jobs": fct_jobs(jobs, keys=keys) if salaries else fact_without_salaries(jobs, keys),
     }
 
 
-def skill_models(job_skills: DataFrame) -> dict[str, DataFrame]:
-    """The three models that derive from the job-skill pairs, by name."""
-    pairs = stage_skills(job_skills)
-    return {"stg_skills": pairs, "dim_skills": dim_skills(pairs), "bridge_job_skills": bridge_job_skills(pairs)}
+def skill_models(pairs: DataFrame, keys: Keys = MD5_KEYS) -> dict[str, DataFrame]:
+    """The three models of the staged job-skill pairs, by name."""
+    return {
+        "stg_skills": pairs,
+        "dim_skills": dim_skills(pairs, keys),
+        "bridge_job_skills": bridge_job_skills(pairs, keys),
+    }
 
 
 def build_models(
     raw_jobs: DataFrame, job_skills: DataFrame, strict: bool = False, salaries: bool = True
 ) -> dict[str, DataFrame]:
-    """The two staging models and the five marts, by name."""
-    return job_models(raw_jobs, strict, salaries) | skill_models(job_skills)
+    """The two staging models and the five marts of the raw tables, by name."""
+    return job_models(stage_jobs(raw_jobs, strict), salaries=salaries) | skill_models(stage_skills(job_skills))
 
 
 def jobs_after_mark(fact: DataFrame, jobs: DataFrame) -> DataFrame:

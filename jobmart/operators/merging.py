@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart.functions.keys import fingerprint
-from jobmart.functions.labels import labels_where, one_row_each, record
+from jobmart.functions.labels import labels_where, text_array
 from jobmart.functions.text import keywords_in
 from jobmart.operators.gate import batch_reports
 from jobmart.operators.profiling import repeated_ids
@@ -24,14 +24,14 @@ BATCH_LOG = ("batch_id", "row_count", "accepted", "reasons")
 FILE_LOG = ("file_id", "file_name", "row_count", "accepted", "reasons")
 
 
-def constraint_violations(postings: DataFrame, key: str) -> DataFrame:
-    """(key, rule_name, violations, loadable) for each delivery and rule of the raw table, zeros included."""
+def constraint_counts(postings: DataFrame, key: str) -> DataFrame:
+    """A row for each delivery: its `violations` of each rule of the raw table, and whether it is `loadable`."""
     row_rules = _null_rules() | _length_rules()
     counts = postings.groupBy(key).agg(*(F.expr(f"count_if({broken}) AS {rule}") for rule, broken in row_rules.items()))
-    repeats = repeated_ids(postings, [key], "repeated_job_id")
     rules = [*row_rules, "repeated_job_id"]
-    results = (record(rule_name=rule, violations=F.col(rule)) for rule in rules)
-    return counts.join(repeats, key).select(key, one_row_each(results), (F.greatest(*rules) == 0).alias("loadable"))
+    violations = F.map_from_arrays(text_array(rules), F.array(*rules)).alias("violations")
+    loadable = (F.greatest(*rules) == 0).alias("loadable")
+    return counts.join(repeated_ids(postings, [key], "repeated_job_id"), key).select(key, violations, loadable)
 
 
 def judge_batches(feed: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
@@ -84,6 +84,12 @@ def accepted_file_rows(judged: DataFrame) -> DataFrame:
     return _as_raw_rows(records_by_position(judged.where("accepted"), "landed_at"), "file_id", "landed_at")
 
 
+def loadable_lines(lines: DataFrame, counts: SizedTable) -> DataFrame:
+    """The `json_lines` of the files whose `constraint_counts` allow it, in the shape of `accepted_file_rows`."""
+    loadable = counts.where("loadable").select("file_id")
+    return lookup(_as_raw_rows(lines, "file_id", "landed_at"), loadable, ["file_id"], "left_semi")
+
+
 def last_by_batch(rows: DataFrame) -> DataFrame:
     """Each job's row from the highest batch_id, even if that batch was fetched earlier."""
     return latest_per_key(rows, ["job_id"], ["batch_id"])

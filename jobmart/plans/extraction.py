@@ -9,9 +9,8 @@ from jobmart.functions.text import english_tokens
 from jobmart.operators import matching, vocabulary
 from jobmart.operators.matching import PAIR
 from jobmart.plans.inputs import jobs_and_pairs, posting_feed, raw_tables, stored_jobs
-from jobmart.schemas import RAW_TABLES
 from jobmart.sources.inputs import read_table
-from jobmart.sources.store import open_store
+from jobmart.sources.store import Snapshot, open_store
 from jobmart.workflows.enrichment import enrich_pending, pending_jobs, reparse_all
 from jobmart.workspace import output_folder, spread
 
@@ -27,14 +26,23 @@ def enrich_pending_jobs(spark: SparkSession, data_dir: str, output_dir: str | No
 
     Returns every stored pair, with whether this run added it and its job's flag afterwards.
     """
-    initial = dict(zip(RAW_TABLES, raw_tables(spark, data_dir)))
-    before = open_store(spark, output_folder(spark, output_dir, "raw"), initial)
+    before = _raw_store(spark, output_dir, *raw_tables(spark, data_dir))
     after = enrich_pending(before)
     pairs = matching.pair_differences(before["job_skills"], after["job_skills"])
     is_new = (F.col("outcome") == "added").alias("is_new")
     return pairs.join(after["raw_jobs"], "job_id", "left").select(*PAIR, is_new, "is_parsed")
 
 
+def refresh_pending_skills(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Enrich the pending postings from the dictionary, dropping the skills that they no longer name.
+
+    Returns the pairs that were added or removed.
+    """
+    before = _raw_store(spark, output_dir, *raw_tables(spark, data_dir))
+    after = enrich_pending(before, partial(matching.match_aliases, terms=_terms(spark, data_dir)), replace=True)
+    return matching.pair_differences(before["job_skills"], after["job_skills"]).where(F.col("outcome") != "kept")
+
+
 def match_default_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the default skills in every delivered description, as whole words."""
     return matching.match_keywords(spread(posting_feed(spark, data_dir)), ["row_id", "job_id"])
@@ -63,8 +71,7 @@ def match_skills_by_language_rules(spark: SparkSession, data_dir: str) -> DataFr
 def reparse_with_new_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace all stored pairs with what today's dictionary finds, and report the difference."""
     raw_jobs, job_skills = raw_tables(spark, data_dir)
-    initial = {"raw_jobs": spread(raw_jobs), "job_skills": job_skills}
-    before = open_store(spark, output_folder(spark, output_dir, "raw"), initial)
+    before = _raw_store(spark, output_dir, spread(raw_jobs), job_skills)
     after = reparse_all(before, partial(matching.match_aliases, terms=_terms(spark, data_dir)))
     return matching.pair_differences(before["job_skills"], after["job_skills"])
 
@@ -79,5 +86,9 @@ def standardize_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.standardize_titles(*jobs_and_pairs(spark, data_dir))
 
 
+def _raw_store(spark: SparkSession, output_dir: str | None, raw_jobs: DataFrame, job_skills: DataFrame) -> Snapshot:
+    return open_store(spark, output_folder(spark, output_dir, "raw"), {"raw_jobs": raw_jobs, "job_skills": job_skills})
+
+
 def _terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "skill_terms")

@@ -64,3 +64,7 @@ SELECT job_id, skill_name,
     CASE WHEN old.job_id IS NULL THEN 'added' WHEN new.job_id IS NULL THEN 'removed' ELSE 'kept' END AS outcome
 FROM (SELECT DISTINCT * FROM job_skills) old FULL JOIN ({ALIAS_MATCHES}) new USING (job_id, skill_name)
 """
+
+REFRESHED_PAIRS = f"""
+SELECT * FROM ({REPARSED_PAIRS}) WHERE outcome <> 'kept' AND job_id IN (SELECT job_id FROM raw_jobs WHERE NOT is_parsed)
+"""

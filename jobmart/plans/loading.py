@@ -10,9 +10,10 @@ from jobmart.operators.matching import with_pair_count
 from jobmart.operators.skew import lookup
 from jobmart.plans.inputs import posting_feed, raw_tables, split_files, stored_jobs
 from jobmart.rules import DEFAULT_RULES, QualityRules
+from jobmart.sources.inputs import read_table
 from jobmart.sources.store import Snapshot, open_store
 from jobmart.workflows.elt import EltRun, Stage
-from jobmart.workflows.loading import load_feed, load_files
+from jobmart.workflows.loading import load_feed, load_files, load_json_files
 from jobmart.workflows.publishing import Namespaces
 from jobmart.workflows.validation import quarantine
 from jobmart.workspace import output_folder, spread
@@ -62,6 +63,12 @@ def load_landing_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     return load_files(tables, split_files(spark, data_dir))["raw_jobs"]
 
 
+def load_landing_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load landed JSON-lines files into the raw table, setting corrupt lines aside."""
+    tables = _raw_store(spark, data_dir, output_dir, "file_id")
+    return load_json_files(tables, spread(read_table(spark, data_dir, "landing_files")))["raw_jobs"]
+
+
 def upsert_postings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: QualityRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -89,8 +96,8 @@ def landing_file_verdicts(spark: SparkSession, data_dir: str, rules: QualityRule
 
 def load_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each batch's violations of the raw table's key, not-null and length constraints."""
-    violations = merging.constraint_violations(posting_feed(spark, data_dir), "batch_id")
-    return violations.withColumnRenamed("loadable", "batch_loadable")
+    counts = merging.constraint_counts(posting_feed(spark, data_dir), "batch_id")
+    return counts.selectExpr("batch_id", "explode(violations) AS (rule_name, violations)", "loadable AS batch_loadable")
 
 
 def batch_load_counts(spark: SparkSession, data_dir: str, rules: QualityRules = DEFAULT_RULES) -> DataFrame:

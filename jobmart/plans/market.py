@@ -39,6 +39,12 @@ def repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.repost_groups(staged_jobs(spark, data_dir))
 
 
+def skill_demand_by_vacancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand for each skill with every group of reposts counted once, beside the plain count."""
+    jobs, pairs = jobs_and_pairs(spark, data_dir)
+    return duplicates.vacancy_demand(duplicates.repost_groups(jobs), pairs)
+
+
 def company_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unite the spellings of each employer and pick a standard name."""
     return duplicates.company_name_groups(stored_jobs(spark, data_dir))

@@ -48,6 +48,12 @@ reached(job_id, other) AS (
 SELECT job_id, min(other) AS group_id, count(*) AS group_size FROM reached GROUP BY job_id
 """
 
+DEMAND_BY_VACANCY = f"""
+SELECT skill_name, count(*) AS job_count, count(DISTINCT group_id) AS vacancy_count,
+    1 - vacancy_count / job_count AS repost_share
+FROM (WITH {MODELS} SELECT job_id, skill_name FROM demand) JOIN ({REPOST_GROUPS}) USING (job_id) GROUP BY skill_name
+"""
+
 COMPANY_NAME_GROUPS = r"""
 WITH RECURSIVE
 worded AS (

@@ -6,10 +6,12 @@ from the raw tables.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobmart.functions.keys import NATURAL_KEYS
 from jobmart.operators import dashboard
 from jobmart.operators.dashboard import Selection
-from jobmart.operators.marts import Models, build_models, job_models
-from jobmart.plans.inputs import raw_tables, stored_jobs
+from jobmart.operators.marts import Models, fct_jobs, job_models, skill_models
+from jobmart.operators.staging import stage_skills
+from jobmart.plans.inputs import raw_tables, staged_jobs, stored_pairs
 from jobmart.sources.store import open_store
 from jobmart.workflows.publishing import Namespaces, prepare_marts, register_salary_distribution, stored_marts
 from jobmart.workspace import output_folder
@@ -81,9 +83,8 @@ def salary_distribution(
 ) -> DataFrame:
     """Publish the salary distribution of each title and currency as the view `v_salary_distribution`."""
     tables = open_store(spark, output_folder(spark, marts_dir, "analytics"))
-    fact = _job_marts(spark, data_dir, marts_dir)["fct_jobs"]
     if not marts_dir:
-        tables = tables.commit({"fct_jobs": fact})
+        tables = tables.commit({"fct_jobs": fct_jobs(staged_jobs(spark, data_dir))})
     return spark.table(register_salary_distribution(tables, namespaces or Namespaces.for_folder(tables.root)))
 
 
@@ -109,10 +110,11 @@ def salary_by_title(spark: SparkSession, data_dir: str, marts_dir: str | None =
 def _all_marts(spark: SparkSession, data_dir: str, marts_dir: str | None) -> Models:
     if marts_dir:
         return stored_marts(open_store(spark, marts_dir))
-    return build_models(*raw_tables(spark, data_dir))
+    pairs = stage_skills(stored_pairs(spark, data_dir))
+    return job_models(staged_jobs(spark, data_dir), NATURAL_KEYS) | skill_models(pairs, NATURAL_KEYS)
 
 
 def _job_marts(spark: SparkSession, data_dir: str, marts_dir: str | None, salaries: bool = True) -> Models:
     if marts_dir:
         return stored_marts(open_store(spark, marts_dir))
-    return job_models(stored_jobs(spark, data_dir), salaries=salaries)
+    return job_models(staged_jobs(spark, data_dir), NATURAL_KEYS, salaries)

@@ -10,16 +10,16 @@ _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _OBJECT_WITH_SOUND_STRINGS = rf"""\A\s*+\{{(?:[^"']++|{_STRING})*+\z"""
 
 
-def json_lines(files: DataFrame) -> DataFrame:
+def json_lines(files: DataFrame, *keep: str) -> DataFrame:
     """One row for each non-blank line of the '.jsonl' files.
 
     Gives file_id, line_no, is_corrupt, the twelve posting fields, and `corrupt_text`: the line
-    itself where it is not exactly one JSON object.
+    itself where it is not exactly one JSON object. `keep` names file columns to repeat on each line.
     """
     line, is_corrupt = F.col("line"), F.col("is_corrupt")
     return (
         files.where(F.col("file_name").endswith(".jsonl"))
-        .select("file_id", F.posexplode(F.split("file_text", "\n")).alias("index", "line"))
+        .select("file_id", *keep, F.posexplode(F.split("file_text", "\n")).alias("index", "line"))
         .where(line.rlike(r"\S"))
         .withColumn("is_corrupt", ~_is_one_object(line))
         .withColumn("posting", F.from_json(F.when(~is_corrupt, line), POSTING_SCHEMA))
@@ -29,6 +29,7 @@ def json_lines(files: DataFrame) -> DataFrame:
             "is_corrupt",
             "posting.*",
             F.when(is_corrupt, line).alias("corrupt_text"),
+            *keep,
         )
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.operators.matching import PAIR, Matcher, match_keywords
-from jobmart.operators.skew import SizedTable
+from jobmart.operators.skew import SizedTable, lookup
 from jobmart.sources.store import Append, Change, Snapshot, Upsert
 
 log = logging.getLogger(__name__)
@@ -28,6 +28,13 @@ def add_new_pairs(tables: Snapshot, found: SizedTable) -> Append:
     return Append(found.rows.join(stored.distinct(), PAIR, "left_anti"))
 
 
+def replace_pairs(tables: Snapshot, found: SizedTable, jobs: DataFrame) -> Upsert:
+    """The change that makes the pairs in `found` the only stored ones of `jobs`."""
+    job_ids = SizedTable.of(jobs.select("job_id"))
+    stored = tables.read("job_skills", lambda pairs: lookup(pairs, job_ids, ["job_id"], "left_semi"))
+    return Upsert(found.rows, PAIR, removed=stored.distinct().join(found.rows, PAIR, "left_anti"))
+
+
 def flag_pending(tables: Snapshot) -> Change:
     """The change that marks every pending job of `raw_jobs` as parsed."""
     raw_jobs = tables["raw_jobs"]
@@ -36,11 +43,11 @@ def flag_pending(tables: Snapshot) -> Change:
     return raw_jobs.withColumn("is_parsed", F.when(F.col("is_parsed").isNotNull(), True))
 
 
-def enrich_pending(tables: Snapshot, matcher: Matcher = match_keywords) -> Snapshot:
+def enrich_pending(tables: Snapshot, matcher: Matcher = match_keywords, replace: bool = False) -> Snapshot:
     """Add the skills of all pending jobs to `job_skills` and flag those jobs, in one commit.
 
-    No stored pair is removed. The commit's notes hold `descriptions_processed` and `pairs_found`.
-    With no job pending there is no commit.
+    No stored pair is removed, unless `replace` says that those jobs keep only what is found now. The
+    commit's notes hold `descriptions_processed` and `pairs_found`. With no job pending there is none.
     """
     pending = pending_jobs(tables["raw_jobs"])
     processed = pending.count()
@@ -48,7 +55,8 @@ def enrich_pending(tables: Snapshot, matcher: Matcher = match_keywords) -> Snaps
         log.info("No description is waiting to be parsed.")
         return tables
     found = SizedTable.of(matcher(pending).select(*PAIR), pairs=F.count("*"))
-    changes = {"job_skills": add_new_pairs(tables, found), "raw_jobs": flag_pending(tables)}
+    pairs = replace_pairs(tables, found, pending) if replace else add_new_pairs(tables, found)
+    changes = {"job_skills": pairs, "raw_jobs": flag_pending(tables)}
     enriched = tables.commit(changes, descriptions_processed=processed, pairs_found=found.metrics["pairs"])
     log.info("Parsed %d description(s) and found %d job-skill pair(s).", processed, found.metrics["pairs"])
     return enriched

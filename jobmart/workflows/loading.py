@@ -7,7 +7,9 @@ half applied, and applying it again gives the same table.
 from pyspark.sql import DataFrame
 
 from jobmart.operators import merging
+from jobmart.operators.skew import SizedTable
 from jobmart.rules import DEFAULT_RULES, QualityRules
+from jobmart.sources.json_files import json_lines
 from jobmart.sources.store import Snapshot, Upsert
 from jobmart.workspace import materialize
 
@@ -30,3 +32,20 @@ def load_files(tables: Snapshot, split: DataFrame) -> Snapshot:
     newest = merging.last_by_file(merging.accepted_file_rows(judged))
     outcomes = judged.select(*merging.FILE_LOG)
     return tables.commit({"raw_jobs": Upsert(newest, ["job_id"]), "file_log": Upsert(outcomes, ["file_id"])})
+
+
+def load_json_files(tables: Snapshot, files: DataFrame) -> Snapshot:
+    """Merge landed JSON-lines files into `raw_jobs`, setting their `corrupt_lines` aside.
+
+    A file's other lines are loaded together or not at all. `json_file_log` has its violations.
+    """
+    lines = materialize(json_lines(files, "landed_at"))
+    sound = lines.where("NOT is_corrupt")
+    counts = SizedTable.of(merging.constraint_counts(sound, "file_id"))
+    line = ["file_id", "line_no"]
+    changes = {
+        "raw_jobs": Upsert(merging.last_by_file(merging.loadable_lines(sound, counts)), ["job_id"]),
+        "json_file_log": Upsert(counts.rows, ["file_id"]),
+        "corrupt_lines": Upsert(lines.where("is_corrupt").select(*line, "corrupt_text"), line),
+    }
+    return tables.commit(changes)

@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 from datetime import date
 from fractions import Fraction
+from types import SimpleNamespace
 
 import pytest
 
@@ -115,12 +116,15 @@ class CsvFile:
         return self.columns is not None and not self.failures()
 
     def loads(self):
-        return (
-            self.postings is not None
-            and len({row["job_id"] for row in self.postings} - {None}) == self.size
-            and all(row["title"] is not None for row in self.postings)
-            and all(len(row[name] or "") <= limit for row in self.postings for name, limit in FIELD_LIMITS.items())
-        )
+        return self.postings is not None and meets_constraints(self.postings)
+
+
+def meets_constraints(postings):
+    return (
+        len({row["job_id"] for row in postings} - {None}) == len(postings)
+        and all(row["title"] is not None for row in postings)
+        and all(len(row[name] or "") <= limit for row in postings for name, limit in FIELD_LIMITS.items())
+    )
 
 
 def real_day(text):
@@ -245,7 +249,7 @@ def test_gated_stream(spark, any_dir, tmp_path):
     assert all(row["reasons"] and row["file_text"] is not None for row in rejected)
 
 
-def test_json_lines(spark, any_dir):
+def json_rows(data_dir):
     def refuse(constant):
         raise ValueError(constant)
 
@@ -253,7 +257,7 @@ def test_json_lines(spark, any_dir):
         return value if value is None or isinstance(value, str) else json.dumps(value, separators=(",", ":"))
 
     expected = []
-    for file in (row for row in read_rows(any_dir, "landing_files") if row["file_name"].endswith(".jsonl")):
+    for file in (row for row in read_rows(data_dir, "landing_files") if row["file_name"].endswith(".jsonl")):
         for number, line in enumerate(file["file_text"].split("\n"), start=1):
             if not line.strip(" \t\r\f\v"):
                 continue
@@ -264,7 +268,21 @@ def test_json_lines(spark, any_dir):
             corrupt = not isinstance(parsed, dict)
             fields = {name: None if corrupt else as_text(parsed.get(name)) for name in POSTING_FIELDS}
             expected.append({"file_id": file["file_id"], "line_no": number, "is_corrupt": corrupt, **fields})
-    assert_same_rows(dicts(landing.read_landing_json(spark, any_dir)), expected)
+    return expected
+
+
+def test_json_lines(spark, any_dir):
+    assert_same_rows(dicts(landing.read_landing_json(spark, any_dir)), json_rows(any_dir))
+
+
+def test_loading_json_lines(spark, any_dir):
+    postings = defaultdict(list)
+    for row in (row for row in json_rows(any_dir) if not row["is_corrupt"]):
+        postings[row["file_id"]].append({name: row[name] for name in POSTING_FIELDS})
+    arrivals = sorted((row["landed_at"], row["file_id"]) for row in read_rows(any_dir, "landing_files"))
+    files = [SimpleNamespace(id=file_id, landed_at=at, postings=postings[file_id]) for at, file_id in arrivals]
+    expected = load_one_by_one(any_dir, [file for file in files if meets_constraints(file.postings)])
+    assert_same_rows(dicts(loading.load_landing_json(spark, any_dir)), expected)
 
 
 @pytest.fixture(scope="module")
