@@ -90,7 +90,7 @@ def _seed_pairs(profiles: DataFrame, partners: DataFrame, count: int) -> DataFra
 def _pairs_within_reach(profiles: DataFrame, partners: DataFrame, floors: DataFrame) -> DataFrame:
     """The pairs whose cosine may reach the title's floor, by both bounds."""
     probes = (
-        profiles.join(floors, "title", "left")
+        lookup(profiles, floors, ["title"])
         .withColumn("floor", F.greatest(F.col("floor") - SLACK, F.lit(0.0)))
         .withColumn("needed", F.col("floor") / F.col("left"))
         .where(F.col("needed") <= 1)

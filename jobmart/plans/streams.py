@@ -31,7 +31,8 @@ def ingest_csv_folder(
     """Validate, merge and enrich the new CSV files in a folder, then rebuild and test the marts.
 
     Here `data_dir` holds the CSV files themselves. The first run starts from empty tables, and each
-    later one takes only the files that have appeared since. Returns what became of every file so far.
+    later one takes only the files that have appeared since, so move a file in once it is complete.
+    Returns what became of every file so far.
     """
     folder = output_folder(spark, output_dir, "elt")
     files, nothing_stored = watch_landed_files(spark, data_dir), (empty_table(spark, name) for name in RAW_TABLES)

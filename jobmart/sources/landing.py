@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobmart.operators.skew import SizedTable, lookup
 from jobmart.schemas import POSTING_FIELDS, POSTING_SCHEMA
+from jobmart.sources.files import Folder
 
 # CSV with line breaks inside quotes cannot be split by readers, so a large batch gets many files.
 RECORDS_PER_FILE = 250_000
@@ -37,13 +38,22 @@ def batch_names(feed: DataFrame) -> DataFrame:
 def land_batches(feed: DataFrame, folder: str, file_format: str = "csv", names: SizedTable | None = None) -> None:
     """Write the posting fields of each batch to `<folder>/batch_id=<id>/batch_name=<name>`.
 
-    Landing a batch again replaces that batch's folder and leaves the others alone. `names` may hold
-    some of the feed's `batch_names`, to land only those batches.
+    Each batch's folder appears only once it is complete. Landing a batch again replaces that folder
+    alone, and the earlier one is kept under `<folder>/_replaced`, which readers skip. `names` may
+    hold some of the feed's `batch_names`, to land only those batches.
     """
+    attempt = uuid.uuid4().hex[:12]
+    draft = f"_drafts/{attempt}"
     named = lookup(feed.select("batch_id", *POSTING_FIELDS), names or batch_names(feed), ["batch_id"], "inner")
-    named.write.partitionBy("batch_id", "batch_name").options(
-        partitionOverwriteMode="dynamic", maxRecordsPerFile=RECORDS_PER_FILE, **_WRITE_OPTIONS[file_format]
-    ).save(folder, file_format, mode="overwrite")
+    writer = named.write.options(maxRecordsPerFile=RECORDS_PER_FILE, **_WRITE_OPTIONS[file_format])
+    writer.partitionBy("batch_id", "batch_name").save(f"{folder}/{draft}", file_format)
+
+    zone = Folder(feed.sparkSession, folder)
+    landed_before = set(zone.names())
+    for batch in Folder(feed.sparkSession, f"{folder}/{draft}").names():
+        if batch in landed_before:
+            zone.move(batch, f"_replaced/{attempt}/{batch}")
+        zone.move(f"{draft}/{batch}", batch)
 
 
 def read_batches(spark: SparkSession, folder: str, file_format: str = "csv") -> DataFrame:

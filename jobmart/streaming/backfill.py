@@ -16,7 +16,7 @@ StreamDefinition = Callable[[DataFrame], TableStream]
 # A backfill commits at least this many times, and after every few files for each core, so that a
 # stop loses only a part of its work.
 MIN_PORTIONS = 3
-FILES_PER_CORE = 4
+FILES_PER_CORE = 16
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, define: StreamDefinition, root: str) -> Snapshot:

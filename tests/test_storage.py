@@ -84,12 +84,16 @@ def test_landed_values_read_back_unchanged(spark, tmp_path, file_format):
 
 def test_landing_a_batch_again_replaces_only_its_folder(spark, tmp_path):
     at = {"fetched_at": datetime(2026, 6, 5, 1, 2, 3, 450_000)}
-    land_batches(frame(spark, "posting_feed", feed([posting("a", **at)], [posting("b", **at)])), str(tmp_path))
-    land_batches(frame(spark, "posting_feed", feed([posting("c", **at)])), str(tmp_path))
-    assert tuples(read_batches(spark, str(tmp_path)), "batch_id", "batch_name", "job_id") == [
-        (1, "raw_jobs_20260605_010203", "c"),
-        (2, "raw_jobs_20260605_010203", "b"),
-    ]
+
+    def land(*batches):
+        land_batches(frame(spark, "posting_feed", feed(*batches)), str(tmp_path))
+        return tuples(read_batches(spark, str(tmp_path)), "batch_id", "batch_name", "job_id")
+
+    land([posting("a", **at)], [posting("b", **at)])
+    untouched = (2, "raw_jobs_20260605_010203", "b")
+    assert land([posting("c", **at)]) == [(1, "raw_jobs_20260605_010203", "c"), untouched]
+    assert land([posting("d")]) == [(1, "raw_jobs_20260602_000000", "d"), untouched]
+    assert len(list(tmp_path.glob("_replaced/**/*.csv"))) == 2
     assert {path.read_text().split("\n")[0] for path in tmp_path.rglob("*.csv")} == {",".join(POSTING_FIELDS)}
 
 
