@@ -1,7 +1,9 @@
 """Small cases whose results were worked out by hand."""
 
+import random
+import re
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -127,6 +129,20 @@ def report_of(spark, postings, without=(), **rules):
     return report
 
 
+def test_random_salary_texts_read_like_python_decimals(spark):
+    def read(text):
+        if re.fullmatch(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", text) and abs(float(text)) < 1e11:
+            cents = Decimal(text if float(text) else 0).quantize(Decimal("0.01"), ROUND_HALF_UP)
+            return cents if abs(cents) < 10**10 else None
+        return None
+
+    rng = random.Random(9)
+    pieces = [*"0011459..eE+- \t\fd", "995", "99999", "0" * 40]
+    texts = {"".join(rng.choices(pieces, k=rng.randint(1, 7))) for _ in range(20_000)}
+    staged = stage_jobs(frame(spark, "raw_jobs", [stored(text, salary_min=text) for text in texts]))
+    assert dict(tuples(staged, "job_id", "salary_min")) == {text: read(text) for text in texts}
+
+
 def test_gate_messages_come_in_order(spark):
     report = report_of(
         spark,
