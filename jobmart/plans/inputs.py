@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from jobmart.operators.staging import stage_jobs
 from jobmart.schemas import POSTING_FIELDS, RAW_TABLES
 from jobmart.sources.csv_files import split_csv_files
-from jobmart.sources.inputs import read_table, table_sql
+from jobmart.sources.files import Folder
+from jobmart.sources.inputs import empty_table, read_table, table_sql
 from jobmart.sources.store import open_store
 from jobmart.workspace import spread
 
 
 def stored_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored postings as they were loaded."""
-    return _raw_table(spark, data_dir, "raw_jobs").selectExpr(*POSTING_FIELDS, "is_parsed", "ingested_at")
+    return _as_loaded(_raw_table(spark, data_dir, "raw_jobs"))
 
 
 def stored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +30,14 @@ def raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return stored_jobs(spark, data_dir), stored_pairs(spark, data_dir)
 
 
+def starting_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """What a run starts from: the `raw_tables`, or empty ones if the folder was given neither."""
+    if any(f"{name}.parquet" in Folder(spark, data_dir).names() for name in RAW_TABLES):
+        return raw_tables(spark, data_dir)
+    kept = open_store(spark, f"{data_dir}/raw", {name: empty_table(spark, name) for name in RAW_TABLES})
+    return _as_loaded(kept["raw_jobs"]), kept["job_skills"]
+
+
 def raw_queries(spark: SparkSession, data_dir: str) -> dict[str, str]:
     """For each of the `raw_tables`, a query that reads it and is fit to define a view."""
     kept = open_store(spark, f"{data_dir}/raw")
@@ -55,6 +64,11 @@ def split_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_csv_files(spread(read_table(spark, data_dir, "landing_files")))
 
 
+def _as_loaded(raw_jobs: DataFrame) -> DataFrame:
+    """The postings without the bookkeeping columns that a run adds."""
+    return raw_jobs.selectExpr(*POSTING_FIELDS, "is_parsed", "ingested_at")
+
+
 def _raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     kept = open_store(spark, f"{data_dir}/raw")
     return kept[name] if name in kept else read_table(spark, data_dir, name)

@@ -8,7 +8,7 @@ from jobmart.operators.gate import with_file_report
 from jobmart.operators.history import posting_versions
 from jobmart.operators.matching import with_pair_count
 from jobmart.operators.skew import lookup
-from jobmart.plans.inputs import posting_feed, raw_tables, split_files, stored_jobs
+from jobmart.plans.inputs import posting_feed, split_files, starting_tables, stored_jobs
 from jobmart.rules import DEFAULT_RULES, QualityRules
 from jobmart.sources.inputs import read_table
 from jobmart.sources.store import Snapshot, open_store
@@ -32,7 +32,8 @@ def elt_run(
     clock. Failed assertions are logged and saved as the run's verdict; the marts stay published.
     """
     folder = output_folder(spark, output_dir, "elt")
-    run = EltRun(posting_feed(spark, data_dir), *raw_tables(spark, data_dir), folder, rules, namespaces=namespaces)
+    feed = posting_feed(spark, data_dir)
+    run = EltRun(feed, *starting_tables(spark, data_dir), folder, rules, namespaces=namespaces)
     run.start()
     marts = run.analytics()
     names = F.array_join(F.sort_array(F.collect_set("skill_name")), "|").alias("skills")
@@ -50,7 +51,7 @@ def elt_resume_after_stop(
     """
     folder = output_folder(spark, output_dir, "elt")
     for stop_after in (Stage.MERGED, Stage.PAIRS_STORED, None, None):
-        run = EltRun(posting_feed(spark, data_dir), *raw_tables(spark, data_dir), folder, rules)
+        run = EltRun(posting_feed(spark, data_dir), *starting_tables(spark, data_dir), folder, rules)
         run.start(stop_after)
     raw = run.raw()
     jobs = raw["raw_jobs"].select("job_id", "is_parsed", "ingested_at", "times_loaded")

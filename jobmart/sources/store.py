@@ -12,6 +12,8 @@ tries to create the same manifest.
 """
 
 import json
+import math
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -125,6 +127,13 @@ class Snapshot:
         """The folders that hold a stored table, oldest first."""
         return [f"{self.root}/{name}/{part}" for part in self.layout[name]["parts"]]
 
+    def superseded_paths(self) -> list[str]:
+        """The folders that only earlier versions need, for whoever expires those."""
+        parts = (f"{name}/{part}" for name in self.layout for part in Folder(self.spark, f"{self.root}/{name}").names())
+        # A part with a higher number may belong to a commit that is under way.
+        written = (f"{self.root}/{part}" for part in parts if _written_for(part) <= self.version)
+        return sorted(set(written).difference(*map(self.paths, self.layout)))
+
     def commit(self, changes: Mapping[str, Change], **notes: Any) -> "Snapshot":
         """Apply changes to several tables as one step and return the new version."""
         return self.prepare(changes).publish(**notes)
@@ -194,5 +203,11 @@ def _manifests(spark: SparkSession, root: str) -> Folder:
     return Folder(spark, f"{root}/manifests")
 
 
+def _written_for(part: str) -> float:
+    """The version in a part's name; infinite for an entry that is no part."""
+    match = re.search(r"/v(\d+)-[0-9a-f]{12}\Z", part)
+    return int(match[1]) if match else math.inf
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"

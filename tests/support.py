@@ -117,7 +117,7 @@ def tuples(result, *columns):
 
 
 def physical_plan(result):
-    """The text of a DataFrame's formatted plan."""
+    """The text of a DataFrame's formatted plan. `explain` only prints it, which threads would mix up."""
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 

@@ -67,6 +67,14 @@ def test_readers_see_no_part_of_a_failed_or_unpublished_commit(rows, tables_at):
     assert tuples(tables_at()["t"]) == tuples(tables_at()["u"]) == [("a", 1)]
 
 
+def test_superseded_folders_exclude_current_and_pending_ones(rows, tables_at, tmp_path):
+    first = tables_at().commit({"t": rows(a=1), "u": rows(a=1)})
+    second = first.commit({"t": rows(a=2), "u": Append(rows(b=2))})
+    second.prepare({"t": rows(a=3)})
+    (tmp_path / "t" / "notes").mkdir()
+    assert tables_at().superseded_paths() == first.paths("t")
+
+
 def test_a_second_writer_is_refused(rows, tables_at):
     first, second = tables_at(), tables_at()
     first.commit({"t": rows(a=1)})

@@ -5,6 +5,7 @@ import os
 from datetime import timedelta
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from jobmart.sources.store import Snapshot, open_store
 from jobmart.workflows.elt import EltRun, Stage
 from jobmart.workflows.enrichment import enrich_pending
 from jobmart.workflows.publishing import Namespaces, prepare_marts, publication_summary, publish_if_valid
-from tests.support import JUNE, feed, frame, pairs, posting, read_rows, stored, tuples, write_tables
+from tests.support import JUNE, arrow_table, feed, frame, pairs, posting, read_rows, stored, tuples, write_tables
 
 RAW_JOBS = [
     stored("first", is_parsed=False, job_description="Excel"),
@@ -119,6 +120,11 @@ def test_a_run_inside_its_data_folder_feeds_the_next_run_and_other_jobs(spark, t
     assert sizes["stg_jobs"] == sizes["fct_jobs"] == len(FINAL_JOBS)
 
 
+def test_a_first_run_needs_only_the_feed(spark, tmp_path):
+    pq.write_table(arrow_table("posting_feed", feed(*BATCHES[:2])), tmp_path / "posting_feed.parquet")
+    assert tuples(loading.elt_run(spark, str(tmp_path)), "job_id", "skills") == [("first", "Python"), ("new", "SQL")]
+
+
 def test_replaying_the_feed_gives_the_same_table_and_log(spark, tables, tmp_path):
     data_dir = tables(posting_feed=feed(*BATCHES, [posting("long", currency="X" * 11)]), raw_jobs=RAW_JOBS)
     first, second = (tuples(loading.upsert_postings(spark, data_dir, str(tmp_path))) for _ in range(2))
