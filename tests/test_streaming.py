@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import random
 from datetime import UTC, timedelta
 from functools import partial
 
@@ -10,11 +11,27 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from jobmart.plans import reporting, streams
+from jobmart.sources import store
 from jobmart.sources.inputs import watch_table
 from jobmart.sources.store import Snapshot, open_store
 from jobmart.streaming import aggregates, ingest, tracking
 from jobmart.streaming.runner import STATE_SETTINGS
-from tests.support import JUNE, arrow_table, csv_text, feed, frame, landed, pairs, posting, stored, tuples
+from jobmart.workspace import run_together
+from tests.awkward_tables import awkward_tables
+from tests.support import (
+    JUNE,
+    arrow_table,
+    assert_matches_sql,
+    csv_text,
+    feed,
+    frame,
+    landed,
+    pairs,
+    posting,
+    stored,
+    tuples,
+)
+from tests.test_jobs_against_sql import STATEMENTS
 
 
 @pytest.fixture
@@ -78,6 +95,31 @@ def test_a_table_of_many_files_is_streamed_in_place_and_followed(spark, tmp_path
     assert not (output / "queue").exists()
 
 
+@pytest.fixture(scope="module")
+def shuffled_dir(tmp_path_factory):
+    """The awkward tables with their feed in four files, whose rows arrive in no order."""
+    folder, rows = tmp_path_factory.mktemp("shuffled"), awkward_tables()
+    fetched = rows.pop("posting_feed")
+    random.Random(2).shuffle(fetched)
+    for name in rows:
+        pq.write_table(arrow_table(name, rows[name]), folder / f"{name}.parquet")
+    for part in range(4):
+        pq.write_to_dataset(arrow_table("posting_feed", fetched[part::4]), folder / "posting_feed.parquet")
+    return str(folder)
+
+
+@pytest.mark.exhaustive
+def test_arrival_order_and_compaction_do_not_change_the_tables(spark, shuffled_dir, awkward_dir, monkeypatch):
+    def compare(job):
+        return assert_matches_sql(job(spark.newSession(), shuffled_dir), STATEMENTS[job], awkward_dir)
+
+    monkeypatch.setattr(store, "MAX_PARTS", 2)
+    monkeypatch.setattr(store, "MAX_APPENDED_PARTS", 2)
+    jobs = [job for job in STATEMENTS if job.__module__ == streams.__name__]
+    assert len(jobs) == 6
+    assert all(run_together(spark, [partial(compare, job) for job in jobs]))
+
+
 def test_a_folder_of_csv_files_becomes_marts_and_later_files_update_them(spark, tmp_path):
     inbox, output_dir = tmp_path / "inbox", str(tmp_path / "output")
     inbox.mkdir()
