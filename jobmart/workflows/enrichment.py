@@ -31,8 +31,8 @@ def add_new_pairs(tables: Snapshot, found: SizedTable) -> Append:
 def replace_pairs(tables: Snapshot, found: SizedTable, jobs: DataFrame) -> Upsert:
     """The change that makes the pairs in `found` the only stored ones of `jobs`."""
     job_ids = SizedTable.of(jobs.select("job_id"))
-    stored = tables.read("job_skills", lambda pairs: lookup(pairs, job_ids, ["job_id"], "left_semi"))
-    return Upsert(found.rows, PAIR, removed=stored.distinct().join(found.rows, PAIR, "left_anti"))
+    stored = tables.read("job_skills", lambda pairs: lookup(pairs.distinct(), job_ids, ["job_id"], "left_semi"))
+    return Upsert(found.rows, PAIR, removed=stored.join(found.rows, PAIR, "left_anti"))
 
 
 def flag_pending(tables: Snapshot) -> Change:
