@@ -1,9 +1,24 @@
 """Small operations on whichever file system Spark is configured to reach."""
 
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem, HadoopFileSystem, S3FileSystem
 from pyspark.sql import SparkSession
 
+# Arrow's name for each of Hadoop's S3 settings.
+_S3_OPTIONS = {
+    "fs.s3a.endpoint": "endpoint_override",
+    "fs.s3a.endpoint.region": "region",
+    "fs.s3a.access.key": "access_key",
+    "fs.s3a.secret.key": "secret_key",
+    "fs.s3a.session.token": "session_token",
+}
+
 
 class Folder:
     """A folder on the Hadoop file system that its path names: local, HDFS or an object store."""
@@ -11,17 +26,24 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._root = self._hadoop_path(path)
-        self._system = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
+        self._system = self._root.getFileSystem(self._settings)
 
     @property
     def path(self) -> str:
         """The absolute path with its scheme, which means the same to the catalog and to every executor."""
         return self._system.makeQualified(self._root).toString()
 
-    def create(self) -> str:
-        """Make sure that the folder exists, and return its full URI."""
+    def create(self) -> "Folder":
+        """Make sure that the folder exists."""
         self._system.mkdirs(self._root)
-        return self._system.makeQualified(self._root).toUri().toASCIIString()
+        return self
+
+    def for_tasks(self) -> "TaskFolder":
+        """The folder as Python tasks reach it, with the session's endpoints and credentials."""
+        uri = self._system.makeQualified(self._root).toUri()
+        wanted = {"s3a": r"^fs\.s3a\.", "hdfs": r"^d?fs\.", "viewfs": r"^d?fs\."}.get(uri.getScheme())
+        return TaskFolder(uri.toASCIIString(), dict(self._settings.getValByRegex(wanted)) if wanted else {})
 
     def names(self) -> list[str]:
         """The sorted names of the visible entries; none if the folder does not exist."""
@@ -39,11 +61,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Like `create_file`, for UTF-8 text."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all. Raises FileExistsError if the name is taken."""
         draft = f"_{name}.{uuid.uuid4().hex}"
         stream = self._system.create(self._entry(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)
@@ -57,3 +83,35 @@ class Folder:
 
     def _entry(self, name: str):
         return self._hadoop_path(self._root, name)
+
+
+@dataclass(frozen=True)
+class TaskFolder:
+    """A folder for files whose names or formats Spark's own writers cannot produce. It can be sent to tasks."""
+
+    uri: str
+    settings: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    @contextmanager
+    def write(self, name: str) -> Iterator[pa.NativeFile]:
+        """A stream to a hidden draft, which takes the place of `name` once it is complete."""
+        system, path = self.locate()
+        draft = f"{path}/_{uuid.uuid4().hex}.draft"
+        with system.open_output_stream(draft, compression=None) as stream:
+            yield stream
+        system.move(draft, f"{path}/{name}")
+
+    def open(self, name: str) -> pa.NativeFile:
+        """A file for reading at any offset."""
+        system, path = self.locate()
+        return system.open_input_file(f"{path}/{name}")
+
+    def locate(self) -> tuple[FileSystem, str]:
+        """Arrow's file system for the folder, and the folder's path in it."""
+        scheme, host, path, *_ = urlsplit(self.uri)
+        if scheme == "s3a":
+            options = {option: self.settings[key] for key, option in _S3_OPTIONS.items() if self.settings.get(key)}
+            return S3FileSystem(**options), host + unquote(path)
+        if scheme in ("hdfs", "viewfs"):
+            return HadoopFileSystem(f"{scheme}://{host}", 0, extra_conf=dict(self.settings)), unquote(path)
+        return FileSystem.from_uri(self.uri)

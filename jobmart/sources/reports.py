@@ -1,32 +1,30 @@
 """Saving quality reports, each as a JSON file of its own."""
 
-import re
 from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.sources.files import Folder
+from jobmart.workspace import ship_library
 
 
 def save_reports(reports: DataFrame, folder: str, stem: Column) -> None:
     """Write each row, null fields included, to `<folder>/<stem>_quality.json`, replacing an earlier report.
 
-    The tasks write the files themselves, because a partitioned write would end by renaming every
-    report one after another. A retried task simply writes the same files again.
+    The tasks write the files themselves, because Spark's writer cannot give them these names. A
+    report appears only once it is complete, and a retried task simply writes the same ones again.
     """
-    # Arrow knows Hadoop's 's3a' scheme as 's3'.
-    location = re.sub(r"^s3a:", "s3:", Folder(reports.sparkSession, folder).create())
+    ship_library(reports.sparkSession)
+    target = Folder(reports.sparkSession, folder).create().for_tasks()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = FileSystem.from_uri(location)
         for batch in batches:
             for report in batch.to_pylist():
                 # The stem comes from the data; quoting it keeps the file inside the folder.
-                with system.open_output_stream(f"{path}/{quote(report['stem'], safe='')}_quality.json") as file:
+                with target.write(f"{quote(report['stem'], safe='')}_quality.json") as file:
                     file.write(f"{report['json']}\n".encode())
             yield batch.select(["stem"])
 

@@ -1,18 +1,27 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from jobmart.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 T = TypeVar("T")
 
+_shipping = threading.Lock()
+_shipped_to: set[str] = set()
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
@@ -41,6 +50,25 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     return f"{shared_folder(spark)}/jobmart/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the application's Python tasks, wherever it was started from.
+
+    A package that is itself read from an archive has come through `--py-files`, and is there already.
+    """
+    package, context = Path(__file__).parent, spark.sparkContext
+    with _shipping:
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        folder, name = Folder(spark, output_folder(spark, None, "code")), f"jobmart-{uuid.uuid4().hex[:12]}.zip"
+        folder.create_file(name, content.getvalue())
+        context.addPyFile(f"{folder.path}/{name}")
+        _shipped_to.add(context.applicationId)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
