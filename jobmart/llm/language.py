@@ -39,7 +39,7 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, max_rows: int = 8000, units: int = 16, steps: int = 300) -> "LanguageModel":
-        """Learn from `docs` (doc_id, text, lang), leaving out those with a null language or no letter.
+        """Learn from `docs` (text, lang), leaving out those with a null language or no letter.
 
         Training sees at most `max_rows` documents, shared equally among the languages, and of each
         1 KiB from a random place. `units` is the width of each direction. The same documents give
@@ -47,7 +47,7 @@ class LanguageModel:
         """
         spare = F.greatest(F.octet_length("text") - _EXCERPT_BYTES, F.lit(0))
         excerpt = F.substring(F.col("text").cast("binary"), (uniform("text") * spare).cast("int") + 1, _EXCERPT_BYTES)
-        examples = docs.where(_has_letter()).select("doc_id", excerpt.alias("text"), F.col("lang").alias("label"))
+        examples = docs.where(_has_letter()).select(excerpt.alias("text"), F.col("lang").alias("label"))
         sample = sample_by_label(examples, max_rows, max_rows * _EXCERPT_BYTES)
         random = np.random.default_rng(0)
         if not sample.num_rows:
@@ -104,13 +104,13 @@ class LanguageModel:
         text = owners(bounds_of(counts))
         starts = bounds[text] + WINDOW_BYTES * ranges(np.zeros_like(counts), counts)
         lengths = np.minimum(bounds[text + 1] - starts, WINDOW_BYTES)
-        totals, labels = np.zeros((len(counts), len(self.network.bias))), [np.zeros(0, np.int32)]
+        totals, labels = np.zeros((len(counts), len(self.network.bias))), [np.zeros(0, np.int16)]
         for first in range(0, len(starts), _WINDOWS_AT_ONCE):
             group = slice(first, first + _WINDOWS_AT_ONCE)
             windows = _windows(data, starts[group], lengths[group])
             probabilities = self.network.probabilities(windows)
             np.add.at(totals, text[group], probabilities.sum(axis=0).T)
-            labels.append(probabilities.argmax(axis=1).astype(np.int32).T[windows.T != PADDING])
+            labels.append(_likeliest(probabilities).T[windows.T != PADDING])
         return totals, np.concatenate(labels)
 
 
@@ -119,5 +119,11 @@ def _windows(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     return np.where(offsets < lengths, data.take(starts + offsets, mode="clip"), np.int16(PADDING))
 
 
+def _likeliest(probabilities: np.ndarray) -> np.ndarray:
+    """The `argmax` over the classes, which numpy itself would compute one short row at a time."""
+    classes = np.arange(probabilities.shape[1], dtype=np.int16)[:, None]
+    return np.where(probabilities == probabilities.max(axis=1, keepdims=True), classes, len(classes)).min(axis=1)
+
+
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")

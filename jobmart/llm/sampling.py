@@ -18,16 +18,16 @@ def uniform(*columns: Column | str) -> Column:
 
 
 def sample_by_label(examples: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
-    """(text, label, weight): a repeatable sample of the `examples` (doc_id, text, label), in a fixed order.
+    """(text, label, weight): a repeatable sample of the `examples` (text, label), in a fixed order.
 
     Every label gets an equal part of `max_rows` rows and `max_bytes` of text, so a rare one is taken
     whole. The row bound is strict, and the byte bound holds on average. `weight` is the number of
-    examples that a row stands for. Rows with a null text or label are left out.
+    examples that a row stands for. Copies are drawn as one, and rows with a null are left out.
     """
-    usable = examples.select("doc_id", "text", "label").dropna(subset=["text", "label"])
+    usable = examples.select("text", "label").dropna()
     sizes = usable.groupBy("label").agg(F.count("*").alias("rows"), F.sum(F.octet_length("text") + 1).alias("bytes"))
     labels = SizedTable.of(sizes, count=F.count("*"))
     excess = F.greatest(F.col("rows") / max_rows, F.col("bytes") / max_bytes) * labels.metrics["count"]
     weighted = lookup(usable, labels.select("label", F.greatest(excess, F.lit(1.0)).alias("weight")), ["label"])
-    drawn = weighted.withColumn("draw", uniform("doc_id", "text") * F.col("weight")).where("draw < 1")
+    drawn = weighted.withColumn("draw", uniform("label", "text") * F.col("weight")).where("draw < 1").distinct()
     return drawn.orderBy("draw", "label").limit(max_rows).select("text", "label", "weight").toArrow()

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from jobmart.llm.arrays import WHITE_SPACE, Words, among, as_bytes, flatten
+from jobmart.llm.arrays import WHITE_SPACE, Words, among, as_bytes, flatten, owners
 
 FEATURE_BITS = 22
 
@@ -16,11 +16,11 @@ FEATURE_BITS = 22
 NO_FEATURE = 0
 
 # A word's first bytes stand in for its stem, so that its inflections share what is learned.
-_PREFIX_BYTES = range(4, 11)
+_PREFIX_BYTES = range(4, 13)
 
 _SEPARATORS = bytes(range(128)).translate(None, (ascii_letters + digits).encode())
 # Punctuation and spaces beyond ASCII that cling to words.
-_CLINGING = " ¡«»¿–—‘’‚“”„…‹›"
+_CLINGING = "\u00a0¡«»¿–—‘’‚“”„…‹›"
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -61,8 +61,14 @@ class Sentences:
 
     def spread(self, values: np.ndarray, totals: np.ndarray) -> None:
         """Add each sentence's value to the `totals` of its features: the transpose of `totals`."""
-        by_word = np.bincount(self.words, np.repeat(values, np.diff(self.word_bounds)), len(self.features))
-        np.add.at(totals, self.features.ravel(), np.repeat(by_word, self.features.shape[1]).astype(totals.dtype))
+        self._add(np.bincount(self.words, np.repeat(values, np.diff(self.word_bounds)), len(self.features)), totals)
+
+    def count_texts(self, is_marked: np.ndarray, marked: np.ndarray, total: np.ndarray) -> None:
+        """Add 1 to `total` for the features of each text's distinct words, and to `marked` if their sentence is."""
+        sentence = owners(self.word_bounds)
+        _, first = np.unique(owners(self.bounds)[sentence] * len(self.features) + self.words, return_index=True)
+        self._add(np.bincount(self.words[first], is_marked[sentence[first]], len(self.features)), marked)
+        self._add(np.bincount(self.words[first], minlength=len(self.features)), total)
 
     def occurrences(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(sentence, feature) for every occurrence of a feature that is `chosen`."""
@@ -72,6 +78,9 @@ class Sentences:
         sentence = np.searchsorted(self.word_bounds, places, side="right") - 1
         return sentence[row], self.features[self.words[places[row]], column]
 
+    def _add(self, by_word: np.ndarray, totals: np.ndarray) -> None:
+        np.add.at(totals, self.features.ravel(), np.repeat(by_word.astype(totals.dtype), self.features.shape[1]))
+
 
 def _features(words: pa.Array) -> np.ndarray:
     folded = as_bytes(pc.utf8_lower(pc.utf8_trim(words.view(pa.string()), _CLINGING)), after=b" ")

@@ -2,8 +2,9 @@
 
 A sentence offends with a probability that is logistic in its words' features. A document is toxic
 if any sentence offends, or by a small leak that stands for causes outside its text: the noisy-or
-P = 1 - (1 - leak) * product(1 - p). Maximizing the likelihood of the labels under an L1 penalty puts
-weight on the few features that explain the toxic documents, and so points to the sentences that do.
+P = 1 - (1 - leak) * product(1 - p). Maximizing the likelihood of the labels under an adaptive L1
+penalty (Zou) puts weight on the few features that explain the toxic documents, and so points to the
+sentences that do.
 """
 
 from dataclasses import dataclass
@@ -26,12 +27,14 @@ SCORED = """
     offending array<struct<start: bigint, end: bigint, score: double, text: string>>
 """
 
-_ROUNDS = 8
-_NEW_FEATURES = 200
-_STEPS_PER_ROUND = 100
+_ROUNDS = 3
+_STEPS_PER_ROUND = 120
 _LEARNING_RATE = 0.3
 _FIRST_BIAS, _FIRST_LEAK = -7.0, -4.0
 
+# A weak prior towards those two values keeps them finite where the labels can be fitted perfectly.
+_PRIOR_STRENGTH = 0.3
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -49,21 +52,22 @@ class ToxicityModel:
         labels: DataFrame,
         max_rows: int = 8000,
         max_bytes: int = 16 * 2**20,
-        penalty: float = 0.3,
+        chance_evidence: float = 8.0,
     ) -> "ToxicityModel":
         """Learn from the `docs` (doc_id, text) that are in `labels` (doc_id, toxic 0 or 1).
 
         Training sees whole texts, at most `max_rows` of them and about `max_bytes`, half for each
-        label. A higher `penalty` asks for more evidence before a feature gets weight. Null ids, texts
-        and labels are left out, and a document with several labels is toxic if any says so. With
-        nothing to learn from, no feature gets a weight.
+        label. A feature is penalized steeply if the log-likelihood ratio of its leaning towards toxic
+        documents is below `chance_evidence`, and hardly at all far above it. Null ids, texts and labels
+        are left out, and a document with several labels is toxic if any says so. Without examples of
+        both labels, no feature gets a weight.
         """
         known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg((F.max("toxic") == 1).alias("label"))
         texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
         sample = sample_by_label(texts.join(SizedTable.of(known).broadcast_if_small(), "doc_id"), max_rows, max_bytes)
         if not sample.num_rows:
             return cls(np.zeros(0, np.intp), np.zeros(0), -np.inf, _FIRST_LEAK)
-        return _Bags(sample).fit(penalty)
+        return _Bags(sample).fit(chance_evidence)
 
     def score(self, docs: DataFrame, min_sentence_score: float = 0.5) -> DataFrame:
         """`docs` with the columns of `SCORED`, which depend on the whole `text` alone.
@@ -79,7 +83,7 @@ class ToxicityModel:
     def _score(self, threshold: float, texts: pa.Array) -> Columns:
         sentences = Sentences.of(texts)
         text = owners(sentences.bounds)
-        hazard = _softplus(self.bias + sentences.totals(self._all_weights()))
+        hazard = _softplus(self.bias + sentences.totals(self.all_weights()))
         chance, score = -np.expm1(-hazard), -np.expm1(-np.bincount(text, hazard, len(texts)) - _softplus(self.leak))
         highest = np.zeros(len(texts))
         np.maximum.at(highest, text, chance)
@@ -92,7 +96,8 @@ class ToxicityModel:
         offending = record_lists(np.searchsorted(found, sentences.bounds), **fields)
         return {"score": score, "n_sentences": np.diff(sentences.bounds), "offending": offending}
 
-    def _all_weights(self) -> np.ndarray:
+    def all_weights(self) -> np.ndarray:
+        """The weight of every feature, most of them zero."""
         weights = np.zeros(2**FEATURE_BITS, np.float32)
         weights[self.features] = self.weights
         return weights
@@ -110,33 +115,49 @@ class _Bags:
         self.is_toxic = sample["label"].to_numpy()
         self.importance = sample["weight"].to_numpy() / sample["weight"].to_numpy().min()
 
-    def fit(self, penalty: float) -> ToxicityModel:
-        """Alternate between admitting the features with the best case for a weight, and fitting those admitted.
+    def fit(self, chance_evidence: float) -> ToxicityModel:
+        """Alternate between admitting the features whose gradient outweighs their penalty, and fitting those.
 
-        Every feature is weighed again in every round, and the rounds admit ever more at a time.
+        Every feature is weighed again in every round. The first admits only those with clear
+        evidence, because until they have explained their documents, every word of those looks useful.
         """
+        penalties = (np.float32(chance_evidence) / self._evidence().clip(min=0.01)) ** 3
         model = ToxicityModel(np.zeros(0, np.intp), np.zeros(0), _FIRST_BIAS, _FIRST_LEAK)
         for finished in range(_ROUNDS):
-            wanted = self._most_wanted(model, penalty, max(_NEW_FEATURES * (finished + 1), len(model.features)))
-            model = self._refit(model, np.union1d(model.features, wanted), penalty)
+            is_wanted = (self._gradient(model) < -penalties) & (finished > 0 or penalties < 1)
+            features = np.union1d(model.features, np.flatnonzero(is_wanted))
+            model = self._refit(model, features, penalties[features])
         return model
 
-    def _most_wanted(self, model: ToxicityModel, penalty: float, count: int) -> np.ndarray:
-        """Features whose gradient outweighs the penalty, those first that clean documents resist least."""
-        weights = model._all_weights()
+    def _evidence(self) -> np.ndarray:
+        """For each feature, the G statistic of its share of toxic documents against a share that is still usual.
+
+        Whole languages and topics lean a little, so usual reaches halfway to certainty, on a log scale.
+        """
+        toxic, total = np.zeros((2, 2**FEATURE_BITS), np.float32)
+        for part, in_toxic in zip(self.parts, self._by_part(self.is_toxic[self.bag])):
+            part.count_texts(in_toxic, toxic, total)
+        usual = np.sqrt(toxic.sum(dtype=float) / max(total.sum(dtype=float), 1))
+        leaning = np.flatnonzero(toxic > np.float32(usual) * total)
+        share = (toxic[leaning] / total[leaning]).astype(float).clip(max=1 - 1e-9)
+        evidence = np.zeros_like(total)
+        divergence = share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual))
+        evidence[leaning], evidence[NO_FEATURE] = 2 * total[leaning] * divergence, 0
+        return evidence
+
+    def _gradient(self, model: ToxicityModel) -> np.ndarray:
+        weights = model.all_weights()
         logits = model.bias + np.concatenate([part.totals(weights) for part in self.parts])
         hazard = np.bincount(self.bag, _softplus(logits), len(self.sizes)) + _softplus(model.leak)
-        slope = self._slope(hazard)[self.bag] * _sigmoid(logits)
-        pull, push = np.zeros_like(weights), np.zeros_like(weights)
-        for part, own in zip(self.parts, np.split(slope, self.part_bounds[1:-1])):
-            part.spread(np.maximum(-own, 0), pull)
-            part.spread(np.maximum(own, 0), push)
-        pull[NO_FEATURE] = 0
-        wanted = np.flatnonzero(pull > push)
-        gain = pull[wanted] * np.log((pull[wanted] + 0.01) / (push[wanted] + 0.01)) - (pull - push)[wanted]
-        return wanted[np.argsort(-gain, kind="stable")[:count]]
-
-    def _refit(self, model: ToxicityModel, features: np.ndarray, penalty: float) -> ToxicityModel:
+        gradient = np.zeros_like(weights)
+        for part, slope in zip(self.parts, self._by_part(self._slope(hazard)[self.bag] * _sigmoid(logits))):
+            part.spread(slope, gradient)
+        return gradient
+
+    def _by_part(self, of_sentences: np.ndarray) -> list[np.ndarray]:
+        return np.split(of_sentences, self.part_bounds[1:-1])
+
+    def _refit(self, model: ToxicityModel, features: np.ndarray, penalties: np.ndarray) -> ToxicityModel:
         """Descend on the weights of `features`. The many sentences without any of them only need counting."""
         chosen = np.zeros(2**FEATURE_BITS, bool)
         chosen[features] = True
@@ -146,7 +167,7 @@ class _Bags:
         bag = self.bag[touched]
         neutral = self.sizes - np.bincount(bag, minlength=len(self.sizes))
 
-        weights, constants = model._all_weights()[features].astype(float), np.array([model.bias, model.leak])
+        weights, constants = model.all_weights()[features].astype(float), np.array([model.bias, model.leak])
         descent = Adam([weights, constants])
         for step in range(_STEPS_PER_ROUND):
             bias, leak = constants
@@ -155,8 +176,9 @@ class _Bags:
             by_bag = self._slope(hazard)
             by_sentence = by_bag[bag] * _sigmoid(logits)
             by_constant = [by_sentence.sum() + by_bag @ neutral * _sigmoid(bias), by_bag.sum() * _sigmoid(leak)]
-            by_weight = np.bincount(column, by_sentence[row], len(features)) + penalty
-            descent.step([by_weight, np.array(by_constant)], _LEARNING_RATE * min(1, 3 * (1 - step / _STEPS_PER_ROUND)))
+            by_weight = np.bincount(column, by_sentence[row], len(features)) + penalties
+            prior = _PRIOR_STRENGTH * (constants - (_FIRST_BIAS, _FIRST_LEAK))
+            descent.step([by_weight, prior + by_constant], _LEARNING_RATE * min(1, 3 * (1 - step / _STEPS_PER_ROUND)))
             # No weight is negative, so that padding an insult with harmless words cannot hide it.
             np.maximum(weights, 0, out=weights)
         return ToxicityModel(features[weights > 0], weights[weights > 0], *constants)
