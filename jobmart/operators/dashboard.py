@@ -17,7 +17,7 @@ from jobmart.functions.numbers import mean_to_cents
 from jobmart.operators.marts import Models
 from jobmart.operators.quantiles import Fractions, exact_quantiles, exact_quantiles_sql
 from jobmart.operators.sequences import number_rows
-from jobmart.operators.skew import lookup, top_per_key
+from jobmart.operators.skew import USES, lookup, top_per_key
 from jobmart.rules import ALL
 from jobmart.schemas import PLACE_FIELDS, SALARY_BOUNDS
 from jobmart.workspace import materialize
@@ -59,8 +59,7 @@ def with_places(rows: DataFrame, locations: DataFrame, how: str = "inner") -> Da
 
 def job_details(marts: Models, selection: Selection = EVERYTHING) -> DataFrame:
     """Each selected fact row with its place and its employer's name."""
-    placed = with_places(selection.apply(marts["fct_jobs"]), selection.apply(marts["dim_locations"]))
-    return lookup(placed, marts["dim_companies"], ["company_key"], "inner").select(*DETAIL_COLUMNS)
+    return _described_jobs(marts, selection, "inner").select(*DETAIL_COLUMNS)
 
 
 def kpis(marts: Models) -> DataFrame:
@@ -119,7 +118,7 @@ def salary_box_stats(marts: Models) -> DataFrame:
     reach = FENCE_WIDTH * (F.col("q3") - F.col("q1")) + FENCE_SLACK
     inside = pay.between(F.col("q1") - reach, F.col("q3") + reach)
     return (
-        lookup(values.withColumnRenamed("job_count", "jobs"), boxes, box, "inner")
+        lookup(values.withColumnRenamed("job_count", "jobs"), boxes.withColumn(USES, F.col("job_count")), box, "inner")
         .groupBy(*boxes.columns)
         .agg(
             F.min(F.when(inside, pay)).alias("lower_whisker"),
@@ -190,14 +189,13 @@ def page_panels(marts: Models, selection: Selection = EVERYTHING) -> DataFrame:
 def workbook_extract(marts: Models) -> DataFrame:
     """The job details once for each of the job's bridge rows. A job without skills keeps one row."""
     skills = lookup(marts["bridge_job_skills"], marts["dim_skills"], ["skill_key"])
-    named = lookup(marts["fct_jobs"], marts["dim_companies"], ["company_key"])
-    jobs = with_places(named, marts["dim_locations"], "left")
+    jobs = _described_jobs(marts, EVERYTHING, "left")
     return jobs.join(skills, "job_key", "left").select(*DETAIL_COLUMNS, "skill_name", "skill_category")
 
 
 def job_ids(marts: Models) -> DataFrame:
-    """The workbook's list of distinct job ids. The extract loses no job, so the fact alone gives it."""
-    return marts["fct_jobs"].select("job_id").distinct()
+    """The workbook's list of distinct job ids. Neither the fact nor the extract loses a staged job."""
+    return marts.get("stg_jobs", marts["fct_jobs"]).select("job_id").distinct()
 
 
 def salary_by_title(marts: Models) -> DataFrame:
@@ -218,6 +216,12 @@ def salary_by_title(marts: Models) -> DataFrame:
     )
 
 
+def _described_jobs(marts: Models, selection: Selection, how: str) -> DataFrame:
+    fact = selection.apply(marts["fct_jobs"])
+    placed = with_places(fact, selection.apply(marts["dim_locations"]), how)
+    return lookup(placed, marts["dim_companies"], ["company_key"], how, census=fact)
+
+
 def _count_by_place(marts: Models, *columns: str) -> DataFrame:
     counted = marts["fct_jobs"].groupBy("location_key", *columns).agg(F.count("*").alias("job_count"))
     return with_places(counted, marts["dim_locations"])

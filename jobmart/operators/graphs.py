@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.labels import one_row_each, record
 from jobmart.operators.skew import SizedTable, lookup
-from jobmart.workspace import materialize, materialize_as_table
+from jobmart.workspace import materialize, materialize_as_table, scratch_folder
 
 MAX_RANK_PASSES = 200
 
@@ -29,15 +29,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     choice. The hash changes from pass to pass, so the graph shrinks by a constant factor whatever
     its shape, and a chain of n nodes needs about log n passes.
     """
-    merges = []
-    for seed in itertools.count():
-        edges = materialize_as_table(edges.where("a != b").selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
-        if edges.isEmpty():
-            break
-        merges.append(_choose_merges(edges, seed))
-        edges = relabel(relabel(edges, "a", merges[-1]), "b", merges[-1])
+    merges, no_nodes = [], edges.select("a", "b").limit(0).toDF("node", "label")
+    with scratch_folder(edges.sparkSession) as scratch:
+        for seed in itertools.count():
+            ordered = edges.where("a != b").selectExpr("least(a, b) a", "greatest(a, b) b")
+            edges = materialize_as_table(ordered.distinct(), f"{scratch}/{seed}")
+            if edges.isEmpty():
+                break
+            merges.append(_choose_merges(edges, seed))
+            edges = relabel(relabel(edges, "a", merges[-1]), "b", merges[-1])
     if not merges:
-        return edges.toDF("node", "label")
+        return no_nodes
 
     # Later passes are smaller, so composing them from the last one back keeps the total work linear.
     composed = merges.pop()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.keys import MD5_KEYS, Keys
 from jobmart.operators.salaries import fill_salaries
+from jobmart.operators.skew import USES
 from jobmart.operators.staging import stage_jobs, stage_skills
 from jobmart.rules import OTHER_SKILL_CATEGORY, SKILL_CATEGORIES
 from jobmart.schemas import PLACE_FIELDS, SALARY_BOUNDS
@@ -17,24 +18,27 @@ MARTS = ("dim_companies", "dim_locations", "dim_skills", "fct_jobs", "bridge_job
 Models = Mapping[str, DataFrame]
 
 
-def dim_companies(jobs: DataFrame, keys: Keys = MD5_KEYS) -> DataFrame:
-    """Every employer of the staged jobs once, with its key."""
-    return jobs.select("company_name").distinct().select(keys.company(), "company_name")
+def dim_companies(jobs: DataFrame, keys: Keys = MD5_KEYS, counted: bool = False) -> DataFrame:
+    """Every employer of the staged jobs once, with its key, and if `counted` with its `USES`."""
+    return _members(jobs, ["company_name"], counted).select(keys.company(), "*")
 
 
-def dim_locations(jobs: DataFrame, keys: Keys = MD5_KEYS) -> DataFrame:
-    """Every place of the staged jobs once, with its key."""
-    return jobs.select(*PLACE_FIELDS).distinct().select(keys.location(), *PLACE_FIELDS)
+def dim_locations(jobs: DataFrame, keys: Keys = MD5_KEYS, counted: bool = False) -> DataFrame:
+    """Every place of the staged jobs once, with its key, and if `counted` with its `USES`."""
+    return _members(jobs, PLACE_FIELDS, counted).select(keys.location(), "*")
 
 
 def dim_skills(
-    pairs: DataFrame, keys: Keys = MD5_KEYS, categories: Mapping[str, Sequence[str]] = SKILL_CATEGORIES
+    pairs: DataFrame,
+    keys: Keys = MD5_KEYS,
+    counted: bool = False,
+    categories: Mapping[str, Sequence[str]] = SKILL_CATEGORIES,
 ) -> DataFrame:
-    """Every non-empty skill of the staged pairs once, with its key and category."""
+    """Every non-empty skill of the staged pairs once, with its key and category, and if `counted` with its `USES`."""
     name = F.col("skill_name")
     listed = (F.when(name.isin(*skills), category) for category, skills in categories.items())
     category = F.coalesce(*listed, F.lit(OTHER_SKILL_CATEGORY)).alias("skill_category")
-    return pairs.select(name).distinct().where(name != "").select(keys.skill(), name, category)
+    return _members(pairs, ["skill_name"], counted).where(name != "").select(keys.skill(), "*", category)
 
 
 def bridge_job_skills(pairs: DataFrame, keys: Keys = MD5_KEYS) -> DataFrame:
@@ -68,21 +72,23 @@ def fact_without_salaries(jobs: DataFrame, keys: Keys = MD5_KEYS) -> DataFrame:
     return jobs.select(keys.job(), "job_id", title, keys.company(), keys.location(), "work_type")
 
 
-def job_models(jobs: DataFrame, keys: Keys = MD5_KEYS, salaries: bool = True) -> dict[str, DataFrame]:
+def job_models(
+    jobs: DataFrame, keys: Keys = MD5_KEYS, salaries: bool = True, counted: bool = False
+) -> dict[str, DataFrame]:
     """The four models of the staged postings, by name. Without `salaries` no median is computed."""
     return {
         "stg_jobs": jobs,
-        "dim_companies": dim_companies(jobs, keys),
-        "dim_locations": dim_locations(jobs, keys),
+        "dim_companies": dim_companies(jobs, keys, counted),
+        "dim_locations": dim_locations(jobs, keys, counted),
         "fct_jobs": fct_jobs(jobs, keys=keys) if salaries else fact_without_salaries(jobs, keys),
     }
 
 
-def skill_models(pairs: DataFrame, keys: Keys = MD5_KEYS) -> dict[str, DataFrame]:
+def skill_models(pairs: DataFrame, keys: Keys = MD5_KEYS, counted: bool = False) -> dict[str, DataFrame]:
     """The three models of the staged job-skill pairs, by name."""
     return {
         "stg_skills": pairs,
-        "dim_skills": dim_skills(pairs, keys),
+        "dim_skills": dim_skills(pairs, keys, counted),
         "bridge_job_skills": bridge_job_skills(pairs, keys),
     }
 
@@ -125,3 +131,8 @@ def fact_changes(old_fact: DataFrame, new_fact: DataFrame, tolerance: float = 0.
             F.col("salary_midpoint").alias("new_midpoint"),
         )
     )
+
+
+def _members(rows: DataFrame, columns: Sequence[str], counted: bool) -> DataFrame:
+    members = rows.groupBy(*columns).agg(F.count("*").alias(USES))
+    return members if counted else members.drop(USES)

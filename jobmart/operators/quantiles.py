@@ -2,7 +2,8 @@
 
 Spark's exact `percentile` gathers all distinct values of a group in one task's memory. Here equal
 values are counted first, and if that leaves many, they are counted again into narrow bands. The
-band counts show which bands hold the wanted ranks, and only the values of those few are sorted.
+band counts show which bands hold the wanted ranks. Those few are divided again for as long as one
+is large, and then each is sorted by a task of its own.
 
 The steps are written in SQL so that a view in the catalog can use them too.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.labels import record
 from jobmart.operators.skew import SizedTable
-from jobmart.workspace import shuffle_partitions
+from jobmart.workspace import materialize_and_measure, shuffle_partitions
 
 # The quantiles to compute: each one's name, with the fraction of the values that lies below it.
 Fractions = Mapping[str, float]
@@ -24,6 +25,12 @@ MEDIAN: Fractions = {"median": 0.5}
 # partitions than that gets as many parts, so a band stays about as large as one task's share.
 MIN_RESOLUTION = 64
 
+# A band with more distinct values than this is divided into this many. Being a power of two, the
+# factor makes the finer bands nest exactly, up to the resolution that a double has.
+MAX_BAND_VALUES = 2**20
+REFINEMENT = 1024
+MAX_RESOLUTION = 2**52
+
 # The rank of an approximate quantile is off by at most the group's size divided by this.
 SKETCH_ACCURACY = 1000
 
@@ -41,12 +48,17 @@ def exact_quantiles(
     interpolated linearly. `weight` may name a column that says how many times a row counts.
     """
     spark = rows.sparkSession
-    counts = SizedTable.of(spark.sql(_value_counts("{rows}", keys, columns, weight), rows=rows))
+    counts = SizedTable.of(spark.sql(_value_counts("{rows}", keys, columns, weight), rows=rows), widest=F.count("*"))
     if counts.is_small:
-        ranked = _at_wanted_ranks("{counts}", keys, fractions)
-    else:
-        ranked = _narrowed_by_band("{counts}", keys, fractions, shuffle_partitions(spark))
-    return spark.sql(_summaries(ranked, keys, columns, fractions), counts=counts.rows)
+        ranked = _at_wanted_ranks("{cells}", keys, fractions)
+        return spark.sql(_summaries(ranked, keys, columns, fractions), cells=counts.rows)
+
+    cells, measured, resolution = counts.rows, counts.metrics, max(MIN_RESOLUTION, shuffle_partitions(spark))
+    narrowed = _in_wanted_bands("{cells}", keys, fractions, resolution)
+    while measured["widest"] > MAX_BAND_VALUES and (resolution := resolution * REFINEMENT) <= MAX_RESOLUTION:
+        cells, measured = materialize_and_measure(spark.sql(narrowed, cells=cells), widest=F.max("_values"))
+        narrowed = _in_finer_bands("{cells}", keys, fractions, resolution)
+    return spark.sql(_summaries(_ranked_in_bands(narrowed, keys), keys, columns, fractions), cells=cells)
 
 
 def exact_quantiles_sql(
@@ -54,7 +66,8 @@ def exact_quantiles_sql(
 ) -> str:
     """A query for the `exact_quantiles` of a table of any size, to be run on about `tasks` tasks."""
     counts = f"({_value_counts(table, keys, columns, '1')})"
-    return _summaries(_narrowed_by_band(counts, keys, fractions, tasks), keys, columns, fractions)
+    narrowed = _in_wanted_bands(counts, keys, fractions, max(MIN_RESOLUTION, tasks))
+    return _summaries(_ranked_in_bands(narrowed, keys), keys, columns, fractions)
 
 
 def approximate_quantiles(
@@ -89,7 +102,6 @@ def _at_wanted_ranks(
     Nulls come last. They are kept for a group without values, so that the group has a row.
     """
     in_order = f"PARTITION BY {', '.join(keys)}, _column ORDER BY {order} NULLS LAST"
-    wanted = (_covers(nearest, fraction) for fraction in fractions.values() for nearest in ("floor", "ceil"))
     return f"""
         SELECT * FROM (
             SELECT *,
@@ -98,27 +110,62 @@ def _at_wanted_ranks(
                 sum(if({order} IS NULL, 0, _n)) OVER ({in_order} {_THROUGHOUT}) AS _count,
                 sum({subtotal}) OVER ({in_order} {_THROUGHOUT}) AS _total
             FROM (SELECT * FROM {counts} DISTRIBUTE BY {", ".join(keys)}))
-        WHERE _count = 0 OR {" OR ".join(wanted)}
+        WHERE {_is_wanted(fractions)}
     """
 
 
-def _narrowed_by_band(counts: str, keys: Sequence[str], fractions: Fractions, tasks: int) -> str:
-    """The counted values of the bands that hold a wanted rank, in the shape of `_at_wanted_ranks`."""
-    group = ", ".join([*keys, "_column"])
-    band = f"floor(signum(_value) * log1p(abs(_value)) * {max(MIN_RESOLUTION, tasks)})"
-    bands = f"(SELECT {group}, {band} AS _band, sum(_value * _n) AS _sum, sum(_n) AS _n FROM {counts} GROUP BY ALL)"
-    same_group = " AND ".join(f"counted.{name} <=> wanted.{name}" for name in (*keys, "_column"))
+def _in_wanted_bands(counts: str, keys: Sequence[str], fractions: Fractions, resolution: int) -> str:
+    """The counted values of the bands that hold a wanted rank, with their group's totals.
+
+    `_base` is the rank at which a value's band starts, and `_values` the number of values in it.
+    """
+    bands = f"""(
+        SELECT {", ".join(keys)}, _column, {_band(resolution)} AS _band,
+            sum(_value * _n) AS _sum, sum(_n) AS _n, count(*) AS _values
+        FROM {counts} GROUP BY ALL)
+    """
+    return _values_of(counts, _at_wanted_ranks(bands, keys, fractions, "_band", "_sum"), keys, resolution)
+
+
+def _in_finer_bands(narrowed: str, keys: Sequence[str], fractions: Fractions, resolution: int) -> str:
+    """Narrow a result of `_in_wanted_bands`, or of this function, again."""
+    within = ", ".join([*keys, "_column", "_base"])
+    wanted = f"""
+        SELECT * FROM (
+            SELECT *, _base + sum(_n) OVER (PARTITION BY {within} ORDER BY _band {_SO_FAR}) - _n AS _start
+            FROM (
+                SELECT {within}, _rows, _count, _total, {_band(resolution)} AS _band, sum(_n) AS _n, count(*) AS _values
+                FROM {narrowed} GROUP BY ALL))
+        WHERE {_is_wanted(fractions)}
+    """
+    return _values_of(narrowed, wanted, keys, resolution)
+
+
+def _values_of(counts: str, bands: str, keys: Sequence[str], resolution: int) -> str:
+    group = (*keys, "_column")
     return f"""
-        SELECT {group}, _value, _n, _rows, _count, _total,
-            _start + sum(_n) OVER (PARTITION BY {group}, _band ORDER BY _value {_SO_FAR}) - _n AS _start
-        FROM (
-            SELECT counted.*, _band, _start, _rows, _count, _total
-            FROM {counts} counted JOIN ({_at_wanted_ranks(bands, keys, fractions, "_band", "_sum")}) wanted
-                ON {same_group} AND _band <=> {band}
-            DISTRIBUTE BY {", ".join(keys)})
+        SELECT {", ".join(f"counted.{name}" for name in group)}, _value, counted._n,
+            band._rows, band._count, band._total, band._values, band._start AS _base
+        FROM {counts} counted JOIN ({bands}) band
+            ON {" AND ".join(f"counted.{name} <=> band.{name}" for name in group)} AND _band <=> {_band(resolution)}
     """
 
 
+def _ranked_in_bands(narrowed: str, keys: Sequence[str]) -> str:
+    """The values of the wanted bands in the shape of `_at_wanted_ranks`."""
+    in_order = f"PARTITION BY {', '.join(keys)}, _column, _base ORDER BY _value"
+    return f"SELECT *, _base + sum(_n) OVER ({in_order} {_SO_FAR}) - _n AS _start FROM ({narrowed})"
+
+
+def _band(resolution: int) -> str:
+    return f"floor(signum(_value) * log1p(abs(_value)) * {resolution})"
+
+
+def _is_wanted(fractions: Fractions) -> str:
+    ranks = (_covers(nearest, fraction) for fraction in fractions.values() for nearest in ("floor", "ceil"))
+    return " OR ".join(["_count = 0", *ranks])
+
+
 def _summaries(ranked: str, keys: Sequence[str], columns: Sequence[str], fractions: Fractions) -> str:
     structs = (f"{_summary(index, fractions)} AS {name}" for index, name in enumerate(columns))
     return f"SELECT {', '.join(keys)}, max(_rows) AS row_count, {', '.join(structs)} FROM ({ranked}) GROUP BY ALL"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobmart.functions.labels import one_row_each, record
 from jobmart.functions.numbers import midpoint
 from jobmart.operators.quantiles import exact_quantiles
-from jobmart.operators.skew import SizedTable, lookup
+from jobmart.operators.skew import USES, SizedTable, lookup
 from jobmart.rules import ALL
 from jobmart.schemas import PLACE_FIELDS, SALARY_BOUNDS
 
@@ -127,6 +127,9 @@ def _with_medians(jobs: DataFrame, medians: SizedTable, scopes: Scopes) -> DataF
     joined = jobs if medians.is_small else jobs.where(has_gap)
     for scope, keys in scopes.items():
         offer = record(salary_min=F.col("median_min"), salary_max=F.col("median_max")).alias(f"_{scope}")
-        table = medians.where(F.col("scope") == scope).select(*keys, offer)
-        joined = lookup(joined, table, keys) if keys else joined.withColumn(f"_{scope}", table.rows.scalar())
+        groups = medians.where(F.col("scope") == scope)
+        if keys:
+            joined = lookup(joined, groups.select(*keys, offer, f"job_count - least(min_count, max_count) {USES}"), keys)
+        else:
+            joined = joined.withColumn(f"_{scope}", groups.rows.select(offer).scalar())
     return joined if medians.is_small else joined.unionByName(jobs.where(~has_gap), allowMissingColumns=True)

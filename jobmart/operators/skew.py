@@ -23,6 +23,9 @@ MIN_SLICE_ROWS = 1000
 # Columns that tell postings apart. Salting by one of them alone leaves the scan free to skip the others.
 ROW_IDS = ("row_id", "job_id", "job_key")
 
+# A table that was aggregated from the rows it is looked up for can count them in a column of this name.
+USES = "_uses"
+
 
 @dataclass(frozen=True)
 class SizedTable:
@@ -65,28 +68,44 @@ class SizedTable:
         """The rows for a join whose other side has no hot key, and so needs no `lookup`."""
         return F.broadcast(self.rows) if self.is_small else self.rows
 
+    def hashed(self) -> DataFrame:
+        """Like `broadcast_if_small`, but beyond that hashed task by task, so that the other side is never sorted."""
+        return self.rows.hint("broadcast" if self.is_small else "shuffle_hash")
+
 
-def lookup(rows: DataFrame, table: DataFrame | SizedTable, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame | SizedTable,
+    keys: Sequence[str],
+    how: str = "left",
+    census: DataFrame | None = None,
+) -> DataFrame:
     """Join `rows` to a table that has one row, or a few, for each key. Null keys match each other.
 
     The table is computed once and measured. It is broadcast if it is small; otherwise both sides
     are shuffled, with the hot keys of `rows` salted. `how` is 'left', 'inner', 'left_semi' or
     'left_anti'.
+
+    The hot keys are read from the table's `USES` if it has them. Otherwise they are counted in
+    `census`, a cheaper frame with the same keys, and only without either in `rows` themselves.
     """
     sized = table if isinstance(table, SizedTable) else SizedTable.of(table)
     if sized.is_small:
-        return join_nulls_equal(rows, F.broadcast(sized.rows), keys, how)
-    return salted_join(rows, sized.rows, keys, how)
+        return join_nulls_equal(rows, F.broadcast(sized.rows.drop(USES)), keys, how)
+    if USES in sized.rows.columns:
+        hot = hot_keys(sized.rows, keys, F.col(USES))
+    else:
+        hot = hot_keys(rows if census is None else census, keys)
+    return salted_join(rows, sized.rows.drop(USES), keys, how, hot)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join that spreads each hot key of `rows` over several tasks.
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: Mapping[int, int]) -> DataFrame:
+    """A shuffle join that spreads each of the `hot_keys` of `rows` over several tasks.
 
     Only the hot keys' table rows are copied. The salt is a hash of the row, so a retried task
     sends every row where its first attempt did. Rows that are wholly equal stay together, so count
     them first where there can be many.
     """
-    hot = hot_keys(rows, keys)
     if not hot:
         return join_nulls_equal(rows, table, keys, how)
     slices = rows.sparkSession.createDataFrame(pa.table({"_hash": list(hot), "_slices": list(hot.values())}))
@@ -102,16 +121,17 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return join_nulls_equal(scattered, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> dict[int, int]:
     """Map the xxhash64 of every key too large for one slice to the number of slices it needs.
 
     Fewer keys than there are slices can each exceed a slice, so the result is bounded by the
-    session's shuffle partitions whatever the data.
+    session's shuffle partitions whatever the data. A row counts `weight` times.
     """
     slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    counts = rows.select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
-    largest = dict(counts.orderBy(F.desc("count"), "hash").take(slices + 1))
-    slice_rows = max(MIN_SLICE_ROWS, largest.pop(None, 0) / slices)
+    counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.sum(F.lit(weight)).alias("count"))
+    total = counts.agg(F.lit(None), F.zeroifnull(F.sum("count")))
+    largest = dict(counts.orderBy(F.desc("count"), "hash").limit(slices).union(total).collect())
+    slice_rows = max(MIN_SLICE_ROWS, largest.pop(None) / slices)
     return {key: math.ceil(count / slice_rows) for key, count in largest.items() if count > slice_rows}
 
 

@@ -111,10 +111,10 @@ def _all_marts(spark: SparkSession, data_dir: str, marts_dir: str | None) -> Mod
     if marts_dir:
         return stored_marts(open_store(spark, marts_dir))
     pairs = stage_skills(stored_pairs(spark, data_dir))
-    return job_models(staged_jobs(spark, data_dir), NATURAL_KEYS) | skill_models(pairs, NATURAL_KEYS)
+    return {**_job_marts(spark, data_dir, None), **skill_models(pairs, NATURAL_KEYS, counted=True)}
 
 
 def _job_marts(spark: SparkSession, data_dir: str, marts_dir: str | None, salaries: bool = True) -> Models:
     if marts_dir:
         return stored_marts(open_store(spark, marts_dir))
-    return job_models(staged_jobs(spark, data_dir), NATURAL_KEYS, salaries)
+    return job_models(staged_jobs(spark, data_dir), NATURAL_KEYS, salaries, counted=True)

@@ -45,6 +45,16 @@ class Folder:
         wanted = {"s3a": r"^fs\.s3a\.", "hdfs": r"^d?fs\.", "viewfs": r"^d?fs\."}.get(uri.getScheme())
         return TaskFolder(uri.toASCIIString(), dict(self._settings.getValByRegex(wanted)) if wanted else {})
 
+    @contextmanager
+    def scratch(self) -> Iterator[str]:
+        """The path of a new subfolder, which is removed afterwards with all that was put in it."""
+        made = self._entry(f"scratch-{uuid.uuid4().hex}")
+        self._system.mkdirs(made)
+        try:
+            yield made.toString()
+        finally:
+            self._system.delete(made, True)
+
     def names(self) -> list[str]:
         """The sorted names of the visible entries; none if the folder does not exist."""
         if not self._system.exists(self._root):
@@ -72,13 +82,8 @@ class Folder:
             stream.write(content)
         finally:
             stream.close()
-        self.move(draft, name)
-
-    def move(self, name: str, target: str) -> None:
-        """Rename an entry to a path, relative to this folder, that does not exist yet."""
-        destination = self._entry(target)
-        self._system.mkdirs(destination.getParent())
-        if self._system.exists(destination) or not self._system.rename(self._entry(name), destination):
+        destination = self._entry(name)
+        if self._system.exists(destination) or not self._system.rename(self._entry(draft), destination):
             raise FileExistsError(f"Cannot create {destination.toString()}; does it exist already?")
 
     def _entry(self, name: str):

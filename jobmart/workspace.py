@@ -5,8 +5,9 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any, TypeVar
 
@@ -82,17 +83,24 @@ def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFra
     return stored, observation.get
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
+def materialize_as_table(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Like `materialize`, through a Parquet table, from which readers can take just some columns.
 
     Spark also learns its true size. A checkpoint keeps the size estimate of its plan, which a loop of
     self-joins raises to a power on every pass, until computing it takes longer than the work.
     """
-    folder = output_folder(rows.sparkSession, None, "table")
+    folder = output_folder(rows.sparkSession, path, "table")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder inside the shared one, for tables that nothing reads once the block is left."""
+    with Folder(spark, f"{shared_folder(spark)}/jobmart").scratch() as path:
+        yield path
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session plans for a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from jobmart.operators import quantiles
 from jobmart.operators.quantiles import exact_quantiles
 from jobmart.operators.sequences import SLICE, number_rows, slice_hot_keys, with_neighbours
 from jobmart.operators.skew import BROADCAST_SETTING, SizedTable, hot_keys, latest_per_key, lookup
@@ -85,8 +86,11 @@ def test_rows_are_numbered_across_ranges(spark, settings):
     assert tuples(number_rows(spark.range(500), [F.desc("id")], "rank")) == [(id_, 500 - id_) for id_ in range(500)]
 
 
-@pytest.mark.parametrize("size_limit", ["1000000", "-1"], ids=["sorted", "banded"])
-def test_exact_quantiles_equal_those_of_the_sorted_values(spark, settings, size_limit):
+@pytest.mark.parametrize(
+    ("size_limit", "band_limit"), [("1000000", 10**6), ("-1", 10**6), ("-1", 3)], ids=["sorted", "banded", "refined"]
+)
+def test_exact_quantiles_equal_those_of_the_sorted_values(spark, settings, monkeypatch, size_limit, band_limit):
+    monkeypatch.setattr(quantiles, "MAX_BAND_VALUES", band_limit)
     settings({BROADCAST_SETTING: size_limit})
     rng = random.Random(1)
     groups = {
