@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.functions.cleaning import date_sql, is_missing, is_outside
+from jobmart.functions.cleaning import date_sql, is_missing, is_outside, unless_missing_sql
 from jobmart.functions.labels import labels_where, one_row_each, record, text_array, utc_midnight_text
 from jobmart.functions.numbers import rate_to_four_places
 from jobmart.operators.profiling import date_quality, missing_counts, offending_values, with_posted_day
@@ -28,20 +28,17 @@ REPORT_FIELDS = (
 def batch_reports(feed: DataFrame, rules: QualityRules = DEFAULT_RULES, **more: Column) -> DataFrame:
     """The quality report of each batch_id, over the posting fields that the feed has.
 
-    `more` names further aggregates to take from the same scan. A caller that selects only the
-    failures reads only the columns that can fail a batch.
+    `more` names further aggregates to take from the same scan.
     """
 
     def listed(name: str) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col("column_name") == name, F.col("bad_value"))))
 
-    header = [name for name in POSTING_FIELDS if name in feed.columns]
-    postings = feed.withColumns({name: F.lit(None).cast("string") for name in POSTING_FIELDS if name not in header})
-    has_nulls = {name: F.bool_or(is_missing(name)) for name in rules.critical_columns if name in header}
+    header, postings = _with_every_field(feed)
     counts = with_posted_day(postings).groupBy("batch_id").agg(
         F.count("*").alias("row_count"),
         missing_counts(header).alias("columns"),
-        labels_where(has_nulls).alias("null_critical"),
+        _null_critical(header, rules),
         F.count_if(is_missing("job_id") & ("job_id" in header)).alias("missing_ids"),
         date_quality(rules).alias("dates"),
         *(figure.alias(name) for name, figure in more.items()),
@@ -62,12 +59,33 @@ def batch_reports(feed: DataFrame, rules: QualityRules = DEFAULT_RULES, **more:
     return _write_up(measured, rules).select("batch_id", *REPORT_FIELDS, *more)
 
 
+def batch_failures(feed: DataFrame, rules: QualityRules = DEFAULT_RULES, **more: Column) -> DataFrame:
+    """(batch_id, row_count, failures) and `more`, failing the batches that `batch_reports` fails, from counts alone.
+
+    Invalid work types are counted, not listed, so a batch with any number of them takes one small row.
+    """
+    header, postings = _with_every_field(feed)
+    counts = postings.groupBy("batch_id").agg(
+        F.count("*").alias("row_count"),
+        _null_critical(header, rules),
+        F.count_if(is_outside("work_type", rules.work_types)).alias("invalid_rows"),
+        *(figure.alias(name) for name, figure in more.items()),
+    )
+    ids = postings.groupBy("batch_id", F.expr(unless_missing_sql("job_id"))).count()
+    repeats = F.sum(F.col("count") - 1) * int("job_id" in header)
+    measured = counts.join(ids.groupBy("batch_id").agg(repeats.alias("duplicate_job_ids")), "batch_id")
+    measured = measured.withColumn("missing_columns", _absent(rules.required_columns, text_array(header)))
+    failures = _failures(rules, _if_counted("work_type is invalid in %d row(s)", "invalid_rows"))
+    return measured.select("batch_id", "row_count", failures.alias("failures"), *more)
+
+
 def with_file_report(split: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """Add the `REPORT_FIELDS` to each split CSV file, read by its header names. Nothing is shuffled.
 
     `problem` says why a file is unreadable. Such a file does not pass, and the rest of its report
-    means nothing.
+    means nothing. A file that came without a `path` gets its name for one.
     """
+    split = split if "path" in split.columns else split.withColumn("path", F.col("file_name"))
 
     def unaccepted(name: str) -> Column:
         return F.sort_array(F.array_distinct(_unaccepted_cells(name, rules)))
@@ -176,6 +194,18 @@ def expectation_results(split: DataFrame, rules: QualityRules = DEFAULT_RULES) -
     )
 
 
+def _with_every_field(feed: DataFrame) -> tuple[list[str], DataFrame]:
+    """The posting fields that the feed has, and the feed with nulls for the others."""
+    header = [name for name in POSTING_FIELDS if name in feed.columns]
+    return header, feed.withColumns({name: F.lit(None).cast("string") for name in POSTING_FIELDS if name not in header})
+
+
+def _null_critical(header: Sequence[str], rules: QualityRules) -> Column:
+    """Aggregate: the critical columns in `header` that miss a value."""
+    has_nulls = {name: F.bool_or(is_missing(name)) for name in rules.critical_columns if name in header}
+    return labels_where(has_nulls).alias("null_critical")
+
+
 def _unaccepted_cells(name: str, rules: QualityRules) -> Column:
     """The values in one of a file's `columns_by_name` that are present but not accepted."""
     return F.filter(name, lambda value: ~value.isin(*rules.accepted_values[name]))
@@ -192,7 +222,7 @@ def _write_up(measured: DataFrame, rules: QualityRules) -> DataFrame:
     no_dates = record(invalid_count=0, future_count=0, stale_count=0, oldest_posted_date=None, newest_posted_date=None)
     first_of_each_name = F.filter("columns", lambda entry, at: F.array_position(header, entry.column_name) == at + 1)
     findings = {
-        "generated_at": utc_midnight_text(F.lit(rules.as_of)),
+        "generated_at": F.lit(rules.report_time()),
         "column_count": F.size(header).cast("bigint"),
         "required_columns": text_array(rules.required_columns),
         "missing_columns": _absent(rules.required_columns, header),
@@ -203,12 +233,12 @@ def _write_up(measured: DataFrame, rules: QualityRules) -> DataFrame:
         "null_rates": F.transform_values("null_counts", lambda _, count: _null_rate(count).cast("double")),
         "posted_date_quality": F.col("dates").withField("checked", has_dates),
         "warnings": _warnings(rules),
-        "failures": _failures(rules),
+        "failures": _failures(rules, _if_listed("work_type has invalid value(s): %s", "invalid_work_types")),
     }
     return measured.withColumns(findings).withColumns(conclusions).withColumn("passed", F.size("failures") == 0)
 
 
-def _failures(rules: QualityRules) -> Column:
+def _failures(rules: QualityRules, invalid_work_types: Column) -> Column:
     def if_null(name: str) -> Column:
         return F.when(F.array_contains("null_critical", name), f"'{name}' contains null values")
 
@@ -217,7 +247,7 @@ def _failures(rules: QualityRules) -> Column:
             _if_listed("missing required columns: %s", "missing_columns"),
             *map(if_null, rules.critical_columns),
             _if_counted("job_id contains %d duplicate value(s)", "duplicate_job_ids"),
-            _if_listed("work_type has invalid value(s): %s", "invalid_work_types"),
+            invalid_work_types,
         )
     )
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from jobmart.functions.keys import fingerprint
 from jobmart.functions.labels import labels_where, text_array
 from jobmart.functions.text import keywords_in
-from jobmart.operators.gate import batch_reports
+from jobmart.operators.gate import batch_failures, batch_reports
 from jobmart.operators.profiling import repeated_ids
-from jobmart.operators.skew import SizedTable, latest_per_key, lookup
+from jobmart.operators.skew import USES, SizedTable, latest_per_key, lookup
 from jobmart.rules import DEFAULT_RULES, DEFAULT_SKILLS, FIELD_LIMITS, QualityRules
 from jobmart.schemas import CONTENT_FIELDS, POSTING_FIELDS
 from jobmart.sources.csv_files import problem_by_position, records_by_position
@@ -39,14 +39,12 @@ def judge_batches(feed: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataF
 
     A batch must pass the gate, which covers the table's key, and keep to the length limits.
     """
-    over_long = labels_where({rule: F.expr(f"any({broken})") for rule, broken in _length_rules().items()})
-    reports = batch_reports(feed, rules, over_long=over_long)
-    return _decide(reports, F.concat("failures", "over_long")).drop("over_long")
+    return _decide_batches(batch_reports, feed, rules)
 
 
 def batch_verdicts(feed: DataFrame, rules: QualityRules = DEFAULT_RULES) -> SizedTable:
-    """The `BATCH_LOG` columns of `judge_batches`, for which no description is read."""
-    return SizedTable.of(judge_batches(feed, rules).select(*BATCH_LOG))
+    """The `BATCH_LOG` of the decisions of `judge_batches`, reached without reading a description or listing a value."""
+    return SizedTable.of(_decide_batches(batch_failures, feed, rules).select(*BATCH_LOG))
 
 
 def judge_files(split: DataFrame, gated: bool = False) -> DataFrame:
@@ -75,7 +73,7 @@ def judge_files(split: DataFrame, gated: bool = False) -> DataFrame:
 
 def accepted_feed_rows(feed: DataFrame, verdicts: SizedTable) -> DataFrame:
     """The rows of the accepted batches as raw-table rows awaiting enrichment, with their batch_id."""
-    accepted = verdicts.where("accepted").select("batch_id")
+    accepted = verdicts.where("accepted").select("batch_id", f"row_count AS {USES}")
     return lookup(_as_raw_rows(feed, "batch_id", "fetched_at"), accepted, ["batch_id"], "left_semi")
 
 
@@ -157,6 +155,11 @@ def _length_rules(field: Callable[[str], str] = str) -> dict[str, str]:
     return {f"too_long_{name}": f"length({field(name)}) > {limit}" for name, limit in FIELD_LIMITS.items()}
 
 
+def _decide_batches(gate: Callable[..., DataFrame], feed: DataFrame, rules: QualityRules) -> DataFrame:
+    over_long = labels_where({rule: F.expr(f"any({broken})") for rule, broken in _length_rules().items()})
+    return _decide(gate(feed, rules, over_long=over_long), F.concat("failures", "over_long")).drop("over_long")
+
+
 def _decide(deliveries: DataFrame, reasons: Column) -> DataFrame:
     verdict = {"accepted": F.size("reasons") == 0, "reasons": F.array_join("reasons", "; ")}
     return deliveries.withColumn("reasons", reasons).withColumns(verdict)

@@ -1,7 +1,7 @@
 """Business constants: what counts as valid, missing or stale, and the default skills."""
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 # The day that jobs measure "future" and "stale" against unless the caller names another.
 REPORTING_DATE = date(2026, 7, 1)
@@ -58,7 +58,10 @@ OTHER_SKILL_CATEGORY = "Other Technical Skill"
 
 @dataclass(frozen=True)
 class QualityRules:
-    """What a delivery must satisfy to be loaded, and what only earns it a warning."""
+    """What a delivery must satisfy to be loaded, and what only earns it a warning.
+
+    Dates are judged against the day `as_of`. Reports are stamped with `clock`, by default the time they are made.
+    """
 
     as_of: date = REPORTING_DATE
     required_columns: tuple[str, ...] = (
@@ -69,6 +72,11 @@ class QualityRules:
     currencies: tuple[str, ...] = ("USD", "GBP", "EUR", "INR", "CAD")
     null_rate_warning: float = 0.25
     stale_days: int = 120
+    clock: datetime | None = None
+
+    def report_time(self) -> str:
+        """The time to put on a report, as ISO 8601 text in UTC."""
+        return (self.clock or datetime.now(UTC)).astimezone(UTC).isoformat(timespec="seconds")
 
     @property
     def stale_before(self) -> date:

@@ -1,10 +1,15 @@
 """Naming tables and views in the Spark catalog, so that SQL users and reporting tools find them."""
 
+import hashlib
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 from jobmart.functions.cleaning import text_sql
 from jobmart.sources.store import Snapshot
 
+POINTER = "current_release"
+
 
 def create_namespace(tables: Snapshot, name: str) -> None:
     """Create a database, located beside the stored tables, unless it exists."""
@@ -12,18 +17,41 @@ def create_namespace(tables: Snapshot, name: str) -> None:
     tables.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {location}")
 
 
-def define_table(tables: Snapshot, table: str, name: str) -> None:
-    """Make `name` an external table over a stored table of one part, wherever it pointed before."""
-    (path,) = tables.paths(table)
-    if tables.spark.catalog.tableExists(name):
-        tables.spark.sql(f"ALTER TABLE {name} SET LOCATION {text_sql(path)}")
-    else:
-        tables.spark.catalog.createTable(name, path, "parquet", tables.schema(table))
+def release_tables(tables: Snapshot, names: Sequence[str], namespace: str) -> None:
+    """Show stored tables of one part each in `namespace`, switching all of them in one step.
+
+    They become external tables in a database of their own, the release, which never changes. The
+    names in `namespace` are views of whichever release the one-row view `POINTER` names. They are
+    first widened to know the old release and the new, so that replacing the pointer is the only
+    change that a reader can notice. The optimizer drops the branch that is not in force.
+    """
+    spark, paths = tables.spark, {name: path for name in names for (path,) in [tables.paths(name)]}
+    release = f"{namespace}_{hashlib.sha256(repr(paths).encode()).hexdigest()[:10]}"
+    live, pointer = current_release(spark, namespace), f"{namespace}.{POINTER}"
+    if live == release:
+        return
+    for database in (namespace, release):
+        create_namespace(tables, database)
+    if live is None:
+        define_view(spark, pointer, "SELECT '' AS name")
+    for name, path in paths.items():
+        columns = tables.schema(name).toDDL()
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {release}.{name} ({columns}) USING parquet LOCATION {text_sql(path)}")
+        known = [live, release] if live and spark.catalog.tableExists(f"{live}.{name}") else [release]
+        branches = (f"SELECT * FROM {one}.{name} WHERE (SELECT name FROM {pointer}) = '{one}'" for one in known)
+        define_view(spark, f"{namespace}.{name}", " UNION ALL ".join(branches))
+    define_view(spark, pointer, f"SELECT '{release}' AS name")
+
+
+def current_release(spark: SparkSession, namespace: str) -> str | None:
+    """The database that holds the tables which `namespace` shows. Several queries can pin it."""
+    pointer = f"{namespace}.{POINTER}"
+    return spark.table(pointer).first().name if spark.catalog.tableExists(pointer) else None
 
 
 def define_view(spark: SparkSession, name: str, query: str) -> None:
-    """Create or replace a lasting view."""
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    """Create or replace a lasting view. An existing one is altered, so it is never absent in between."""
+    spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")
 
 
 def kind_of(spark: SparkSession, name: str) -> str:

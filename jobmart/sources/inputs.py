@@ -1,5 +1,8 @@
 """The input tables, read with their declared schemas."""
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +10,9 @@ from jobmart.schemas import TABLE_SCHEMAS
 from jobmart.sources.files import Folder
 
 # A backlog is worked off in micro-batches of 64 GiB, and no file is too old to count.
+_BACKLOG_BYTES = 64 * 2**30
 _ANY_AGE = "36500d"
-_WATCHING = {"recursiveFileLookup": "true", "maxBytesPerTrigger": 64 * 2**30, "maxFileAge": _ANY_AGE}
+_WATCHING = {"recursiveFileLookup": "true", "maxBytesPerTrigger": _BACKLOG_BYTES, "maxFileAge": _ANY_AGE}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,10 +20,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_at_once: int) -> DataFrame:
-    """Stream an input table that is a folder of files, including those added to it later."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_at_once)
-    return reader.option("maxFileAge", _ANY_AGE).parquet(f"{data_dir}/{name}.parquet")
+def stream_table(spark: SparkSession, path: str, name: str, files_at_once: int | None = None) -> DataFrame:
+    """Stream the Parquet table at `path`, including files added later, with the declared schema of an input table."""
+    portion = {"maxFilesPerTrigger": files_at_once} if files_at_once else {"maxBytesPerTrigger": _BACKLOG_BYTES}
+    return spark.readStream.load(path, "parquet", TABLE_SCHEMAS[name], maxFileAge=_ANY_AGE, **portion)
 
 
 def table_sql(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -33,11 +37,15 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
-    """Present the UTF-8 files under `path` as a `landing_files` table, one row for each.
+    """Present the UTF-8 file at `path`, or those under it, as a `landing_files` table that also has their `path`.
 
     A file's id is a hash of its path, and it counts as landed when it was last modified.
     """
-    return _as_landing_files(spark.read.load(path, "binaryFile"))
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup="true")
+    # Spark reads no row from a file without bytes, and yet that delivery needs a verdict.
+    listed = pa.array((unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()), pa.string())
+    unread = spark.createDataFrame(pa.table({"path": listed})).join(files, "path", "left_anti")
+    return _as_landing_files(files.unionByName(unread.withColumn("content", F.lit(b"")), allowMissingColumns=True))
 
 
 def watch_landed_files(spark: SparkSession, path: str) -> DataFrame:
@@ -57,4 +65,5 @@ def _as_landing_files(files: DataFrame) -> DataFrame:
         "substring_index(path, '/', -1) AS file_name",
         "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS landed_at",
         "string(content) AS file_text",
+        "path",
     )

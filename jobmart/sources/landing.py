@@ -1,13 +1,22 @@
-"""The landing zone: a timestamped folder for each fetched batch, as CSV, Parquet or JSON lines."""
+"""The landing zone: a timestamped folder for each fetched batch, as CSV, Parquet or JSON lines.
+
+    <zone>/landing=<id>/batch_id=<id>/batch_name=<name>/
+    <zone>/manifests/
+
+Each landing writes folders of its own, and then one manifest that says which landing holds each
+batch. Nothing is renamed or overwritten, so a reader always finds a batch's old copy or its new one.
+"""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.operators.skew import SizedTable, lookup
+from jobmart.operators.skew import USES, SizedTable, lookup
 from jobmart.schemas import POSTING_FIELDS, POSTING_SCHEMA
 from jobmart.sources.files import Folder
+from jobmart.sources.store import open_store
 
 # CSV with line breaks inside quotes cannot be split by readers, so a large batch gets many files.
 RECORDS_PER_FILE = 250_000
@@ -29,35 +38,34 @@ _READ_OPTIONS = {
 
 
 def batch_names(feed: DataFrame) -> DataFrame:
-    """(batch_id, batch_name), the name being raw_jobs_yyyyMMdd_HHmmss of the batch's first fetch."""
+    """(batch_id, batch_name), the name being raw_jobs_yyyyMMdd_HHmmss of the batch's first fetch, and its `USES`."""
     digits = F.regexp_replace(F.min("fetched_at").cast("string"), r"[-:]|\.\d+", "")
     name = F.concat(F.lit("raw_jobs_"), F.translate(digits, " ", "_"))
-    return feed.groupBy("batch_id").agg(name.alias("batch_name"))
+    return feed.groupBy("batch_id").agg(name.alias("batch_name"), F.count("*").alias(USES))
 
 
-def land_batches(feed: DataFrame, folder: str, file_format: str = "csv", names: SizedTable | None = None) -> None:
-    """Write the posting fields of each batch to `<folder>/batch_id=<id>/batch_name=<name>`.
+def land_batches(feed: DataFrame, folder: str, file_format: str = "csv", names: SizedTable | None = None) -> str:
+    """Write the posting fields of each batch to the zone `folder`, and return the path of this landing.
 
-    Each batch's folder appears only once it is complete. Landing a batch again replaces that folder
-    alone, and the earlier one is kept under `<folder>/_replaced`, which readers skip. `names` may
-    hold some of the feed's `batch_names`, to land only those batches.
+    Landing a batch again replaces that batch alone. `names` may hold some of the feed's
+    `batch_names`, to land only those batches.
     """
-    attempt = uuid.uuid4().hex[:12]
-    draft = f"_drafts/{attempt}"
+    zone, landing = open_store(feed.sparkSession, folder), f"landing={uuid.uuid4().hex[:12]}"
     named = lookup(feed.select("batch_id", *POSTING_FIELDS), names or batch_names(feed), ["batch_id"], "inner")
     writer = named.write.options(maxRecordsPerFile=RECORDS_PER_FILE, **_WRITE_OPTIONS[file_format])
-    writer.partitionBy("batch_id", "batch_name").save(f"{folder}/{draft}", file_format)
-
-    zone = Folder(feed.sparkSession, folder)
-    landed_before = set(zone.names())
-    for batch in Folder(feed.sparkSession, f"{folder}/{draft}").names():
-        if batch in landed_before:
-            zone.move(batch, f"_replaced/{attempt}/{batch}")
-        zone.move(f"{draft}/{batch}", batch)
+    writer.partitionBy("batch_id", "batch_name").save(f"{zone.root}/{landing}", file_format)
+    batches = Folder(feed.sparkSession, f"{zone.root}/{landing}").names()
+    zone.publish(**dict.fromkeys(batches, landing))
+    return f"{zone.root}/{landing}"
 
 
-def read_batches(spark: SparkSession, folder: str, file_format: str = "csv") -> DataFrame:
-    """Read landed batches back as batch_id, batch_name and the twelve text fields."""
-    schema = f"{POSTING_SCHEMA}, batch_id bigint, batch_name string"
-    landed = spark.read.load(folder, file_format, schema, **_READ_OPTIONS[file_format])
+def read_batches(
+    spark: SparkSession, folder: str, file_format: str = "csv", batch_ids: Iterable[int] | None = None
+) -> DataFrame:
+    """Read all landed batches back, or just some, as batch_id, batch_name and the twelve text fields."""
+    zone = open_store(spark, folder)
+    batches = zone.notes if batch_ids is None else (f"batch_id={batch_id}" for batch_id in batch_ids)
+    paths = [f"{zone.root}/{zone.notes[batch]}/{batch}" for batch in batches]
+    schema = f"{POSTING_SCHEMA}, landing string, batch_id bigint, batch_name string"
+    landed = spark.read.load(paths, file_format, schema, basePath=zone.root, **_READ_OPTIONS[file_format])
     return landed.select("batch_id", "batch_name", *POSTING_FIELDS)

@@ -9,6 +9,9 @@ written to a new folder, and a numbered manifest, created last, lists the folder
 Readers follow the highest manifest and therefore never see half of a commit. Nothing is deleted,
 which keeps earlier versions readable. One writer at a time is assumed; a second one fails when it
 tries to create the same manifest.
+
+A change can ask for its table to be bucketed by a column. The stored rows are then shuffled once,
+and from then on only the rows of each change move: reading, merging and compacting go bucket by bucket.
 """
 
 import json
@@ -24,9 +27,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobmart.operators.skew import SizedTable
+from jobmart.operators.skew import SizedTable, lookup
+from jobmart.sources.buckets import Buckets
 from jobmart.sources.files import Folder
-from jobmart.workspace import run_together
+from jobmart.workspace import run_together, shuffle_partitions
 
 # A table is rewritten as a single part once it has this many, which bounds the cost of reading it.
 # Appended parts need no merging, so there may be more of them.
@@ -36,9 +40,10 @@ MAX_APPENDED_PARTS = 256
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows to a table."""
+    """Add rows to a table, which is to be bucketed by the column `bucket_by` if one is named."""
 
     rows: DataFrame
+    bucket_by: str | None = None
 
     def apply(self, table: DataFrame) -> DataFrame:
         """The table as it is after this change."""
@@ -47,16 +52,20 @@ class Append:
 
 @dataclass(frozen=True)
 class Upsert:
-    """Insert or overwrite rows by a unique, non-null `key`, and drop the other keys in `removed`."""
+    """Insert or overwrite rows by a unique, non-null `key`, and drop the other keys in `removed`.
+
+    `bucket_by` may name a key column, with few rows for each of its values, to bucket the table by.
+    """
 
     rows: DataFrame
     key: Sequence[str]
     removed: DataFrame | None = None
+    bucket_by: str | None = None
 
     def apply(self, table: DataFrame) -> DataFrame:
         """The table as it is after this change. Its rows are not shuffled unless the keys are too many."""
         touched = SizedTable.of(self.entries().select(*self.key))
-        untouched = table.join(touched.broadcast_if_small(), list(self.key), "left_anti")
+        untouched = table.join(touched.hashed(), list(self.key), "left_anti")
         return untouched.unionByName(self.rows).select(*table.columns)
 
     def entries(self) -> DataFrame:
@@ -68,8 +77,19 @@ class Upsert:
         return written.unionByName(markers, allowMissingColumns=True)
 
 
+@dataclass(frozen=True)
+class SetFlag:
+    """Make a boolean column true in all present rows where it is not null. No stored row is rewritten for it."""
+
+    column: str
+
+    def apply(self, table: DataFrame) -> DataFrame:
+        """The table as it is after this change."""
+        return table.withColumn(self.column, F.when(F.isnotnull(self.column), True))
+
+
 # A bare DataFrame replaces its table.
-Change = DataFrame | Append | Upsert
+Change = DataFrame | Append | Upsert | SetFlag
 
 
 @dataclass(frozen=True)
@@ -96,24 +116,24 @@ class Snapshot:
         """
         if not self.is_stored(name):
             return pick(self.initial[name])
-        base, *later = self.paths(name)
-        if not self.layout[name]["key"]:
-            return pick(self.spark.read.schema(self.schema(name)).parquet(base, *later))
-        entry_schema = self.schema(name).add("_removed", "boolean").add("_version", "long")
-        return self.spark.sql(
-            self._merge_sql(name),
-            base=pick(self.spark.read.schema(self.schema(name)).parquet(base)),
-            entries=pick(self.spark.read.schema(entry_schema).parquet(*later)),
-        )
+        parts = {role: pick(self._scan(name, *source)) for role, source in self._sources(name).items()}
+        return self.spark.sql(self._merge_sql(name), **parts)
+
+    def matching(self, name: str, keys: SizedTable) -> DataFrame:
+        """The rows of a table that have one of the non-null `keys`, given as one or more of its key columns."""
+        if self._buckets(name):
+            return self.read(name, lambda rows: rows.join(keys.hashed(), keys.rows.columns, "left_semi"))
+        return self.read(name, lambda rows: lookup(rows, keys, keys.rows.columns, "left_semi"))
+
+    def before_and_added(self, name: str) -> tuple[DataFrame, DataFrame]:
+        """The rows that a bucketed table had before its last append, and those that the append added."""
+        *earlier, last = self.paths(name)
+        return self._scan(name, self.schema(name), earlier), self._scan(name, self.schema(name), [last])
 
     def as_sql(self, name: str) -> str:
-        """A query that reads this version of a stored table from any session, fit to define a view."""
-        columns = ", ".join(self.schema(name).names)
-        base, *later = (f"parquet.`{path}`" for path in self.paths(name))
-        if not self.layout[name]["key"]:
-            return " UNION ALL ".join(f"SELECT {columns} FROM {part}" for part in (base, *later))
-        entries = " UNION ALL ".join(f"SELECT {columns}, _removed, _version FROM {part}" for part in later)
-        return self._merge_sql(name).format(base=base, entries=f"({entries})")
+        """A query that reads this version of a stored table, fit to define a view."""
+        sources = self._sources(name).items()
+        return self._merge_sql(name).format(**{role: self._relation(name, *source) for role, source in sources})
 
     def is_stored(self, name: str) -> bool:
         """Whether a commit has written the table."""
@@ -149,15 +169,48 @@ class Snapshot:
         _manifests(self.spark, self.root).create_text(_manifest_name(state["version"]), json.dumps(state))
         return replace(self, **state)
 
+    def _buckets(self, name: str) -> Buckets | None:
+        stored = self.layout.get(name, {}).get("buckets")
+        return stored and Buckets(*stored)
+
+    def _sources(self, name: str) -> dict[str, tuple[StructType, list[str]]]:
+        """The columns and folders behind each placeholder of `_merge_sql`."""
+        paths = self.paths(name)
+        if not self.layout[name]["key"]:
+            return {"base": (self.schema(name), paths)}
+        entry_schema = self.schema(name).add("_removed", "boolean").add("_version", "long")
+        return {"base": (self.schema(name), paths[:1]), "entries": (entry_schema, paths[1:])}
+
+    def _scan(self, name: str, schema: StructType, paths: list[str]) -> DataFrame:
+        if self._buckets(name):
+            return self.spark.sql(self._relation(name, schema, paths))
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _relation(self, name: str, schema: StructType, paths: list[str]) -> str:
+        if buckets := self._buckets(name):
+            return buckets.relation(self.spark, schema, paths)
+        selects = (f"SELECT {', '.join(schema.names)} FROM parquet.`{path}`" for path in paths)
+        return f"({' UNION ALL '.join(selects)})"
+
     def _merge_sql(self, name: str) -> str:
         """The rows of `{base}` that no upsert touched, and the newest of `{entries}` for the others."""
-        columns, key = ", ".join(self.schema(name).names), ", ".join(self.layout[name]["key"])
+        key, flags, buckets = self.layout[name]["key"], self.layout[name].get("flags", {}), self._buckets(name)
+
+        def columns(version: str) -> str:
+            flagged = "CASE WHEN {0} IS NOT NULL THEN {0} OR {1} < {2} END AS {0}"
+            names = self.schema(name).names
+            return ", ".join(flagged.format(one, version, flags[one]) if one in flags else one for one in names)
+
+        if not key:
+            return f"SELECT {columns('0')} FROM {{base}}"
+        hint = "/*+ SHUFFLE_HASH(newer) */" if buckets else ""
+        same = same_key_sql("older", "newer", key, buckets and buckets.column)
         has_rivals = len(self.paths(name)) > 2
-        age = f"row_number() OVER (PARTITION BY {key} ORDER BY _version DESC)" if has_rivals else "1"
+        age = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY _version DESC)" if has_rivals else "1"
         return f"""
-            SELECT {columns} FROM {{base}} ANTI JOIN {{entries}} USING ({key})
+            SELECT {hint} {columns("0")} FROM {{base}} older ANTI JOIN {{entries}} newer ON {same}
             UNION ALL
-            SELECT {columns} FROM (SELECT *, {age} AS _age FROM {{entries}}) WHERE _age = 1 AND NOT _removed
+            SELECT {columns("_version")} FROM (SELECT *, {age} AS _age FROM {{entries}}) WHERE _age = 1 AND NOT _removed
         """
 
     def _write(self, name: str, change: Change) -> dict[str, Any]:
@@ -165,25 +218,61 @@ class Snapshot:
 
         An append or upsert writes only its own rows, so its cost does not grow with the table.
         """
-        part = f"v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        path = f"{self.root}/{name}/{part}"
-        key = list(change.key) if isinstance(change, Upsert) else []
-        if not isinstance(change, DataFrame) and self._can_extend(name, key):
-            version = F.lit(self.version + 1).cast("long")
-            (change.entries().withColumn("_version", version) if key else change.rows).write.parquet(path)
-            return {**self.layout[name], "parts": [*self.layout[name]["parts"], part], "key": key}
         if isinstance(change, DataFrame):
-            table = change
+            return self._write_base(name, change)
+        entry = self.layout.get(name)
+        if isinstance(change, SetFlag):
+            if not entry:
+                return self._write_base(name, change.apply(self[name]))
+            return {**entry, "flags": {**entry.get("flags", {}), change.column: self.version + 1}}
+
+        key = list(change.key) if isinstance(change, Upsert) else []
+        rows = change.entries().withColumn("_version", F.lit(self.version + 1).cast("long")) if key else change.rows
+        if self._can_extend(name, key, change.bucket_by):
+            return {**entry, "parts": [*entry["parts"], self._write_part(name, rows, self._buckets(name))], "key": key}
+        if not change.bucket_by:
+            return self._write_base(name, change.apply(self[name]) if name in self else change.rows)
+
+        # The buckets keep their number unless the session has come to plan more tasks than that.
+        stored = self._buckets(name)
+        buckets = Buckets(change.bucket_by, max(stored.count if stored else 1, shuffle_partitions(self.spark)))
+        if name not in self:
+            return self._write_base(name, change.rows, buckets)
+        compact = partial(self._write_base, name, self[name], buckets, is_arranged=buckets == stored)
+        entry, part = run_together(self.spark, [compact, partial(self._write_part, name, rows, buckets)])
+        return {**entry, "parts": [*entry["parts"], part], "key": key}
+
+    def _write_base(
+        self, name: str, rows: DataFrame, buckets: Buckets | None = None, is_arranged: bool = False
+    ) -> dict[str, Any]:
+        part = self._write_part(name, rows, buckets, is_arranged)
+        return {"schema": rows.schema.toNullable().jsonValue(), "parts": [part], "key": [], "buckets": buckets}
+
+    def _write_part(self, name: str, rows: DataFrame, buckets: Buckets | None, is_arranged: bool = False) -> str:
+        part = f"v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        if buckets:
+            buckets.write(rows if is_arranged else buckets.arrange(rows), f"{self.root}/{name}/{part}")
         else:
-            table = change.apply(self[name]) if name in self else change.rows
-        table.write.parquet(path)
-        return {"schema": table.schema.toNullable().jsonValue(), "parts": [part], "key": []}
-
-    def _can_extend(self, name: str, key: list[str]) -> bool:
-        """Whether the table has room for another part, and its later parts are of the same kind."""
-        parts = len(self.layout[name]["parts"]) if name in self.layout else 0
-        limit = MAX_PARTS if key else MAX_APPENDED_PARTS
-        return parts == 1 or (1 < parts < limit and self.layout[name]["key"] == key)
+            rows.write.parquet(f"{self.root}/{name}/{part}")
+        return part
+
+    def _can_extend(self, name: str, key: list[str], bucket_by: str | None) -> bool:
+        """Whether the table is bucketed as wanted, has room for another part, and its later parts are of that kind."""
+        entry, buckets = self.layout.get(name), self._buckets(name)
+        # Appended rows carry no version, by which they could be told from those that a flag was set for.
+        if not entry or (entry.get("flags") and not key) or (bucket_by and bucket_by != (buckets and buckets.column)):
+            return False
+        parts, limit = len(entry["parts"]), MAX_PARTS if key else MAX_APPENDED_PARTS
+        return parts == 1 or (parts < limit and entry["key"] == key)
+
+
+def same_key_sql(left: str, right: str, key: Sequence[str], bucket_by: str | None) -> str:
+    """SQL for two aliases having an equal `key`, such that Spark joins on the column `bucket_by` alone.
+
+    It would otherwise shuffle a bucketed table by the whole key.
+    """
+    equal, between = "{0}.{2} = {1}.{2}", "{0}.{2} BETWEEN {1}.{2} AND {1}.{2}"
+    return " AND ".join((equal if bucket_by in (None, name) else between).format(left, right, name) for name in key)
 
 
 def open_store(

@@ -26,7 +26,7 @@ def latest_postings(feed: DataFrame) -> TableStream:
         F.col("newest.fetched_at").alias("last_seen"),
         "sightings",
     )
-    return TableStream(current, lambda changed, _: {"current_postings": Upsert(changed, ["job_id"])})
+    return TableStream(current, lambda rows, _: {"current_postings": Upsert(rows, ["job_id"], bucket_by="job_id")})
 
 
 def source_quality(feed: DataFrame, sources: DataFrame, rules: QualityRules = DEFAULT_RULES) -> TableStream:

@@ -1,13 +1,11 @@
 """Filling a stream's tables from an input table that is already stored."""
 
-import uuid
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from jobmart.sources.files import Folder
-from jobmart.sources.inputs import read_table, stream_table, watch_table
+from jobmart.sources.inputs import read_table, stream_table
 from jobmart.sources.store import Snapshot
 from jobmart.streaming.runner import TableStream
 
@@ -20,39 +18,21 @@ FILES_PER_CORE = 16
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, define: StreamDefinition, root: str) -> Snapshot:
-    """Feed an input table to a stream in several portions. Run it again to resume after a stop.
+    """Feed an input table to a stream in several portions. Run it again to resume, or to take in new files.
 
-    A table of many files is streamed where it lies. One with too few is first cut into portions
-    under `<root>/queue`. Each is then moved into `<root>/inbox`, and the stream resumes from its
-    checkpoint, catches up and stops.
+    Spark never divides a file between micro-batches. So a first stream copies the files that it has
+    not seen yet to `<root>/queue`, cut small enough, and the stream proper follows that folder. Both
+    keep a checkpoint, which brings every row through exactly once however many files the table has.
     """
-    rows, folder = read_table(spark, data_dir, table), Folder(spark, root)
-    if "queue" not in folder.names():
-        most = FILES_PER_CORE * spark.sparkContext.defaultParallelism
-        files_at_once = min(len(rows.inputFiles()) // MIN_PORTIONS, most)
-        if files_at_once:
-            return define(stream_table(spark, data_dir, table, files_at_once)).catch_up(root)
-        draft = f"_queue-{uuid.uuid4().hex}"
-        _write_portions(rows, f"{root}/{draft}")
-        folder.move(draft, "queue")
-
-    def catch_up() -> Snapshot:
-        return define(watch_table(spark, f"{root}/inbox", table)).catch_up(root)
-
-    tables = None
-    for portion in Folder(spark, f"{root}/queue").names():
-        folder.move(f"queue/{portion}", f"inbox/{portion}")
-        tables = catch_up()
-    return tables or catch_up()
-
-
-def _write_portions(rows: DataFrame, folder: str) -> None:
-    """Write `rows` to a subfolder for each even range of their first column, an id given on arrival."""
-    arrival = rows.columns[0]
-    cuts = rows.approxQuantile(arrival, [index / MIN_PORTIONS for index in range(1, MIN_PORTIONS)], 0.01)
-    if not cuts:
-        # An empty table still gets a portion, so that the stream runs and creates its tables.
-        rows.write.parquet(f"{folder}/empty")
-        return
-    portion = sum((F.col(arrival) > cut).cast("int") for cut in cuts)
-    rows.withColumn("portion", portion).write.partitionBy("portion").parquet(folder)
+    rows = read_table(spark, data_dir, table)
+    queue, portion_rows = f"{root}/queue", math.ceil(rows.count() / MIN_PORTIONS)
+    # Written as a pattern, the path may name one file as well as a folder.
+    arrivals = stream_table(spark, f"{data_dir}/{{{table}.parquet}}", table)
+    copy = arrivals.writeStream.options(checkpointLocation=f"{root}/queue_checkpoint", maxRecordsPerFile=portion_rows)
+    copy.trigger(availableNow=True).start(queue, "parquet").awaitTermination()
+
+    queued = len(spark.read.schema(rows.schema).parquet(queue).inputFiles())
+    if not queued:
+        raise FileNotFoundError(f"The table {table} in {data_dir} has no file yet.")
+    files_at_once = min(max(1, queued // MIN_PORTIONS), FILES_PER_CORE * spark.sparkContext.defaultParallelism)
+    return define(stream_table(spark, queue, table, files_at_once)).catch_up(root)

@@ -9,9 +9,10 @@ from jobmart.operators.matching import PAIR, Matcher, match_keywords
 from jobmart.operators.skew import SizedTable
 from jobmart.rules import DEFAULT_RULES, QualityRules
 from jobmart.sources.csv_files import split_csv_files
-from jobmart.sources.store import Append, Change, Snapshot, Upsert
+from jobmart.sources.store import Append, Change, Snapshot
 from jobmart.streaming.runner import TableStream
 from jobmart.workflows.enrichment import add_new_pairs
+from jobmart.workflows.loading import merge_file_rows
 from jobmart.workflows.validation import save_file_reports
 from jobmart.workspace import materialize
 
@@ -40,7 +41,7 @@ def gated_ingest(
         accepted = merging.accepted_file_rows(judged).withColumn("is_parsed", F.lit(True))
         found = SizedTable.of(matcher(accepted).select(*PAIR).distinct())
         return {
-            "raw_jobs": Upsert(_newer_than_stored(accepted, tables), ["job_id"]),
+            "raw_jobs": merge_file_rows(tables, accepted),
             "job_skills": add_new_pairs(tables, found),
             "file_log": Append(judged.select(*merging.FILE_LOG)),
             "rejected_files": Append(judged.where(is_rejected).select(*batch.columns, "reasons")),
@@ -48,17 +49,3 @@ def gated_ingest(
 
     initial = {"raw_jobs": merging.never_delivered(raw_jobs, "file_id"), "job_skills": job_skills}
     return TableStream(files, changes, initial)
-
-
-def _newer_than_stored(accepted: DataFrame, tables: Snapshot) -> DataFrame:
-    """Each job's last accepted record, unless the stored row came from a file that landed later."""
-    landing = F.struct("ingested_at", "file_id")
-    delivered = SizedTable.of(accepted.select("job_id")).broadcast_if_small()
-    stored = tables.read("raw_jobs", lambda rows: rows.join(delivered, "job_id", "left_semi"))
-    from_files = stored.where(F.col("file_id").isNotNull()).select("job_id", landing.alias("stored"))
-    return (
-        merging.last_by_file(accepted)
-        .join(from_files, "job_id", "left")
-        .where(F.col("stored").isNull() | (landing > F.col("stored")))
-        .drop("stored")
-    )

@@ -12,7 +12,7 @@ from jobmart.functions.labels import one_row_each, record, week_start
 from jobmart.operators import history
 from jobmart.operators.history import FETCH_ORDER, JOB
 from jobmart.operators.matching import match_keywords
-from jobmart.operators.skew import SizedTable, latest_per_key, lookup
+from jobmart.operators.skew import SizedTable, latest_per_key
 from jobmart.rules import UNKNOWN, UNKNOWN_LABELS
 from jobmart.sources.store import Append, Change, Snapshot, Upsert
 from jobmart.streaming.runner import TableStream
@@ -62,8 +62,7 @@ def _stored_rows_of(tables: Snapshot, name: str, batch: SizedTable) -> DataFrame
     """
     if name not in tables:
         return batch.rows.limit(0)
-    jobs = batch.select(*JOB).distinct()
-    return tables.read(name, lambda rows: lookup(rows, jobs, JOB, "left_semi"))
+    return tables.matching(name, batch.select(*JOB).distinct())
 
 
 def _job_groups(postings: DataFrame) -> DataFrame:
@@ -85,7 +84,8 @@ def _move_jobs(batch: DataFrame, tables: Snapshot) -> dict[str, Change]:
     from_feed = old["row_id"].isNotNull().cast("int")
     leaving = record(country=old["country"], work_type=old["work_type"], job_count=-1, feed_jobs=-from_feed)
     openings = _add_to_totals(tables, "openings", _GROUP, moved.select(one_row_each([entering, leaving])).dropna())
-    return {"job_groups": Upsert(moved.drop("old"), JOB), "openings": openings.where(F.col("job_count") > 0)}
+    groups = Upsert(moved.drop("old"), JOB, bucket_by="job_id")
+    return {"job_groups": groups, "openings": openings.where(F.col("job_count") > 0)}
 
 
 def _add_to_demand(matches: DataFrame, tables: Snapshot) -> dict[str, Change]:
@@ -98,7 +98,7 @@ def _add_to_demand(matches: DataFrame, tables: Snapshot) -> dict[str, Change]:
         uncounted.selectExpr(*key, "0L AS sightings", "1L AS job_count")
     )
     demand = _add_to_totals(tables, "weekly_skill_demand", key, increments)
-    return {"counted_jobs": Append(uncounted), "weekly_skill_demand": demand}
+    return {"counted_jobs": Append(uncounted, bucket_by="job_id"), "weekly_skill_demand": demand}
 
 
 def _add_to_totals(tables: Snapshot, name: str, key: list[str], increments: DataFrame) -> DataFrame:
@@ -112,7 +112,9 @@ def _correct_changes(batch: DataFrame, tables: Snapshot) -> dict[str, Change]:
     steps = materialize(history.salary_steps(_stored_rows_of(tables, "salary_sightings", arrived), arrived.rows))
     changes = steps.where("is_change").drop("is_change", "is_new")
     withdrawn = steps.where("NOT is_change AND NOT is_new")
-    return {"salary_sightings": Append(arrived.rows), "salary_changes": Upsert(changes, ["row_id"], withdrawn)}
+    # One job can hold any number of sightings, so those are not bucketed by job.
+    corrections = Upsert(changes, ["row_id"], withdrawn, bucket_by="row_id")
+    return {"salary_sightings": Append(arrived.rows), "salary_changes": corrections}
 
 
 def _extend_spells(batch: DataFrame, tables: Snapshot) -> dict[str, Change]:
@@ -120,4 +122,4 @@ def _extend_spells(batch: DataFrame, tables: Snapshot) -> dict[str, Change]:
     arrived = SizedTable.of(history.daily_spells(batch))
     stored = materialize(_stored_rows_of(tables, "listing_spells", arrived))
     spells = materialize(history.merge_spells(stored.unionByName(arrived.rows)))
-    return {"listing_spells": Upsert(spells, key, stored.join(spells, key, "left_anti"))}
+    return {"listing_spells": Upsert(spells, key, stored.join(spells, key, "left_anti"), bucket_by="job_id")}

@@ -11,21 +11,22 @@ running it again: it finishes the stage that was next, and skips the batches in
 
 from dataclasses import dataclass
 from enum import Enum
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.operators import merging
 from jobmart.operators.matching import PAIR, Matcher, match_keywords
 from jobmart.operators.skew import SizedTable, lookup
 from jobmart.rules import DEFAULT_RULES, QualityRules
-from jobmart.schemas import CONTENT_FIELDS
 from jobmart.sources.landing import batch_names, land_batches, read_batches
-from jobmart.sources.store import Append, Change, Snapshot, Upsert, open_store
-from jobmart.workflows.enrichment import add_new_pairs, flag_pending, pending_jobs
+from jobmart.sources.store import Append, Change, Snapshot, open_store
+from jobmart.workflows.enrichment import FLAG_PENDING, add_new_pairs, pending_jobs
+from jobmart.workflows.loading import merge_jobs
 from jobmart.workflows.publishing import Namespaces, refresh_marts
 from jobmart.workflows.validation import save_batch_reports
-from jobmart.workspace import materialize_as_table
+from jobmart.workspace import run_together
 
 DESCRIBED = ("job_id", "job_description")
 
@@ -51,7 +52,10 @@ class EltRun:
     namespaces: Namespaces | None = None
 
     def raw(self) -> Snapshot:
-        """The current raw tables. Each job also has its last `batch_id` and its `times_loaded`."""
+        """The current raw tables. Each job also has its last `batch_id` and its `times_loaded`.
+
+        The notes `descriptions_processed` and `pairs_found` are the counts of the last enrichment.
+        """
         jobs = merging.never_delivered(self.raw_jobs, "batch_id").withColumn("times_loaded", F.lit(0).cast("bigint"))
         initial = {"raw_jobs": jobs, "job_skills": self.job_skills}
         return open_store(self.feed.sparkSession, f"{self.output_dir}/raw", initial)
@@ -78,38 +82,47 @@ class EltRun:
         if new_batches.is_empty:
             return raw
 
-        landed = self._land(new_batches)
-        first_accepted = F.min(F.when(F.col("accepted"), F.col("batch_id")))
-        verdicts = SizedTable.of(merging.judge_batches(landed, self.rules), first_accepted=first_accepted)
-        save_batch_reports(verdicts.rows, f"{self.output_dir}/quality")
+        land = partial(land_batches, self.feed, f"{self.output_dir}/landing", names=new_batches)
+        landing, verdicts = run_together(raw.spark, [land, partial(self._judge, new_batches)])
+        path = F.format_string("%s/batch_id=%d", F.lit(landing), "batch_id")
+        save_batch_reports(verdicts.rows.withColumn("path", path), f"{self.output_dir}/quality")
         logged = {"batch_log": Append(verdicts.rows.select(*merging.BATCH_LOG))}
-        if verdicts.metrics["first_accepted"] is None:
+        accepted = sorted(verdicts.metrics["accepted"])
+        if not accepted:
             return raw.commit(logged, stage=Stage.ENRICHED)
 
         # Landed files hold only the posting fields, so each row's fetch time comes from the feed.
-        stamps = merging.accepted_feed_rows(self.feed, verdicts).drop(*CONTENT_FIELDS)
-        changes = _merge_changes(raw["raw_jobs"], landed, stamps, verdicts.metrics["first_accepted"])
-        return raw.commit(changes | logged, stage=Stage.MERGED)
-
-    def _land(self, batches: SizedTable) -> DataFrame:
-        """Write the named batches as CSV, and return their rows as they read back."""
-        folder = f"{self.output_dir}/landing"
-        land_batches(self.feed, folder, names=batches)
-        # The constant bound keeps Spark from opening the folders of earlier runs.
-        recent = read_batches(self.feed.sparkSession, folder).where(F.col("batch_id") >= batches.metrics["lowest"])
-        return materialize_as_table(lookup(recent.drop("batch_name"), batches, ["batch_id"], "left_semi"))
+        stamps = merging.accepted_feed_rows(self.feed, verdicts)
+        changes = _merge_changes(raw["raw_jobs"], self._landed(accepted), stamps, accepted[0])
+        counts = {"merged_batches": accepted, "merged_rows": verdicts.metrics["accepted_rows"]}
+        return raw.commit(changes | logged, stage=Stage.MERGED, **counts)
+
+    def _judge(self, batches: SizedTable) -> SizedTable:
+        """The verdicts on `batches`. Landing loses nothing, and the feed can be read a column at a time."""
+        recent = self.feed.where(F.col("batch_id") >= batches.metrics["lowest"])
+        verdicts = merging.judge_batches(lookup(recent, batches, ["batch_id"], "left_semi"), self.rules)
+        ids, rows = (F.when(F.col("accepted"), F.col(name)) for name in ("batch_id", "row_count"))
+        return SizedTable.of(verdicts, accepted=F.collect_set(ids), accepted_rows=F.sum(rows))
+
+    def _landed(self, batch_ids: list[int]) -> DataFrame:
+        return read_batches(self.feed.sparkSession, f"{self.output_dir}/landing", batch_ids=batch_ids)
 
     def _store_pairs(self, raw: Snapshot) -> Snapshot:
+        """Parse every version that the merge took in, from the landed files, and what was pending before it."""
         if raw.notes.get("stage") != Stage.MERGED:
             return raw
-        descriptions = pending_jobs(raw["raw_jobs"]).select(*DESCRIBED).union(raw["unparsed_versions"])
-        found = SizedTable.of(self.matcher(descriptions).select(*PAIR).distinct())
-        return raw.commit({"job_skills": add_new_pairs(raw, found)}, stage=Stage.PAIRS_STORED)
+        merged = raw.notes["merged_batches"]
+        waiting = pending_jobs(raw["raw_jobs"]).where(F.col("batch_id").isNull() | ~F.col("batch_id").isin(merged))
+        backlog = waiting.select(*DESCRIBED).union(raw["unparsed_versions"])
+        pairs = self.matcher(backlog.union(self._landed(merged).select(*DESCRIBED))).select(*PAIR).distinct()
+        found, waited = run_together(raw.spark, [partial(SizedTable.of, pairs, pairs=F.count("*")), backlog.count])
+        counts = {"descriptions_processed": waited + raw.notes["merged_rows"], "pairs_found": found.metrics["pairs"]}
+        return raw.commit({"job_skills": add_new_pairs(raw, found)}, stage=Stage.PAIRS_STORED, **counts)
 
     def _flag_jobs(self, raw: Snapshot) -> Snapshot:
         if raw.notes.get("stage") != Stage.PAIRS_STORED:
             return raw
-        changes = {"raw_jobs": flag_pending(raw), "unparsed_versions": raw["unparsed_versions"].limit(0)}
+        changes = {"raw_jobs": FLAG_PENDING, "unparsed_versions": raw["unparsed_versions"].limit(0)}
         return raw.commit(changes, stage=Stage.ENRICHED)
 
 
@@ -117,24 +130,20 @@ def _merge_changes(raw_jobs: DataFrame, landed: DataFrame, stamps: DataFrame, fi
     """Merge many batches at once, with the outcome of merging and enriching them one by one.
 
     One by one, every accepted version would be parsed before the next replaced it, and so would a
-    stored pending job unless the first batch replaced it. Those texts go to `unparsed_versions`.
-
-    The winners are picked among the narrow `stamps` of the accepted rows. An accepted batch holds a
-    job once, so the window has at most one row for each batch.
+    stored pending job unless the first batch replaced it. The landed files keep the former, and the
+    latter go to `unparsed_versions`. The winners are picked among the narrow `stamps` of the accepted
+    rows, so the descriptions are joined once, on the column that they are then stored by.
     """
-    of_job, version = Window.partitionBy("job_id"), ["batch_id", "job_id"]
-    outcome = {
-        "is_last": F.col("batch_id") == F.max("batch_id").over(of_job),
-        "in_first_batch": F.min("batch_id").over(of_job) == first_batch,
-        "times_loaded": F.count("*").over(of_job) + F.coalesce("times_loaded", F.lit(0)),
-    }
-    loads = SizedTable.of(stamps.join(raw_jobs.select("job_id", "times_loaded"), "job_id", "left").withColumns(outcome))
-
-    newest = lookup(landed, loads.where("is_last"), version, "inner")
-    overwritten = lookup(landed, loads.where("NOT is_last"), version, "left_semi")
-    replaced_later = loads.where("is_last AND NOT in_first_batch").broadcast_if_small()
+    loads = stamps.groupBy("job_id").agg(
+        F.min("batch_id").alias("first_batch"),
+        F.max("batch_id").alias("last_batch"),
+        F.max_by("ingested_at", "batch_id").alias("ingested_at"),
+        F.count("*").alias("loads"),
+    )
+    state = {"times_loaded": F.col("loads") + F.zeroifnull("times_loaded"), "is_parsed": F.lit(False)}
+    loads = SizedTable.of(loads.join(raw_jobs.select("job_id", "times_loaded"), "job_id", "left").withColumns(state))
+
+    newest = landed.join(loads.hashed(), "job_id").where("batch_id >= last_batch")
+    replaced_later = loads.where(F.col("first_batch") > first_batch).hashed()
     backlog = pending_jobs(raw_jobs).join(replaced_later, "job_id", "left_semi")
-    return {
-        "raw_jobs": Upsert(newest.select(*raw_jobs.columns), ["job_id"]),
-        "unparsed_versions": overwritten.select(*DESCRIBED).union(backlog.select(*DESCRIBED)),
-    }
+    return {"raw_jobs": merge_jobs(newest.select(*raw_jobs.columns)), "unparsed_versions": backlog.select(*DESCRIBED)}

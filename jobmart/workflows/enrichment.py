@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.operators.matching import PAIR, Matcher, match_keywords
-from jobmart.operators.skew import SizedTable, lookup
-from jobmart.sources.store import Append, Change, Snapshot, Upsert
+from jobmart.operators.skew import SizedTable
+from jobmart.sources.store import Append, SetFlag, Snapshot, Upsert, same_key_sql
 
 log = logging.getLogger(__name__)
 
+# The change that marks every pending job of `raw_jobs` as parsed.
+FLAG_PENDING = SetFlag("is_parsed")
+
 
 def pending_jobs(raw_jobs: DataFrame) -> DataFrame:
     """The stored jobs that await extraction. A null flag does not count as pending."""
@@ -18,36 +21,27 @@ def pending_jobs(raw_jobs: DataFrame) -> DataFrame:
 
 
 def add_new_pairs(tables: Snapshot, found: SizedTable) -> Append:
-    """The change that adds those of the distinct pairs in `found` that `job_skills` lacks.
-
-    A small run first picks its own pairs out of the stored ones, so that the others are not shuffled.
-    """
-    stored = tables["job_skills"]
-    if found.is_small:
-        stored = stored.join(F.broadcast(found.rows), PAIR, "left_semi")
-    return Append(found.rows.join(stored.distinct(), PAIR, "left_anti"))
+    """The change that adds those of the distinct pairs in `found` that `job_skills` lacks."""
+    stored = tables.matching("job_skills", found.select("job_id"))
+    same = F.expr(same_key_sql("found", "stored", PAIR, "job_id"))
+    return Append(found.rows.alias("found").join(stored.alias("stored"), same, "left_anti"), bucket_by="job_id")
 
 
 def replace_pairs(tables: Snapshot, found: SizedTable, jobs: DataFrame) -> Upsert:
     """The change that makes the pairs in `found` the only stored ones of `jobs`."""
-    job_ids = SizedTable.of(jobs.select("job_id"))
-    stored = tables.read("job_skills", lambda pairs: lookup(pairs.distinct(), job_ids, ["job_id"], "left_semi"))
-    return Upsert(found.rows, PAIR, removed=stored.join(found.rows, PAIR, "left_anti"))
-
-
-def flag_pending(tables: Snapshot) -> Change:
-    """The change that marks every pending job of `raw_jobs` as parsed."""
-    raw_jobs = tables["raw_jobs"]
-    if tables.is_stored("raw_jobs"):
-        return Upsert(pending_jobs(raw_jobs).withColumn("is_parsed", F.lit(True)), ["job_id"])
-    return raw_jobs.withColumn("is_parsed", F.when(F.col("is_parsed").isNotNull(), True))
+    stored = tables.matching("job_skills", SizedTable.of(jobs.select("job_id"))).distinct()
+    return Upsert(found.rows, PAIR, removed=stored.join(found.rows, PAIR, "left_anti"), bucket_by="job_id")
 
 
-def enrich_pending(tables: Snapshot, matcher: Matcher = match_keywords, replace: bool = False) -> Snapshot:
+def enrich_pending(
+    tables: Snapshot, matcher: Matcher = match_keywords, replace: bool = False, log_by: str | None = None
+) -> Snapshot:
     """Add the skills of all pending jobs to `job_skills` and flag those jobs, in one commit.
 
     No stored pair is removed, unless `replace` says that those jobs keep only what is found now. The
-    commit's notes hold `descriptions_processed` and `pairs_found`. With no job pending there is none.
+    commit's notes hold `descriptions_processed` and `pairs_found`. `log_by` may name a column of the
+    jobs, such as their delivery, by which both are also added to the table `enrichment_log`. With no
+    job pending there is no commit.
     """
     pending = pending_jobs(tables["raw_jobs"])
     processed = pending.count()
@@ -56,7 +50,12 @@ def enrich_pending(tables: Snapshot, matcher: Matcher = match_keywords, replace:
         return tables
     found = SizedTable.of(matcher(pending).select(*PAIR), pairs=F.count("*"))
     pairs = replace_pairs(tables, found, pending) if replace else add_new_pairs(tables, found)
-    changes = {"job_skills": pairs, "raw_jobs": flag_pending(tables)}
+    changes = {"job_skills": pairs, "raw_jobs": FLAG_PENDING}
+    if log_by:
+        by_job = pending.select("job_id", log_by).join(found.rows.groupBy("job_id").count(), "job_id", "left")
+        counts = F.count("*").alias("descriptions_processed"), F.zeroifnull(F.sum("count")).alias("pairs_found")
+        version = F.lit(tables.version + 1).alias("version")
+        changes["enrichment_log"] = Append(by_job.groupBy(log_by).agg(*counts, version))
     enriched = tables.commit(changes, descriptions_processed=processed, pairs_found=found.metrics["pairs"])
     log.info("Parsed %d description(s) and found %d job-skill pair(s).", processed, found.metrics["pairs"])
     return enriched

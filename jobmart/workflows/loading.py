@@ -5,6 +5,7 @@ half applied, and applying it again gives the same table.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobmart.operators import merging
 from jobmart.operators.skew import SizedTable
@@ -14,11 +15,27 @@ from jobmart.sources.store import Snapshot, Upsert
 from jobmart.workspace import materialize
 
 
+def merge_jobs(newest: DataFrame) -> Upsert:
+    """The change that inserts or overwrites one row of `raw_jobs` for each job."""
+    return Upsert(newest, ["job_id"], bucket_by="job_id")
+
+
+def merge_file_rows(tables: Snapshot, accepted: DataFrame) -> Upsert:
+    """The change that stores each job's last accepted record, unless the stored one landed later."""
+    newest, landing = merging.last_by_file(accepted), F.struct("ingested_at", "file_id")
+    if tables.is_stored("raw_jobs"):
+        stored = tables.matching("raw_jobs", SizedTable.of(accepted.select("job_id").distinct()))
+        from_files = stored.where(F.col("file_id").isNotNull()).select("job_id", landing.alias("stored"))
+        is_current = F.col("stored").isNull() | (landing >= F.col("stored"))
+        newest = newest.join(from_files, "job_id", "left").where(is_current).drop("stored")
+    return merge_jobs(newest)
+
+
 def feed_changes(feed: DataFrame, rules: QualityRules = DEFAULT_RULES) -> dict[str, Upsert]:
     """What loading the feed does to `raw_jobs`, and the verdicts that it adds to `batch_log`."""
     verdicts = merging.batch_verdicts(feed, rules)
     newest = merging.last_by_batch(merging.accepted_feed_rows(feed, verdicts))
-    return {"raw_jobs": Upsert(newest, ["job_id"]), "batch_log": Upsert(verdicts.rows, ["batch_id"])}
+    return {"raw_jobs": merge_jobs(newest), "batch_log": Upsert(verdicts.rows, ["batch_id"])}
 
 
 def load_feed(tables: Snapshot, feed: DataFrame, rules: QualityRules = DEFAULT_RULES) -> Snapshot:
@@ -29,9 +46,8 @@ def load_feed(tables: Snapshot, feed: DataFrame, rules: QualityRules = DEFAULT_R
 def load_files(tables: Snapshot, split: DataFrame) -> Snapshot:
     """Merge split CSV files into `raw_jobs` without the gate, logging each outcome in `file_log`."""
     judged = materialize(merging.judge_files(split).drop("file_text"))
-    newest = merging.last_by_file(merging.accepted_file_rows(judged))
-    outcomes = judged.select(*merging.FILE_LOG)
-    return tables.commit({"raw_jobs": Upsert(newest, ["job_id"]), "file_log": Upsert(outcomes, ["file_id"])})
+    jobs = merge_file_rows(tables, merging.accepted_file_rows(judged))
+    return tables.commit({"raw_jobs": jobs, "file_log": Upsert(judged.select(*merging.FILE_LOG), ["file_id"])})
 
 
 def load_json_files(tables: Snapshot, files: DataFrame) -> Snapshot:
@@ -44,7 +60,7 @@ def load_json_files(tables: Snapshot, files: DataFrame) -> Snapshot:
     counts = SizedTable.of(merging.constraint_counts(sound, "file_id"))
     line = ["file_id", "line_no"]
     changes = {
-        "raw_jobs": Upsert(merging.last_by_file(merging.loadable_lines(sound, counts)), ["job_id"]),
+        "raw_jobs": merge_file_rows(tables, merging.loadable_lines(sound, counts)),
         "json_file_log": Upsert(counts.rows, ["file_id"]),
         "corrupt_lines": Upsert(lines.where("is_corrupt").select(*line, "corrupt_text"), line),
     }

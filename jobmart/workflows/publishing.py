@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from jobmart.operators.assertions import run_assertions
 from jobmart.operators.dashboard import salary_distribution_sql
-from jobmart.operators.marts import MARTS, STAGING_MODELS, Models, build_models, fct_jobs, jobs_after_mark
-from jobmart.operators.staging import STG_JOBS, STG_SKILLS
+from jobmart.operators.marts import MARTS, STAGING_MODELS, Models, fct_jobs, job_models, jobs_after_mark, skill_models
+from jobmart.operators.staging import STG_JOBS, STG_SKILLS, stage_jobs, stage_skills
 from jobmart.schemas import RAW_TABLES
 from jobmart.sources import catalog
 from jobmart.sources.database import Database
 from jobmart.sources.store import Append, Snapshot, Upsert
-from jobmart.workspace import materialize_and_measure, materialize_as_table, shuffle_partitions
+from jobmart.workspace import materialize_and_measure, materialize_as_table, scratch_folder, shuffle_partitions
 
 log = logging.getLogger(__name__)
 
@@ -61,9 +61,13 @@ class Namespaces:
 
 def prepare_marts(analytics: Snapshot, raw_jobs: DataFrame, job_skills: DataFrame, strict: bool = False) -> Build:
     """Write all five marts beside the published ones. Publishing `Build.tables` switches them together."""
-    models = build_models(raw_jobs, job_skills, strict)
-    tables = analytics.prepare({name: models[name] for name in MARTS})
-    return Build(tables, models | stored_marts(tables))
+    staged = {"stg_jobs": stage_jobs(raw_jobs, strict), "stg_skills": stage_skills(job_skills)}
+    with scratch_folder(analytics.spark) as scratch:
+        # Three marts and the medians read the jobs, and none needs the descriptions, so they are cleaned once.
+        jobs = materialize_as_table(staged["stg_jobs"].drop("job_description", "ingested_at"), f"{scratch}/jobs")
+        models = job_models(jobs) | skill_models(staged["stg_skills"])
+        tables = analytics.prepare({name: models[name] for name in MARTS})
+    return Build(tables, staged | stored_marts(tables))
 
 
 def stored_marts(analytics: Snapshot) -> dict[str, DataFrame]:
@@ -100,9 +104,7 @@ def refresh_marts(raw: Snapshot, analytics: Snapshot, names: Namespaces | None =
     if unstored:
         raw = raw.commit(unstored)
     if analytics.notes.get("raw_version") != raw.version:
-        # Several models read the jobs and none needs their descriptions, so merge the parts once without.
-        jobs = materialize_as_table(raw["raw_jobs"].withColumn("job_description", F.lit(None).cast("string")))
-        build = prepare_marts(analytics, jobs, raw["job_skills"])
+        build = prepare_marts(analytics, raw["raw_jobs"], raw["job_skills"])
         analytics = record_verdict(build.tables, check_models(build.models), raw_version=raw.version)
     raw_queries = {name: raw.as_sql(name) for name in RAW_TABLES}
     register_models(analytics, raw_queries, names or Namespaces.for_folder(analytics.root))
@@ -138,6 +140,11 @@ def publication_summary(build: Build, verdict: Verdict, live: Snapshot) -> DataF
     )
 
 
+def fact_upsert(rows: DataFrame) -> Upsert:
+    """The change that inserts or overwrites fact rows."""
+    return Upsert(rows, ["job_key"], bucket_by="job_key")
+
+
 def merge_into_fact(analytics: Snapshot, jobs: DataFrame) -> tuple[Snapshot, DataFrame]:
     """Upsert the staged jobs dated after the stored fact's newest date. Also returns their fact rows.
 
@@ -149,7 +156,7 @@ def merge_into_fact(analytics: Snapshot, jobs: DataFrame) -> tuple[Snapshot, Dat
     if not size["jobs"]:
         return analytics, analytics["fct_jobs"].limit(0)
     rows = fct_jobs(fresh)
-    return analytics.commit({"fct_jobs": Upsert(rows, ["job_key"])}), rows
+    return analytics.commit({"fct_jobs": fact_upsert(rows)}), rows
 
 
 def register_models(analytics: Snapshot, raw_queries: Mapping[str, str], names: Namespaces) -> None:
@@ -164,8 +171,7 @@ def register_models(analytics: Snapshot, raw_queries: Mapping[str, str], names:
         catalog.define_view(spark, f"{names.raw}.{source}", raw_queries[source])
         select_list = ", ".join(f"{sql} AS {column}" for column, sql in columns.items())
         catalog.define_view(spark, f"{names.analytics}.{view}", f"SELECT {select_list} FROM {names.raw}.{source}")
-    for mart in MARTS:
-        catalog.define_table(analytics, mart, f"{names.analytics}.{mart}")
+    catalog.release_tables(analytics, MARTS, names.analytics)
 
 
 def register_salary_distribution(analytics: Snapshot, names: Namespaces) -> str:
@@ -174,17 +180,17 @@ def register_salary_distribution(analytics: Snapshot, names: Namespaces) -> str:
     The view reads the catalog's `fct_jobs`, so it follows every later rebuild.
     """
     fact, view = f"{names.analytics}.fct_jobs", f"{names.analytics}.v_salary_distribution"
-    catalog.create_namespace(analytics, names.analytics)
-    catalog.define_table(analytics, "fct_jobs", fact)
+    catalog.release_tables(analytics, [mart for mart in MARTS if mart in analytics], names.analytics)
     catalog.define_view(analytics.spark, view, salary_distribution_sql(fact, shuffle_partitions(analytics.spark)))
     return view
 
 
 def describe_models(spark: SparkSession, names: Namespaces) -> DataFrame:
     """Each registered model's kind and row count, and the count and range of its first column."""
+    release = catalog.current_release(spark, names.analytics)
 
     def describe(model: str) -> DataFrame:
-        name = f"{names.analytics}.{model}"
+        name = f"{release if model in MARTS else names.analytics}.{model}"
         table = spark.table(name)
         keys = table.groupBy(F.col(table.columns[0]).alias("key")).count()
         return keys.agg(
@@ -200,6 +206,5 @@ def describe_models(spark: SparkSession, names: Namespaces) -> DataFrame:
 
 
 def publish_to_database(models: Models, database: Database) -> None:
-    """Replace the five marts in a relational database."""
-    for name in MARTS:
-        database.replace_table(name, models[name])
+    """Replace the five marts in a relational database, all in one transaction."""
+    database.replace_tables({name: models[name] for name in MARTS})

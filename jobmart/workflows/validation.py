@@ -14,7 +14,7 @@ from jobmart.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-FILE_REPORT = ("file_id", "file_name", "landed_at", "problem", *REPORT_FIELDS)
+FILE_REPORT = ("file_id", "file_name", "path", "landed_at", "problem", *REPORT_FIELDS)
 
 
 def validate_batches(feed: DataFrame, report_dir: str, rules: QualityRules = DEFAULT_RULES) -> DataFrame:

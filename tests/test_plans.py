@@ -6,11 +6,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from jobmart.operators import skew
+from jobmart.operators.gate import batch_failures
 from jobmart.operators.merging import batch_verdicts
+from jobmart.operators.skew import USES, SizedTable
 from jobmart.plans import extraction, landing, loading, modelling, quality, reporting, skills
 from jobmart.plans.inputs import posting_feed
 from jobmart.schemas import POSTING_FIELDS
-from tests.support import arrow_table, feed, pairs, physical_plan, posting, stored, tuples
+from jobmart.sources.store import open_store
+from jobmart.workflows.enrichment import add_new_pairs
+from jobmart.workflows.loading import merge_jobs
+from tests.support import arrow_table, feed, frame, pairs, physical_plan, posting, stored, tuples
 
 
 @pytest.fixture
@@ -64,6 +70,34 @@ def test_batch_verdicts_read_no_description(spark, readable_only):
     assert tuples(batch_verdicts(fetched).rows) == [(1, 1, True, "")]
 
 
+def test_loads_are_decided_without_listing_values(spark, sample_dir):
+    assert "collect_" not in physical_plan(batch_failures(posting_feed(spark, sample_dir)))
+
+
+def test_stored_jobs_and_pairs_are_merged_read_and_joined_without_a_shuffle(spark, tmp_path, no_broadcasts):
+    initial = {"raw_jobs": frame(spark, "raw_jobs", [stored("a")]), "job_skills": frame(spark, "job_skills", [])}
+    tables = open_store(spark, str(tmp_path), initial)
+    for job_id in "abb":
+        found = SizedTable.of(frame(spark, "job_skills", pairs(**{job_id: ["SQL", "Git"]})))
+        jobs = merge_jobs(frame(spark, "raw_jobs", [stored(job_id)]))
+        tables = tables.commit({"raw_jobs": jobs, "job_skills": add_new_pairs(tables, found)})
+
+    assert not re.search("Exchange|SortMergeJoin", physical_plan(tables["raw_jobs"]))
+    counted = tables["raw_jobs"].join(tables["job_skills"].groupBy("job_id").count(), "job_id")
+    assert keyed_shuffles(physical_plan(counted)) == 0
+    assert tuples(counted, "job_id", "count") == [("a", 2), ("b", 2)]
+    # The pairs that were found move twice, as ids and whole. The stored ones stay where they are.
+    assert keyed_shuffles(physical_plan(add_new_pairs(tables, found).rows)) == 2
+
+
+@pytest.mark.parametrize("job", [reporting.job_details, reporting.workbook_extract, reporting.salary_box_stats])
+def test_reports_find_their_hot_keys_without_computing_a_join_side(spark, tables, no_broadcasts, monkeypatch, job):
+    counted, hot_keys = [], skew.hot_keys
+    monkeypatch.setattr(skew, "hot_keys", lambda rows, *rest: counted.append(rows) or hot_keys(rows, *rest))
+    job(spark, tables(raw_jobs=[stored("a"), stored("b", salary_min=None)], job_skills=pairs(a=["SQL"])))
+    assert counted and all(USES in rows.columns and "Scan parquet" not in physical_plan(rows) for rows in counted)
+
+
 def test_the_pending_filter_reaches_the_scan(spark, sample_dir):
     plan = physical_plan(extraction.pending_postings(spark, sample_dir))
     assert re.search(r"PushedFilters: .*EqualTo\(is_parsed", plan)

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from jobmart.schemas import POSTING_FIELDS
 from jobmart.sources import store
 from jobmart.sources.database import Database
+from jobmart.sources.files import Folder, TaskFolder
 from jobmart.sources.landing import land_batches, read_batches
 from jobmart.sources.reports import save_reports
-from jobmart.sources.store import Append, Upsert, open_store
-from jobmart.workspace import CHECKPOINT_SETTING, output_folder, shared_folder
+from jobmart.sources.store import Append, SetFlag, Upsert, open_store
+from jobmart.workspace import CHECKPOINT_SETTING, output_folder, scratch_folder, shared_folder
 from tests.support import feed, frame, posting, tuples
 
 # Texts that tend to get lost or altered in files, made up for the tests.
@@ -25,6 +26,10 @@ FRAGILE_TEXTS = [
 ]
 
 
+def crash(*_, **__):
+    raise ConnectionError
+
+
 @pytest.fixture
 def rows(spark):
     return lambda **values: spark.createDataFrame(pa.table({"key": list(values), "value": list(values.values())}))
@@ -35,9 +40,10 @@ def tables_at(spark, tmp_path):
     return lambda **options: open_store(spark, str(tmp_path), **options)
 
 
-def test_changes_apply_in_order_and_old_versions_stay_readable(spark, rows, tables_at):
+@pytest.mark.parametrize("bucket_by", [None, "key"])
+def test_changes_apply_in_order_and_old_versions_stay_readable(spark, rows, tables_at, bucket_by):
     tables = tables_at(initial={"t": rows(a=1, b=1)})
-    tables = tables.commit({"t": Upsert(rows(b=2, c=2), ["key"])}, step="first")
+    tables = tables.commit({"t": Upsert(rows(b=2, c=2), ["key"], bucket_by=bucket_by)}, step="first")
     tables = tables.commit({"t": Upsert(rows(c=3, d=3), ["key"], removed=rows(a=0))})
     tables.commit({"t": Upsert(rows(a=4, d=4), ["key"], removed=rows(c=0))})
 
@@ -59,6 +65,18 @@ def test_an_upsert_writes_only_its_own_rows_until_the_table_is_compacted(spark,
     assert tuples(tables["t"]) == [("a", 4), ("b", 0), ("c", 0)]
 
 
+def test_a_flag_is_set_for_the_present_rows_without_writing_them(spark, rows, tables_at, monkeypatch):
+    monkeypatch.setattr(store, "MAX_PARTS", 3)
+    before = tables_at(initial={"t": rows(a=False, b=None)}).commit({"t": Upsert(rows(c=False), ["key"], None, "key")})
+    tables = before.commit({"t": SetFlag("value")})
+    assert tables.paths("t") == before.paths("t")
+    expected = [("a", True), ("b", None), ("c", True)]
+    for key in "de":
+        tables = tables.commit({"t": Upsert(rows(**{key: False}), ["key"], None, "key")})
+        expected.append((key, False))
+        assert tuples(tables_at()["t"]) == tuples(spark.sql(tables.as_sql("t"))) == expected
+
+
 def test_readers_see_no_part_of_a_failed_or_unpublished_commit(rows, tables_at):
     tables = tables_at().commit({"t": rows(a=1), "u": rows(a=1)})
     tables.prepare({"t": rows(a=2)})
@@ -90,7 +108,7 @@ def test_landed_values_read_back_unchanged(spark, tmp_path, file_format):
     assert tuples(read_batches(spark, str(tmp_path), file_format), *POSTING_FIELDS) == tuples(fetched, *POSTING_FIELDS)
 
 
-def test_landing_a_batch_again_replaces_only_its_folder(spark, tmp_path):
+def test_landing_a_batch_again_replaces_only_its_folder(spark, tmp_path, monkeypatch):
     at = {"fetched_at": datetime(2026, 6, 5, 1, 2, 3, 450_000)}
 
     def land(*batches):
@@ -101,7 +119,12 @@ def test_landing_a_batch_again_replaces_only_its_folder(spark, tmp_path):
     untouched = (2, "raw_jobs_20260605_010203", "b")
     assert land([posting("c", **at)]) == [(1, "raw_jobs_20260605_010203", "c"), untouched]
     assert land([posting("d")]) == [(1, "raw_jobs_20260602_000000", "d"), untouched]
-    assert len(list(tmp_path.glob("_replaced/**/*.csv"))) == 2
+    assert len(list(tmp_path.glob("*/batch_id=1/*/*.csv"))) == 3
+
+    monkeypatch.setattr(store.Snapshot, "publish", crash)
+    with pytest.raises(ConnectionError):
+        land([posting("e")])
+    assert tuples(read_batches(spark, str(tmp_path)), "job_id") == [("b",), ("d",)]
     assert {path.read_text().split("\n")[0] for path in tmp_path.rglob("*.csv")} == {",".join(POSTING_FIELDS)}
 
 
@@ -113,13 +136,43 @@ def test_a_report_name_from_the_data_cannot_leave_the_folder(rows, tmp_path):
     assert json.loads(report.read_text()) == {"key": "../up", "value": 1}
 
 
+def test_a_task_that_dies_while_writing_leaves_the_earlier_file(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path)).for_tasks()
+    with folder.write("report.json") as file:
+        file.write(b"whole")
+    with pytest.raises(ConnectionError), folder.write("report.json") as file:
+        crash(file.write(b"ha"))
+    assert Folder(spark, str(tmp_path)).names() == ["report.json"]
+    assert (tmp_path / "report.json").read_text() == "whole"
+
+
+def test_tasks_reach_an_object_store_with_the_settings_of_the_session():
+    # The endpoint and credentials are made up for the test.
+    given = {"endpoint": "store.test", "endpoint.region": "north", "access.key": "id", "secret.key": "hush"}
+    folder = TaskFolder("s3a://bucket/a%20b", {f"fs.s3a.{name}": value for name, value in given.items()})
+    system, path = folder.locate()
+    assert path == "bucket/a b" and "hush" not in repr(folder)
+    assert set(given.values()) <= set(map(str, system.__reduce__()[1][0].values()))
+
+
+def test_a_failed_publication_leaves_the_database_as_it_was(spark, rows):
+    database = Database.embedded(spark, "failing")
+    database.replace_tables({"one": rows(a=1), "two": rows(a=1)})
+    broken = rows(a=2).withColumn("value", F.raise_error("disk full").cast("long"))
+    # A reserved word passes as the start of a draft's name, and so fails only in the renaming.
+    for last in ({"two": broken}, {"select": rows(a=2)}):
+        with pytest.raises(Exception, match="disk full|Syntax error"):
+            database.replace_tables({"one": rows(a=2), **last})
+        assert tuples(database.read_table(spark, "one")) == tuples(database.read_table(spark, "two")) == [("a", 1)]
+
+
 def test_parallel_connections_write_and_read_every_value_once(spark):
     database = Database(Database.embedded(spark, "parallel").url, connections=4)
     days = [None, date(1970, 1, 1), date(2026, 9, 27)] * 8
     table = spark.createDataFrame(pa.table({"text": FRAGILE_TEXTS, "day": days, "pay": [n / 3 for n in range(24)]}))
     table = table.withColumn("row_key", F.md5(F.col("pay").cast("string")))
     for _ in range(2):
-        database.replace_table("sample", table)
+        database.replace_tables({"sample": table})
     assert tuples(database.read_table(spark, "sample", "row_key")) == tuples(table)
     assert tuples(database.read_query(spark, "SELECT COUNT(*) AS n FROM analytics.sample")) == [(24,)]
 
@@ -134,7 +187,7 @@ def test_rows_inserted_twice_by_a_repeated_task_are_written_anew(spark, rows, mo
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
     database = Database.embedded(spark, "repeated")
-    database.replace_table("sample", rows(a=1, b=2))
+    database.replace_tables({"sample": rows(a=1, b=2)})
     assert tuples(database.read_table(spark, "sample")) == [("a", 1), ("b", 2)]
 
 
@@ -146,6 +199,13 @@ def test_jobs_work_inside_the_folder_that_the_session_names(spark, settings, tmp
     assert first.startswith(f"{tmp_path}/")
 
 
+def test_scratch_tables_are_released(spark):
+    with scratch_folder(spark) as scratch:
+        spark.range(1).write.parquet(f"{scratch}/table")
+        assert Folder(spark, scratch).names() == ["table"]
+    assert Folder(spark, scratch).names() == []
+
+
 def test_a_cluster_gets_no_machine_local_defaults():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

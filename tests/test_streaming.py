@@ -82,17 +82,33 @@ def test_a_job_counts_once_a_week_however_often_and_late_it_is_sent(deliver):
     assert [(week.day, *figures) for week, *figures in tuples(demand)] == [(1, "SQL", 1, 1), (8, "SQL", 3, 1)]
 
 
-def test_a_table_of_many_files_is_streamed_in_place_and_followed(spark, tmp_path):
-    folder, output = tmp_path / "posting_feed.parquet", tmp_path / "output"
-    folder.mkdir()
-    rows = feed([on_day(day) for day in (3, 0, 2, 1)])
-    for arrived, seen in ((rows[:3], 3), (rows[3:], 4)):
-        for row in arrived:
-            pq.write_table(arrow_table("posting_feed", [row]), folder / f"{row['row_id']}.parquet")
-        latest = streams.stream_latest_postings(spark, str(tmp_path), str(output))
-        assert tuples(latest, "row_id", "sightings") == [(1, seen)]
-        assert open_store(spark, str(output)).version == seen
-    assert not (output / "queue").exists()
+@pytest.mark.parametrize("first_files", [1, 2, 3])
+def test_every_stream_takes_in_files_that_are_added_before_it_resumes(spark, tables, tmp_path, first_files):
+    rows = [on_day(n * 3 % 5, f"j{n % 2}", salary_max=f"{n + 2}00", job_description="SQL") for n in range(5)]
+    growing = {"posting_feed": feed(rows), "landing_files": landed(*(csv_text([posting(f"j{n}")]) for n in range(5)))}
+    fixed = {"raw_jobs": [stored("j0")], "job_skills": [], "feed_sources": []}
+    whole = tables(**growing, **fixed)
+    for name in fixed:
+        pq.write_table(arrow_table(name, fixed[name]), tmp_path / f"{name}.parquet")
+
+    def run(job):
+        return job(spark.newSession(), str(tmp_path), str(tmp_path / job.__name__))
+
+    jobs = [job for job in STATEMENTS if job.__module__ == streams.__name__]
+    for arrived in (slice(first_files), slice(first_files, None)):
+        for name in growing:
+            for row in growing[name][arrived]:
+                pq.write_to_dataset(arrow_table(name, [row]), tmp_path / f"{name}.parquet")
+        *results, ingested = run_together(spark, [partial(run, job) for job in (*jobs, streams.stream_gated_ingest)])
+    assert all(assert_matches_sql(result, STATEMENTS[job], whole) for job, result in zip(jobs, results))
+    assert tuples(ingested, "job_id", "file_id") == [(f"j{n}", n + 1) for n in range(5)]
+
+
+def test_a_single_file_comes_in_several_portions_and_only_once(spark, tables, tmp_path):
+    data_dir = tables(posting_feed=feed([on_day(day) for day in range(7)]))
+    for _ in range(2):
+        assert tuples(streams.stream_latest_postings(spark, data_dir, str(tmp_path)), "sightings") == [(7,)]
+        assert open_store(spark, str(tmp_path)).version == 3
 
 
 @pytest.fixture(scope="module")
