@@ -3,66 +3,72 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.operators.associations import jobs_per_skill
-from jobmart.operators.skew import SizedTable, lookup
+from jobmart.functions.labels import record
+from jobmart.learning.features import with_hashed_features
+from jobmart.operators.skew import USES, SizedTable, lookup
 from jobmart.operators.skills import skill_sets
 from jobmart.workspace import materialize, materialize_and_measure, run_together
 
-# Cluster centres are dense, so they span at most this many of the commonest skills. The reported
-# distances always cover every skill.
-MAX_DIMENSIONS = 100_000
-
 # K-means can settle in a poor optimum, so it starts from several seeds and the best fit is kept.
 SEEDS = (1, 2, 3)
-MAX_ITERATIONS = 50
-CENTRE_TOLERANCE = 1e-3
+FIRST_FIT = {"maxIter": 30, "tol": 1e-3}
+FIRST_FIT_BITS = 16
+
+_NOTICEABLY_NEARER = 1e-9
 
 
-def cluster_roles(jobs: DataFrame, job_skills: DataFrame, clusters: int = 10) -> DataFrame:
+def cluster_roles(jobs: DataFrame, job_skills: DataFrame, clusters: int = 10, misplaced: float = 0.01) -> DataFrame:
     """(job_id, skill_count, cluster_id, distance) for every job that has a skill.
 
     A job is the unit vector of its skills, and `distance` is the squared distance to its cluster's
-    mean. Jobs with equal skills are clustered once, as one weighted point.
+    mean. Jobs with equal skills are clustered once, as one weighted point. A first fit on hashed
+    skills is continued on the true means, which are a table with a row for every skill, until at
+    most the share `misplaced` of the jobs is nearer to another cluster's mean.
     """
     job_sets = materialize(skill_sets(jobs, job_skills))
-    points = _assign(job_sets.groupBy("skills").agg(F.count("*").alias("jobs")), clusters)
-    return lookup(job_sets, _with_distances(points), ["skills"]).select(
+    points = _first_fit(job_sets.groupBy("skills").agg(F.count("*").alias("jobs")), clusters)
+    while True:
+        strays = F.sum(F.when(F.col("nearest") != F.col("cluster_id"), F.col("jobs"))) / F.sum("jobs")
+        points, measured = materialize_and_measure(_with_distances(points), strays=strays)
+        if (measured["strays"] or 0) <= misplaced:
+            break
+        points = points.select("skills", "jobs", F.col("nearest").alias("cluster_id"))
+    return lookup(job_sets, points.withColumnRenamed("jobs", USES), ["skills"]).select(
         "job_id", F.size("skills").cast("bigint").alias("skill_count"), "cluster_id", "distance"
     )
 
 
-def _assign(sets: DataFrame, clusters: int) -> DataFrame:
+def _first_fit(sets: DataFrame, clusters: int) -> DataFrame:
     """Add the `cluster_id` of each distinct skill set."""
     sets, measured = materialize_and_measure(sets, points=F.count("*"))
     if measured["points"] < 2:
         return sets.withColumn("cluster_id", F.lit(0))
-    vocabulary = [row.skill for row in jobs_per_skill(sets).orderBy(F.desc("jobs"), "skill").take(MAX_DIMENSIONS)]
-    flags = CountVectorizerModel.from_vocabulary(vocabulary, "skills", "flags").transform(sets)
+    flags = with_hashed_features(sets, "skills", FIRST_FIT_BITS).withColumnRenamed("features", "flags")
     points = materialize(Normalizer(inputCol="flags", outputCol="features").transform(flags).drop("flags"))
 
-    settings = {"k": clusters, "weightCol": "jobs", "maxIter": MAX_ITERATIONS, "tol": CENTRE_TOLERANCE}
-    fits = [partial(KMeans(seed=seed, predictionCol="cluster_id", **settings).fit, points) for seed in SEEDS]
+    settings = {"k": clusters, "weightCol": "jobs", "predictionCol": "cluster_id", **FIRST_FIT}
+    fits = [partial(KMeans(seed=seed, **settings).fit, points) for seed in SEEDS]
     best = min(run_together(sets.sparkSession, fits), key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    return materialize(best.transform(points).drop("features"))
 
 
 def _with_distances(points: DataFrame) -> DataFrame:
-    """(skills, cluster_id, distance), from |x - m|^2 = 1 - 2 x.m + |m|^2 with each cluster's true mean m."""
+    """Add the `distance` to the own cluster's mean m, from |x - m|^2 = 1 - 2 x.m + |m|^2, and the `nearest` cluster."""
+    sizes = dict(points.groupBy("cluster_id").sum("jobs").collect()) or {0: 1}
     entries = points.withColumns({"value": 1 / F.sqrt(F.size("skills"))}).withColumn("skill", F.explode("skills"))
-    sums = SizedTable.of(entries.groupBy("cluster_id", "skill").agg(F.expr("sum(jobs * value) AS total")))
-    sizes = points.groupBy("cluster_id").agg(F.sum("jobs").alias("size"))
-    lengths = sums.rows.groupBy("cluster_id").agg(F.expr("sum(total * total) AS square"))
-    products = (
-        lookup(entries, sums, ["cluster_id", "skill"])
-        .groupBy("skills", "cluster_id")
-        .agg(F.expr("sum(value * total) AS product"))
-    )
-    distance = 1 - 2 * F.col("product") / F.col("size") + F.col("square") / F.pow("size", 2)
-    # The broadcast side has one row for each cluster.
-    return products.join(F.broadcast(sizes.join(lengths, "cluster_id")), "cluster_id").select(
-        "skills", "cluster_id", F.greatest(distance, F.lit(0.0)).alias("distance")
-    )
+    weights = (f"sum(if(cluster_id = {one}, jobs * value, 0)) / {size} AS mean_{one}" for one, size in sizes.items())
+    squares = {f"square_{one}": F.sum(F.pow(f"mean_{one}", 2)) for one in sizes}
+    means = SizedTable.of(entries.groupBy("skill").agg(*map(F.expr, weights), F.count("*").alias(USES)), **squares)
+
+    distances = {
+        one: 1 - 2 * F.sum(F.col("value") * F.col(f"mean_{one}")) + (means.metrics[f"square_{one}"] or 0) for one in sizes
+    }
+    own = F.coalesce(*(F.when(F.col("cluster_id") == one, distance) for one, distance in distances.items()))
+    best = F.array_min(F.array(*(record(distance=distance, cluster=one) for one, distance in distances.items())))
+    nearest = F.when(best["distance"] < own - _NOTICEABLY_NEARER, best["cluster"]).otherwise(F.col("cluster_id"))
+    by_set = lookup(entries, means, ["skill"]).groupBy("skills", "jobs", "cluster_id")
+    return by_set.agg(F.greatest(own, F.lit(0.0)).alias("distance"), nearest.alias("nearest"))

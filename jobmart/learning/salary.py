@@ -6,7 +6,6 @@ from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,19 +13,20 @@ from pyspark.sql import functions as F
 from jobmart.functions.numbers import has_positive_bounds, midpoint
 from jobmart.functions.text import technical_tokens
 from jobmart.learning.evaluation import TEST_FROM, Evaluation, data_split, in_split
+from jobmart.learning.features import with_hashed_features
 from jobmart.operators.quantiles import exact_quantiles
 from jobmart.operators.skew import SizedTable, lookup
 from jobmart.operators.skills import skill_sets
 from jobmart.rules import DEFAULT_SKILLS
-from jobmart.workspace import materialize
+from jobmart.workspace import materialize, materialize_and_measure
 
 TRAIT_FIELDS = ("currency", "country", "city", "company_name", "work_type")
 
-# The regression has a coefficient for each of this many of the commonest traits. At this width
-# Spark solves it exactly, in one pass over the jobs. A trait of very few jobs would only fit noise.
-TRAIT_COUNT = 512
-MIN_TRAIT_JOBS = 5
-RIDGE = 1e-4
+# Every trait has a coefficient. The ridge holds it back as would this many more jobs on which the
+# trait made no difference, so that a trait of very few jobs cannot fit their noise.
+PRIOR_JOBS = 5
+ROUGH_FIT = {"maxIter": 15}
+FINAL_FIT = {"maxIter": 200, "tol": 1e-4}
 
 # Pay further than this factor from a first fit is taken for a slip, such as an hourly rate.
 OUTLIER_FACTOR = 3.0
@@ -104,19 +104,19 @@ def _tagged(kind: str, values: Column) -> Column:
 
 def _fit_and_predict(examples: DataFrame) -> DataFrame:
     """Add the log-scale `prediction` of a regression that is fitted again without its outliers."""
-    counts = examples.where(in_split("train")).select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    common = counts.where(F.col("count") >= MIN_TRAIT_JOBS).orderBy(F.desc("count"), "trait")
-    vocabulary = [row.trait for row in common.take(TRAIT_COUNT)]
-    if not vocabulary:
-        mean = examples.where(in_split("train")).agg(F.avg("label")).first()[0]
-        return examples.withColumn("prediction", F.lit(mean or 0.0))
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features", binary=True)
-    encoded = materialize(encoder.transform(examples).drop("traits"))
+    hashed = with_hashed_features(examples, "traits").drop("traits")
+    labels = F.when(in_split("train"), F.col("label"))
+    encoded, measured = materialize_and_measure(hashed, jobs=F.count(labels), spread=F.stddev_pop(labels))
+    if not measured["jobs"]:
+        return encoded.withColumn("prediction", F.lit(0.0))
     train = encoded.where(in_split("train"))
-    regression = LinearRegression(regParam=RIDGE, solver="normal", standardization=False)
+    # Spark divides the penalty by the labels' standard deviation.
+    penalty = PRIOR_JOBS / measured["jobs"] * measured["spread"]
+    ridge = {"regParam": penalty, "solver": "l-bfgs", "standardization": False}
+    rough = LinearRegression(**ridge, **ROUGH_FIT).fit(train).transform(train)
     is_plausible = F.abs(F.col("label") - F.col("prediction")) <= math.log(OUTLIER_FACTOR)
-    weighted = regression.fit(train).transform(train).withColumn("weight", F.when(is_plausible, 1.0).otherwise(1e-6))
-    return regression.setWeightCol("weight").fit(weighted.drop("prediction")).transform(encoded)
+    weighted = rough.withColumn("weight", F.when(is_plausible, 1.0).otherwise(1e-6)).drop("prediction")
+    return LinearRegression(**ridge, **FINAL_FIT, weightCol="weight").fit(weighted).transform(encoded)
 
 
 def _test_errors(predicted: DataFrame) -> tuple[int, float | None, float | None]:

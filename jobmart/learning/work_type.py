@@ -1,25 +1,26 @@
 """Inferring Remote, Hybrid or Onsite from the wording of a posting."""
 
+import math
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.text import technical_tokens
 from jobmart.learning.evaluation import TEST_FROM, Evaluation, data_split, in_split
+from jobmart.learning.features import with_hashed_features
 from jobmart.rules import DEFAULT_RULES, QualityRules
 from jobmart.workspace import materialize, materialize_and_measure
 
-# The classifier uses at most this many words, and only those whose chi-square statistic against
-# the work type reaches the threshold. The rest are noise that naive Bayes would add up.
-MAX_WORDS = 20_000
-MIN_CHI_SQUARE = 10.0
+# Every word has coefficients. The lasso penalty is this over the root of the number of train jobs,
+# which keeps them at zero unless the word is some three standard errors away from being neutral.
+PENALTY = 1.5
+FIT = {"maxIter": 100, "tol": 1e-3, "elasticNetParam": 1.0}
 
 
 def predict_work_types(jobs: DataFrame, test_from: date = TEST_FROM, rules: QualityRules = DEFAULT_RULES) -> Evaluation:
-    """Predict every staged job's work type by naive Bayes over its title, employer and description.
+    """Predict every staged job's work type by logistic regression on its title, employer and description.
 
     The score is the accuracy. The baseline always answers the commonest work type of the train jobs.
     """
@@ -51,24 +52,11 @@ def predict_work_types(jobs: DataFrame, test_from: date = TEST_FROM, rules: Qual
 
 def _classify(examples: DataFrame, class_sizes: dict[str, int], fallback: str) -> DataFrame:
     """Add `predicted_work_type`, which is `fallback` if the train jobs teach nothing."""
-    vocabulary = _telling_words(examples.where(in_split("train")), class_sizes) if len(class_sizes) > 1 else []
-    if not vocabulary:
+    if len(class_sizes) < 2:
         return examples.withColumn("predicted_work_type", F.lit(fallback))
     classes = F.lit(list(class_sizes))
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
     label = F.array_position(classes, F.col("actual_work_type")) - 1
-    encoded = materialize(encoder.transform(examples).drop("words").withColumn("label", label))
-    scored = NaiveBayes(modelType="bernoulli").fit(encoded.where(in_split("train"))).transform(encoded)
+    encoded = materialize(with_hashed_features(examples, "words").drop("words").withColumn("label", label))
+    regression = LogisticRegression(regParam=PENALTY / math.sqrt(sum(class_sizes.values())), **FIT)
+    scored = regression.fit(encoded.where(in_split("train"))).transform(encoded)
     return scored.withColumn("predicted_work_type", classes[F.col("prediction").cast("int")])
-
-
-def _telling_words(train: DataFrame, class_sizes: dict[str, int]) -> list[str]:
-    """The words whose jobs are spread over the work types least like all train jobs are."""
-    total = sum(class_sizes.values())
-    chi_square = F.lit(0.0)
-    for kind, size in class_sizes.items():
-        expected = F.count("*") * (size / total)
-        chi_square += F.pow(F.count_if(F.col("actual_work_type") == kind) - expected, 2) / expected
-    scored = train.withColumn("word", F.explode("words")).groupBy("word").agg(chi_square.alias("score"))
-    best = scored.where(F.col("score") >= MIN_CHI_SQUARE).orderBy(F.desc("score"), "word").take(MAX_WORDS)
-    return [row.word for row in best]

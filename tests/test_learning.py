@@ -105,6 +105,16 @@ def test_labels_of_test_jobs_do_not_reach_the_model(spark, tables, job, other_la
     assert predicted(**other_label) == pytest.approx(honest)
 
 
+def test_a_trait_rarer_than_hundreds_of_others_still_moves_the_prediction(spark, tables):
+    usual = {"posted_date": "2026-01-05"}
+    jobs = [stored(f"j{n}", company_name=f"Firm {n % 600}", **usual) for n in range(600 * 7)]
+    jobs += [stored(f"k{n}", company_name="Rare", salary_max="500", **usual) for n in range(4)]
+    jobs += [stored("x", company_name="Rare"), stored("y", company_name="Unseen")]
+    predicted = predictions.learned_salary_imputation(spark, tables(raw_jobs=jobs))
+    (_, rare), (_, unseen) = tuples(predicted.where("data_split = 'test'"), "job_id", "predicted_midpoint")
+    assert rare > 1.1 * unseen
+
+
 def test_pay_factors_minimise_the_penalised_error(spark, any_dir):
     groups = defaultdict(list)
     for job in (job for job in jobs_of(any_dir).values() if job["pay"]):
