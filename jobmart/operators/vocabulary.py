@@ -1,43 +1,14 @@
-"""Keeping up with how postings are worded: standard job titles, and skills the dictionary lacks."""
+"""Finding the tools and skills that postings name but the dictionary lacks."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.keys import fingerprint
-from jobmart.functions.labels import record, text_array
-from jobmart.functions.text import TECHNICAL_TOKEN, WORD_CHAR, technical_tokens
+from jobmart.functions.labels import record
+from jobmart.functions.text import TECHNICAL_TOKEN, technical_tokens
 from jobmart.operators.matching import term_occurrences
-from jobmart.operators.skew import lookup, top_per_key
-from jobmart.operators.skills import skills_of
 from jobmart.workspace import materialize
 
-# Seniority levels with the words that announce them. The first level that a title names wins.
-SENIORITY_WORDS = {
-    "Principal": ("principal", "distinguished"),
-    "Lead": ("lead",),
-    "Senior": ("senior", "sr", "snr", "iii"),
-    "Junior": ("junior", "jr", "jnr", "entry level", "entry-level"),
-    "Trainee": ("trainee", "intern", "apprentice", "graduate"),
-    "Mid": ("mid level", "mid-level", "intermediate", "ii"),
-}
-DEFAULT_SENIORITY = "Mid"
-
-# Short forms that titles use for role words.
-ROLE_ABBREVIATIONS = {
-    "admin": "administrator",
-    "asst": "assistant",
-    "coord": "coordinator",
-    "dev": "developer",
-    "eng": "engineer",
-    "engr": "engineer",
-    "mgr": "manager",
-    "spec": "specialist",
-}
-
-# A bracketed remark, and everything after a comma, bar, colon or spaced dash, is not part of the role.
-_TITLE_REMARK = r"\([^)]*\)?|\[[^\]]*\]?|#\d\S*"
-_TITLE_TAIL = r"(?:[,|:]| [-–—] ).*"
-
 # A product name: adjacent words that start with a capital or carry a mark of one, as in 'vex.js'.
 # It has to follow another word or a list separator, because any sentence starts with a capital.
 _NAME_WORD = rf"(?=\p{{Lu}}|\p{{L}}++(?:[+#\d]|\.js)|\p{{Ll}}++\p{{Lu}}){TECHNICAL_TOKEN}"
@@ -52,41 +23,6 @@ _LISTING_PLUS = r"\+(?=\p{L})(?<!\+\+)"
 FRAGMENT_RATIO = 5
 
 
-def standardize_titles(jobs: DataFrame, job_skills: DataFrame, min_role_jobs: int = 3) -> DataFrame:
-    """Give every staged job a standard_role and a seniority.
-
-    A title is reduced to its role words. Those used by at least `min_role_jobs` jobs are standard
-    roles, named by their commonest spelling. `matched_by` tells how a job reached its role:
-
-    - 'title': its role words are those of a standard role;
-    - 'phrase': its title contains a standard role, the longest one winning;
-    - 'skills': its title has no role words, and its skills point to the role;
-    - 'none': nothing applied. The job keeps its own role words, or null if it has none.
-    """
-    titles = materialize(_parse_titles(jobs.groupBy("title").count()))
-    spellings = titles.where(F.col("role_key") != "").groupBy("role_key", "role_text").agg(F.sum("count").alias("jobs"))
-    commonest = F.min(record(fewest=-F.col("jobs"), text=F.col("role_text")))["text"]
-    roles = materialize(
-        spellings.groupBy("role_key").agg(commonest.alias("own"), (F.sum("jobs") >= min_role_jobs).alias("is_standard"))
-    )
-    titles = lookup(titles, roles, ["role_key"])
-    titles = titles.join(_contained_roles(titles.where("NOT is_standard"), roles.where("is_standard")), "title", "left")
-    by_title = titles.select(
-        "title",
-        F.coalesce("contained", "own").alias("standard_role"),
-        "seniority",
-        F.when(F.col("is_standard"), "title").when(F.col("contained").isNotNull(), "phrase").alias("matched_by"),
-    )
-    placed = materialize(lookup(jobs.select("job_id", "title"), by_title, ["title"]))
-    return placed.join(_roles_by_skills(placed, job_skills), "job_id", "left").select(
-        "job_id",
-        F.col("title").alias("job_title"),
-        F.coalesce("standard_role", "voted").alias("standard_role"),
-        "seniority",
-        F.coalesce("matched_by", F.when(F.col("voted").isNotNull(), "skills"), F.lit("none")).alias("matched_by"),
-    )
-
-
 def discover_skills(
     feed: DataFrame, terms: DataFrame, min_postings: int = 3, min_companies: int = 2, min_context: float = 0.5
 ) -> DataFrame:
@@ -142,44 +78,3 @@ def _without_fragments(proposals: DataFrame) -> DataFrame:
     wholes = proposals.withColumn("term", F.explode(pieces)).groupBy("term").agg(F.max("posting_count").alias("whole"))
     is_fragment = F.col("posting_count") * FRAGMENT_RATIO <= F.coalesce("whole", F.lit(0))
     return proposals.join(wholes, "term", "left").where(~is_fragment).drop("whole")
-
-
-def _parse_titles(titles: DataFrame) -> DataFrame:
-    """Add each title's `seniority`, its role words as written (`role_text`) and in normal form (`role_key`)."""
-
-    def any_of(words: tuple[str, ...]) -> str:
-        return rf"(?i)(?<!{WORD_CHAR})(?:{'|'.join(words)})(?!{WORD_CHAR})\.?"
-
-    def single_spaced(text: Column) -> Column:
-        return F.trim(F.regexp_replace(text, r"[\s\p{Z}]+", " "))
-
-    title = single_spaced(F.col("title"))
-    levels = (F.when(title.rlike(any_of(words)), level) for level, words in SENIORITY_WORDS.items())
-    bare = F.regexp_replace(title, f"{any_of(sum(SENIORITY_WORDS.values(), ()))}|{_TITLE_REMARK}", " ")
-    role_text = single_spaced(F.regexp_replace(F.regexp_replace(bare, r"\A[\s,|:–—-]+", ""), _TITLE_TAIL, ""))
-    long_forms = F.map_from_arrays(text_array(ROLE_ABBREVIATIONS), text_array(ROLE_ABBREVIATIONS.values()))
-    words = F.transform(technical_tokens(F.col("role_text")), lambda word: F.coalesce(long_forms[word], word))
-    return titles.withColumns(
-        {"seniority": F.coalesce(*levels, F.lit(DEFAULT_SENIORITY)), "role_text": role_text}
-    ).withColumn("role_key", F.array_join(words, " "))
-
-
-def _contained_roles(titles: DataFrame, roles: DataFrame) -> DataFrame:
-    """(title, contained): the longest standard role whose words occur in a row among the title's."""
-    dictionary = roles.select(F.col("role_key").alias("term"), F.col("own").alias("skill_name"))
-    found = term_occurrences(titles, "title", dictionary, technical_tokens, text="role_key")
-    longest = top_per_key(found, ["title"], [F.size("phrase").desc(), "skill_name"], 1, "place")
-    return longest.select("title", F.col("skill_name").alias("contained"))
-
-
-def _roles_by_skills(placed: DataFrame, job_skills: DataFrame) -> DataFrame:
-    """(job_id, voted) for jobs without a role. Each skill votes for its main role, by how sure it is."""
-    pairs = skills_of(placed, job_skills, "standard_role", "matched_by")
-    demand = pairs.where(F.col("matched_by") == "title").groupBy("skill_name", "standard_role").count()
-    ballots = demand.groupBy("skill_name").agg(
-        F.max(F.struct("count", "standard_role"))["standard_role"].alias("voted"),
-        (F.max("count") / (F.sum("count") + 1)).cast("decimal(9,8)").alias("confidence"),
-    )
-    unplaced = skills_of(placed.where(F.col("standard_role").isNull()), job_skills)
-    votes = lookup(unplaced, ballots, ["skill_name"], "inner").groupBy("job_id", "voted").sum("confidence")
-    return top_per_key(votes, ["job_id"], [F.desc("sum(confidence)"), "voted"], 1, "place").select("job_id", "voted")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.text import english_tokens
-from jobmart.operators import matching, vocabulary
+from jobmart.operators import matching, titles, vocabulary
 from jobmart.operators.matching import PAIR
+from jobmart.operators.skew import lookup
 from jobmart.plans.inputs import jobs_and_pairs, posting_feed, raw_tables, stored_jobs
 from jobmart.sources.inputs import read_table
 from jobmart.sources.store import Snapshot, open_store
@@ -28,9 +29,11 @@ def enrich_pending_jobs(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     before = _raw_store(spark, output_dir, *raw_tables(spark, data_dir))
     after = enrich_pending(before)
-    pairs = matching.pair_differences(before["job_skills"], after["job_skills"])
-    is_new = (F.col("outcome") == "added").alias("is_new")
-    return pairs.join(after["raw_jobs"], "job_id", "left").select(*PAIR, is_new, "is_parsed")
+    pairs = before["job_skills"].withColumn("is_new", F.lit(False))
+    if after is not before:
+        stored, added = after.before_and_added("job_skills")
+        pairs = stored.withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True)))
+    return pairs.distinct().join(after["raw_jobs"], "job_id", "left").select(*PAIR, "is_new", "is_parsed")
 
 
 def refresh_pending_skills(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -83,7 +86,13 @@ def discover_new_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every stored job's free-text title to a standard role and a seniority level."""
-    return vocabulary.standardize_titles(*jobs_and_pairs(spark, data_dir))
+    return titles.standardize_titles(*jobs_and_pairs(spark, data_dir))
+
+
+def standardize_advert_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map the freely worded title of every advert on employers' own pages to a standard role and a seniority level."""
+    adverts = read_table(spark, data_dir, "job_adverts").drop("job_description")
+    return lookup(adverts, titles.read_titles(adverts), ["title"])
 
 
 def _raw_store(spark: SparkSession, output_dir: str | None, raw_jobs: DataFrame, job_skills: DataFrame) -> Snapshot:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.operators import marts, salaries, staging, vocabulary
+from jobmart.operators import marts, places, salaries, staging, titles
 from jobmart.operators.quantiles import approximate_quantiles
 from jobmart.plans.inputs import jobs_and_pairs, staged_jobs, stored_jobs, stored_pairs
 from jobmart.schemas import SALARY_BOUNDS
@@ -39,6 +39,11 @@ def dim_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.dim_locations(staged_jobs(spark, data_dir))
 
 
+def standardize_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unite the spellings of each place and complete its missing state or country, so that its jobs count together."""
+    return places.standard_places(staged_jobs(spark, data_dir))
+
+
 def dim_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skill dimension: every observed skill once, with its key and category."""
     return marts.dim_skills(stg_skills(spark, data_dir))
@@ -77,7 +82,7 @@ def impute_standard_role(spark: SparkSession, data_dir: str) -> DataFrame:
     One-off titles get a median of real peers this way, and no median mixes currencies.
     """
     jobs, pairs = jobs_and_pairs(spark, data_dir)
-    roles = vocabulary.standardize_titles(jobs, pairs).join(jobs.select("job_id", "currency", *SALARY_BOUNDS), "job_id")
+    roles = titles.standardize_titles(jobs, pairs).join(jobs.select("job_id", "currency", *SALARY_BOUNDS), "job_id")
     filled = salaries.fill_salaries(materialize(roles), salaries.ROLE_THEN_WIDER, zero_if_unknown=False)
     return filled.select("job_id", "standard_role", "seniority", "currency", *_FILLED, *_SOURCES)
 

@@ -1,6 +1,8 @@
 """DuckDB statements of the models and of the exact ways of filling salaries."""
 
-from jobmart.plans.common_sql import CONVERTED, MODELS, filled, group_median
+from jobmart.plans.common_sql import CONVERTED, MODELS, filled, group_median, texts
+from jobmart.rules import PLACEHOLDERS, UNKNOWN_LABELS
+from jobmart.schemas import PLACE_FIELDS
 
 STAGED_JOBS = f"WITH {MODELS} SELECT * FROM stg_jobs"
 STAGED_SKILLS = f"WITH {MODELS} SELECT * FROM stg_skills"
@@ -68,3 +70,36 @@ SELECT job_id, currency, usd_rate::DOUBLE AS usd_rate, {filled("low")} AS salary
     low IS NULL OR high IS NULL AS is_imputed
 FROM converted
 """
+
+
+def _known(part: str) -> str:
+    unknown = texts([UNKNOWN_LABELS[part], *(text for text in PLACEHOLDERS if text != "NA")])
+    return f"CASE WHEN {part} NOT IN ({unknown}) THEN {part} END"
+
+
+STANDARD_PLACES = f"""
+WITH {MODELS},
+spellings AS (
+    SELECT city, state, country, count(*) AS job_count,
+        lower({_known("city")}) AS c, lower({_known("state")}) AS s, lower({_known("country")}) AS k
+    FROM stg_jobs GROUP BY city, state, country),
+places AS (
+    SELECT c, s, k, dense_rank() OVER (ORDER BY c, s, k) AS id,
+        {", ".join(f"coalesce({_known(part)}, '{UNKNOWN_LABELS[part]}') AS {part}" for part in PLACE_FIELDS)}
+    FROM spellings
+    QUALIFY row_number() OVER (
+        PARTITION BY c, s, k ORDER BY job_count DESC, spellings.city, spellings.state, spellings.country) = 1),
+completing AS (
+    SELECT part.id, whole.id AS whole FROM places part JOIN places whole ON part.c = whole.c AND part.id <> whole.id
+        AND (part.s IS NULL OR part.s = whole.s) AND (part.k IS NULL OR part.k = whole.k)),
+joining AS (
+    SELECT id, min(whole) AS whole FROM completing WHERE whole NOT IN (SELECT id FROM completing)
+    GROUP BY id HAVING count(*) = 1)
+SELECT spellings.city, spellings.state, spellings.country, job_count,
+    result.city AS standard_city, result.state AS standard_state, result.country AS standard_country,
+    (sum(job_count) OVER (PARTITION BY result.city, result.state, result.country))::BIGINT AS place_jobs
+FROM spellings
+JOIN places own ON [own.c, own.s, own.k] IS NOT DISTINCT FROM [spellings.c, spellings.s, spellings.k]
+LEFT JOIN joining ON joining.id = own.id
+JOIN places result ON result.id = coalesce(whole, own.id)
+"""

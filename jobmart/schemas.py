@@ -31,6 +31,7 @@ TABLE_SCHEMAS = {
     "landing_files": "file_id bigint, file_name string, landed_at timestamp_ntz, file_text string",
     "raw_jobs": f"{POSTING_SCHEMA}, is_parsed boolean, ingested_at timestamp_ntz",
     "job_skills": "job_id string, skill_name string",
+    "job_adverts": "advert_id bigint, job_id string, title string, job_description string",
     "company_profiles": "company_name string, industry string, size_range string",
     "skill_terms": "term string, skill_name string",
     "skill_taxonomy": "node_name string, parent_name string",

@@ -83,6 +83,7 @@ def awkward_tables():
             for number in range(200, JOBS + 50)
             for name in [_hot(rng, "SQL", SKILLS, 0.9), *rng.sample(SKILLS, rng.choice([0, 1, 2, 5]))]
         ],
+        "job_adverts": [{"advert_id": number, **job} for number, job in enumerate([*raw_jobs, {"job_id": "j0"}])],
         "posting_feed": _feed(rng, raw_jobs),
         "landing_files": _files(rng),
         "skill_terms": [{"term": term, "skill_name": skill} for term, skill in TERMS],

@@ -144,6 +144,34 @@ def test_titles_reach_their_standard_role(spark, tables):
     assert {row[1]: row[2:] for row in rows} == cases
 
 
+def test_notices_inversions_and_level_words_in_titles(spark, tables):
+    cases = {
+        "Remote - Data Engineer": ("Data Engineer", "Mid"),
+        "Urgent: Data Engineer": ("Data Engineer", "Mid"),
+        "New York | Data Engineer in Training Town *new*": ("Data Engineer", "Mid"),
+        "Data Engineer I": ("Data Engineer", "Junior"),
+        "Data Engineer IV": ("Data Engineer", "Lead"),
+        "Staff Data Engineer": ("Data Engineer", "Staff"),
+        "🚀 Sr. Engineer, Data, full time": ("Data Engineer", "Senior"),
+        "Data Engineer, Principal": ("Data Engineer", "Principal"),
+        "Data Engineer": ("Data Engineer", "Mid"),
+        "Data Eng. (Lead)": ("Data Engineer", "Lead"),
+        "Data Enginner": ("Data Engineer", "Mid"),
+        "Manager, Payroll": ("Payroll Manager", "Mid"),
+        "Manager, Data Engineering": ("Data Engineering Manager", "Mid"),
+        "Tech Lead": ("Tech Lead", "Mid"),
+        "School Principal": ("School Principal", "Mid"),
+        "Lead Principal, School": ("School Principal", "Lead"),
+        "Jr. Staff Nurse": ("Staff Nurse", "Junior"),
+        "---": (None, "Mid"),
+        None: (None, "Mid"),
+    }
+    adverts = [{"advert_id": number, "job_id": "a", "title": title} for number, title in enumerate([*cases] * 3)]
+    rows = dicts(extraction.standardize_advert_titles(spark, tables(job_adverts=adverts)))
+    assert len(rows) == len(adverts)
+    assert {row["title"]: (row["standard_role"], row["seniority"]) for row in rows} == cases
+
+
 def test_standard_roles_are_few_and_cover_the_sample(spark, sample_dir):
     rows = dicts(extraction.standardize_titles(spark, sample_dir))
     assert sorted(row["job_id"] for row in rows) == sorted(job["job_id"] for job in read_rows(sample_dir, "raw_jobs"))
