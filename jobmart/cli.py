@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.operators.dashboard import Selection
 from jobmart.plans import (
+    csv_paths,
     extraction,
     landing,
     loading,
@@ -23,7 +24,7 @@ from jobmart.plans import (
     skills,
     streams,
 )
-from jobmart.rules import ALL, QualityRules
+from jobmart.rules import ALL, DEFAULT_RULES, QualityRules
 from jobmart.session import get_session
 from jobmart.sources.database import Database
 from jobmart.sources.store import open_store
@@ -32,6 +33,7 @@ from jobmart.workspace import output_folder
 
 _MODULES = (
     loading, landing, quality, extraction, modelling, publishing, reporting, skills, market, predictions, streams,
+    csv_paths,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -79,6 +81,9 @@ def _parser() -> argparse.ArgumentParser:
             add("--marts-dir", help="use the marts published here instead of deriving them")
         if "rules" in takes:
             add("--as-of", type=date.fromisoformat, default=date.today(), help="the day of the run; today by default")
+        if "sweeps" in takes:
+            add("--sweeps", type=date.fromisoformat, nargs="+", default=[date.today()], help="today by default")
+            add("--max-age-days", type=int, default=DEFAULT_RULES.stale_days, help="how long a posting stays live")
         if "strict" in takes:
             add("--strict", action="store_true", help="fail on a salary or date that cannot be read")
         if "namespaces" in takes:
@@ -93,7 +98,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _job_settings(spark: SparkSession, options: argparse.Namespace) -> dict[str, object]:
-    settings = {name: getattr(options, name) for name in ("marts_dir", "strict") if name in options}
+    plain = ("marts_dir", "strict", "sweeps", "max_age_days")
+    settings = {name: getattr(options, name) for name in plain if name in options}
     if "output_dir" in options:
         settings["output_dir"] = output_folder(spark, options.output_dir, options.job)
     if "as_of" in options:

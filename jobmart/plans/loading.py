@@ -1,5 +1,8 @@
 """Jobs that merge deliveries into the raw table, and the whole run from feed to marts."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,16 +11,21 @@ from jobmart.operators.gate import with_file_report
 from jobmart.operators.history import posting_versions
 from jobmart.operators.matching import with_pair_count
 from jobmart.operators.skew import lookup
-from jobmart.plans.inputs import posting_feed, split_files, starting_tables, stored_jobs
-from jobmart.rules import DEFAULT_RULES, QualityRules
+from jobmart.plans.inputs import posting_feed, raw_tables, split_files, starting_tables, stored_jobs
+from jobmart.rules import DEFAULT_RULES, REPORTING_DATE, QualityRules
+from jobmart.schemas import RAW_TABLES
 from jobmart.sources.inputs import read_table
 from jobmart.sources.store import Snapshot, open_store
+from jobmart.workflows.archiving import archive_expired, live_and_archived
 from jobmart.workflows.elt import EltRun, Stage
 from jobmart.workflows.loading import load_feed, load_files, load_json_files
 from jobmart.workflows.publishing import Namespaces
 from jobmart.workflows.validation import quarantine
 from jobmart.workspace import output_folder, spread
 
+# The archive is swept on the first of each month. These are the sweeps that are due by the reporting date.
+MONTHLY_SWEEPS = (date(2026, 6, 1), REPORTING_DATE)
+
 
 def elt_run(
     spark: SparkSession,
@@ -114,6 +122,24 @@ def posting_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return posting_versions(posting_feed(spark, data_dir))
 
 
+def archive_expired_postings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sweeps: Sequence[date] = MONTHLY_SWEEPS,
+    max_age_days: int = DEFAULT_RULES.stale_days,
+) -> DataFrame:
+    """On each day of `sweeps`, move the stale postings and their skills from the raw tables to an archive.
+
+    Returns every job, live or archived, with the day it was moved and its number of stored pairs.
+    """
+    live = dict(zip(RAW_TABLES, raw_tables(spark, data_dir)))
+    tables = open_store(spark, output_folder(spark, output_dir, "raw"), live)
+    for day in sweeps:
+        tables = archive_expired(tables, day, max_age_days)
+    return live_and_archived(tables)
+
+
 def _raw_store(spark: SparkSession, data_dir: str, output_dir: str | None, delivery_key: str) -> Snapshot:
     stored = merging.never_delivered(stored_jobs(spark, data_dir), delivery_key)
     return open_store(spark, output_folder(spark, output_dir, "raw"), {"raw_jobs": stored})

@@ -1,6 +1,6 @@
 """DuckDB statements of what the loading jobs return."""
 
-from jobmart.plans.common_sql import CONTENT, MERGED, default_skills, models, texts
+from jobmart.plans.common_sql import CONTENT, MERGED, day, default_skills, models, texts
 from jobmart.plans.quality_sql import QUARANTINED_ROWS
 from jobmart.rules import FIELD_LIMITS
 from jobmart.schemas import CONTENT_FIELDS
@@ -83,3 +83,11 @@ SELECT job_id, version_no, first(row_id ORDER BY fetched_at, row_id) AS first_ro
     count(*) AS sightings, max(changed_fields) AS changed_fields
 FROM numbered GROUP BY job_id, version_no
 """
+
+LIVE_AND_ARCHIVED_JOBS = f"""
+SELECT *,
+    CASE WHEN {day("posted_date")} < DATE '2026-02-01' THEN DATE '2026-06-01'
+        WHEN {day("posted_date")} < DATE '2026-03-03' THEN DATE '2026-07-01' END AS archived_on,
+    (SELECT count(*) FROM job_skills WHERE job_skills.job_id = raw_jobs.job_id) AS skill_rows
+FROM raw_jobs
+"""

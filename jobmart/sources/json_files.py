@@ -1,39 +1,53 @@
 """Reading landed JSON-lines files, held whole in `file_text`, line by line."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.schemas import POSTING_SCHEMA
+from jobmart.schemas import POSTING_FIELDS, POSTING_SCHEMA
 
 # Spark's JSON functions forgive single quotes, raw control characters and some broken escapes.
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _OBJECT_WITH_SOUND_STRINGS = rf"""\A\s*+\{{(?:[^"']++|{_STRING})*+\z"""
 
+# They also pass numbers through a double. So each number outside a string is made a string before
+# parsing, between two marks that no text contains, and the marks and quotes are taken off afterwards.
+_UP_TO_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)(-?\d[\d.eE+-]*+)'
+_MARK = f"n{uuid.uuid4().hex}"
+_MARKED_NUMBER = rf'"?{_MARK}([\d.eE+-]++){_MARK}"?'
+
 
 def json_lines(files: DataFrame, *keep: str) -> DataFrame:
     """One row for each non-blank line of the '.jsonl' files.
 
     Gives file_id, line_no, is_corrupt, the twelve posting fields, and `corrupt_text`: the line
-    itself where it is not exactly one JSON object. `keep` names file columns to repeat on each line.
+    itself where it is not exactly one JSON object. Numbers keep the text that they were written
+    in. `keep` names file columns to repeat on each line.
     """
     line, is_corrupt = F.col("line"), F.col("is_corrupt")
+    marked = F.regexp_replace(F.when(~is_corrupt, line), _UP_TO_NUMBER, f'$1"{_MARK}$2{_MARK}"')
     return (
         files.where(F.col("file_name").endswith(".jsonl"))
         .select("file_id", *keep, F.posexplode(F.split("file_text", "\n")).alias("index", "line"))
         .where(line.rlike(r"\S"))
         .withColumn("is_corrupt", ~_is_one_object(line))
-        .withColumn("posting", F.from_json(F.when(~is_corrupt, line), POSTING_SCHEMA))
+        .withColumn("posting", F.from_json(marked, POSTING_SCHEMA))
         .select(
             "file_id",
             (F.col("index") + 1).cast("bigint").alias("line_no"),
             "is_corrupt",
-            "posting.*",
+            *(_unmarked(F.col("posting")[name]).alias(name) for name in POSTING_FIELDS),
             F.when(is_corrupt, line).alias("corrupt_text"),
             *keep,
         )
     )
 
 
+def _unmarked(value: Column) -> Column:
+    return F.when(value.contains(_MARK), F.regexp_replace(value, _MARKED_NUMBER, "$1")).otherwise(value)
+
+
 def _is_one_object(line: Column) -> Column:
     """Whether the line is one JSON object and nothing else. Never null.
 

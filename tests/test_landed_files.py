@@ -1,16 +1,17 @@
 """The jobs over landed files, compared with a character-by-character reader that loads one file at a time."""
 
 import json
+import os
 import random
 import re
 from collections import defaultdict
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 from fractions import Fraction
 from types import SimpleNamespace
 
 import pytest
 
-from jobmart.plans import landing, loading, quality, streams
+from jobmart.plans import csv_paths, landing, loading, quality, streams
 from jobmart.rules import DEFAULT_RULES, DEFAULT_SKILLS, FIELD_LIMITS, PLACEHOLDERS
 from jobmart.schemas import POSTING_FIELDS
 from jobmart.sources.csv_files import records_by_position, split_csv_files
@@ -275,6 +276,15 @@ def test_json_lines(spark, any_dir):
     assert_same_rows(dicts(landing.read_landing_json(spark, any_dir)), json_rows(any_dir))
 
 
+@pytest.mark.parametrize("job", [landing.read_landing_json, loading.load_landing_json])
+def test_json_numbers_keep_the_text_they_were_written_in(spark, tables, job):
+    numbers = ["72500.50", "12345678.5", "1e3", "0.1234567890123456789", "1e999", "-0", '[1.50,{"1":2E+1},"3.0"]']
+    lines = (f'{{"job_id": {n}, "title": "\\" 1.0: \\\\", "salary_min" :{text} }}' for n, text in enumerate(numbers))
+    rows = job(spark, tables(landing_files=landed("\n".join(lines), suffix=".jsonl")))
+    expected = [(str(n), '" 1.0: \\', text) for n, text in enumerate(numbers)]
+    assert tuples(rows, "job_id", "title", "salary_min") == expected
+
+
 def test_loading_json_lines(spark, any_dir):
     postings = defaultdict(list)
     for row in (row for row in json_rows(any_dir) if not row["is_corrupt"]):
@@ -375,3 +385,23 @@ def test_files_on_disk_read_like_rows_of_the_table(spark, tmp_path):
     (tmp_path / "jobs.csv").write_bytes(("\ufeff" + csv_text([row])).encode())
     records = records_by_position(split_csv_files(read_landed_files(spark, str(tmp_path))))
     assert dicts(records.select(*POSTING_FIELDS)) == [row]
+
+
+def test_a_path_is_validated_with_provenance_and_loaded_without_going_back_in_time(spark, tmp_path):
+    inbox, output = tmp_path / "in box", str(tmp_path / "output")
+    inbox.mkdir()
+    texts = {"old": csv_text([posting("a"), posting("b")]), "new": csv_text([posting("a", work_type="?")]), "empty": ""}
+    for hour, (name, text) in enumerate(texts.items()):
+        (inbox / f"{name}.csv").write_text(text)
+        os.utime(inbox / f"{name}.csv", (3600 * hour,) * 2)
+
+    verdicts = tuples(csv_paths.validate_csv_path(spark, str(inbox), output), "path", "passed")
+    assert verdicts == [(f"file:{inbox}/{name}.csv", name == "old") for name in sorted(texts)]
+    report = json.loads((tmp_path / "output/quality/old_quality.json").read_text())
+    assert report["path"] == f"file:{inbox}/old.csv"
+    assert datetime.now(UTC) - datetime.fromisoformat(report["generated_at"]) < timedelta(minutes=10)
+
+    for name in ("new", "old"):
+        log = csv_paths.load_csv_path(spark, f"{inbox}/{name}.csv", output)
+    assert tuples(log, "file_name", "accepted") == [("new.csv", True), ("old.csv", True)]
+    assert tuples(open_store(spark, f"{output}/raw")["raw_jobs"], "job_id", "work_type") == [("a", "?"), ("b", "Remote")]

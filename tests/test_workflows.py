@@ -14,6 +14,7 @@ from jobmart.operators.gate import batch_reports
 from jobmart.operators.marts import MARTS, build_models
 from jobmart.operators.matching import match_aliases
 from jobmart.plans import loading, modelling, publishing, quality, reporting
+from jobmart.sources import catalog
 from jobmart.sources.store import Snapshot, open_store
 from jobmart.workflows.elt import EltRun, Stage
 from jobmart.workflows.enrichment import enrich_pending
@@ -68,9 +69,12 @@ def test_a_stopped_run_resumes_and_a_finished_one_changes_nothing(spark, elt, tm
     elt(batches=[]).start(Stage.PAIRS_STORED)
     assert elt().raw()["raw_jobs"].where("is_parsed").isEmpty()
     assert elt().analytics().version == 0
+    written = elt().raw().paths("raw_jobs")
 
     elt(batches=[], namespaces=Namespaces("raw_resumed", "resumed")).start()
     assert_final_state(elt())
+    assert elt().raw().paths("raw_jobs") == written
+    assert (elt().raw().notes["descriptions_processed"], elt().raw().notes["pairs_found"]) == (6, 6)
     assert elt().analytics().notes["passed"]
     assert elt().analytics()["assertion_results"].count() == 26
     assert tuples(spark.sql("SELECT salary_min, ingested_at FROM resumed.stg_jobs WHERE job_id = 'first'")) == [
@@ -79,6 +83,7 @@ def test_a_stopped_run_resumes_and_a_finished_one_changes_nothing(spark, elt, tm
     assert tuples(spark.table("resumed.stg_skills")) == FINAL_PAIRS
     reports = [json.loads(path.read_text()) for path in sorted(tmp_path.glob("quality/*.json"))]
     assert [report["passed"] for report in reports] == [False, True, True]
+    assert [spark.read.csv(report["path"], header=True).count() for report in reports] == [2, 2, 2]
 
     files = sorted(tmp_path.rglob("*.*"))
     elt().start()
@@ -165,6 +170,32 @@ def test_rebuilding_replaces_the_models_in_the_catalog(spark, tables, tmp_path):
             assert spark.table(name).count() == len(jobs)
 
 
+@pytest.mark.parametrize("failing_view", ["fct_jobs", catalog.POINTER])
+def test_a_failed_publication_leaves_sql_readers_on_the_old_marts(spark, tables, tmp_path, monkeypatch, failing_view):
+    names, define_view = Namespaces("raw_failing", f"before_{failing_view}"), catalog.define_view
+
+    def define_or_fail(session, name, query):
+        if name.endswith(failing_view):
+            raise ConnectionError
+        define_view(session, name, query)
+
+    publishing.build_marts(spark, tables(raw_jobs=[stored("old", company_name="Old")]), str(tmp_path), names)
+    monkeypatch.setattr(catalog, "define_view", define_or_fail)
+    with pytest.raises(ConnectionError):
+        publishing.build_marts(spark, tables(raw_jobs=[stored("new", company_name="New")]), str(tmp_path), names)
+    fact, companies = (spark.table(f"{names.analytics}.{name}") for name in ("fct_jobs", "dim_companies"))
+    assert tuples(fact.join(companies, "company_key", "full"), "job_id", "company_name") == [("old", "Old")]
+
+
+def test_archiving_again_changes_nothing_and_keeps_orphan_pairs(spark, tables, tmp_path):
+    data_dir = tables(raw_jobs=[stored("old", posted_date="2025-01-01")], job_skills=pairs(old=["SQL"], gone=["Git"]))
+    first, second = (tuples(loading.archive_expired_postings(spark, data_dir, str(tmp_path))) for _ in range(2))
+    kept = open_store(spark, str(tmp_path))
+    assert first == second and kept.version == 1 and kept["raw_jobs"].isEmpty()
+    assert tuples(kept["job_skills"]) == [("gone", "Git")]
+    assert tuples(kept["archived_skills"]) == [("old", "SQL", JUNE.date())]
+
+
 def test_relative_folders_mean_the_same_to_the_catalog(spark, tables, tmp_path):
     data_dir, output_dir = (os.path.relpath(path) for path in (tables(raw_jobs=RAW_JOBS), tmp_path))
     sizes = dict(tuples(publishing.build_marts(spark, data_dir, output_dir), "model", "row_count"))
