@@ -13,7 +13,7 @@ million rows, and the first holder is right even where matches of different exte
 import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +22,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from jobmart.llm.arrays import Words, bounds_of, covered, cut, owners, ranges, record_lists
+from jobmart.llm.arrays import Words, bounds_of, cut, owners, ranges
 from jobmart.llm.batches import Columns, map_blocks, with_computed
 from jobmart.llm.tables import DOCUMENT_KEY, join_by_document, keyed
+from jobmart.operators.skew import SizedTable, join_nulls_equal
 
 MIN_WORDS = 50
 
-TRIMMED = "text string, n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>"
+TRIMMED = ("text", "n_words", "n_removed", "removed")
 
 _OCCURRENCE = "doc_id bigint, variant bigint, position int, settled boolean"
 
@@ -69,29 +70,35 @@ def remove_repeats(
     """
     if min_words < cover.period:
         raise ValueError("The period of the cover cannot exceed the length of the passages to find.")
-    rows = keyed(docs)
-    texts = rows.drop("row").dropna(subset="doc_id")
+    rows = keyed(docs).withColumn("row", F.col("row").withField("text", F.lit("")))
 
-    anchors = map_blocks(texts, "text", partial(_anchors, min_words, cover), f"hash bigint, {_OCCURRENCE}")
+    named = rows.drop("row").dropna(subset="doc_id")
+    anchors = map_blocks(named, "text", partial(_anchors, min_words, cover), f"hash bigint, {_OCCURRENCE}")
     same = Window.partitionBy("hash")
-    shared = _positions_where(anchors, F.min("doc_id").over(same) < F.max("doc_id").over(same))
+    shared = SizedTable.of(_runs_where(anchors, F.min("doc_id").over(same) < F.max("doc_id").over(same), cover.period))
 
     extend, schema = partial(_extensions, min_words, cover), f"hash bigint, check bigint, {_OCCURRENCE}"
-    windows = map_blocks(join_by_document(texts, shared, "inner"), "text", extend, schema)
-    repeats = _positions_where(windows, F.min("doc_id").over(Window.partitionBy("hash", "check")) < F.col("doc_id"))
-
-    marked = join_by_document(rows, repeats, "left")
-    trimmed = with_computed(marked, F.struct("text", "positions"), partial(_trim, min_words), TRIMMED)
-    row = F.col("row").withField("text", F.col("text"))
-    for name in ("n_words", "n_removed", "removed"):
-        row = row.withField(name, F.col(name))
+    windows = map_blocks(join_by_document(rows, shared, "inner"), "text", extend, schema)
+    came_earlier = F.min("doc_id").over(Window.partitionBy("hash", "check")) < F.col("doc_id")
+    repeats = _runs_where(windows, came_earlier, min_words)
+
+    # Where the texts have to be shuffled, both joins stay in one query, so that they share that shuffle.
+    if shared.is_small:
+        repeats = SizedTable.of(repeats).broadcast_if_small()
+    marked = join_nulls_equal(rows, repeats, DOCUMENT_KEY, "left").withColumn("removed", F.coalesce("runs", F.array()))
+    trimmed = with_computed(marked, F.struct("text", "removed"), _trim, "text string, n_words bigint, n_removed bigint")
+    row = reduce(lambda row, name: row.withField(name, F.col(name)), TRIMMED, F.col("row"))
     return trimmed.select(row.alias("row")).select("row.*")
 
 
-def _positions_where(occurrences: DataFrame, holds: Column) -> DataFrame:
-    """(doc_id, variant, positions) of the occurrences that were settled in their block or meet the condition."""
+def _runs_where(occurrences: DataFrame, holds: Column, length: int) -> DataFrame:
+    """(doc_id, variant, runs): what `length` positions from each occurrence cover, if it was settled or `holds`."""
     found = occurrences.withColumn("holds", holds).where("settled OR holds")
-    return found.groupBy(*DOCUMENT_KEY).agg(F.collect_set("position").alias("positions"))
+    places = found.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set("position")).alias("places"))
+    firsts = f"filter(places, (place, n) -> coalesce(place - get(places, n - 1) > {length}, true))"
+    lasts = f"filter(places, (place, n) -> coalesce(get(places, n + 1) - place > {length}, true))"
+    runs = f"zip_with({firsts}, {lasts}, (first, last) -> struct(first AS start, last + {length} AS end)) AS runs"
+    return places.selectExpr(*DOCUMENT_KEY, runs)
 
 
 def _anchors(min_words: int, cover: DifferenceCover, docs: pa.RecordBatch) -> Columns:
@@ -103,11 +110,12 @@ def _anchors(min_words: int, cover: DifferenceCover, docs: pa.RecordBatch) -> Co
 
 
 def _extensions(min_words: int, cover: DifferenceCover, docs: pa.RecordBatch) -> Columns:
-    """The full-length windows that contain one of the shared anchors at `positions`."""
+    """The full-length windows that contain a shared anchor: those that start less than a period before one."""
     words = Words.of(docs["text"])
-    earliest = _word_numbers(words, docs["positions"]) - (cover.period - 1)
-    starts = words.window_starts(min_words)
-    starts = starts[covered(earliest, cover.period, len(words.starts))[starts]]
+    run_bounds, *edges = _runs(docs["runs"])
+    text = owners(run_bounds)
+    low, high = (np.clip(edge - (cover.period - 1), 0, words.counts[text] - min_words + 1) for edge in edges)
+    starts = ranges(words.bounds[text] + low, high - low)
     hashes = _window_hashes(words, starts, min_words, ["hash", "check"])
     return _occurrences(docs, words, starts, hashes, settle_first=False)
 
@@ -117,7 +125,7 @@ def _window_hashes(words: Words, starts: np.ndarray, length: int, names: Sequenc
     halves = np.frombuffer(b"".join(map(xxh3_128_digest, words.data.tobytes().split())), "<u8").reshape(-1, 2).T
     hashes = {}
     for name, half, base in zip(names, halves, _BASES):
-        powers, inverses = (np.cumprod(np.full(len(half), factor, np.uint64)) for factor in (base, pow(base, -1, 2**64)))
+        powers, inverses = (np.cumprod(np.full_like(half, factor)) for factor in (base, pow(base, -1, 2**64)))
         sums = np.cumulative_sum(half * powers, include_initial=True)
         hashes[name] = ((sums[starts + length] - sums[starts]) * inverses[starts]).view(np.int64)
     return hashes
@@ -148,32 +156,24 @@ def _occurrences(
     }
 
 
-def _trim(min_words: int, docs: pa.StructArray) -> Columns:
+def _trim(docs: pa.StructArray) -> Columns:
     texts = docs.field("text")
     words = Words.of(texts)
-    goes = np.flatnonzero(covered(_word_numbers(words, docs.field("positions")), min_words, len(words.starts)))
-    text = np.searchsorted(words.bounds, goes, side="right") - 1
-    # Adding the text's number to its word numbers breaks a run at the end of a text.
-    opens = np.flatnonzero(np.diff(goes + text, prepend=-2) > 1)
-    first, lengths, text = goes[opens], np.diff(opens, append=len(goes)), text[opens]
-    run_bounds = np.searchsorted(text, np.arange(len(texts) + 1))
-
-    closing = words.text_bounds[1:] - 1
-    resumes = np.minimum(np.append(words.starts, len(words.data))[first + lengths], closing[text])
-    cut_bytes = resumes - words.starts[first]
+    run_bounds, start, end = _runs(docs.field("removed"))
+    text, closing = owners(run_bounds), words.text_bounds[1:] - 1
+    cut_from = words.starts[words.bounds[text] + start]
+    cut_bytes = np.minimum(np.append(words.starts, len(words.data))[words.bounds[text] + end], closing[text]) - cut_from
+
     stays = np.ones(len(words.data), bool)
-    stays[closing] = stays[ranges(words.starts[first], cut_bytes)] = False
+    stays[closing] = stays[ranges(cut_from, cut_bytes)] = False
     left = cut(words.data[stays], words.text_bounds - np.arange(len(texts) + 1) - bounds_of(cut_bytes)[run_bounds])
-    start = first - words.bounds[text]
     return {
         "text": pc.if_else(texts.is_valid(), left.view(pa.string()), None),
         "n_words": words.counts,
-        "n_removed": np.diff(bounds_of(lengths)[run_bounds]),
-        "removed": record_lists(run_bounds, start=start, end=start + lengths),
+        "n_removed": np.diff(bounds_of(end - start)[run_bounds]),
     }
 
 
-def _word_numbers(words: Words, positions: pa.ListArray) -> np.ndarray:
-    """Positions within each text as numbers among all the words of the block."""
-    counts = positions.value_lengths().fill_null(0).to_numpy()
-    return np.repeat(words.bounds[:-1], counts) + positions.flatten().to_numpy()
+def _runs(lists: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """(bounds, start, end) of each text's runs."""
+    return bounds_of(lists.value_lengths().to_numpy()), *(edge.to_numpy() for edge in lists.flatten().flatten())
