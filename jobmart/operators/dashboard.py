@@ -84,7 +84,7 @@ def skill_totals(marts: Models) -> DataFrame:
         .groupBy("skill_key")
         .agg(F.count("*").alias("job_count"), mean_to_cents(F.col("salary_midpoint")).alias("avg_salary"))
     )
-    return marts["dim_skills"].join(totals, "skill_key").drop("skill_key")
+    return marts["dim_skills"].join(totals, "skill_key").drop("skill_key", USES)
 
 
 def skill_demand(marts: Models) -> DataFrame:

@@ -2,20 +2,24 @@
 
 1. Each title is scored against a few promising partners. The k-th best of those scores is a floor
    that its true k nearest must reach.
-2. Skills are ordered from rare to common. If two titles first meet in some skill, their cosine is
+2. Titles are grouped in rings around a few pivot titles. Angles obey the triangle inequality, so a
+   title's angle to a pivot rules out whole rings without a look at their members.
+3. Skills are ordered from rare to common. If two titles first meet in some skill, their cosine is
    at most the product of the lengths that their unit vectors have left from that skill on. Only
    pairs for which that bound reaches the floor are brought up, so the common skills that nearly all
    titles share yield few.
-3. The skills in which a pair came up give the first terms of its cosine, and the lengths left after
+4. The skills in which a pair came up give the first terms of its cosine, and the lengths left after
    them bound the rest. The pairs that can still reach the floor are scored in full.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart.operators.skew import SizedTable, lookup, top_per_key
 from jobmart.operators.skills import skills_of
-from jobmart.workspace import materialize, shuffle_partitions
+from jobmart.workspace import materialize, materialize_and_measure, shuffle_partitions
 
 RANK_DECIMALS = 9
 SLACK = 1e-8
@@ -24,23 +28,60 @@ SLACK = 1e-8
 # the floor and so save work later; the result is the same for any number.
 SEED_SKILLS = 5
 
-# Remaining lengths are joined in this many bands, so that the bound prunes inside the join key.
-LENGTH_BANDS = 10
+# The angle that a ring spans. Rings are part of the join key, so those out of reach cost nothing.
+RING_WIDTH = math.radians(15)
+ANGLE_SLACK = 1e-6
 
 
 def similar_titles(jobs: DataFrame, job_skills: DataFrame, count: int = 5, min_jobs: int = 5) -> DataFrame:
     """For each title with at least `min_jobs` jobs, the `count` such titles with the closest skills."""
+    profiles = title_profiles(jobs, job_skills, min_jobs)
+    candidates = candidate_pairs(profiles, count)
+    nearest = _nearest(candidates.where(F.col("bound") >= F.col("floor")), profiles, count)
+    return nearest.select(
+        F.col("title").alias("job_title"), "similarity_rank", F.col("partner").alias("similar_title"), "similarity"
+    )
+
+
+def title_profiles(jobs: DataFrame, job_skills: DataFrame, min_jobs: int) -> SizedTable:
+    """A row for each skill of each title that has at least `min_jobs` jobs."""
     common = jobs.groupBy("title").count().where(F.col("count") >= min_jobs).select("title")
     demand = skills_of(jobs, job_skills, "title").groupBy("title", "skill_name").count()
-    profiles = SizedTable.of(_unit_profiles(materialize(demand.join(common, "title", "left_semi"))))
-    partners = materialize(_possible_partners(profiles.rows, count))
+    return SizedTable.of(_unit_profiles(materialize(demand.join(common, "title", "left_semi"))))
 
+
+def candidate_pairs(profiles: SizedTable, count: int) -> DataFrame:
+    """The pairs that the search brings up, with the title's `floor` and a `bound` on their cosine."""
+    partners = materialize(_possible_partners(profiles.rows, count))
     first_guess = _nearest(_seed_pairs(profiles.rows, partners, count), profiles, count)
-    floors = first_guess.where(F.col("similarity_rank") == count).select("title", F.col("similarity").alias("floor"))
-    nearest = _nearest(_pairs_within_reach(profiles.rows, partners, floors), profiles, count)
-    return nearest.select(
-        F.col("title").alias("job_title"), "similarity_rank", F.col("partner").alias("similar_title"), "similarity"
-    )
+    last_score = F.max(F.when(F.col("similarity_rank") == count, F.col("similarity")))
+    guessed = first_guess.groupBy("title").agg(last_score.alias("floor"), F.max("partner_skills").alias("rival"))
+    every = profiles.rows.where(F.col("after") == 0).select("title", "skills").join(guessed, "title", "left")
+    floor = F.greatest(F.col("floor") - SLACK, F.lit(0.0))
+    titles, measured = materialize_and_measure(every.withColumn("floor", floor), titles=F.count("*"))
+
+    angles = materialize(_angles_to_pivots(profiles.rows, titles, math.isqrt(measured["titles"])))
+    homes = top_per_key(angles, ["title"], ["angle", "pivot"], 1, "place")
+    homes = SizedTable.of(homes.selectExpr("title AS partner", "pivot", f"floor(angle / {RING_WIDTH}) AS ring"))
+    gap = F.col("angle") - (F.col("ring") + 1) * RING_WIDTH
+    rings = lookup(angles, homes.select("pivot", "ring").distinct(), ["pivot"], "inner")
+    reachable = rings.where(gap <= F.acos("floor") + ANGLE_SLACK).drop("angle")
+    return _pairs_within_reach(profiles.rows, lookup(partners, homes, ["partner"]), reachable)
+
+
+def _angles_to_pivots(profiles: DataFrame, titles: DataFrame, pivots: int) -> DataFrame:
+    """(title, floor, pivot, angle) for each of so many pivots. Any choice of them gives the same final result.
+
+    Rich profiles lie in the middle of their kind, above all those that are richer than their neighbours.
+    """
+    central = titles.orderBy((F.col("skills") >= F.col("rival")).desc(), F.desc("skills"), "title").limit(pivots)
+    numbered = central.select("title", F.row_number().over(Window.orderBy("title")).alias("pivot"))
+    entries = lookup(profiles, numbered, ["title"], "inner").selectExpr("skill_name", "pivot", "weight AS pivot_weight")
+    products = lookup(profiles, entries, ["skill_name"], "inner").groupBy("title", "pivot")
+    cosines = products.agg(F.sum(F.col("weight") * F.col("pivot_weight")).alias("cosine"))
+    every = titles.select("title", "floor", F.explode(F.sequence(F.lit(1), F.lit(pivots))).alias("pivot"))
+    angle = F.acos(F.least(F.zeroifnull("cosine"), F.lit(1.0)))
+    return every.join(cosines, ["title", "pivot"], "left").withColumn("angle", angle).drop("cosine")
 
 
 def _unit_profiles(demand: DataFrame) -> DataFrame:
@@ -87,25 +128,21 @@ def _seed_pairs(profiles: DataFrame, partners: DataFrame, count: int) -> DataFra
     )
 
 
-def _pairs_within_reach(profiles: DataFrame, partners: DataFrame, floors: DataFrame) -> DataFrame:
-    """The pairs whose cosine may reach the title's floor, by both bounds."""
+def _pairs_within_reach(profiles: DataFrame, partners: DataFrame, rings: DataFrame) -> DataFrame:
+    """The pairs, within each title's `rings`, that meet in a skill with enough length left to reach its floor."""
     probes = (
-        lookup(profiles, floors, ["title"])
-        .withColumn("floor", F.greatest(F.col("floor") - SLACK, F.lit(0.0)))
+        lookup(profiles, rings, ["title"], "inner")
         .withColumn("needed", F.col("floor") / F.col("left"))
         .where(F.col("needed") <= 1)
         .transform(_spread_by, "title")
-        .withColumn("band", F.explode(F.sequence(F.floor(F.col("needed") * LENGTH_BANDS), F.lit(LENGTH_BANDS))))
     )
-    index = partners.drop("count").withColumn("band", F.floor(F.col("partner_left") * LENGTH_BANDS))
     so_far = F.sum(F.col("weight") * F.col("partner_weight"))
     at_most_more = F.min(F.col("after") * F.col("partner_after"))
     return (
-        lookup(probes, index, ["skill_name", "band"], "inner")
+        lookup(probes, partners.drop("count"), ["skill_name", "pivot", "ring"], "inner")
         .where(F.col("partner_left") >= F.col("needed"))
         .groupBy("title", "partner", "skills", "partner_skills", "floor")
         .agg((so_far + at_most_more).alias("bound"))
-        .where(F.col("bound") >= F.col("floor"))
     )
 
 
@@ -114,7 +151,7 @@ def _nearest(pairs: DataFrame, profiles: SizedTable, count: int) -> DataFrame:
     is_shorter = F.col("skills") <= F.col("partner_skills")
     distinct = (
         pairs.where(F.col("title") != F.col("partner"))
-        .select("title", "partner", is_shorter.alias("is_shorter"))
+        .select("title", "partner", "partner_skills", is_shorter.alias("is_shorter"))
         .transform(_spread_by, "title", "partner")
         .distinct()
         .withColumn("short", F.expr("if(is_shorter, title, partner)"))
@@ -127,7 +164,7 @@ def _nearest(pairs: DataFrame, profiles: SizedTable, count: int) -> DataFrame:
     walked = lookup(distinct, entries("short"), ["short"], "inner")
     scored = (
         lookup(walked, entries("long"), ["long", "skill_name"], "inner")
-        .groupBy("title", "partner")
+        .groupBy("title", "partner", "partner_skills")
         .agg(F.sum(F.col("short_weight") * F.col("long_weight")).alias("similarity"))
     )
     order = [F.round("similarity", RANK_DECIMALS).desc(), "partner"]
