@@ -64,9 +64,8 @@ def _with_distances(points: DataFrame) -> DataFrame:
     squares = {f"square_{one}": F.sum(F.pow(f"mean_{one}", 2)) for one in sizes}
     means = SizedTable.of(entries.groupBy("skill").agg(*map(F.expr, weights), F.count("*").alias(USES)), **squares)
 
-    distances = {
-        one: 1 - 2 * F.sum(F.col("value") * F.col(f"mean_{one}")) + (means.metrics[f"square_{one}"] or 0) for one in sizes
-    }
+    products = {one: F.sum(F.col("value") * F.col(f"mean_{one}")) for one in sizes}
+    distances = {one: 1 - 2 * products[one] + (means.metrics[f"square_{one}"] or 0) for one in sizes}
     own = F.coalesce(*(F.when(F.col("cluster_id") == one, distance) for one, distance in distances.items()))
     best = F.array_min(F.array(*(record(distance=distance, cluster=one) for one, distance in distances.items())))
     nearest = F.when(best["distance"] < own - _NOTICEABLY_NEARER, best["cluster"]).otherwise(F.col("cluster_id"))

@@ -38,7 +38,7 @@ def suggest_skills(jobs: DataFrame, job_skills: DataFrame, count: int = 5, test_
         largest=F.max(F.size("skills")),
     )
     sets = materialize(visible.groupBy("skills").agg(F.count("*").alias("jobs")))
-    rules = SizedTable.of(_ranked_rules(sets, count + (measured["largest"] or 0)))
+    rules = SizedTable.of(_ranked_rules(sets, count, measured["largest"] or 0))
 
     popular = rules.where(F.col("premise") == ANY_JOB).select("premise", "rules.skill AS popular")
     answered = lookup(visible, _best_skills(sets, rules, count), ["skills"]).withColumn("premise", F.lit(ANY_JOB))
@@ -56,16 +56,19 @@ def suggest_skills(jobs: DataFrame, job_skills: DataFrame, count: int = 5, test_
     return Evaluation(rows, "hit rate", **scores)
 
 
-def _ranked_rules(sets: DataFrame, depth: int) -> DataFrame:
-    """(premise, rules): the `depth` most confident (doubt, skill) conclusions of each premise, best first."""
-    demand = sets.select(F.explode(_premises()).alias("a"), "jobs").groupBy("a").agg(F.sum("jobs").alias("jobs_a"))
-    demand = SizedTable.of(demand)
+def _ranked_rules(sets: DataFrame, count: int, largest_set: int) -> DataFrame:
+    """(premise, rules): the most confident (doubt, skill) conclusions of each premise, best first.
+
+    A premise keeps `count` more of them than the largest set that it is in has skills.
+    """
+    by_premise = sets.select(F.explode(_premises()).alias("a"), "jobs", F.size("skills").alias("size")).groupBy("a")
+    demand = SizedTable.of(by_premise.agg(F.sum("jobs").alias("jobs_a"), (F.max("size") + count).alias("depth")))
     popularity = demand.rows.where(F.col("a") != ANY_JOB).select(F.lit(ANY_JOB), "a", "jobs_a")
     together = both_ways(shared_jobs(sets).toDF("a", "b", "jobs")).union(popularity)
-    best = top_per_key(together, ["a"], [F.desc("jobs"), "b"], depth, "place")
+    best = top_per_key(together, ["a"], [F.desc("jobs"), "b"], count + largest_set, "place")
     rule = record(doubt=1 - F.col("jobs") / (F.col("jobs_a") + PRIOR_JOBS), skill=F.col("b"))
-    by_premise = lookup(best, demand, ["a"]).groupBy(F.col("a").alias("premise"))
-    return by_premise.agg(F.sort_array(F.collect_list(rule)).alias("rules"))
+    needed = lookup(best, demand, ["a"]).where("place <= depth")
+    return needed.groupBy(F.col("a").alias("premise")).agg(F.sort_array(F.collect_list(rule)).alias("rules"))
 
 
 def _best_skills(sets: DataFrame, rules: SizedTable, count: int) -> DataFrame:

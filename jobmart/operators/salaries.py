@@ -123,13 +123,13 @@ def _with_medians(jobs: DataFrame, medians: SizedTable, scopes: Scopes) -> DataF
 
     Where the medians are too many to broadcast, only the jobs with a gap go through the shuffle.
     """
-    has_gap = midpoint().isNull()
+    has_gap, gaps = midpoint().isNull(), f"job_count - least(min_count, max_count) AS {USES}"
     joined = jobs if medians.is_small else jobs.where(has_gap)
     for scope, keys in scopes.items():
         offer = record(salary_min=F.col("median_min"), salary_max=F.col("median_max")).alias(f"_{scope}")
         groups = medians.where(F.col("scope") == scope)
         if keys:
-            joined = lookup(joined, groups.select(*keys, offer, f"job_count - least(min_count, max_count) {USES}"), keys)
+            joined = lookup(joined, groups.select(*keys, offer, gaps), keys)
         else:
             joined = joined.withColumn(f"_{scope}", groups.rows.select(offer).scalar())
     return joined if medians.is_small else joined.unionByName(jobs.where(~has_gap), allowMissingColumns=True)

@@ -33,7 +33,7 @@ def run_stages(files: DataFrame, tables: Snapshot, report_dir: str, rules: Quali
         work = work.union(ours.select("delivery", "descriptions_processed", "pairs_found"))
     work = work.groupBy("file_id").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
-    loads = loaded["file_log"].where("accepted").join(passed, "file_id").selectExpr("file_id", "row_count AS rows_loaded")
+    loads = loaded["file_log"].where("accepted").selectExpr("file_id", "row_count rows_loaded").join(passed, "file_id")
     is_readable = F.col("problem").isNull()
     by_file = reports.join(loads, "file_id", "left").join(work, "file_id", "left").select(
         "file_id",

@@ -404,4 +404,5 @@ def test_a_path_is_validated_with_provenance_and_loaded_without_going_back_in_ti
     for name in ("new", "old"):
         log = csv_paths.load_csv_path(spark, f"{inbox}/{name}.csv", output)
     assert tuples(log, "file_name", "accepted") == [("new.csv", True), ("old.csv", True)]
-    assert tuples(open_store(spark, f"{output}/raw")["raw_jobs"], "job_id", "work_type") == [("a", "?"), ("b", "Remote")]
+    jobs = open_store(spark, f"{output}/raw")["raw_jobs"]
+    assert tuples(jobs, "job_id", "work_type") == [("a", "?"), ("b", "Remote")]
