@@ -10,11 +10,12 @@ from jobmart.llm.tables import DOCUMENT_KEY, join_by_document, keyed
 from jobmart.operators.skew import SizedTable, join_nulls_equal, lookup
 from jobmart.workspace import materialize, output_folder
 
-POSTINGS = "term string, doc_id bigint, variant bigint, position int"
+POSTINGS = "term bigint, doc_id bigint, variant bigint, position int"
 
-_WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
+# Listed one by one, the characters become a table lookup, which is much faster than ranges are.
+_SEPARATORS = "[{}]+".format("".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()))
 
-# Every document ends in this term, which no text contains. Its position is the number of words.
+# Every document ends in this word, which no text contains. Its position is the number of words.
 _END = ""
 
 _CANDIDATE = ["phrase_id", *DOCUMENT_KEY, "start"]
@@ -27,7 +28,10 @@ def terms_of(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class PhraseIndex:
-    """The stored `POSTINGS` of a corpus: one for each occurrence of a term, at its 0-based word position."""
+    """The stored `POSTINGS` of a corpus: one for each occurrence of a term, at its 0-based word position.
+
+    A term is stored as its 64-bit hash, so that sorting, reading and joining never touch a string.
+    """
 
     postings: DataFrame
 
@@ -41,9 +45,9 @@ class PhraseIndex:
         folder = output_folder(docs.sparkSession, path, "postings")
         words = F.posexplode(F.array_append(_words(F.col("text")), _END)).alias("position", "word")
         occurrences = keyed(docs).select(*DOCUMENT_KEY, words)
-        postings = occurrences.select(_folded(F.col("word")).alias("term"), *DOCUMENT_KEY, "position")
-        # Sorting by a number is a radix sort, which brings each list together and keeps it in order.
-        postings.sortWithinPartitions(F.hash("term")).write.parquet(folder)
+        postings = occurrences.select(F.xxhash64(_folded(F.col("word"))).alias("term"), *DOCUMENT_KEY, "position")
+        # Sorting by one number is a radix sort, which keeps each list in the order of the text.
+        postings.sortWithinPartitions("term").write.parquet(folder)
         return cls.open(docs.sparkSession, folder)
 
     @classmethod
@@ -53,7 +57,7 @@ class PhraseIndex:
 
     def lengths(self) -> DataFrame:
         """(doc_id, variant, n_words) for every indexed row."""
-        ends = self.postings.where(F.col("term") == _END)
+        ends = self.postings.where(F.col("term") == F.xxhash64(F.lit(_END)))
         return ends.select(*DOCUMENT_KEY, F.col("position").cast("bigint").alias("n_words"))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
@@ -66,13 +70,13 @@ class PhraseIndex:
         the documents that remain. A phrase with no terms matches nothing.
         """
         terms = self._by_rarity(phrases)
-        rarest = terms.where("rarity = 1").select("term", "phrase_id", "offset")
+        rare_terms = terms.where("rarity <= 2").select("term").distinct()
+        lists = materialize(lookup(self.postings, rare_terms, ["term"], "left_semi"))
+
+        rarest, second = terms.where("rarity = 1"), terms.where("rarity = least(2, length)")
         adjusted = F.col("position") - F.col("offset")
         start = F.explode(F.sequence(adjusted - slop, adjusted))
-        candidates = lookup(self.postings, rarest, ["term"], "inner").withColumn("start", start).select(*_CANDIDATE)
-
-        second = terms.where("rarity = least(2, length)")
-        lists = lookup(self.postings, second.select("term").distinct(), ["term"], "left_semi")
+        candidates = lookup(lists, rarest, ["term"], "inner").withColumn("start", start).select(*_CANDIDATE)
         candidates = materialize(_intersect(candidates, second, lists, slop).select(*_CANDIDATE).distinct())
 
         lists = join_by_document(self.postings, candidates.select(*DOCUMENT_KEY).distinct(), "left_semi")
@@ -84,7 +88,7 @@ class PhraseIndex:
 
     def _by_rarity(self, phrases: DataFrame) -> SizedTable:
         """(phrase_id, length, offset, term, rarity), with rarity 1 for the phrase's term with the shortest list."""
-        listed = F.posexplode("terms").alias("offset", "term")
+        listed = F.posexplode(F.transform("terms", lambda term: F.xxhash64(term))).alias("offset", "term")
         terms = SizedTable.of(phrases.select("phrase_id", F.size("terms").alias("length"), listed))
         occurrences = self.postings.select("term")
         if terms.is_small:
@@ -114,7 +118,7 @@ def _in_order(places: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0)
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), _SEPARATORS), "")
 
 
 def _folded(word: Column) -> Column:
