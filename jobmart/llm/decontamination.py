@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from jobmart.llm.phrase_index import PhraseIndex, terms_of
 from jobmart.llm.tables import DOCUMENT_KEY, join_by_document, keyed
-from jobmart.operators.skew import join_nulls_equal, lookup
-from jobmart.workspace import materialize
+from jobmart.operators.skew import SizedTable, join_nulls_equal, lookup
+from jobmart.workspace import materialize, scratch_folder
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
@@ -54,8 +54,9 @@ def contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **rule: float) -> DataFrame:
     """The rows of `docs`, unchanged, that `contamination` does not call contaminated under the same parameters."""
-    report = contamination(PhraseIndex.build(docs), benchmark, **rule)
-    contaminated = report.where("contaminated").select(*DOCUMENT_KEY).distinct()
+    with scratch_folder(docs.sparkSession) as scratch:
+        report = contamination(PhraseIndex.build(docs, f"{scratch}/postings"), benchmark, **rule)
+        contaminated = SizedTable.of(report.where("contaminated").select(*DOCUMENT_KEY).distinct())
     return join_by_document(keyed(docs), contaminated, "left_anti").select("row.*")
 
 

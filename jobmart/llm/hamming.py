@@ -18,7 +18,7 @@ from jobmart.llm import bktree
 from jobmart.llm.arrays import as_bytes, bounds_of, cut, flatten, owners
 from jobmart.llm.batches import Columns, map_blocks, with_computed
 from jobmart.operators.skew import SizedTable, lookup
-from jobmart.workspace import materialize, materialize_as_table, shuffle_partitions
+from jobmart.workspace import materialize, materialize_as_table, scratch_folder, shuffle_partitions
 
 MAX_TREE_NODES = 4096
 PROBES_PER_BLOCK = 256
@@ -39,9 +39,10 @@ def close_links(fingerprints: DataFrame, count: int, radius: int, max_tree_nodes
     """
     if not 0 <= radius < 16:
         raise ValueError("The radius must be between 0 and 15 bits.")
-    members = _shard_members(fingerprints, count, radius, max_tree_nodes)
-    shards = members.groupBy(*_SHARD).agg(F.sort_array(F.collect_set("fingerprint")).alias("members"))
-    planted = materialize(with_computed(shards.where(F.size("members") > 1), "members", _build_trees, "tree binary"))
+    with scratch_folder(fingerprints.sparkSession) as scratch:
+        members = _shard_members(fingerprints, count, radius, max_tree_nodes, scratch)
+        shards = members.groupBy(*_SHARD).agg(F.sort_array(F.collect_set("fingerprint")).alias("members"))
+        planted = materialize(with_computed(shards.where("size(members) > 1"), "members", _build_trees, "tree binary"))
     trees = SizedTable.of(planted.drop("members"))
 
     firsts = F.sequence(F.lit(1), F.size("members"), F.lit(PROBES_PER_BLOCK))
@@ -62,7 +63,7 @@ def shard_masks(count: int, radius: int) -> list[int]:
     return [(sum(chosen) + 2**63) % 2**64 - 2**63 for chosen in itertools.combinations(parts, blocks - radius)]
 
 
-def _shard_members(fingerprints: DataFrame, count: int, radius: int, max_nodes: int) -> DataFrame:
+def _shard_members(fingerprints: DataFrame, count: int, radius: int, max_nodes: int, scratch: str) -> DataFrame:
     """(mask, prefix, fingerprint), with no shard above `max_nodes`.
 
     A crowded shard is cut again in the same way, by blocks of the bits in which its members differ.
@@ -79,7 +80,7 @@ def _shard_members(fingerprints: DataFrame, count: int, radius: int, max_nodes:
 
     masks = ", ".join(f"{mask}L" for mask in shard_masks(count, radius))
     members, settled = dealt(fingerprints.selectExpr("fingerprint", f"array({masks}) AS masks")), []
-    while True:
+    for depth in itertools.count():
         varying = F.expr("bit_or(fingerprint) ^ bit_and(fingerprint)").alias("varying")
         sizes = members.groupBy(*_SHARD).agg(F.count("*").alias("size"), varying)
         too_large = sizes.where((F.col("size") > max_nodes) & (F.bit_count("varying") > radius))
@@ -87,7 +88,8 @@ def _shard_members(fingerprints: DataFrame, count: int, radius: int, max_nodes:
         if crowded.is_empty:
             return reduce(DataFrame.union, settled, members)
         settled.append(lookup(members, crowded, _SHARD, "left_anti"))
-        members = materialize_as_table(dealt(lookup(members, crowded, _SHARD, "inner")).distinct())
+        finer = dealt(lookup(members, crowded, _SHARD, "inner")).distinct()
+        members = materialize_as_table(finer, f"{scratch}/{depth}")
 
 
 def _build_trees(members: pa.ListArray) -> Columns:

@@ -111,5 +111,11 @@ def store_token_ids(
     return stored.select("doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"), "ids_crc32")
 
 
+JOBS = (
+    extract_page_texts, identify_languages, judge_quality, score_toxicity, group_near_duplicates,
+    remove_repeated_passages, find_contamination, segment_documents, store_token_ids, shard_documents,
+)
+
+
 def _texts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", *more))

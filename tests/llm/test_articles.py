@@ -18,6 +18,7 @@ A, B, C, ASIDE = (
     for opening in ("The first", "A second", "One more", "An unrelated")
 )
 LINKS = "<ul>" + "<li><a href='/more'>Another story, with a long headline, that you may like</a>" * 6 + "</ul>"
+TAGS = [f"<{end}{tag}>" for end in ("", "/") for tag in "p div li td a nav h1".split()]
 
 PAGES = {
     "semantic tags": (
@@ -36,7 +37,7 @@ PAGES = {
         ["Title", A, B, C],
     ),
     "siblings": (
-        f"<div><h1>Title</h1><div class=x><p>{A}<p>{B}<p>{A}<p>{B}</div><div>{LINKS}</div><div><p>{C}<p>{C}</div></div>",
+        f"<div><h1>Title</h1><div class=x><p>{A}<p>{B}<p>{A}<p>{B}</div><div>{LINKS}</div><div><p>{C}<p>{C}</div>",
         ["Title", A, B, A, B, C, C],
     ),
     "sections": (
@@ -70,13 +71,13 @@ def test_very_deep_and_endless_markup_takes_linear_time(noise):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>&\"'= /x\n", *(f"<{end}{tag}>" for end in ("", "/") for tag in "p div li td a nav h1".split())])))
+@given(st.lists(st.sampled_from([*"<>&\"'= /x\n", *TAGS])))
 def test_any_markup_gives_trimmed_lines(parts):
     assert all(line and line == " ".join(line.split()) for line in article_text("".join(parts)).splitlines())
 
 
 def test_null_empty_long_and_repeated_pages(spark):
-    cases = [(None, ""), ("", ""), ("plain", "plain"), ("plain", "plain"), (f"<p>{A}" * 20_000, "\n".join([A] * 20_000))]
+    cases = [(None, ""), ("", ""), *[("plain", "plain")] * 2, (f"<p>{A}" * 20_000, "\n".join([A] * 20_000))]
     pages = with_clashing_columns(spark.createDataFrame(pa.table({"html": [page for page, _ in cases]})), "text")
     rows = dicts(extract_articles(pages))
     assert kept_its_columns(rows) and in_any_order((row["html"], row["text"]) for row in rows) == in_any_order(cases)
@@ -86,7 +87,8 @@ def test_null_empty_long_and_repeated_pages(spark):
 def test_the_sample_gives_the_text_of_its_article_elements(spark, sample_dir):
     def marked_text(page):
         blocks = re.split(r"</?(?:p|h1)>", re.search(r"(?s)<article>(.*)</article>", page)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        lines = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        return "\n".join(filter(None, lines))
 
     texts = [(page["page_id"], page["url"], marked_text(page["html"])) for page in read_rows(sample_dir, "pages")]
     assert tuples(jobs.extract_page_texts(spark, sample_dir)) == sorted((*row, len(row[2])) for row in texts)

@@ -55,7 +55,8 @@ def test_a_stored_index_finds_every_match(spark, tmp_path, slop):
 
 def test_the_report_of_odd_documents_and_items(spark, no_broadcasts):
     long, exact, unnamed = prose(1, 30), prose(2, 13), prose(3, 14)
-    items = [(10, long), (9, long), (9, long), (2, exact), (3, "İstanbul, ÉÈ!"), (4, "éè"), (5, None), (6, "?"), (None, unnamed)]
+    items = [(10, long), (9, long), (9, long), (2, exact), (3, "İstanbul, ÉÈ!"), (4, "éè")]
+    items += [(5, None), (6, "?"), (None, unnamed)]
     rows = [
         *enumerate(ODD_TEXTS),
         (20, f"{exact.upper().replace(' ', '_-')} {prose(4, 247)}"),

@@ -77,7 +77,8 @@ def test_texts_without_a_letter_are_undetermined(spark, model):
 
 
 def test_a_tie_goes_to_the_first_language(spark, model):
-    undecided = LanguageModel(("a", "b"), model.network._replace(outputs=0 * model.network.outputs, bias=np.zeros((2, 1))))
+    silent = model.network._replace(outputs=0 * model.network.outputs, bias=0 * model.network.bias)
+    undecided = LanguageModel(("a", "b"), silent)
     assert tuples(undecided.identify(documents(spark, [(1, "word")])), "lang_pred", "score") == [("a", 0.5)]
 
 

@@ -1,6 +1,5 @@
 """The five stages together, each alone on odd rows, and every job on empty tables."""
 
-import inspect
 from functools import partial
 
 import pyarrow as pa
@@ -78,6 +77,5 @@ def test_each_stage_alone_on_odd_rows(spark, tmp_path):
 @pytest.mark.exhaustive
 def test_empty_tables_give_no_rows(spark, tmp_path):
     folder = corpus_folder(tmp_path)
-    defined = (job for name, job in inspect.getmembers(jobs, inspect.isfunction) if not name.startswith("_"))
-    every_job = [corpus_pipeline.run, *(job for job in defined if job.__module__ == jobs.__name__)]
+    every_job = [corpus_pipeline.run, *jobs.JOBS]
     assert run_together(spark, [lambda job=job: dicts(job(spark, folder)) for job in every_job]) == [[]] * 11

@@ -45,13 +45,14 @@ def junk(seed):
 def test_statistics_of_odd_random_and_long_texts(spark):
     rng = random.Random(1)
     half = f"{prose(1, 15)} {prose(2, 30)} {prose(1, 15)}"
-    texts = [*ODD_TEXTS, prose(3, 49), prose(3, 50), half, half.replace(words_of(half)[20] + " ", ""), prose(4, 250_000, 90)]
+    texts = [*ODD_TEXTS, prose(3, 49), prose(3, 50), half, half.replace(words_of(half)[20] + " ", "")]
+    texts += [prose(4, 250_000, vocabulary=90)]
     texts += ["".join(rng.choices(["a", "é", "#", " ", " ", "\n", "\r\n"], k=rng.randrange(300))) for _ in range(200)]
     rows = dicts(measure(documents(spark, enumerate(texts))))
     assert len(rows) == len(texts) and all(statistics(row["text"]).items() <= row.items() for row in rows)
 
 
-@pytest.mark.parametrize(("events", "trials"), [(0, 0), (0, 59), (3, 10), (10, 10), (40, 1000), (70, 1000), (900, 1000)])
+@pytest.mark.parametrize("events, trials", [(0, 0), (0, 59), (3, 10), (10, 10), (40, 1000), (70, 1000), (900, 1000)])
 def test_the_binomial_tail_is_exact(events, trials):
     rate = Fraction(1, 20)
     exact = sum(math.comb(trials, k) * rate**k * (1 - rate) ** (trials - k) for k in range(events + 1))

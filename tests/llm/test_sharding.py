@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from jobmart.llm import __main__ as command_line
 from jobmart.llm import jobs
 from jobmart.llm.sharding import assign_shards, shard_of
 from tests.llm.corpus import documents, kept_its_columns, with_clashing_columns
@@ -70,3 +71,9 @@ def test_the_sample_is_dealt_whole(spark, sample_dir, sample_docs):
     assert {row["shard"] for row in rows} == set(range(40))
     assert {row["grown_shard"] for row in rows if row["grown_shard"] != row["shard"]} == {40}
     assert_gapless(rows)
+
+
+def test_the_command_line_passes_options_on_and_saves_the_result(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "get_session", lambda: spark)
+    command_line.main(["shard_documents", sample_dir, "--shards", "3", "--save", f"{tmp_path}/result"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/result").select("shard").distinct()) == [(0,), (1,), (2,)]

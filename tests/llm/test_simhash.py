@@ -56,7 +56,8 @@ def test_a_tree_search_finds_all_matches_and_skips_most_nodes(radius):
     trees = [[5], [0, 2**64 - 1], cloud(rng, 200, 7) + [rng.getrandbits(64) for _ in range(1500)]]
     values, bounds = np.array(sum(trees, []), np.uint64), np.cumsum([0, *map(len, trees)])
     own = np.repeat(range(3), np.diff(bounds))
-    probe, node, distance = map(np.hstack, zip(*bktree.visits(bktree.build(values, bounds), bounds, values, own, radius)))
+    visits = bktree.visits(bktree.build(values, bounds), bounds, values, own, radius)
+    probe, node, distance = map(np.hstack, zip(*visits))
     is_match = (np.bitwise_count(values[:, None] ^ values) <= radius) & (own[:, None] == own)
     assert sorted(zip(probe[distance <= radius], node[distance <= radius])) == list(zip(*np.nonzero(is_match)))
     assert radius > 4 or len(node) < len(values) ** 2 / 2
@@ -102,4 +103,5 @@ def test_exactly_one_row_of_each_group_stays(spark, odd_rows, no_broadcasts):
 
 def test_groups_of_the_sample(spark, sample_dir, sample_docs):
     expected = expected_rows([(doc_id, doc["text"]) for doc_id, doc in sorted(sample_docs.items())])
-    assert tuples(jobs.group_near_duplicates(spark, sample_dir)) == [(n, f"{v:016x}", first) for n, v, first in expected]
+    found = tuples(jobs.group_near_duplicates(spark, sample_dir))
+    assert found == [(doc_id, f"{value:016x}", first) for doc_id, value, first in expected]

@@ -5,7 +5,15 @@ import random
 import pytest
 
 from jobmart.llm.substrings import DifferenceCover, remove_repeats
-from tests.llm.corpus import ODD_TEXTS, documents, in_any_order, kept_its_columns, prose, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    in_any_order,
+    kept_its_columns,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import dicts, tuples
 
 
@@ -21,7 +29,8 @@ def expected_rows(rows, length):
         words = words_of(text)
         starts = [start for start, window in windows(words) if doc_id is not None and first[window] < doc_id]
         gone = {start + offset for start in starts for offset in range(length)}
-        yield doc_id, len(words), len(gone), [word for place, word in enumerate(words) if place not in gone], sorted(gone)
+        kept = [word for place, word in enumerate(words) if place not in gone]
+        yield doc_id, len(words), len(gone), kept, sorted(gone)
 
 
 def assert_trimmed(found, rows, length=50):
@@ -42,7 +51,9 @@ def test_a_passage_of_just_the_length_is_found_at_every_pair_of_offsets(spark):
     assert removed == {doc_id: 50 * (doc_id % 2) * (doc_id < 5000) for doc_id, _ in rows}
 
 
-@pytest.mark.parametrize(("length", "cover"), [(9, DifferenceCover(7, (1, 2, 4))), (13, DifferenceCover(13, (0, 1, 3, 9)))])
+@pytest.mark.parametrize(
+    ("length", "cover"), [(9, DifferenceCover(7, (1, 2, 4))), (13, DifferenceCover(13, (0, 1, 3, 9)))]
+)
 def test_overlapping_matches_with_many_holders(spark, length, cover, no_broadcasts):
     rng = random.Random(length)
     rows = [(doc_id, prose(doc_id, rng.randrange(60), vocabulary=2)) for doc_id in rng.sample(range(-500, 500), 120)]
@@ -62,7 +73,8 @@ def test_odd_rows(spark):
 
 def test_the_layout_around_a_cut_stays(spark):
     passage = prose(1, 50)
-    rows = [(1, passage), (2, f" Title\n\n{passage.replace(' ', '\t')}\nnext  é\n"), (3, f"é {passage}\n"), (4, passage)]
+    tabbed = passage.replace(" ", "\t")
+    rows = [(1, passage), (2, f" Title\n\n{tabbed}\nnext  é\n"), (3, f"é {passage}\n"), (4, passage)]
     assert tuples(remove_repeats(documents(spark, rows, partitions=1)), "doc_id", "text") == [
         (1, passage), (2, " Title\n\nnext  é\n"), (3, "é "), (4, ""),
     ]
