@@ -5,6 +5,8 @@ last return the columns that they were given. Null, empty and short texts go in
 repeated rows in the second; alone, each stage treats them as its operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from jobmart.llm.simhash import drop_near_duplicates
 from jobmart.llm.substrings import remove_repeats
 from jobmart.llm.tables import read_corpus_table
 from jobmart.llm.vocabularies import vocabulary_path
-from jobmart.workspace import materialize_as_table, spread
+from jobmart.session import get_session
+from jobmart.workspace import materialize_as_table, scratch_folder, spread
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +62,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` table, through a Parquet table in the shared folder after each."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the `documents` table, and write the result to `output_dir` or the shared folder.
+
+    Each stage reads its predecessor's result from a Parquet table. Those are removed at the end.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last) = STAGES
+    with scratch_folder(spark) as scratch:
+        for name, stage in earlier:
+            docs = materialize_as_table(stage(spark, docs, sf_dir), f"{scratch}/{name}")
+        return materialize_as_table(last(spark, docs, sf_dir), output_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(get_session(), options.data_dir, options.output_dir)
