@@ -16,6 +16,9 @@ NO_RIVAL = 2**62
 # UTF-8 never uses this byte, so no piece matches across it.
 _STOP = b"\xff"
 
+# The agenda is trimmed once it is this many times as long as it has to be.
+_AGENDA_SLACK = 32
+
 
 class PieceTrie:
     """Finds every occurrence of the pieces, walking on from all positions at once."""
@@ -97,32 +100,42 @@ class Lattice:
         margin = np.minimum.reduceat(np.where(on_path, detour, NO_RIVAL), self.first)
         return self.piece[arrival[on_path]], bounds_of(np.add.reduceat(on_path, self.first, dtype=np.int64)), margin
 
-    def paths(self, string: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
-        """(score, [(byte offset, piece), ...]) for all the paths of one string, best first.
+    def n_best(self, chain: range, count: int) -> Iterator[tuple[int, list[list[int]]]]:
+        """(score, the pieces of each string) for the `count` best paths through consecutive strings, best first.
 
         A-star search from the end backward. A partial path is ranked by its own score plus the
-        forward score of the node it has reached, which is exactly the best that can still be
-        added, so nothing is expanded that does not lead to the next answer.
+        forward score of the node it has reached, which is exactly the best that can still be added.
+        So nothing is expanded that does not lead to the next answer, and no more partial paths need
+        keeping than answers are wanted.
         """
-        bounds, edges = self._incoming
-        first, last, age = int(self.first[string]), int(self.last[string]), itertools.count()
-        agenda = [(0, 0, last, 0, None)]
-        while agenda:
-            _, _, node, gained, tail = heapq.heappop(agenda)
-            if node == first:
-                path = []
+        first, last, bounds, *edges = self._for_search
+        if not chain:
+            yield 0, []
+            return
+        agenda, age = [(0, 0, chain[-1], last[chain[-1]], 0, None)], itertools.count()
+        while agenda and count:
+            _, _, string, node, gained, tail = heapq.heappop(agenda)
+            if node == first[chain[0]]:
+                path, count = [[] for _ in chain], count - 1
                 while tail:
-                    start, piece, tail = tail
-                    path.append((start - first, piece))
+                    string, piece, tail = tail
+                    path[string - chain[0]].append(piece)
                 yield gained, path
-            for start, piece, score, forward in edges[bounds[node] : bounds[node + 1]]:
+                continue
+            if node == first[string]:
+                string, node = string - 1, last[string - 1]
+            for start, piece, score, ahead in zip(*(column[bounds[node] : bounds[node + 1]] for column in edges)):
                 # Among equals the newest goes first, so that one path is finished before its ties are begun.
                 total = gained + score
-                heapq.heappush(agenda, (-total - forward, -next(age), start, total, (start, piece, tail)))
+                heapq.heappush(agenda, (-total - ahead, -next(age), string, start, total, (string, piece, tail)))
+            if len(agenda) > _AGENDA_SLACK * count:
+                agenda = heapq.nsmallest(count, agenda)
 
     @cached_property
-    def _incoming(self) -> tuple[list[int], list[tuple[int, int, int, int]]]:
+    def _for_search(self) -> list[memoryview]:
+        """The edges by their end, with forward scores that run on from one string into the next."""
+        ahead = self.forward + np.repeat(bounds_of(self.forward[self.last])[:-1], self.last - self.first + 1)
         by_end = np.argsort(self.end, kind="stable")
-        columns = (self.start, self.piece, self.score, self.forward[self.start])
+        edges = (column[by_end] for column in (self.start, self.piece, self.score, ahead[self.start]))
         bounds = bounds_of(np.bincount(self.end, minlength=len(self.forward)))
-        return bounds.tolist(), list(zip(*(column[by_end].tolist() for column in columns)))
+        return list(map(memoryview, (self.first, self.last, bounds, *edges)))

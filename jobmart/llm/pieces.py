@@ -1,13 +1,13 @@
 """SentencePiece encoding with the N best segmentations of every text, and decoding.
 
-The search is forward Viterbi, then backward A-star (Soong and Huang; Nagata). No piece reaches from
-one word into the next, so a text's lattice is a chain of its words' lattices. The Viterbi pass
-therefore runs once for each distinct word of a block. The N best paths can differ only in the N - 1
-words whose own second best is closest, and A-star searches the chain of just those.
+The search is forward Viterbi, then backward A-star (Soong and Huang; Nagata). Every path passes
+between two bytes that no piece has side by side, such as a letter and a space. Those places cut a
+text into words, and its lattice into a chain of theirs. The Viterbi pass therefore runs once for each
+distinct word of a block. The N best paths can differ only in the N - 1 words whose own second best is
+closest, and A-star searches the chain of just those.
 """
 
 import itertools
-from bisect import bisect_right
 from functools import cache, partial
 
 import numpy as np
@@ -85,8 +85,11 @@ class PieceModel:
         is_special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
         ordinary = [piece for piece in range(len(model)) if not any(test(piece) for test in is_special)]
         spelling = {piece: model.id_to_piece(piece).replace(_SPACE_MARK, " ").encode() for piece in ordinary}
-        if not all(map(model.is_byte, byte_pieces)) or any(b" " in text.lstrip(b" ") for text in spelling.values()):
-            raise ValueError("The model must have been trained with byte_fallback and split_by_whitespace.")
+        if not all(map(model.is_byte, byte_pieces)):
+            raise ValueError("The model must have byte fallback.")
+        pairs = [256 * one + other for text in spelling.values() for one, other in itertools.pairwise(text)]
+        self._parts_words = np.tile(np.arange(256) & 0xC0 != 0x80, 256)
+        self._parts_words[pairs] = False
 
         scores = np.array([model.get_score(piece) for piece in ordinary])
         if np.array_equal(scores, scores.round()):
@@ -110,13 +113,12 @@ class PieceModel:
         ids, scores = lists(first_piece[bounds], word_ids.values), np.diff(bounds_of(best_score[entries])[bounds])
 
         open_words = [low + _closest(margin[entries[low:high]], n_best - 1) for low, high in itertools.pairwise(bounds)]
-        spelt = lists(bounds_of(list(map(len, open_words))), words.dictionary.take(entries[np.concatenate(open_words)]))
-        chains = Lattice(pc.binary_join(spelt, b""), self.trie, self.scores)
+        lattice = Lattice(words.dictionary.take(entries[np.concatenate(open_words)]), self.trie, self.scores)
+        chains = itertools.starmap(range, itertools.pairwise(bounds_of(list(map(len, open_words)))))
         alternatives = []
-        for text, (chosen, chain) in enumerate(zip(open_words, spelt.to_pylist())):
+        for text, (chosen, chain) in enumerate(zip(open_words, chains)):
             starts = (first_piece[chosen] - first_piece[bounds[text]]).tolist()
-            found = [(score, _by_word(path, chain)) for score, path in itertools.islice(chains.paths(text), n_best)]
-            (top, best), *rivals = found
+            (top, best), *rivals = lattice.n_best(chain, n_best)
             rest = int(scores[text]) - top
             alternatives.append([((rest + score) / _SCORE_UNITS, _edits(starts, best, path)) for score, path in rivals])
         round_trip = pc.equal(self.decode(ids), content)
@@ -131,11 +133,10 @@ class PieceModel:
         return pc.if_else(pc.starts_with(spelt, self.prefix), stripped, spelt)
 
     def _words(self, content: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """The words with the spaces before them, and their bounds among the texts."""
+        """The stretches that no piece or character reaches out of, and their bounds among the texts."""
         data, text_bounds = flatten(pc.if_else(pc.equal(content, b""), content, as_bytes(content, self.prefix)))
-        is_space = data == ord(" ")
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+        is_cut[1:-1] = self._parts_words[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         return cut(data, cuts).dictionary_encode(), np.searchsorted(cuts, text_bounds)
@@ -166,14 +167,5 @@ def _closest(margins: np.ndarray, count: int) -> np.ndarray:
     return np.sort(smallest[margins[smallest] < NO_RIVAL])
 
 
-def _by_word(path: list[tuple[int, int]], words: list[bytes]) -> list[list[int]]:
-    """Divide the pieces of a path through a chain of words among those words."""
-    ends = list(itertools.accumulate(map(len, words)))
-    pieces = [[] for _ in words]
-    for offset, piece in path:
-        pieces[bisect_right(ends, offset)].append(piece)
-    return pieces
-
-
 def _edits(starts: list[int], best: list[list[int]], other: list[list[int]]) -> list[tuple[int, int, list[int]]]:
     return [(start, len(old), new) for start, old, new in zip(starts, best, other) if old != new]

@@ -77,7 +77,7 @@ def test_odd_texts_are_segmented_and_come_back_unchanged(spark):
 
 
 def test_a_very_long_text_repeated_rows_and_no_rows(spark):
-    text = prose(1, 200_000)
+    text = prose(1, 200_000) + "a" * 100_000
     docs = documents(spark, [(None, text), (None, text)])
     first, second = dicts(pieces.encode(docs, MODEL))
     assert first == second and LIBRARY.decode(first["ids"]) == text
