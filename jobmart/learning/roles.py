@@ -15,7 +15,7 @@ from jobmart.workspace import materialize, materialize_and_measure, run_together
 
 # K-means can settle in a poor optimum, so it starts from several seeds and the best fit is kept.
 SEEDS = (1, 2, 3)
-FIRST_FIT = {"maxIter": 30, "tol": 1e-3}
+FIRST_FIT = {"maxIter": 30, "tol": 1e-3, "solver": "row"}
 FIRST_FIT_BITS = 16
 
 _NOTICEABLY_NEARER = 1e-9

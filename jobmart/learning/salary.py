@@ -26,7 +26,7 @@ TRAIT_FIELDS = ("currency", "country", "city", "company_name", "work_type")
 # trait made no difference, so that a trait of very few jobs cannot fit their noise.
 PRIOR_JOBS = 5
 ROUGH_FIT = {"maxIter": 15}
-FINAL_FIT = {"maxIter": 200, "tol": 1e-4}
+FINAL_FIT = {"maxIter": 50, "tol": 1e-4}
 
 # Pay further than this factor from a first fit is taken for a slip, such as an hourly rate.
 OUTLIER_FACTOR = 3.0

@@ -55,8 +55,10 @@ def _classify(examples: DataFrame, class_sizes: dict[str, int], fallback: str) -
     if len(class_sizes) < 2:
         return examples.withColumn("predicted_work_type", F.lit(fallback))
     classes = F.lit(list(class_sizes))
+    # Spark's two-class model holds the session and cannot be sent to tasks, so at least three are declared.
+    declared = {"ml_attr": {"type": "nominal", "num_vals": max(3, len(class_sizes))}}
     label = F.array_position(classes, F.col("actual_work_type")) - 1
     encoded = materialize(with_hashed_features(examples, "words").drop("words").withColumn("label", label))
     regression = LogisticRegression(regParam=PENALTY / math.sqrt(sum(class_sizes.values())), **FIT)
-    scored = regression.fit(encoded.where(in_split("train"))).transform(encoded)
+    scored = regression.fit(encoded.where(in_split("train")).withMetadata("label", declared)).transform(encoded)
     return scored.withColumn("predicted_work_type", classes[F.col("prediction").cast("int")])

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import cached_property
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -100,7 +101,7 @@ class TaskFolder:
     @contextmanager
     def write(self, name: str) -> Iterator[pa.NativeFile]:
         """A stream to a hidden draft, which takes the place of `name` once it is complete."""
-        system, path = self.locate()
+        system, path = self.location
         draft = f"{path}/_{uuid.uuid4().hex}.draft"
         with system.open_output_stream(draft, compression=None) as stream:
             yield stream
@@ -108,10 +109,11 @@ class TaskFolder:
 
     def open(self, name: str) -> pa.NativeFile:
         """A file for reading at any offset."""
-        system, path = self.locate()
+        system, path = self.location
         return system.open_input_file(f"{path}/{name}")
 
-    def locate(self) -> tuple[FileSystem, str]:
+    @cached_property
+    def location(self) -> tuple[FileSystem, str]:
         """Arrow's file system for the folder, and the folder's path in it."""
         scheme, host, path, *_ = urlsplit(self.uri)
         if scheme == "s3a":

@@ -117,7 +117,8 @@ class Snapshot:
         if not self.is_stored(name):
             return pick(self.initial[name])
         parts = {role: pick(self._scan(name, *source)) for role, source in self._sources(name).items()}
-        return self.spark.sql(self._merge_sql(name), **parts)
+        is_plain = len(parts) == 1 and not self.layout[name].get("flags")
+        return parts["base"] if is_plain else self.spark.sql(self._merge_sql(name), **parts)
 
     def matching(self, name: str, keys: SizedTable) -> DataFrame:
         """The rows of a table that have one of the non-null `keys`, given as one or more of its key columns."""

@@ -150,7 +150,7 @@ def test_tasks_reach_an_object_store_with_the_settings_of_the_session():
     # The endpoint and credentials are made up for the test.
     given = {"endpoint": "store.test", "endpoint.region": "north", "access.key": "id", "secret.key": "hush"}
     folder = TaskFolder("s3a://bucket/a%20b", {f"fs.s3a.{name}": value for name, value in given.items()})
-    system, path = folder.locate()
+    system, path = folder.location
     assert path == "bucket/a b" and "hush" not in repr(folder)
     assert set(given.values()) <= set(map(str, system.__reduce__()[1][0].values()))
 
