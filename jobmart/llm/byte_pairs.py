@@ -2,28 +2,34 @@
 
 import json
 import os
-from array import array
-from itertools import batched
+from itertools import chain
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from jobmart.llm.arrays import among, as_bytes, cut, flatten
+from jobmart.llm.arrays import among, as_bytes, bounds_of, cut, flatten
 
 # The first bytes of characters that cannot be white space; the others can begin one in UTF-8.
 _NEVER_SPACE = bytes(range(0x21, 0x100)).translate(None, b"\xc2\xe1\xe2\xe3")
 
-_REMEMBERED_WORDS = 2**18
-_LONGEST_REMEMBERED = 64
-_WORDS_PER_CALL = 1024
+# Recent words are kept in a table of 64 MiB. A row holds a word's bytes and then its ids, both padded with ones.
+_SLOT_BITS = 20
+_WORD_COLUMNS, _ID_COLUMNS = 6, 10
+_MIXERS = np.array([0x9E3779B97F4A7C15, 0xD1342543DE82EF95, 0xC2B2AE3D27D4EB4F], np.uint64)
+
+_WORDS_PER_TEXT = 64
+_TEXTS_PER_CALL = 256
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, with no special tokens added, cut or padded.
 
     A byte-level tokenizer never merges across the places where its pattern cuts a text. With one of
-    those, texts are cut at some of these places beforehand, and the ids of recent words are reused.
+    those, texts are cut at some of these places beforehand, and only new words reach the tokenizer.
     """
 
     def __init__(self, content: bytes) -> None:
@@ -32,52 +38,84 @@ class Encoder:
         self._tokenizer = Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._word_openers = _word_openers(json.loads(content))
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
-        self.largest_id = max(self._tokenizer.get_vocab().values())
+        self._is_byte_level = _is_plain_byte_level(json.loads(content))
+        self._recent = np.full((2**_SLOT_BITS, _WORD_COLUMNS + _ID_COLUMNS), -1, np.int32)
+
+        added = {token: one.content.encode() for token, one in self._tokenizer.get_added_tokens_decoder().items()}
+        spellings = {token: spelling for spelling, token in self._tokenizer.get_vocab().items()} | added
+        self.largest_id = max(spellings)
+        self._token_bytes = np.array([len(spellings.get(token, "")) for token in range(self.largest_id + 1)])
+        # Added tokens are taken out before the pattern is applied, so no cut may depend on their bytes.
+        self._word_openers = _NEVER_SPACE.translate(None, b"".join(spelling[:1] for spelling in added.values()))
+        self._marks = punctuation.encode().translate(None, b"".join(added.values()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """(ids, bounds) for a block of texts. A null text has no ids."""
+        """(ids, bounds) for a block of valid UTF-8 texts. A null text has no ids."""
+        if not self._is_byte_level:
+            return self._tokenize(as_bytes(texts))
         data, text_bounds = flatten(as_bytes(texts))
         opens_word = np.append(among(data, self._word_openers), False)
         opens_word[text_bounds] = False
         # The last white space before a word leaves its run: a space joins the word, a line feed stands alone.
         is_cut = np.append(opens_word[1:] & among(data, b" \n"), False)
         is_cut[1:] |= opens_word[1:] & (data == ord("\n"))
-        is_cut[text_bounds] = True
+        marks = np.flatnonzero(among(data[1:], self._marks)) + 1
+        is_cut[marks[among(data[marks - 1], ascii_letters.encode())]] = is_cut[text_bounds] = True
+
         cuts = np.flatnonzero(is_cut)
         words = cut(data, cuts).dictionary_encode()
-        packed = pa.array(self._packed_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-        ids, word_bounds = flatten(packed.take(words.indices))
-        return ids.view(np.uint32), word_bounds[np.searchsorted(cuts, text_bounds)] // 4
-
-    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        if len(self._recent) > _REMEMBERED_WORDS:
-            self._recent, self._older = {}, self._recent
-        packed = list(map(self._recent.get, words))
-        absent = [place for place, ids in enumerate(packed) if ids is None]
-        for place in absent:
-            packed[place] = self._older.pop(words[place], None)
-        unknown = [place for place in absent if packed[place] is None]
-        for places in batched(unknown, _WORDS_PER_CALL):
-            texts = [words[place].decode(errors="replace") for place in places]
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                packed[place] = array("I", encoding.ids).tobytes()
-        self._recent |= {words[place]: packed[place] for place in absent if len(words[place]) <= _LONGEST_REMEMBERED}
-        return packed
-
-
-def _word_openers(definition: dict) -> bytes:
-    """The bytes that surely begin a new word after white space; none if the tokenizer is of another kind.
-
-    Added tokens are taken out before the pattern is applied, so their first bytes are not among them.
-    """
-    splitter = definition.get("pre_tokenizer") or {}
+        ids, word_bounds = flatten(self._packed_ids(words.dictionary).take(words.indices))
+        return ids.view(np.int32), word_bounds[np.searchsorted(cuts, text_bounds)] // 4
+
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each distinct word, as the bytes of 32-bit integers."""
+        data, bounds = flatten(words)
+        spelt = _padded(data.view(np.int8), bounds, 4 * _WORD_COLUMNS).view(np.int32)
+        fits, slots = np.diff(bounds) <= 4 * _WORD_COLUMNS, (spelt.view(np.uint64) @ _MIXERS) >> (64 - _SLOT_BITS)
+        rows = self._recent.take(slots.view(np.int64), axis=0)
+        is_known = fits & (rows[:, :_WORD_COLUMNS] == spelt).all(axis=1)
+
+        new = np.flatnonzero(~is_known)
+        ids, id_bounds = self._tokenize_words(words.take(new))
+        is_kept = fits[new] & (np.diff(id_bounds) <= _ID_COLUMNS)
+        self._recent[slots[new][is_kept]] = np.hstack([spelt[new], _padded(ids, id_bounds, _ID_COLUMNS)])[is_kept]
+
+        known = rows[is_known, _WORD_COLUMNS:]
+        counts = np.concatenate([np.diff(id_bounds), (known >= 0).sum(axis=1)])
+        packed = cut(np.concatenate([ids, known[known >= 0]]), 4 * bounds_of(counts))
+        return packed.take(np.where(is_known, len(new) + np.cumsum(is_known), np.cumsum(~is_known)) - 1)
+
+    def _tokenize_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_tokenize`. Words that the pattern will part again are strung together, which halves the cost."""
+        data, bounds = flatten(words)
+        starts, second = bounds[:-1], data.take(bounds[:-1] + 1, mode="clip")
+        may_follow = (data[starts] == ord(" ")) & (np.diff(bounds) > 1) & among(second, self._word_openers)
+        may_follow[::_WORDS_PER_TEXT] = False
+        ids, _ = self._tokenize(cut(data, np.append(starts[~may_follow], len(data))))
+        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+
+    def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = []
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            portion = texts[first : first + _TEXTS_PER_CALL].view(pa.string()).to_pylist()
+            ids += (encoding.ids for encoding in self._tokenizer.encode_batch_fast(portion, add_special_tokens=False))
+        return np.fromiter(chain.from_iterable(ids), np.int32), bounds_of(list(map(len, ids)))
+
+
+def _padded(values: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
+    """The first `width` elements of each item of a ragged array as a row, filled up with -1."""
+    rows = sliding_window_view(np.pad(values, (0, width)), width)[bounds[:-1]]
+    return rows | -np.triu(np.ones((width + 1, width), values.dtype)).take(np.diff(bounds), axis=0, mode="clip")
+
+
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether a tokenizer applies the byte-level pattern to the text as it is, and spells every byte exactly once."""
+    splitter, model, added = definition.get("pre_tokenizer") or {}, definition["model"], definition["added_tokens"]
     has_pattern = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     changes_text = definition.get("normalizer") or splitter.get("add_prefix_space")
-    added = definition.get("added_tokens", [])
-    takes_spaces = any(one["lstrip"] or one["rstrip"] or one["content"].split() != [one["content"]] for one in added)
-    if not has_pattern or changes_text or takes_spaces or definition["model"].get("dropout"):
-        return b""
-    return _NEVER_SPACE.translate(None, b"".join(one["content"].encode()[:1] for one in added))
+    changes_words = any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+    looks_around = any(one["lstrip"] or one["rstrip"] or one["single_word"] for one in added)
+    holds_space = any(one["content"].split() != [one["content"]] for one in added)
+    if not has_pattern or changes_text or changes_words or looks_around or holds_space:
+        return False
+    return all(byte in model["vocab"] for byte in ByteLevel.alphabet())

@@ -52,6 +52,7 @@ def write_token_files(
     folder, vocabulary = Folder(spark, path).create().for_tasks(), VocabularyFile.read(spark, tokenizer_path)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("tie"), "text")
     ordered = texts.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+    ordered = ordered.select("doc_id", F.make_valid_utf8("text").alias("text"))
     written = ordered.mapInArrow(partial(_write_files, folder, vocabulary, end_id, tokens_per_file), MANIFEST)
     written.write.parquet(f"{path}/manifest")
     return read_manifest(spark, path)
@@ -88,7 +89,7 @@ def _encoded(encoder: Encoder, end_id: int, batches: Iterable[pa.RecordBatch]) -
         for block in blocks(batch["text"], _BLOCK_BYTES):
             ids, bounds = encoder.encode(batch["text"][block])
             for doc_id, (start, end) in zip(batch["doc_id"][block].to_pylist(), itertools.pairwise(bounds.tolist())):
-                yield doc_id, np.append(ids[start:end], np.uint32(end_id))
+                yield doc_id, np.append(ids[start:end], np.int32(end_id))
 
 
 def _write_files(

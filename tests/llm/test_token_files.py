@@ -26,7 +26,7 @@ from tests.support import dicts, tuples
 
 TOKENIZER = vocabulary_path(jobs.BYTE_PAIR_TOKENIZER)
 LIBRARY = Tokenizer.from_file(TOKENIZER)
-FRAGMENTS = [*"  \n\n\t\r.'1aé😀\x1c\x85  　—", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\n\t\r.,'|1aé😀\x1c\x85  　—", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 @cache
@@ -59,9 +59,10 @@ def test_cutting_at_spaces_changes_no_id(texts):
 
 
 def test_forgotten_words_and_other_kinds_of_tokenizer(monkeypatch):
-    monkeypatch.setattr(byte_pairs, "_REMEMBERED_WORDS", 20)
-    for seed in range(5):
-        assert encoded(encoder(), [prose(seed, 40, 60)]) == [ids_of(prose(seed, 40, 60))]
+    monkeypatch.setattr(byte_pairs, "_SLOT_BITS", 4)
+    forgetful = byte_pairs.Encoder(Path(TOKENIZER).read_bytes())
+    for text in (f"{prose(seed, 40, 60)} {'x' * 23}{seed} {'😀' * 5} {'q1' * 9}" for seed in range(9)):
+        assert encoded(forgetful, [text]) == encoded(encoder(), [text]) == [ids_of(text)]
     definition = json.dumps(json.loads(Path(TOKENIZER).read_text()) | {"pre_tokenizer": {"type": "Whitespace"}})
     other = Tokenizer.from_str(definition)
     assert encoded(byte_pairs.Encoder(definition.encode()), ODD_TEXTS) == [ids_of(text, other) for text in ODD_TEXTS]
