@@ -6,7 +6,7 @@ from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +14,7 @@ from jobmart.functions.numbers import has_positive_bounds, midpoint
 from jobmart.functions.text import technical_tokens
 from jobmart.learning.evaluation import TEST_FROM, Evaluation, data_split, in_split
 from jobmart.learning.features import with_hashed_features
-from jobmart.operators.quantiles import exact_quantiles
+from jobmart.operators.quantiles import approximate_quantiles, exact_quantiles
 from jobmart.operators.skew import SizedTable, lookup
 from jobmart.operators.skills import skill_sets
 from jobmart.rules import DEFAULT_SKILLS
@@ -24,9 +24,8 @@ TRAIT_FIELDS = ("currency", "country", "city", "company_name", "work_type")
 
 # Every trait has a coefficient. The ridge holds it back as would this many more jobs on which the
 # trait made no difference, so that a trait of very few jobs cannot fit their noise.
-PRIOR_JOBS = 5
-ROUGH_FIT = {"maxIter": 15}
-FINAL_FIT = {"maxIter": 50, "tol": 1e-4}
+ROUGH_FIT = {"prior_jobs": 200, "iterations": 8}
+FINAL_FIT = {"prior_jobs": 10, "iterations": 30}
 
 # Pay further than this factor from a first fit is taken for a slip, such as an hourly rate.
 OUTLIER_FACTOR = 3.0
@@ -42,7 +41,7 @@ def predict_salaries(jobs: DataFrame, job_skills: DataFrame, test_from: date = T
     labelled = jobs.withColumns({"actual_midpoint": actual, "data_split": data_split(actual, test_from)})
     examples = materialize(
         skill_sets(labelled, job_skills, *kept, *TRAIT_FIELDS, how="left").select(
-            "job_id", *kept, F.log("actual_midpoint").alias("label"), _traits().alias("traits")
+            "job_id", *kept, "currency", F.log("actual_midpoint").alias("label"), _traits().alias("traits")
         )
     )
     in_currency = F.exp("prediction").alias("predicted_midpoint")
@@ -103,20 +102,33 @@ def _tagged(kind: str, values: Column) -> Column:
 
 
 def _fit_and_predict(examples: DataFrame) -> DataFrame:
-    """Add the log-scale `prediction` of a regression that is fitted again without its outliers."""
-    hashed = with_hashed_features(examples, "traits").drop("traits")
+    """Add the log-scale `prediction` of a regression that is fitted again without its outliers.
+
+    It explains pay relative to the currency's median. Left in, that one huge effect would seep into
+    the coefficients of every city and employer.
+    """
+    medians = approximate_quantiles(examples.where(in_split("train")), ["currency"], ["label"])
+    based = lookup(examples, medians.selectExpr("currency", "label.median AS base"), ["currency"])
+    base = F.coalesce("base", examples.where(in_split("train")).agg(F.avg("label")).scalar(), F.lit(0.0))
+    relative = based.withColumn("base", base).withColumn("label", F.col("label") - F.col("base"))
     labels = F.when(in_split("train"), F.col("label"))
-    encoded, measured = materialize_and_measure(hashed, jobs=F.count(labels), spread=F.stddev_pop(labels))
-    if not measured["jobs"]:
-        return encoded.withColumn("prediction", F.lit(0.0))
+    encoded, measured = materialize_and_measure(
+        with_hashed_features(relative, "traits").drop("traits"), jobs=F.count(labels), spread=F.stddev_pop(labels)
+    )
+    if not measured["spread"]:
+        return encoded.withColumn("prediction", F.col("base"))
+
+    def fit(train: DataFrame, prior_jobs: int, iterations: int) -> LinearRegressionModel:
+        # Spark divides the penalty by the labels' standard deviation.
+        penalty = prior_jobs / measured["jobs"] * measured["spread"]
+        ridge = LinearRegression(regParam=penalty, maxIter=iterations, solver="l-bfgs", standardization=False)
+        return ridge.fit(train)
+
     train = encoded.where(in_split("train"))
-    # Spark divides the penalty by the labels' standard deviation.
-    penalty = PRIOR_JOBS / measured["jobs"] * measured["spread"]
-    ridge = {"regParam": penalty, "solver": "l-bfgs", "standardization": False}
-    rough = LinearRegression(**ridge, **ROUGH_FIT).fit(train).transform(train)
     is_plausible = F.abs(F.col("label") - F.col("prediction")) <= math.log(OUTLIER_FACTOR)
-    weighted = rough.withColumn("weight", F.when(is_plausible, 1.0).otherwise(1e-6)).drop("prediction")
-    return LinearRegression(**ridge, **FINAL_FIT, weightCol="weight").fit(weighted).transform(encoded)
+    plausible = fit(train, **ROUGH_FIT).transform(train).where(is_plausible).drop("prediction")
+    predicted = fit(train if plausible.isEmpty() else plausible, **FINAL_FIT).transform(encoded)
+    return predicted.withColumn("prediction", F.col("base") + F.col("prediction"))
 
 
 def _test_errors(predicted: DataFrame) -> tuple[int, float | None, float | None]:

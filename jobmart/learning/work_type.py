@@ -16,7 +16,10 @@ from jobmart.workspace import materialize, materialize_and_measure
 # Every word has coefficients. The lasso penalty is this over the root of the number of train jobs,
 # which keeps them at zero unless the word is some three standard errors away from being neutral.
 PENALTY = 1.5
-FIT = {"maxIter": 100, "tol": 1e-3, "elasticNetParam": 1.0}
+FIT = {"maxIter": 15, "tol": 1e-3, "elasticNetParam": 1.0}
+
+# Most distinct words are one-off codes, which do no harm in a slot that they share.
+WORD_BITS = 16
 
 
 def predict_work_types(jobs: DataFrame, test_from: date = TEST_FROM, rules: QualityRules = DEFAULT_RULES) -> Evaluation:
@@ -58,7 +61,7 @@ def _classify(examples: DataFrame, class_sizes: dict[str, int], fallback: str) -
     # Spark's two-class model holds the session and cannot be sent to tasks, so at least three are declared.
     declared = {"ml_attr": {"type": "nominal", "num_vals": max(3, len(class_sizes))}}
     label = F.array_position(classes, F.col("actual_work_type")) - 1
-    encoded = materialize(with_hashed_features(examples, "words").drop("words").withColumn("label", label))
+    encoded = materialize(with_hashed_features(examples, "words", WORD_BITS).drop("words").withColumn("label", label))
     regression = LogisticRegression(regParam=PENALTY / math.sqrt(sum(class_sizes.values())), **FIT)
     scored = regression.fit(encoded.where(in_split("train")).withMetadata("label", declared)).transform(encoded)
     return scored.withColumn("predicted_work_type", classes[F.col("prediction").cast("int")])
