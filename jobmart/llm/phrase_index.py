@@ -69,8 +69,12 @@ class PhraseIndex:
         intersected with the second rarest's, and the lists of the other terms are consulted only for
         the documents that remain. A phrase with no terms matches nothing.
         """
-        terms = self._by_rarity(phrases)
-        rare_terms = terms.where("rarity <= 2").select("term").distinct()
+        listed = F.posexplode(F.transform("terms", lambda term: F.xxhash64(term))).alias("offset", "term")
+        unranked = materialize(phrases.select("phrase_id", F.size("terms").alias("length"), listed))
+        # The distinct terms are measured on their own: they stay small enough to broadcast long after the phrases.
+        relevant = lookup(self.postings, unranked.select("term").distinct(), ["term"], "left_semi")
+        terms = _by_rarity(unranked, relevant)
+        rare_terms = terms.rows.where("rarity <= 2").select("term").distinct()
         lists = materialize(lookup(self.postings, rare_terms, ["term"], "left_semi"))
 
         rarest, second = terms.where("rarity = 1"), terms.where("rarity = least(2, length)")
@@ -79,23 +83,18 @@ class PhraseIndex:
         candidates = lookup(lists, rarest, ["term"], "inner").withColumn("start", start).select(*_CANDIDATE)
         candidates = materialize(_intersect(candidates, second, lists, slop).select(*_CANDIDATE).distinct())
 
-        lists = join_by_document(self.postings, candidates.select(*DOCUMENT_KEY).distinct(), "left_semi")
-        lists = lookup(lists, terms.select("term").distinct(), ["term"], "left_semi")
+        lists = join_by_document(relevant, candidates.select(*DOCUMENT_KEY).distinct(), "left_semi")
         places = F.sort_array(F.collect_set(F.struct("offset", "shift")))
         found = _intersect(candidates, terms, lists, slop).groupBy(*_CANDIDATE, "length")
         matches = found.agg(_in_order(places).alias("run")).where("run.terms = length")
         return matches.select(*_CANDIDATE, F.expr("start + length + run.shift").alias("end"))
 
-    def _by_rarity(self, phrases: DataFrame) -> SizedTable:
-        """(phrase_id, length, offset, term, rarity), with rarity 1 for the phrase's term with the shortest list."""
-        listed = F.posexplode(F.transform("terms", lambda term: F.xxhash64(term))).alias("offset", "term")
-        terms = SizedTable.of(phrases.select("phrase_id", F.size("terms").alias("length"), listed))
-        occurrences = self.postings.select("term")
-        if terms.is_small:
-            occurrences = lookup(occurrences, terms.select("term").distinct(), ["term"], "left_semi")
-        counted = lookup(terms.rows, occurrences.groupBy("term").count(), ["term"])
-        rarity = F.row_number().over(Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset"))
-        return SizedTable.of(counted.withColumn("rarity", rarity).drop("count"))
+
+def _by_rarity(terms: DataFrame, postings: DataFrame) -> SizedTable:
+    """Add `rarity` to the terms of phrases: 1 for the phrase's term with the shortest list, and so on."""
+    counted = lookup(terms, postings.groupBy("term").count(), ["term"])
+    rarity = F.row_number().over(Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset"))
+    return SizedTable.of(counted.withColumn("rarity", rarity).drop("count"))
 
 
 def _intersect(candidates: DataFrame, terms: SizedTable, lists: DataFrame, slop: int) -> DataFrame:
