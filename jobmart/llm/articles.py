@@ -7,6 +7,7 @@ links. The best container is kept, with the siblings that continue it.
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from enum import Enum, auto
 from functools import lru_cache
 from typing import NamedTuple
@@ -189,17 +190,28 @@ def _paragraphs(page: Page) -> list[_Paragraph]:
 
 
 def _wrappers(page: Page) -> set[Element]:
-    """The elements that only look like furniture: any around `<main>`, and a form around an article or headline."""
+    """The elements that only look like furniture.
+
+    These are any around `<main>`, a form around an article or a headline, and those around the first
+    article with a headline that are marked by nothing but a name like 'sidebar-right'.
+    """
+
+    def around(*tags: str) -> set[Element]:
+        return _ancestors(element for element in page.elements if element.tag in tags)
+
+    headed = around("h1")
+    stories = [element for element in page.elements if element.tag == "article" and element in headed]
+    forms = {element for element in headed | around("article") if element.tag == "form"}
+    layout = {element for element in _ancestors(stories[:1]) if element.tag not in FURNITURE_TAGS}
+    return around("main") | forms | layout
 
-    def ancestors(*tags: str) -> set[Element]:
-        found = set()
-        for element in page.elements:
-            if element.tag in tags:
-                while (element := element.parent) and element not in found:
-                    found.add(element)
-        return found
 
-    return ancestors("main") | {element for element in ancestors("article", "h1") if element.tag == "form"}
+def _ancestors(elements: Iterable[Element]) -> set[Element]:
+    found = set()
+    for element in elements:
+        while (element := element.parent) and element not in found:
+            found.add(element)
+    return found
 
 
 def _kind_of(element: Element) -> _Kind:

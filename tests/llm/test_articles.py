@@ -49,6 +49,7 @@ PAGES = {
         [A, B, "one", "two", C],
     ),
     "a form around everything": (f"<form><nav>Menu</nav><article><p>{A}</article></form>", [A]),
+    "a misleading wrapper": (f"<div class=sidebar-right><article><h1>Title</h1>{A}</article></div>", ["Title", A]),
     "inline markup": (
         "<article><P title='a>b'>Fish &amp; ch<b>ip</b>s,\n\t 1 < 2&nbsp;&#233;&#x1F600;<br>&lt;p&gt;<!-- <p>no -->"
         "<p><a href=/x>only a link</a><script>'</p><p>no'</script><p hidden>no<p style='display: none'>no</article>",
