@@ -1,5 +1,7 @@
 """Running array code on the rows of a task, a bounded block at a time."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
 
@@ -18,7 +20,7 @@ BLOCK_BYTES = 2**20
 _ROW_BYTES = 256
 
 _TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_TRANSFER_BYTES = 8 * 2**20
+_TRANSFER_BYTES = 3 * 2**20
 
 Columns = Mapping[str, Any]
 
@@ -39,6 +41,7 @@ def with_computed(
         for batch in batches:
             for block in blocks(batch, block_bytes):
                 yield pa.record_batch(dict(compute(batch[block])), layout).to_struct_array()
+        _release_memory()
 
     # No filter is pushed through a generator, so the optimizer cannot end up calling the function twice.
     computed = F.inline(F.array(F.arrow_udf(run, fields)(source)))
@@ -57,6 +60,7 @@ def map_blocks(
         for batch in batches:
             for block in blocks(batch[sized_by]):
                 yield pa.record_batch(dict(compute(batch[block])), layout)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -76,3 +80,10 @@ def prepare_tasks(spark: SparkSession) -> None:
     ship_library(spark)
     if spark.conf.get(_TRANSFER_SETTING, None) is None:
         spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their task, and the JVM may need it next."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
