@@ -87,6 +87,7 @@ class PieceModel:
         spelling = {piece: model.id_to_piece(piece).replace(_SPACE_MARK, " ").encode() for piece in ordinary}
         if not all(map(model.is_byte, byte_pieces)):
             raise ValueError("The model must have byte fallback.")
+        # For each pair of bytes: whether the second begins a character, and no piece has the two side by side.
         pairs = [256 * one + other for text in spelling.values() for one, other in itertools.pairwise(text)]
         self._parts_words = np.tile(np.arange(256) & 0xC0 != 0x80, 256)
         self._parts_words[pairs] = False

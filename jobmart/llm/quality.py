@@ -132,7 +132,7 @@ class Thresholds:
         levels = F.array(*(rule.level() for rule in self.rules))
         stratum = F.col(self.stratum).cast("string").alias("stratum")
         rows = measure(docs).select("doc_id", stratum, levels.alias("levels"), F.struct("*").alias("row"))
-        rows = lookup(rows, self.table.select("stratum", "level"), ["stratum"])
+        rows = lookup(rows, self.table.select("stratum", "level"), ["stratum"], census=docs.select(stratum))
         failures = (F.when(F.col("levels")[place] > F.col("level"), rule.name) for place, rule in enumerate(self.rules))
         failed = F.array_compact(F.array(*failures))
         kept = ~F.col("row.base_failed") & (F.size(failed) == 0)
