@@ -1,11 +1,11 @@
 """Joins and per-key picks that stay balanced when one key holds a large share of the rows."""
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
@@ -108,7 +108,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """
     if not hot:
         return join_nulls_equal(rows, table, keys, how)
-    slices = rows.sparkSession.createDataFrame(pa.table({"_hash": list(hot), "_slices": list(hot.values())}))
+    listed = F.from_json(F.lit(json.dumps(hot)), "map<string, bigint>").cast("map<bigint, bigint>")
+    slices = rows.sparkSession.range(1, numPartitions=1).select(F.explode(listed).alias("_hash", "_slices"))
     slice_count = F.coalesce("_slices", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
