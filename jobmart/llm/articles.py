@@ -7,7 +7,7 @@ links. The best container is kept, with the siblings that continue it.
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from enum import Enum, auto
 from functools import lru_cache
 from typing import NamedTuple
@@ -19,17 +19,21 @@ from jobmart.llm.arrays import as_bytes
 from jobmart.llm.batches import Columns, with_computed
 from jobmart.llm.markup import CONTAINERS, HEADINGS, PARAGRAPHS, Element, Page
 
-# Elements around an article, and the words in a class, id or role that mark those or the article itself.
+# Elements around an article, and the words in a class, id, role or itemprop that mark those or the article itself.
 FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer form header menu nav object search select svg template video".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe toolbar "
-    "widget".split()
+    "ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs comment "
+    "commentlist comments complementary consent contentinfo cookie cookies dialog disqus footer header masthead menu "
+    "menubar modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply share "
+    "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
+STORY_WORDS = frozenset("article entry post story".split())
+ARTICLE_WORDS = STORY_WORDS | frozenset("body content main text".split())
+
+# Marks of furniture around an article that, inside it, name a part of its own.
+OUTER_WORDS = frozenset("discussion header".split())
 
 # The share of a paragraph's points that its container, and each ancestor above that, receives.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -72,9 +76,14 @@ def article_text(html: str) -> str:
 
 
 class _Kind(Enum):
+    """What an element's tag and attributes say about it."""
+
     PLAIN = auto()
+    MAIN = auto()  # declared to be the page's main content
     ARTICLE = auto()
-    HEADER = auto()
+    TITLE = auto()  # named as the header of a story
+    OUTER = auto()  # furniture, unless it is inside the article
+    NAMED = auto()  # furniture by a name alone, which can mislead
     FURNITURE = auto()
 
 
@@ -142,7 +151,7 @@ class _ScoredTree:
         return self.points[element] * (1 - self._link_density(element))
 
     def _score(self, element: Element) -> float:
-        bonus = ARTICLE_BONUS if _kind_of(element) is _Kind.ARTICLE else 0
+        bonus = ARTICLE_BONUS if _kind_of(element) in (_Kind.MAIN, _Kind.ARTICLE) else 0
         return (self.points[element] + bonus) * (1 - self._link_density(element))
 
     def _is_part_of_parent(self, element: Element) -> bool:
@@ -162,22 +171,17 @@ class _ScoredTree:
             return is_twin and is_strong
         if sibling.tag in CONTAINERS:
             is_named_twin = is_twin and (sibling.tag != "div" or bool(sibling.attributes))
-            return is_strong or is_named_twin or _kind_of(sibling) in (_Kind.ARTICLE, _Kind.HEADER)
+            return is_strong or is_named_twin or _kind_of(sibling) is not _Kind.PLAIN
         return is_strong or sibling.tag in HEADINGS or self.chars[sibling] >= LONG_PARAGRAPH
 
 
 def _paragraphs(page: Page) -> list[_Paragraph]:
     """The page's blocks without the text of its furniture."""
-    wrappers, furniture, linked, in_article = _wrappers(page), set(), set(), set()
-    for element in page.elements:
-        kind, parent = _kind_of(element), element.parent
-        if element.tag == "article" or parent in in_article:
-            in_article.add(element)
-        if (element.tag == "a" and "href" in element.attributes.lower()) or parent in linked:
-            linked.add(element)
-        is_marked = kind is _Kind.FURNITURE or (kind is _Kind.HEADER and element not in in_article)
-        if parent in furniture or (is_marked and element not in wrappers):
-            furniture.add(element)
+    linked = _subtrees(page, lambda element: element.tag == "a" and "href" in element.attributes.lower())
+    wrappers, headlines = _wrappers(page), [element for element in page.elements if element.tag == "h1"]
+    furniture = _furniture(page, wrappers)
+    if headlines and furniture.issuperset(headlines):
+        furniture = _furniture(page, wrappers | _misnamed(page, headlines, linked))
 
     paragraphs = []
     for owner, runs in page.blocks:
@@ -189,21 +193,63 @@ def _paragraphs(page: Page) -> list[_Paragraph]:
     return paragraphs
 
 
+def _furniture(page: Page, wrappers: set[Element]) -> set[Element]:
+    """The marked elements other than `wrappers`, and all within them. In code, a name like 'comment' is a colour."""
+    in_article = _subtrees(page, _is_declared_content)
+    in_code = _subtrees(page, lambda element: element.tag in ("code", "pre"))
+
+    def is_marked(element: Element) -> bool:
+        kind = _kind_of(element)
+        if kind is _Kind.OUTER:
+            return element not in in_article
+        return kind is _Kind.FURNITURE or (kind is _Kind.NAMED and element.parent not in in_code)
+
+    return _subtrees(page, lambda element: element not in wrappers and is_marked(element))
+
+
 def _wrappers(page: Page) -> set[Element]:
     """The elements that only look like furniture.
 
-    These are any around `<main>`, a form around an article or a headline, and those around the first
-    article with a headline that are marked by nothing but a name like 'sidebar-right'.
+    These are any around the main content, a form around an article or a headline, and the first article
+    with a headline and those around it, if they are marked by nothing but a name like 'sidebar-right'.
     """
 
-    def around(*tags: str) -> set[Element]:
-        return _ancestors(element for element in page.elements if element.tag in tags)
+    def around(tag: str) -> set[Element]:
+        return _ancestors(element for element in page.elements if element.tag == tag)
 
     headed = around("h1")
-    stories = [element for element in page.elements if element.tag == "article" and element in headed]
+    story = [element for element in page.elements if element.tag == "article" and element in headed][:1]
     forms = {element for element in headed | around("article") if element.tag == "form"}
-    layout = {element for element in _ancestors(stories[:1]) if element.tag not in FURNITURE_TAGS}
-    return around("main") | forms | layout
+    layout = {element for element in _ancestors(story) if element.tag not in FURNITURE_TAGS}
+    layout.update(element for element in story if _kind_of(element) is _Kind.NAMED)
+    return _ancestors(element for element in page.elements if _kind_of(element) is _Kind.MAIN) | forms | layout
+
+
+def _misnamed(page: Page, headlines: list[Element], linked: set[Element]) -> set[Element]:
+    """On a page that declares no content: what has a name of furniture, yet holds a headline and most of the prose."""
+    if any(map(_is_declared_content, page.elements)):
+        return set()
+    prose = Counter()
+    for owner, runs in page.blocks:
+        if (chars := sum(len(text.strip()) for element, text in runs if element not in linked)) >= LONG_PARAGRAPH:
+            prose[owner] += chars
+    for element in reversed(page.elements[1:]):
+        prose[element.parent] += prose[element]
+    stories = [element for element in _ancestors(headlines) if prose[element] and _kind_of(element) is _Kind.ARTICLE]
+    named = (element for element in _ancestors(stories) if _kind_of(element) is _Kind.NAMED)
+    return {element for element in named if 2 * prose[element] > prose[page.elements[0]]}
+
+
+def _is_declared_content(element: Element) -> bool:
+    return element.tag == "article" or _kind_of(element) is _Kind.MAIN
+
+
+def _subtrees(page: Page, is_top: Callable[[Element], bool]) -> set[Element]:
+    found = set()
+    for element in page.elements:
+        if element.parent in found or is_top(element):
+            found.add(element)
+    return found
 
 
 def _ancestors(elements: Iterable[Element]) -> set[Element]:
@@ -221,12 +267,21 @@ def _kind_of(element: Element) -> _Kind:
 @lru_cache(maxsize=1024)
 def _kind(tag: str, written: str) -> _Kind:
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)}
-    names = _MODIFIER.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
+    # The id of a heading is made from its own words, as in 'related-work'.
+    if tag in HEADINGS and attributes.get("id") not in FURNITURE_WORDS:
+        attributes.pop("id", None)
+    names = _MODIFIER.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")))
     words = {word.lower() for word in _NAME_WORD.findall(names)}
     if tag in ("html", "body"):
         return _Kind.PLAIN
-    if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
+    is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    if is_hidden or _INVISIBLE.search(attributes.get("style", "")) or attributes.get("role") == "search":
         return _Kind.FURNITURE
-    if tag != "main" and (marks := (words & FURNITURE_WORDS) | ({tag} & FURNITURE_TAGS)):
-        return _Kind.HEADER if marks == {"header"} else _Kind.FURNITURE
-    return _Kind.ARTICLE if tag in ("article", "main") or words & ARTICLE_WORDS else _Kind.PLAIN
+    if "main" in (tag, attributes.get("role")) or attributes.get("itemprop") == "articleBody":
+        return _Kind.MAIN
+    marks = (words & (FURNITURE_WORDS | OUTER_WORDS)) | ({tag} & FURNITURE_TAGS)
+    if not marks:
+        return _Kind.ARTICLE if tag == "article" or words & ARTICLE_WORDS else _Kind.PLAIN
+    if marks <= OUTER_WORDS:
+        return _Kind.TITLE if marks == {"header"} and words & STORY_WORDS else _Kind.OUTER
+    return _Kind.FURNITURE if tag in marks else _Kind.NAMED

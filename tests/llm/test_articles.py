@@ -50,6 +50,40 @@ PAGES = {
     ),
     "a form around everything": (f"<form><nav>Menu</nav><article><p>{A}</article></form>", [A]),
     "a misleading wrapper": (f"<div class=sidebar-right><article><h1>Title</h1>{A}</article></div>", ["Title", A]),
+    "a misleading wrapper and no article element": (
+        f"<div class='layout sidebar-left'><div class=sidebar>{ASIDE}</div>"
+        f"<div class=content><h1>Title</h1><p>{A}<p>{B}",
+        ["Title", A, B],
+    ),
+    "a long sidebar with the only headline": (
+        f"<div class=sidebar><h1>Site</h1>{f'<p>{ASIDE}' * 5}</div><div><p>{A}</div>",
+        [A],
+    ),
+    "an article named for its state": (f"<article class='post comments-open'><h1>Title</h1><p>{A}", ["Title", A]),
+    "roles": (
+        f"<div class=nav-open><div role=main><p>{A}<div role=search>{ASIDE}</div><div role=alertdialog>{ASIDE}</div>"
+        f"<div aria-hidden=true>{ASIDE}</div><p aria-hidden=false>{B}",
+        [A, B],
+    ),
+    "item properties": (f"<div itemprop=articleBody><p>{A}</div><div itemprop=comment>{f'<p>{ASIDE}' * 9}</div>", [A]),
+    "the header of a story": (
+        f"<div class=main-header>Site</div><div class=entry-header><h1>Title</h1></div><div class=entry-text><p>{A}",
+        ["Title", A],
+    ),
+    "the header of the main content": (f"<header>Site</header><main><header>Title</header><p>{A}", ["Title", A]),
+    "a discussion beside the story": (
+        f"<div class=post><p>{A}</div><div id=disqus_thread><p>{ASIDE}</div><div class=discussion>{f'<p>{ASIDE}' * 9}",
+        [A],
+    ),
+    "sections of a paper": (
+        f"<article><h2 id=related-work>Related work</h2><p>{A}<section id=discussion><p>{B}</section>"
+        "<h2 id=comments>Comments</h2>",
+        ["Related work", A, B],
+    ),
+    "highlighted code": (
+        f"<article><p>{A}<pre><button>Copy</button><code>x = 1 <span class='token comment'># why</span></code></pre>",
+        [A, "x = 1 # why"],
+    ),
     "inline markup": (
         "<article><P title='a>b'>Fish &amp; ch<b>ip</b>s,\n\t 1 < 2&nbsp;&#233;&#x1F600;<br>&lt;p&gt;<!-- <p>no -->"
         "<p><a href=/x>only a link</a><script>'</p><p>no'</script><p hidden>no<p style='display: none'>no</article>",
