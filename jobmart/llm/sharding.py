@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart.llm.sampling import uniform
-from jobmart.operators.skew import SizedTable
-from jobmart.workspace import shuffle_partitions
+from jobmart.operators.skew import MIN_SLICE_ROWS, SizedTable
+from jobmart.workspace import materialize, shuffle_partitions
 
 # Slots are numbered in ranges of a shard. With this many ranges for each task, tasks get near equal shares.
 _RANGES_PER_TASK = 16
 
+# A range with this many times its expected rows is crowded, which only a repeated key brings about.
+_CROWDING = 4
+
 
 def shard_of(key: Column, weights: Sequence[float]) -> Column:
     """The shard of a key. Shard i expects a share in proportion to `weights[i]`; a weight of 0 retires it.
@@ -37,7 +40,7 @@ def assign_shards(rows: DataFrame, weights: Sequence[float], key: str = "doc_id"
 
     Slots follow the hash of the key, which shuffles each shard in the same way on every run. No task
     holds a whole shard: ranges of the hash are counted, and numbered apart from their offsets. A
-    heavier shard has more ranges.
+    heavier shard has more ranges, and a key with very many rows is numbered by many tasks.
 
     Texts play no part. Rows with the same key, null included, share a shard and take neighbouring
     slots in no set order; a tie between bids goes to the higher shard. No rows give no rows.
@@ -47,13 +50,42 @@ def assign_shards(rows: DataFrame, weights: Sequence[float], key: str = "doc_id"
         F.col(key).cast("string").alias("key"),
         shard_of(F.col(key), weights).alias("shard"),
     )
-    ranges_per_weight = _RANGES_PER_TASK * shuffle_partitions(rows.sparkSession) / sum(weights)
+    ranges = _RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    ranges_per_weight = ranges / sum(weights)
     range_counts = F.expr(f"array({', '.join(str(math.ceil(weight * ranges_per_weight)) for weight in weights)})")
     placed = sharded.withColumn("order", uniform("key"))
     placed = placed.withColumn("range", F.floor(F.col("order") * range_counts[F.col("shard")]))
 
+    offsets = _offsets(placed)
+    limit = max(MIN_SLICE_ROWS, _CROWDING * offsets.metrics["total"] / ranges)
+    if offsets.metrics["largest"] <= limit:
+        return _numbered(placed, offsets)
+    # Fewer than `ranges / _CROWDING` ranges can be crowded, whatever the data.
+    crowded = F.broadcast(offsets.rows.where(F.col("count") > limit).select("shard", "range", "offset"))
+    ordinary = _numbered(placed.join(crowded, ["shard", "range"], "left_anti"), offsets)
+    return ordinary.union(_numbered_in_parts(placed.join(crowded, ["shard", "range"])))
+
+
+def _offsets(placed: DataFrame) -> SizedTable:
+    """(shard, range, count, offset): the rows in each range, and in the earlier ones of its shard."""
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("range")) - F.col("count")
-    offsets = SizedTable.of(placed.groupBy("shard", "range").count().select("shard", "range", earlier.alias("offset")))
+    counts = placed.groupBy("shard", "range").count().withColumn("offset", earlier)
+    return SizedTable.of(counts, total=F.zeroifnull(F.sum("count")), largest=F.zeroifnull(F.max("count")))
+
+
+def _numbered_in_parts(crowded: DataFrame) -> DataFrame:
+    """Number the rows of crowded ranges, which have their range's `offset`, apart for each key and input task.
+
+    The task tells apart even equal rows. It is stored with them, so that counting and numbering agree on it.
+    """
+    rows, part = materialize(crowded.withColumn("task", F.spark_partition_id())), ["order", "key", "task"]
+    earlier = F.sum("count").over(Window.partitionBy("shard", "range").orderBy(*part)) - F.col("count")
+    counts = rows.groupBy("shard", "range", "offset", *part).count()
+    offsets = counts.select("shard", F.struct(*part).alias("range"), (F.col("offset") + earlier).alias("offset"))
+    return _numbered(rows.drop("offset").withColumn("range", F.struct(*part)), SizedTable.of(offsets))
+
+
+def _numbered(placed: DataFrame, offsets: SizedTable) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("shard", "range").orderBy("order", "key"))
     numbered = placed.withColumn("rank", rank).join(offsets.broadcast_if_small(), ["shard", "range"], "left")
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("offset") + F.col("rank") - 1)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from jobmart.llm import __main__ as command_line
 from jobmart.llm import jobs
+from jobmart.llm.sampling import uniform
 from jobmart.llm.sharding import assign_shards, shard_of
 from tests.llm.corpus import documents, kept_its_columns, with_clashing_columns
 from tests.support import dicts, tuples
@@ -47,6 +48,23 @@ def test_slots_do_not_depend_on_the_tasks_and_a_heavy_shard_is_spread(spark):
     assert max(Counter(row["task"] for row in rows).values()) < 3000 / 5
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**26])
+def test_keys_with_a_third_of_the_rows_each_are_numbered_by_many_tasks(spark, broadcast_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.jobmart.broadcastBytes", broadcast_bytes)
+    key = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS source"
+    records = session.range(9000, numPartitions=16).selectExpr(key, "map('a', 1) AS extra")
+    sharded = assign_shards(records, [1, 2], key="source")
+    rows = dicts(sharded.select("*", F.spark_partition_id().alias("task"), uniform("source").alias("order")))
+    assert len(rows) == 9000 and len({(row["source"], row["shard"]) for row in rows}) == 3002
+    assert_gapless(rows)
+    by_slot = [(row["shard"], row["order"]) for row in sorted(rows, key=lambda row: (row["shard"], row["slot"]))]
+    assert by_slot == sorted(by_slot)
+    assert max(Counter(row["task"] for row in rows).values()) < 9000 / 4
+
+
 def test_null_and_repeated_keys_stay_together(spark):
     docs = documents(spark, [(None, None), (None, "x" * 10**6), (7, ""), (7, ""), (8, "a")])
     rows = dicts(assign_shards(with_clashing_columns(docs, "shard", "slot"), [1] * 50))
