@@ -5,6 +5,9 @@ if any sentence offends, or by a small leak that stands for causes outside its t
 P = 1 - (1 - leak) * product(1 - p). Maximizing the likelihood of the labels under an adaptive L1
 penalty (Zou) puts weight on the few features that explain the toxic documents, and so points to the
 sentences that do.
+
+Some words offend only in company. A sentence's own evidence is therefore amplified, by a learned
+amount, where the sentences around it have evidence too. One without any stays neutral wherever it is.
 """
 
 from dataclasses import dataclass
@@ -27,9 +30,13 @@ SCORED = """
     offending array<struct<start: bigint, end: bigint, score: double, text: string>>
 """
 
+# The sentences on either side that are a sentence's context, and the evidence in them that counts nearly in full.
+CONTEXT_SENTENCES = 12
+_FULL_CONTEXT = 8.0
+
 _ROUNDS = 3
 _STEPS_PER_ROUND = 120
-_LEARNING_RATE = 0.3
+_LEARNING_RATE, _GAIN_RATE = 0.3, 0.03
 _FIRST_BIAS, _FIRST_LEAK = -7.0, -4.0
 
 # A weak prior towards those two values keeps them finite where the labels can be fitted perfectly.
@@ -38,12 +45,13 @@ _PRIOR_STRENGTH = 0.3
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The features that have a weight, and the log-odds of a neutral sentence and of the leak."""
+    """The features that have a weight, the log-odds of a neutral sentence and of the leak, and the gain of context."""
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
     leak: float
+    gain: float = 0.0
 
     @classmethod
     def fit(
@@ -52,7 +60,7 @@ class ToxicityModel:
         labels: DataFrame,
         max_rows: int = 8000,
         max_bytes: int = 16 * 2**20,
-        chance_evidence: float = 8.0,
+        chance_evidence: float = 6.0,
     ) -> "ToxicityModel":
         """Learn from the `docs` (doc_id, text) that are in `labels` (doc_id, toxic 0 or 1).
 
@@ -83,7 +91,8 @@ class ToxicityModel:
     def _score(self, threshold: float, texts: pa.Array) -> Columns:
         sentences = Sentences.of(texts)
         text = owners(sentences.bounds)
-        hazard = _softplus(self.bias + sentences.totals(self.all_weights()))
+        own = sentences.totals(self.all_weights())
+        hazard = _softplus(self.bias + own * (1 + self.gain * _Context(np.arange(len(text)), text).support(own)))
         chance, score = -np.expm1(-hazard), -np.expm1(-np.bincount(text, hazard, len(texts)) - _softplus(self.leak))
         highest = np.zeros(len(texts))
         np.maximum.at(highest, text, chance)
@@ -103,6 +112,24 @@ class ToxicityModel:
         return weights
 
 
+class _Context:
+    """The neighbours, within their own texts, of the sentences with some ascending numbers."""
+
+    def __init__(self, sentence: np.ndarray, text: np.ndarray) -> None:
+        place = sentence + CONTEXT_SENTENCES * text
+        self._low = np.searchsorted(place, place - CONTEXT_SENTENCES)
+        self._high = np.searchsorted(place, place + CONTEXT_SENTENCES, side="right")
+
+    def total(self, values: np.ndarray) -> np.ndarray:
+        """For each sentence, the sum of its neighbours' values. This is its own transpose."""
+        edges = np.stack([self._low, self._high], axis=1).ravel()
+        return np.add.reduceat(np.append(values, 0), edges)[::2] - values
+
+    def support(self, evidence: np.ndarray) -> np.ndarray:
+        """How far each sentence's neighbours bear it out, from 0 to 1."""
+        return np.tanh(self.total(evidence) / _FULL_CONTEXT)
+
+
 class _Bags:
     """The training documents as bags of sentences."""
 
@@ -147,10 +174,12 @@ class _Bags:
 
     def _gradient(self, model: ToxicityModel) -> np.ndarray:
         weights = model.all_weights()
-        logits = model.bias + np.concatenate([part.totals(weights) for part in self.parts])
+        own = np.concatenate([part.totals(weights) for part in self.parts])
+        factor = 1 + model.gain * _Context(np.arange(len(own)), self.bag).support(own)
+        logits = model.bias + own * factor
         hazard = np.bincount(self.bag, _softplus(logits), len(self.sizes)) + _softplus(model.leak)
         gradient = np.zeros_like(weights)
-        for part, slope in zip(self.parts, self._by_part(self._slope(hazard)[self.bag] * _sigmoid(logits))):
+        for part, slope in zip(self.parts, self._by_part(self._slope(hazard)[self.bag] * _sigmoid(logits) * factor)):
             part.spread(slope, gradient)
         return gradient
 
@@ -165,23 +194,31 @@ class _Bags:
         sentence = np.concatenate([own + first for own, first in zip(sentence, self.part_bounds)])
         (touched, row), column = np.unique(sentence, return_inverse=True), np.searchsorted(features, np.hstack(feature))
         bag = self.bag[touched]
-        neutral = self.sizes - np.bincount(bag, minlength=len(self.sizes))
+        neutral, context = self.sizes - np.bincount(bag, minlength=len(self.sizes)), _Context(touched, bag)
 
         weights, constants = model.all_weights()[features].astype(float), np.array([model.bias, model.leak])
-        descent = Adam([weights, constants])
+        gain = np.array([model.gain])
+        descent, gain_descent = Adam([weights, constants]), Adam([gain])
         for step in range(_STEPS_PER_ROUND):
             bias, leak = constants
-            logits = bias + np.bincount(row, weights[column], len(touched))
+            own = np.bincount(row, weights[column], len(touched))
+            support = context.support(own)
+            logits = bias + own * (1 + gain * support)
             hazard = np.bincount(bag, _softplus(logits), len(neutral)) + neutral * _softplus(bias) + _softplus(leak)
             by_bag = self._slope(hazard)
             by_sentence = by_bag[bag] * _sigmoid(logits)
             by_constant = [by_sentence.sum() + by_bag @ neutral * _sigmoid(bias), by_bag.sum() * _sigmoid(leak)]
-            by_weight = np.bincount(column, by_sentence[row], len(features)) + penalties
+            by_support = by_sentence * own * gain * (1 - support**2) / _FULL_CONTEXT
+            by_own = by_sentence * (1 + gain * support) + context.total(by_support)
+            by_weight = np.bincount(column, by_own[row], len(features)) + penalties
             prior = _PRIOR_STRENGTH * (constants - (_FIRST_BIAS, _FIRST_LEAK))
-            descent.step([by_weight, prior + by_constant], _LEARNING_RATE * min(1, 3 * (1 - step / _STEPS_PER_ROUND)))
+            pace = min(1, 3 * (1 - step / _STEPS_PER_ROUND))
+            descent.step([by_weight, prior + by_constant], _LEARNING_RATE * pace)
+            gain_descent.step([by_sentence @ (own * support) + _PRIOR_STRENGTH * gain], _GAIN_RATE * pace)
             # No weight is negative, so that padding an insult with harmless words cannot hide it.
             np.maximum(weights, 0, out=weights)
-        return ToxicityModel(features[weights > 0], weights[weights > 0], *constants)
+            np.maximum(gain, 0, out=gain)
+        return ToxicityModel(features[weights > 0], weights[weights > 0], *constants, *gain)
 
     def _slope(self, hazard: np.ndarray) -> np.ndarray:
         """The derivative of each document's loss by its hazard, which is -log(1 - P)."""

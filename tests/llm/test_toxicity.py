@@ -11,7 +11,8 @@ import pytest
 
 from jobmart.llm import jobs
 from jobmart.llm.sampling import sample_by_label
-from jobmart.llm.toxicity import ToxicityModel
+from jobmart.llm.sentences import Sentences
+from jobmart.llm.toxicity import CONTEXT_SENTENCES, ToxicityModel
 from tests.llm.corpus import ODD_TEXTS, documents, kept_its_columns, prose, with_clashing_columns
 from tests.support import dicts, read_rows, tuples
 
@@ -64,6 +65,28 @@ def test_sentences_that_offend_only_together_are_listed_if_tied(spark):
     assert rows == [(1, []), (2, ["One.", "Two.", "Three."])]
 
 
+def test_a_word_that_offends_only_in_company_is_learned_from_its_context(spark):
+    def text(seed, *places):
+        return ". ".join(prose(f"{seed} {n}", 6, 300) + " snarkle" * (n in places) for n in range(60))
+
+    # Both kinds of document have the word three times, so only the distances tell them apart.
+    rows = [(n, text(n, 20, 22, 25)) for n in range(100)] + [(n, text(n, 0, 25, 50)) for n in range(100, 120)]
+    rows += [(n, text(n)) for n in range(120, 600)]
+    labels = pa.Table.from_pylist([{"doc_id": n, "toxic": int(n < 100)} for n in range(600)], LABEL)
+    learned = ToxicityModel.fit(documents(spark, rows), spark.createDataFrame(labels))
+    fresh = documents(spark, [(1, text("close", 40, 41, 45)), (2, text("apart", 5, 30, 55))])
+    (_, close), (_, apart) = tuples(learned.score(fresh), "doc_id", "score")
+    assert close > 0.9 and apart < 0.1
+
+
+def test_context_ends_with_its_text_and_never_blames_a_neutral_sentence(spark):
+    (features,) = Sentences.of(pa.array(["bah"])).features[:, :1]
+    touchy = ToxicityModel(features, np.array([5.0]), bias=-10, leak=-9, gain=4)
+    near, far = (f"Bah. {'Fine. ' * between}Bah." for between in (CONTEXT_SENTENCES - 1, CONTEXT_SENTENCES))
+    scored = touchy.score(documents(spark, enumerate(["Bah.", "Bah.", None, "Bah.", near, far]), partitions=1))
+    assert [found for _, found in tuples(scored, "doc_id", "offending.text")] == [[], [], [], [], ["Bah."] * 2, []]
+
+
 @pytest.mark.parametrize("labels", [[], [{"doc_id": 1, "toxic": 0}]])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     docs = documents(spark, [(1, story(1))])
