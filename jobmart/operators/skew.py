@@ -2,13 +2,14 @@
 
 import json
 import math
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from jobmart.workspace import materialize_and_measure, shuffle_partitions
 
@@ -114,10 +115,10 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(F.broadcast(slices), F.xxhash64(*keys) == F.col("_hash"), "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
+        return marked.withColumn("_salt", salt).drop("_hash", "_slices")
 
     identity = [name for name in ROW_IDS if name in rows.columns and name not in keys][:1] or rows.columns
-    scattered = with_salt(rows, F.pmod(F.xxhash64(*identity), slice_count))
+    scattered = with_salt(rows, F.pmod(F.xxhash64(*(_hashable(rows.schema[name]) for name in identity)), slice_count))
     copied = with_salt(table, F.explode(F.sequence(F.lit(0), slice_count - 1)))
     return join_nulls_equal(scattered, copied, [*keys, "_salt"], how).drop("_salt")
 
@@ -160,12 +161,22 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return top_per_key(rows, keys, [F.desc(name) for name in order], 1, "_recency").drop("_recency")
 
 
+def _hashable(column: StructField) -> Column:
+    """A column, or its text if there is a map or a variant in it, which Spark refuses to hash."""
+    value = F.col(_quoted(column))
+    return value.cast("string") if re.search(r"\bmap<|\bvariant\b(?!:)", column.dataType.simpleString()) else value
+
+
+def _quoted(column: StructField) -> str:
+    return f"`{column.name.replace('`', '``')}`"
+
+
 def _row_bytes(table: DataFrame) -> Column:
     """About what a row takes in a hash table: a slot for each column, plus variable-length content."""
     parts = [f"{32 + 8 * len(table.columns)}L"]
     for column in table.schema:
         if isinstance(column.dataType, (StringType, BinaryType)):
-            parts.append(f"coalesce(octet_length(`{column.name}`), 0)")
+            parts.append(f"coalesce(octet_length({_quoted(column)}), 0)")
         elif isinstance(column.dataType, (ArrayType, MapType, StructType)):
-            parts.append(f"4L * coalesce(octet_length(string(`{column.name}`)), 0)")
+            parts.append(f"4L * coalesce(octet_length(string({_quoted(column)})), 0)")
     return F.expr(" + ".join(parts))

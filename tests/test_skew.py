@@ -49,6 +49,13 @@ def test_salted_lookup_spreads_the_hot_key(skewed, names, no_broadcasts, setting
     assert max(sizes) < sum(sizes) / 2
 
 
+def test_salted_lookup_carries_maps_variants_and_dotted_names(skewed, names, no_broadcasts):
+    extras = "struct(map('n', id) AS tags) AS nested", "parse_json(string(id)) AS parsed", "id AS `a.b`"
+    joined = lookup(skewed.selectExpr("key", *extras), names, ["key"])
+    same = joined.where("nested.tags.n = `a.b` AND bigint(parsed) = `a.b`").select("`a.b`", "name")
+    assert tuples(same) == tuples(lookup(skewed, names, ["key"]), "id", "name")
+
+
 def test_lookup_broadcasts_only_below_the_measured_limit(skewed, names, settings):
     table = SizedTable.of(names)
     for limit, is_broadcast in ((table.bytes, True), (table.bytes - 1, False)):
