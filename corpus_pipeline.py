@@ -6,6 +6,11 @@ repeated rows in the second; alone, each stage treats them as its operator descr
 """
 
 import argparse
+import json
+import uuid
+from collections.abc import Callable
+from contextlib import nullcontext
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +24,7 @@ from jobmart.llm.substrings import remove_repeats
 from jobmart.llm.tables import read_corpus_table
 from jobmart.llm.vocabularies import vocabulary_path
 from jobmart.session import get_session
+from jobmart.sources.files import Folder
 from jobmart.workspace import materialize_as_table, scratch_folder, spread
 
 
@@ -62,22 +68,39 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, stages_dir: str | None = None) -> DataFrame:
     """Apply the stages to the `documents` table, and write the result to `output_dir` or the shared folder.
 
-    Each stage reads its predecessor's result from a Parquet table. Those are removed at the end.
+    Each stage reads its predecessor's result from a Parquet table. Those are removed at the end, unless
+    `stages_dir` names a folder to keep them in. A run that stopped is then resumed by starting it again
+    on the unchanged tables, and skips the stages that had finished.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
-    with scratch_folder(spark) as scratch:
+    with nullcontext(stages_dir) if stages_dir else scratch_folder(spark) as folder:
         for name, stage in earlier:
-            docs = materialize_as_table(stage(spark, docs, sf_dir), f"{scratch}/{name}")
+            docs = _stage_table(spark, folder, name, sf_dir, partial(stage, spark, docs, sf_dir))
         return materialize_as_table(last(spark, docs, sf_dir), output_dir)
 
 
+def _stage_table(spark: SparkSession, path: str, name: str, sf_dir: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """A stage's stored result. Each attempt writes a table of its own, and a receipt names the one that finished."""
+    folder, source, receipt_name = Folder(spark, path), Folder(spark, sf_dir).path, f"{name}.json"
+    if receipt_name not in folder.names():
+        table = f"{name}-{uuid.uuid4().hex[:12]}"
+        stored = materialize_as_table(compute(), f"{path}/{table}")
+        folder.create_text(receipt_name, json.dumps({"source": source, "table": table}))
+        return stored
+    receipt = json.loads(folder.read_text(receipt_name))
+    if receipt["source"] != source:
+        raise ValueError(f"The stages in {path} were made from {receipt['source']}, not from {source}.")
+    return spark.read.parquet(f"{path}/{receipt['table']}")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="the folder of the tables documents, labels and benchmark")
     parser.add_argument("output_dir", help="a new folder for the encoded documents")
+    parser.add_argument("--stages-dir", help="a folder that keeps each stage's result, so that a stopped run resumes")
     options = parser.parse_args()
-    run(get_session(), options.data_dir, options.output_dir)
+    run(get_session(), options.data_dir, options.output_dir, options.stages_dir)
