@@ -13,7 +13,7 @@ from jobmart.llm.tables import CORPUS_SCHEMAS
 from jobmart.llm.vocabularies import vocabulary_path
 from jobmart.workspace import run_together
 from tests.llm.corpus import documents, in_any_order, kept_its_columns, prose, with_clashing_columns
-from tests.support import dicts
+from tests.support import dicts, tuples
 
 TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
 ITEM, PASSAGE = prose("item", 20), prose("passage", 60)
@@ -74,6 +74,27 @@ def test_each_stage_alone_on_odd_rows(spark, tmp_path):
     ]
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, tmp_path_factory, monkeypatch):
+    started = []
+
+    def filters(**conditions):
+        def stage(name, spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(stage, name)) for name in conditions])
+
+    folder, stages = corpus_folder(tmp_path, documents=[(n, "text") for n in range(5)]), f"{tmp_path}/stages"
+    filters(first="doc_id > 0", second="assert_true(doc_id < 4, 'stopped') IS NULL", last="doc_id > 2")
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, folder, stages_dir=stages)
+    filters(first="doc_id > 0", second="doc_id != 2", last="doc_id != 3")
+    assert tuples(corpus_pipeline.run(spark, folder, stages_dir=stages), "doc_id") == [(1,), (4,)]
+    assert started == ["first", "second", "second", "last"]
+    with pytest.raises(ValueError, match="were made from"):
+        corpus_pipeline.run(spark, corpus_folder(tmp_path_factory.mktemp("other")), stages_dir=stages)
+
+
 @pytest.mark.exhaustive
 def test_empty_tables_give_no_rows(spark, tmp_path):
     folder = corpus_folder(tmp_path)
