@@ -9,7 +9,8 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterable
 from enum import Enum, auto
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -25,9 +26,10 @@ FURNITURE_TAGS = frozenset(
 )
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs comment "
-    "commentlist comments complementary consent contentinfo cookie cookies dialog disqus footer header masthead menu "
-    "menubar modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply share "
-    "sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "commentlist comments complementary consent contentinfo cookie cookiebar cookies dialog disqus footer header "
+    "masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo related "
+    "replies reply share sidebar sidenav social sponsor sponsored submenu subnav subscribe toolbar topnav "
+    "widget".split()
 )
 STORY_WORDS = frozenset("article entry post story".split())
 ARTICLE_WORDS = STORY_WORDS | frozenset("body content main text".split())
@@ -35,6 +37,13 @@ ARTICLE_WORDS = STORY_WORDS | frozenset("body content main text".split())
 # Marks of furniture around an article that, inside it, name a part of its own.
 OUTER_WORDS = frozenset("discussion header".split())
 
+# Headings that announce what readers wrote, in English, French, German and Spanish.
+COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |readers?'? |user )?(?:comments|commentaires|kommentare|comentarios)(?: \(\d+\))?:?"
+    r"|\d+ (?:comment|replies|reply|responses?)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
+
 # The share of a paragraph's points that its container, and each ancestor above that, receives.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 ARTICLE_BONUS = 25
@@ -87,6 +96,9 @@ class _Kind(Enum):
     FURNITURE = auto()
 
 
+_CONTENT = (_Kind.MAIN, _Kind.ARTICLE)
+
+
 class _Paragraph(NamedTuple):
     owner: Element
     text: str
@@ -138,6 +150,18 @@ class _ScoredTree:
                 kept.add(element)
         return kept
 
+    @cached_property
+    def _headed(self) -> set[Element]:
+        """The headlines, and the elements around them."""
+        headlines = {owner for owner, _, _ in self.paragraphs if owner.tag == "h1"}
+        return headlines | _ancestors(headlines)
+
+    @cached_property
+    def _teasers(self) -> set[Element]:
+        """The elements around a heading that is a link."""
+        links = (owner for owner, _, link_share in self.paragraphs if link_share > MENU_LINK_DENSITY)
+        return _ancestors(owner for owner in links if owner.tag in HEADINGS)
+
     def _container(self, paragraph: _Paragraph) -> Element:
         """Who gets a paragraph's points first. A plain element with nothing else in it counts as the paragraph."""
         owner = paragraph.owner
@@ -151,7 +175,7 @@ class _ScoredTree:
         return self.points[element] * (1 - self._link_density(element))
 
     def _score(self, element: Element) -> float:
-        bonus = ARTICLE_BONUS if _kind_of(element) in (_Kind.MAIN, _Kind.ARTICLE) else 0
+        bonus = ARTICLE_BONUS if _kind_of(element) in _CONTENT else 0
         return (self.points[element] + bonus) * (1 - self._link_density(element))
 
     def _is_part_of_parent(self, element: Element) -> bool:
@@ -162,13 +186,15 @@ class _ScoredTree:
         return element.tag in ("div", "ol", "section", "ul") and self._link_density(element) > MENU_LINK_DENSITY
 
     def _continues(self, best: Element, sibling: Element) -> bool:
-        """Whether a sibling belongs to the article. An `<article>` is complete, unless it has a twin."""
+        """Whether a sibling belongs to the article. An `<article>` is complete but for its headline or a twin."""
         if self._link_density(sibling) > PROSE_LINK_DENSITY:
             return False
+        if sibling in self._headed and best not in self._headed and _kind_of(best.parent) in _CONTENT:
+            return True
         is_twin = (sibling.tag, sibling.attributes) == (best.tag, best.attributes)
         is_strong = self._earned(sibling) >= SIBLING_SHARE * self._score(best)
         if best.tag in ("article", "main"):
-            return is_twin and is_strong
+            return is_twin and is_strong and sibling not in self._teasers
         if sibling.tag in CONTAINERS:
             is_named_twin = is_twin and (sibling.tag != "div" or bool(sibling.attributes))
             return is_strong or is_named_twin or _kind_of(sibling) is not _Kind.PLAIN
@@ -197,9 +223,10 @@ def _furniture(page: Page, wrappers: set[Element]) -> set[Element]:
     """The marked elements other than `wrappers`, and all within them. In code, a name like 'comment' is a colour."""
     in_article = _subtrees(page, _is_declared_content)
     in_code = _subtrees(page, lambda element: element.tag in ("code", "pre"))
+    comments = _unnamed_comments(page)
 
     def is_marked(element: Element) -> bool:
-        kind = _kind_of(element)
+        kind = _Kind.FURNITURE if element in comments else _kind_of(element)
         if kind is _Kind.OUTER:
             return element not in in_article
         return kind is _Kind.FURNITURE or (kind is _Kind.NAMED and element.parent not in in_code)
@@ -207,6 +234,26 @@ def _furniture(page: Page, wrappers: set[Element]) -> set[Element]:
     return _subtrees(page, lambda element: element not in wrappers and is_marked(element))
 
 
+def _unnamed_comments(page: Page) -> set[Element]:
+    """The containers that open with a `COMMENTS_HEADING`, and articles inside a story that has prose of its own."""
+    article = {}
+    for element in page.elements:
+        article[element] = element if element.tag == "article" else article.get(element.parent)
+    announcements, with_prose = set(), set()
+    for owner, runs in page.blocks:
+        text = "".join(run for _, run in runs)
+        if owner.tag in HEADINGS and COMMENTS_HEADING.fullmatch(" ".join(text.split())):
+            announcements.add(owner)
+        elif owner.tag == "p" and len(text) >= LONG_PARAGRAPH:
+            with_prose.add(article[owner])
+
+    headed = _ancestors(element for element in page.elements if element.tag == "h1")
+    stories = with_prose & headed
+    opened = (outer for outer, first in pairwise(page.elements) if first in announcements and first.parent is outer)
+    nested = {element for element in article if element.tag == "article" and article[element.parent] in stories}
+    return nested.union(element for element in opened if element.tag in ("div", "section")) - headed
+
+
 def _wrappers(page: Page) -> set[Element]:
     """The elements that only look like furniture.
 

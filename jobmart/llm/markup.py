@@ -17,6 +17,9 @@ CONTAINERS = frozenset(
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title".split()
 
+# Elements that only style text. Their end tag, out of order, ends no block that was opened within them.
+_FORMATTING = frozenset("b big em font i s small strike strong tt u".split())
+
 # The open elements that a start tag ends, and the enclosing ones that keep them out of its reach.
 _IMPLIED_ENDS = {
     "a": (("a",), ()),
@@ -72,7 +75,8 @@ class Page:
             if is_end:
                 self._end(name.lower())
             elif raw_end := _RAW_TEXT_ENDS.get(name.lower()):
-                position = raw_end.search(html, position).end()
+                if not attributes.endswith("/"):
+                    position = raw_end.search(html, position).end()
             elif name:
                 self._start(name.lower(), attributes)
         self._text(html[position:])
@@ -104,7 +108,7 @@ class Page:
     def _end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
-        self._close(HEADINGS if tag in HEADINGS else (tag,))
+        self._close(HEADINGS if tag in HEADINGS else (tag,), (self._owners[-1].tag,) if tag in _FORMATTING else ())
 
     def _close(self, tags: Iterable[str], unless_inside: Iterable[str] = ()) -> None:
         """End the innermost open element among `tags`, and everything in it."""

@@ -84,6 +84,23 @@ PAGES = {
         f"<article><p>{A}<pre><button>Copy</button><code>x = 1 <span class='token comment'># why</span></code></pre>",
         [A, "x = 1 # why"],
     ),
+    "comments known by their heading": (
+        f"<div><h1>Title</h1><p>{A}<h2>Comments</h2><p>{B}</div><div><h3>12 Comments</h3>{f'<p>{ASIDE}' * 12}</div>",
+        ["Title", A, "Comments", B],
+    ),
+    "a long comment inside the article": (
+        f"<article><h1>Title</h1><p>{A}<section><article>{f'<p>{ASIDE}' * 6}</article></section></article>",
+        ["Title", A],
+    ),
+    "an article whose body is another": (f"<article><h1>Title</h1><article><p>{A}<p>{B}", ["Title", A, B]),
+    "a teaser after the article": (
+        f"<article><h1>Title</h1><p>{A}<p>{B}<p>{C}</article><article><h2><a href=/x>Next</a></h2><p>{ASIDE}<p>{ASIDE}",
+        ["Title", A, B, C],
+    ),
+    "a headline beside the article": (f"<main><div><h1>Title</h1></div><article><p>{A}", ["Title", A]),
+    "a site's name beside the article": (f"<div><h1>Site</h1></div><article><p>{A}", [A]),
+    "formatting closed out of order": (f"<b><article><p>Bold</b> and plain<p>{A}</article>", ["Bold and plain", A]),
+    "self-closed raw text": (f"<script src='a.js'/><svg><title/></svg><article><p>{A}", [A]),
     "inline markup": (
         "<article><P title='a>b'>Fish &amp; ch<b>ip</b>s,\n\t 1 < 2&nbsp;&#233;&#x1F600;<br>&lt;p&gt;<!-- <p>no -->"
         "<p><a href=/x>only a link</a><script>'</p><p>no'</script><p hidden>no<p style='display: none'>no</article>",
