@@ -16,3 +16,13 @@ def with_hashed_features(rows: DataFrame, column: str, max_bits: int = MAX_BITS)
     (values,) = rows.select(F.explode(column).alias("value")).agg(F.approx_count_distinct("value")).first()
     bits = min(max((SLOTS_PER_VALUE * values).bit_length(), MIN_BITS), max_bits)
     return HashingTF(inputCol=column, outputCol="features", numFeatures=2**bits, binary=True).transform(rows)
+
+
+def feature_width(rows: DataFrame) -> int:
+    """The number of slots that `with_hashed_features` chose."""
+    return rows.schema["features"].metadata["ml_attr"]["num_attrs"]
+
+
+def with_slots(rows: DataFrame) -> DataFrame:
+    """Replace the hashed `features` by `slots`, the array of the indices of their ones."""
+    return rows.withColumn("slots", F.unwrap_udt("features")["indices"].cast("array<int>")).drop("features")

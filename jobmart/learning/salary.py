@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from jobmart.functions.numbers import has_positive_bounds, midpoint
 from jobmart.functions.text import technical_tokens
 from jobmart.learning.evaluation import TEST_FROM, Evaluation, data_split, in_split
-from jobmart.learning.features import with_hashed_features
+from jobmart.learning.features import feature_width, with_hashed_features, with_slots
+from jobmart.learning.ridge import Blocks, RidgeModel, fit_ridge
 from jobmart.operators.quantiles import approximate_quantiles, exact_quantiles
 from jobmart.operators.skew import SizedTable, lookup
 from jobmart.operators.skills import skill_sets
@@ -30,6 +31,9 @@ FINAL_FIT = {"prior_jobs": 10, "iterations": 30}
 # Pay further than this factor from a first fit is taken for a slip, such as an hourly rate.
 OUTLIER_FACTOR = 3.0
 
+# Spark's solver collects a dense vector on every step. A wider model than this is fitted as a table.
+MAX_DENSE_SLOTS = 2**16
+
 
 def predict_salaries(jobs: DataFrame, job_skills: DataFrame, test_from: date = TEST_FROM) -> Evaluation:
     """Predict every staged job's midpoint from its title words, place, employer, currency and skills.
@@ -112,22 +116,28 @@ def _fit_and_predict(examples: DataFrame) -> DataFrame:
     base = F.coalesce("base", examples.where(in_split("train")).agg(F.avg("label")).scalar(), F.lit(0.0))
     relative = based.withColumn("base", base).withColumn("label", F.col("label") - F.col("base"))
     labels = F.when(in_split("train"), F.col("label"))
+    hashed = with_hashed_features(relative, "traits").drop("traits")
+    is_wide = feature_width(hashed) > MAX_DENSE_SLOTS
     encoded, measured = materialize_and_measure(
-        with_hashed_features(relative, "traits").drop("traits"), jobs=F.count(labels), spread=F.stddev_pop(labels)
+        with_slots(hashed) if is_wide else hashed, size=F.count("*"), jobs=F.count(labels), spread=F.stddev_pop(labels)
     )
     if not measured["spread"]:
         return encoded.withColumn("prediction", F.col("base"))
 
-    def fit(train: DataFrame, prior_jobs: int, iterations: int) -> LinearRegressionModel:
+    def fit(train: DataFrame, prior_jobs: int, iterations: int) -> LinearRegressionModel | RidgeModel:
         # Spark divides the penalty by the labels' standard deviation.
         penalty = prior_jobs / measured["jobs"] * measured["spread"]
+        if is_wide:
+            return fit_ridge(train, penalty, iterations, Blocks("job_id", measured["size"]))
         ridge = LinearRegression(regParam=penalty, maxIter=iterations, solver="l-bfgs", standardization=False)
         return ridge.fit(train)
 
-    train = encoded.where(in_split("train"))
+    train = encoded.where(in_split("train")).select("job_id", "label", "slots" if is_wide else "features")
     is_plausible = F.abs(F.col("label") - F.col("prediction")) <= math.log(OUTLIER_FACTOR)
-    plausible = fit(train, **ROUGH_FIT).transform(train).where(is_plausible).drop("prediction")
-    predicted = fit(train if plausible.isEmpty() else plausible, **FINAL_FIT).transform(encoded)
+    plausible, left = materialize_and_measure(
+        fit(train, **ROUGH_FIT).transform(train).where(is_plausible).drop("prediction"), jobs=F.count("*")
+    )
+    predicted = fit(plausible if left["jobs"] else train, **FINAL_FIT).transform(encoded)
     return predicted.withColumn("prediction", F.col("base") + F.col("prediction"))
 
 

@@ -8,6 +8,7 @@ from statistics import mean, median
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegression
 
 from jobmart.plans import modelling_sql, predictions
 from jobmart.rules import DEFAULT_SKILLS
@@ -115,6 +116,22 @@ def test_a_trait_rarer_than_hundreds_of_others_still_moves_the_prediction(spark,
     assert rare > 1.1 * unseen
 
 
+def test_a_salary_model_of_very_many_traits_is_never_collected(spark, tables, monkeypatch):
+    def collecting_fit(*_):
+        raise AssertionError("This solver collects a dense gradient on every step.")
+
+    monkeypatch.setattr(LinearRegression, "fit", collecting_fit)
+    usual = {"posted_date": "2026-01-05"}
+    jobs = [stored(f"j{n}", company_name=f"Firm {n}", **usual) for n in range(20_000)]
+    jobs += [stored(f"k{n}", company_name="Rare", salary_max="500", **usual) for n in range(4)]
+    jobs += [stored("x", company_name="Rare"), stored("y", company_name="Unseen", salary_max="99999")]
+    predicted = predictions.learned_salary_imputation(spark, tables(raw_jobs=jobs))
+    (_, rare), (_, unseen) = tuples(predicted.where("data_split = 'test'"), "job_id", "predicted_midpoint")
+    assert predicted.where("predicted_midpoint BETWEEN 140 AND 300").count() == len(jobs)
+    assert unseen == pytest.approx(150, rel=0.01)
+    assert rare > 1.1 * unseen
+
+
 def test_pay_factors_minimise_the_penalised_error(spark, any_dir):
     groups = defaultdict(list)
     for job in (job for job in jobs_of(any_dir).values() if job["pay"]):
