@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.keys import MD5_KEYS, Keys
 from jobmart.operators.salaries import fill_salaries
-from jobmart.operators.skew import USES
+from jobmart.operators.skew import USES, lookup
 from jobmart.operators.staging import stage_jobs, stage_skills
 from jobmart.rules import OTHER_SKILL_CATEGORY, SKILL_CATEGORIES
 from jobmart.schemas import PLACE_FIELDS, SALARY_BOUNDS
@@ -72,6 +72,19 @@ def fact_without_salaries(jobs: DataFrame, keys: Keys = MD5_KEYS) -> DataFrame:
     return jobs.select(keys.job(), "job_id", title, keys.company(), keys.location(), "work_type")
 
 
+def fact_with_skills(fact: DataFrame, bridge: DataFrame, skills: DataFrame) -> DataFrame:
+    """Add `skills` to a fact with `MD5_KEYS`: the job's distinct names in the dimension, sorted and joined by '|'.
+
+    The keys cross the shuffle as bytes. Their hexadecimal text is twice as long and does not compress there.
+    """
+    keys = ("job_key", "company_key", "location_key")
+    named = lookup(bridge, skills, ["skill_key"], "inner").select(F.unhex("job_key").alias("job_key"), "skill_name")
+    names = F.array_join(F.sort_array(F.collect_set("skill_name")), "|").alias("skills")
+    listed = named.repartition("job_key").groupBy("job_key").agg(names)
+    joined = fact.withColumns({key: F.unhex(key) for key in keys}).join(listed.hint("shuffle_hash"), "job_key", "left")
+    return joined.withColumns({key: F.lower(F.hex(key)) for key in keys}).fillna("", ["skills"])
+
+
 def job_models(
     jobs: DataFrame, keys: Keys = MD5_KEYS, salaries: bool = True, counted: bool = False
 ) -> dict[str, DataFrame]:

@@ -27,6 +27,9 @@ ROW_IDS = ("row_id", "job_id", "job_key")
 # A table that was aggregated from the rows it is looked up for can count them in a column of this name.
 USES = "_uses"
 
+# The bitmap of `sieve` has at most this many words of 64 bits, whatever the number of keys.
+SIEVE_WORDS = 2**20
+
 
 @dataclass(frozen=True)
 class SizedTable:
@@ -100,6 +103,20 @@ def lookup(
     return salted_join(rows, sized.rows.drop(USES), keys, how, hot)
 
 
+def sieve(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop most of the `rows` that have none of the `keys`, and no others, without shuffling them.
+
+    This spares wide rows the shuffle of a join that would discard them. Only a bitmap of the keys'
+    hashes is broadcast, so the join is still needed. The columns of `keys` have the names and types
+    of those in `rows`.
+    """
+    hashed = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: Mapping[int, int]) -> DataFrame:
     """A shuffle join that spreads each of the `hot_keys` of `rows` over several tasks.
 

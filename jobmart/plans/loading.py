@@ -4,13 +4,12 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobmart.operators import merging
 from jobmart.operators.gate import with_file_report
 from jobmart.operators.history import posting_versions
+from jobmart.operators.marts import fact_with_skills
 from jobmart.operators.matching import with_pair_count
-from jobmart.operators.skew import lookup
 from jobmart.plans.inputs import posting_feed, raw_tables, split_files, starting_tables, stored_jobs
 from jobmart.rules import DEFAULT_RULES, REPORTING_DATE, QualityRules
 from jobmart.schemas import RAW_TABLES
@@ -44,9 +43,7 @@ def elt_run(
     run = EltRun(feed, *starting_tables(spark, data_dir), folder, rules, namespaces=namespaces)
     run.start()
     marts = run.analytics()
-    names = F.array_join(F.sort_array(F.collect_set("skill_name")), "|").alias("skills")
-    skills = lookup(marts["bridge_job_skills"], marts["dim_skills"], ["skill_key"], "inner")
-    return marts["fct_jobs"].join(skills.groupBy("job_key").agg(names), "job_key", "left").fillna("", ["skills"])
+    return fact_with_skills(marts["fct_jobs"], marts["bridge_job_skills"], marts["dim_skills"])
 
 
 def elt_resume_after_stop(

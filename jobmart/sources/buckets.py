@@ -16,6 +16,9 @@ from jobmart.functions.cleaning import text_sql
 
 DATABASE = "jobmart_buckets"
 
+# Stored tables are mostly prose and hexadecimal keys, which Spark's default codec hardly shrinks.
+TABLE_CODEC = "zstd"
+
 
 class Buckets(NamedTuple):
     """The column whose hash decides a row's file, and the number of files that a folder is divided into."""
@@ -31,7 +34,8 @@ class Buckets(NamedTuple):
         """Write a new folder, with every file sorted by the column."""
         spark, draft = rows.sparkSession, f"{DATABASE}.draft_{uuid.uuid4().hex}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE}")
-        rows.write.bucketBy(self.count, self.column).sortBy(self.column).saveAsTable(draft, "parquet", path=path)
+        writer = rows.write.bucketBy(self.count, self.column).sortBy(self.column)
+        writer.saveAsTable(draft, "parquet", path=path, compression=TABLE_CODEC)
         spark.sql(f"DROP TABLE {draft}")
 
     def relation(self, spark: SparkSession, schema: StructType, paths: Sequence[str]) -> str:

@@ -44,15 +44,19 @@ def batch_names(feed: DataFrame) -> DataFrame:
     return feed.groupBy("batch_id").agg(name.alias("batch_name"), F.count("*").alias(USES))
 
 
-def land_batches(feed: DataFrame, folder: str, file_format: str = "csv", names: SizedTable | None = None) -> str:
+def land_batches(
+    feed: DataFrame, folder: str, file_format: str = "csv", names: SizedTable | None = None, codec: str | None = None
+) -> str:
     """Write the posting fields of each batch to the zone `folder`, and return the path of this landing.
 
     Landing a batch again replaces that batch alone. `names` may hold some of the feed's
-    `batch_names`, to land only those batches.
+    `batch_names`, to land only those batches. `codec` may name a compression, such as 'gzip'.
     """
     zone, landing = open_store(feed.sparkSession, folder), f"landing={uuid.uuid4().hex[:12]}"
     named = lookup(feed.select("batch_id", *POSTING_FIELDS), names or batch_names(feed), ["batch_id"], "inner")
     writer = named.write.options(maxRecordsPerFile=RECORDS_PER_FILE, **_WRITE_OPTIONS[file_format])
+    if codec:
+        writer = writer.option("compression", codec)
     writer.partitionBy("batch_id", "batch_name").save(f"{zone.root}/{landing}", file_format)
     batches = Folder(feed.sparkSession, f"{zone.root}/{landing}").names()
     zone.publish(**dict.fromkeys(batches, landing))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobmart.operators.skew import SizedTable, lookup
-from jobmart.sources.buckets import Buckets
+from jobmart.sources.buckets import TABLE_CODEC, Buckets
 from jobmart.sources.files import Folder
 from jobmart.workspace import run_together, shuffle_partitions
 
@@ -254,7 +254,7 @@ class Snapshot:
         if buckets:
             buckets.write(rows if is_arranged else buckets.arrange(rows), f"{self.root}/{name}/{part}")
         else:
-            rows.write.parquet(f"{self.root}/{name}/{part}")
+            rows.write.parquet(f"{self.root}/{name}/{part}", compression=TABLE_CODEC)
         return part
 
     def _can_extend(self, name: str, key: list[str], bucket_by: str | None) -> bool:

@@ -3,7 +3,7 @@
 Each stage ends in one commit that also names the stage. A run that stops anywhere is restarted by
 running it again: it finishes the stage that was next, and skips the batches in the log.
 
-    <output>/landing     each batch as CSV
+    <output>/landing     each batch as gzipped CSV
     <output>/quality     each batch's JSON report
     <output>/raw         raw_jobs, job_skills, batch_log and unparsed_versions
     <output>/analytics   the five marts and assertion_results
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from jobmart.operators import merging
 from jobmart.operators.matching import PAIR, Matcher, match_keywords
-from jobmart.operators.skew import SizedTable, lookup
+from jobmart.operators.skew import SizedTable, lookup, sieve
 from jobmart.rules import DEFAULT_RULES, QualityRules
 from jobmart.sources.landing import batch_names, land_batches, read_batches
 from jobmart.sources.store import Append, Change, Snapshot, open_store
@@ -50,6 +50,7 @@ class EltRun:
     rules: QualityRules = DEFAULT_RULES
     matcher: Matcher = match_keywords
     namespaces: Namespaces | None = None
+    landing_codec: str = "gzip"
 
     def raw(self) -> Snapshot:
         """The current raw tables. Each job also has its last `batch_id` and its `times_loaded`.
@@ -82,7 +83,8 @@ class EltRun:
         if new_batches.is_empty:
             return raw
 
-        land = partial(land_batches, self.feed, f"{self.output_dir}/landing", names=new_batches)
+        zone = f"{self.output_dir}/landing"
+        land = partial(land_batches, self.feed, zone, names=new_batches, codec=self.landing_codec)
         landing, verdicts = run_together(raw.spark, [land, partial(self._judge, new_batches)])
         path = F.format_string("%s/batch_id=%d", F.lit(landing), "batch_id")
         save_batch_reports(verdicts.rows.withColumn("path", path), f"{self.output_dir}/quality")
@@ -132,7 +134,8 @@ def _merge_changes(raw_jobs: DataFrame, landed: DataFrame, stamps: DataFrame, fi
     One by one, every accepted version would be parsed before the next replaced it, and so would a
     stored pending job unless the first batch replaced it. The landed files keep the former, and the
     latter go to `unparsed_versions`. The winners are picked among the narrow `stamps` of the accepted
-    rows, so the descriptions are joined once, on the column that they are then stored by.
+    rows, so the descriptions are joined once, on the column that they are then stored by. Where the
+    winners are too many to broadcast, the other versions are sieved out before that shuffle.
     """
     loads = stamps.groupBy("job_id").agg(
         F.min("batch_id").alias("first_batch"),
@@ -143,7 +146,10 @@ def _merge_changes(raw_jobs: DataFrame, landed: DataFrame, stamps: DataFrame, fi
     state = {"times_loaded": F.col("loads") + F.zeroifnull("times_loaded"), "is_parsed": F.lit(False)}
     loads = SizedTable.of(loads.join(raw_jobs.select("job_id", "times_loaded"), "job_id", "left").withColumns(state))
 
+    pending, replaced_later = pending_jobs(raw_jobs), loads.where(F.col("first_batch") > first_batch)
+    if not loads.is_small:
+        landed = sieve(landed, loads.rows.selectExpr("job_id", "bigint(last_batch) AS batch_id"))
+        pending = sieve(pending, replaced_later.rows.select("job_id"))
     newest = landed.join(loads.hashed(), "job_id").where("batch_id >= last_batch")
-    replaced_later = loads.where(F.col("first_batch") > first_batch).hashed()
-    backlog = pending_jobs(raw_jobs).join(replaced_later, "job_id", "left_semi")
+    backlog = pending.join(replaced_later.hashed(), "job_id", "left_semi")
     return {"raw_jobs": merge_jobs(newest.select(*raw_jobs.columns)), "unparsed_versions": backlog.select(*DESCRIBED)}

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from jobmart.operators import quantiles
+from jobmart.operators import quantiles, skew
 from jobmart.operators.quantiles import exact_quantiles
 from jobmart.operators.sequences import SLICE, number_rows, slice_hot_keys, with_neighbours
-from jobmart.operators.skew import BROADCAST_SETTING, SizedTable, hot_keys, latest_per_key, lookup
+from jobmart.operators.skew import BROADCAST_SETTING, SizedTable, hot_keys, latest_per_key, lookup, sieve
 from tests.support import assert_same_rows, dicts, physical_plan, tuples
 
 ROWS = 30_000
@@ -127,3 +127,12 @@ def test_exact_quantiles_equal_those_of_the_sorted_values(spark, settings, monke
 def test_the_row_comparison_notices_differences(other):
     with pytest.raises(AssertionError):
         assert_same_rows([{"a": 1, "b": 2.0}], other)
+
+
+@pytest.mark.parametrize(("words", "most"), [(skew.SIEVE_WORDS, 310), (64, 3000), (1, ROWS)])
+def test_a_sieve_keeps_every_match_however_full_its_bitmap(skewed, monkeypatch, words, most):
+    monkeypatch.setattr(skew, "SIEVE_WORDS", words)
+    wanted = skewed.where("id % 100 = 1")
+    kept = tuples(sieve(skewed, wanted.select("key", "id")))
+    assert set(tuples(wanted)) <= set(kept)
+    assert len(set(kept)) == len(kept) <= most

@@ -16,6 +16,7 @@ from jobmart.operators.matching import match_aliases
 from jobmart.plans import loading, modelling, publishing, quality, reporting
 from jobmart.sources import catalog
 from jobmart.sources.store import Snapshot, open_store
+from jobmart.workflows import elt as elt_module
 from jobmart.workflows.elt import EltRun, Stage
 from jobmart.workflows.enrichment import enrich_pending
 from jobmart.workflows.publishing import Namespaces, prepare_marts, publication_summary, publish_if_valid
@@ -96,6 +97,25 @@ def test_batches_that_arrive_during_a_stop_do_not_hide_unparsed_ones(elt):
     assert_final_state(elt())
 
 
+def test_superseded_descriptions_are_not_shuffled_where_the_winners_are_too_many_to_broadcast(
+    elt, no_broadcasts, monkeypatch
+):
+    passed, sieve = [], elt_module.sieve
+    monkeypatch.setattr(elt_module, "sieve", lambda *given: passed.append(sieve(*given)) or passed[-1])
+    elt().start(Stage.ENRICHED)
+    assert_final_state(elt())
+    assert [tuples(rows, "job_description") for rows in passed] == [[("SQL",), ("Scala",), ("dbt",)], [("Git",)]]
+
+
+def test_a_run_compresses_its_landed_files_and_tables(elt, tmp_path):
+    text = 'Knows "SQL",\r\nand more. ' * 4000
+    elt([[posting("long", job_description=text)]]).start(Stage.MERGED)
+    assert tuples(elt().raw()["raw_jobs"].where("job_id = 'long'"), "job_description") == [(text,)]
+    assert 0 < sum(path.stat().st_size for path in tmp_path.glob("landing/**/part-*")) < len(text) / 10
+    files = [pq.read_metadata(path) for path in tmp_path.glob("raw/**/*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
 def test_a_crash_just_before_a_commit_loses_nothing(elt, monkeypatch):
     def crash(*_, **__):
         raise ConnectionError
