@@ -9,9 +9,9 @@ from jobmart.functions.labels import record
 from jobmart.learning.evaluation import TEST_FROM, Evaluation
 from jobmart.operators.associations import shared_jobs
 from jobmart.operators.graphs import both_ways
-from jobmart.operators.skew import SizedTable, lookup, top_per_key
+from jobmart.operators.skew import USES, SizedTable, lookup, top_per_key
 from jobmart.operators.skills import skill_sets
-from jobmart.workspace import materialize, materialize_and_measure
+from jobmart.workspace import materialize_and_measure, shuffle_partitions
 
 # A rule's confidence is its jobs over the jobs of its premise plus this many, which holds back
 # rules seen only a few times.
@@ -20,6 +20,9 @@ PRIOR_JOBS = 10
 # Skill names are never empty, so this can stand for the premise that every job meets.
 ANY_JOB = ""
 
+# A task merges the candidates of about this many pairs of a set and a premise, which it can sort in memory.
+OFFERS_PER_TASK = 200_000
+
 
 def suggest_skills(jobs: DataFrame, job_skills: DataFrame, count: int = 5, test_from: date = TEST_FROM) -> Evaluation:
     """The `count` best further skills for every job that has one.
@@ -37,11 +40,14 @@ def suggest_skills(jobs: DataFrame, job_skills: DataFrame, count: int = 5, test_
         .select("job_id", "hidden_skill", F.array_except("skills", F.array("hidden_skill")).alias("skills")),
         largest=F.max(F.size("skills")),
     )
-    sets = materialize(visible.groupBy("skills").agg(F.count("*").alias("jobs")))
+    sets, size = materialize_and_measure(
+        visible.groupBy("skills").agg(F.count("*").alias("jobs")), offers=F.zeroifnull(F.sum(F.size(_premises())))
+    )
     rules = SizedTable.of(_ranked_rules(sets, count, measured["largest"] or 0))
 
     popular = rules.where(F.col("premise") == ANY_JOB).select("premise", "rules.skill AS popular")
-    answered = lookup(visible, _best_skills(sets, rules, count), ["skills"]).withColumn("premise", F.lit(ANY_JOB))
+    best = _best_skills(sets, rules, count, size["offers"])
+    answered = lookup(visible, best, ["skills"]).withColumn("premise", F.lit(ANY_JOB))
     unlisted = F.array_except(F.slice("popular", 1, F.size("skills") + count), "skills")
     results, scores = materialize_and_measure(
         lookup(answered, popular, ["premise"]).select(
@@ -71,17 +77,24 @@ def _ranked_rules(sets: DataFrame, count: int, largest_set: int) -> DataFrame:
     return needed.groupBy(F.col("a").alias("premise")).agg(F.sort_array(F.collect_list(rule)).alias("rules"))
 
 
-def _best_skills(sets: DataFrame, rules: SizedTable, count: int) -> DataFrame:
-    """(skills, suggested) for each distinct set.
+def _best_skills(sets: DataFrame, rules: SizedTable, count: int, offer_count: int) -> DataFrame:
+    """(skills, suggested) for each distinct set, and its `USES`.
 
     A set of n skills can rule out only n conclusions of a premise, so its best `count` candidates
     are always among the first n + `count` rules of each. Reading no further loses nothing.
+
+    The sets are dealt out before they are expanded, and each premise's rules are cut down to its offer
+    before the grouping, which sorts its input rows whole.
     """
+    tasks = max(shuffle_partitions(sets.sparkSession), offer_count // OFFERS_PER_TASK)
+    premises = sets.repartition(tasks, "skills").select("skills", "jobs", F.explode(_premises()).alias("premise"))
     reachable = F.slice("rules", 1, F.size("skills") + count)
     unlisted = F.filter(reachable, lambda rule: ~F.array_contains("skills", rule.skill))
-    offers = lookup(sets.select("skills", F.explode(_premises()).alias("premise")), rules, ["premise"], "inner")
-    merged = F.sort_array(F.flatten(F.collect_list(F.slice(unlisted, 1, count))))
-    return offers.groupBy("skills").agg(F.slice(F.array_distinct(merged["skill"]), 1, count).alias("suggested"))
+    ruled = lookup(premises, rules, ["premise"], "inner", census=sets.select(F.explode(_premises()).alias("premise")))
+    offers = ruled.select("skills", "jobs", F.slice(unlisted, 1, count).alias("offer"))
+    merged = F.sort_array(F.flatten(F.collect_list("offer")))
+    suggested = F.slice(F.array_distinct(merged["skill"]), 1, count)
+    return offers.groupBy("skills").agg(suggested.alias("suggested"), F.max("jobs").alias(USES))
 
 
 def _premises() -> Column:

@@ -6,11 +6,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from jobmart.learning import suggestions
 from jobmart.operators import skew
 from jobmart.operators.gate import batch_failures
 from jobmart.operators.merging import batch_verdicts
 from jobmart.operators.skew import USES, SizedTable
-from jobmart.plans import extraction, landing, loading, modelling, quality, reporting, skills
+from jobmart.plans import extraction, landing, loading, modelling, predictions, quality, reporting, skills
 from jobmart.plans.inputs import posting_feed
 from jobmart.schemas import POSTING_FIELDS
 from jobmart.sources.store import open_store
@@ -98,6 +99,18 @@ def test_reports_find_their_hot_keys_without_computing_a_join_side(spark, tables
     assert counted and all(USES in rows.columns and "Scan parquet" not in physical_plan(rows) for rows in counted)
 
 
+def test_suggestions_neither_shuffle_offers_nor_sort_whole_rule_lists(spark, tables, monkeypatch):
+    built, best_skills = [], suggestions._best_skills
+    monkeypatch.setattr(suggestions, "_best_skills", lambda *given: built.append(best_skills(*given)) or built[0])
+    data_dir = tables(raw_jobs=map(stored, "ab"), job_skills=pairs(a=["SQL"], b=["SQL", "Git", "AWS"]))
+    assert tuples(predictions.skill_suggestions(spark, data_dir))
+    plan = physical_plan(built[0])
+    grouped = re.findall(r"ObjectHashAggregate\nInput .*", plan)
+    assert grouped and not any("rules#" in columns for columns in grouped)
+    (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert re.findall(r"(\w+)#", shuffled) == ["skills", "jobs"]
+
+
 def test_the_pending_filter_reaches_the_scan(spark, sample_dir):
     plan = physical_plan(extraction.pending_postings(spark, sample_dir))
     assert re.search(r"PushedFilters: .*EqualTo\(is_parsed", plan)
